@@ -7,11 +7,14 @@ from pyspark.sql.types import StructField
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or its name. A name is literal, so dots in a CSV header do no harm."""
-    if isinstance(column, Column):
-        return column
-    return F.col("`" + column.replace("`", "``") + "`")
+    return column if isinstance(column, Column) else F.col(quoted(column))
 
 
 def find_field(frame: DataFrame, name: str) -> StructField | None:

@@ -7,22 +7,25 @@ session's time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName, as_column, quoted
 
 MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# Spark would accept the year 0, which the calendar does not have.
+_EIGHT_DIGITS = r"^(?!0000)[0-9]{8}\z"
 
-def parse_day(column: ColumnOrName) -> Column:
-    """The date that eight digits spell as yyyyMMdd, or null for any other text."""
-    text = as_column(column)
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
 
+def parse_day(name: str) -> Column:
+    """The date that a text column spells as yyyyMMdd, or null for any other text."""
+    text = quoted(name)
+    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return F.expr(f"if({text} RLIKE r'{_EIGHT_DIGITS}', try_cast({iso} AS DATE), NULL)")
 
-def is_malformed_day(column: ColumnOrName) -> Column:
+
+def is_malformed_day(name: str) -> Column:
     """True for text that is not a real yyyyMMdd date. Null is missing, not malformed."""
-    return as_column(column).isNotNull() & parse_day(column).isNull()
+    return as_column(name).isNotNull() & parse_day(name).isNull()
 
 
 def format_day(column: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Lenient conversion of text to numbers: an unreadable cell gives null, never an error.
+"""Lenient conversion of text columns to numbers: an unreadable cell gives null, never an error.
 
 The patterns decide what is a numeral. Spark's casts alone would also take other scripts' digits
 and control characters, and they pay for an exception on every cell that they refuse.
@@ -8,49 +8,57 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, IntegralType, StringType
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import as_column, quoted
 from tillroll.schema import MONEY
 
-_WITH_WHOLE_PART = r"[0-9]++(?:\.[0-9]*+)?"
+_WHOLE = "[0-9]++"
+_WITH_WHOLE_PART = rf"{_WHOLE}(?:\.[0-9]*+)?"
 _BARE_FRACTION = r"\.[0-9]++"
 _PLAIN = f"(?:{_WITH_WHOLE_PART}|{_BARE_FRACTION})"
-_SCIENTIFIC = f"{_PLAIN}[eE][+-]?[0-9]++"
+_SCIENTIFIC = f"{_PLAIN}[eE][+-]?{_WHOLE}"
 
 
-def _is_numeral(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^\s*+[+-]?{pattern}\s*+\z")
+def _is_numeral(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'^\s*+[+-]?{pattern}\s*+\z'"
 
 
-def parse_decimal(column: ColumnOrName, result_type: DecimalType = MONEY) -> Column:
+def parse_decimal(name: str, result_type: DecimalType = MONEY) -> Column:
     """Read a signed numeral, exponent allowed, rounding half away from zero."""
-    text = as_column(column)
-    value = text.try_cast(result_type)
+    text, target = quoted(name), result_type.simpleString()
     # Rounding a numeral like 1e-999999999 exactly would take a billion digits of arithmetic.
-    negligible = F.abs(text.try_cast("double")) < 10.0 ** -(result_type.scale + 1)
-    scientific = F.when(negligible, F.lit(0).cast(result_type)).otherwise(value)
-    return F.when(_is_numeral(text, _PLAIN), value).when(_is_numeral(text, _SCIENTIFIC), scientific)
+    negligible = f"abs(try_cast({text} AS DOUBLE)) < 1e-{result_type.scale + 1}"
+    return F.expr(f"""
+        CASE
+            WHEN {_is_numeral(text, _PLAIN)} THEN try_cast({text} AS {target})
+            WHEN {_is_numeral(text, _SCIENTIFIC)}
+                THEN try_cast(if({negligible}, '0', {text}) AS {target})
+        END
+    """)
 
 
-def parse_integer(column: ColumnOrName, result_type: IntegralType = IntegerType()) -> Column:
+def parse_integer(name: str, result_type: IntegralType = IntegerType()) -> Column:
     """Read a signed numeral without exponent and cut off its fraction: '12.7' gives 12."""
-    text = as_column(column)
-    whole_part = F.substring_index(text, ".", 1).try_cast(result_type)
-    return F.when(_is_numeral(text, _WITH_WHOLE_PART), whole_part).when(
-        _is_numeral(text, _BARE_FRACTION), F.lit(0).cast(result_type)
-    )
+    text, target = quoted(name), result_type.simpleString()
+    return F.expr(f"""
+        CASE
+            WHEN {_is_numeral(text, _WITH_WHOLE_PART)}
+                THEN try_cast(substring_index({text}, '.', 1) AS {target})
+            WHEN {_is_numeral(text, _BARE_FRACTION)} THEN cast(0 AS {target})
+        END
+    """)
 
 
-def order_number(column: ColumnOrName) -> Column:
+def order_number(name: str) -> Column:
     """A text order id as a 64-bit integer, or null if it is not one."""
-    text = as_column(column)
-    return F.when(_is_numeral(text, "[0-9]++"), text.try_cast("bigint"))
+    text = quoted(name)
+    return F.expr(f"if({_is_numeral(text, _WHOLE)}, try_cast({text} AS BIGINT), NULL)")
 
 
-def lenient_cast(column: ColumnOrName, source_type: DataType, result_type: DataType) -> Column:
+def lenient_cast(name: str, source_type: DataType, result_type: DataType) -> Column:
     """Convert between any two types, giving null for a value that does not convert."""
     if isinstance(source_type, StringType):
         if isinstance(result_type, DecimalType):
-            return parse_decimal(column, result_type)
+            return parse_decimal(name, result_type)
         if isinstance(result_type, IntegralType):
-            return parse_integer(column, result_type)
-    return as_column(column).try_cast(result_type)
+            return parse_integer(name, result_type)
+    return as_column(name).try_cast(result_type)

@@ -88,8 +88,8 @@ def ingest_deliveries(store: Store, deliveries: DataFrame, extra_columns: Sequen
                 F.col("successor").alias("file_id")
             )
         else:
-            ledger = tables.append(LEDGER, _with_status(entries))
-            to_load = ledger.where(F.col("status") == "loaded").select("file_id")
+            tables.append(LEDGER, _with_status(entries))
+            to_load = tables.read(LEDGER).where(F.col("status") == "loaded").select("file_id")
 
         contents = deliveries.select("file_id", "content").join(to_load, "file_id", "left_semi")
         typed = tables.scratch.keep(type_lines(lines_of_contents(contents), extra_columns))

@@ -85,8 +85,9 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
         if tables.has(APPLIED_CHANGES) and fresh.isEmpty():
             return
         tables.properties[_MERGES] = tables.properties.get(_MERGES, 0) + 1
-        ids = tables.append(APPLIED_CHANGES, fresh.select("order_id", *SEQUENCE)).select("order_id")
+        tables.append(APPLIED_CHANGES, fresh.select("order_id", *SEQUENCE))
 
+        ids = fresh.select("order_id")
         outdated = lookup(tables.read(ORDERS), ids, ["order_id"], "left_semi")
         vacated = tables.scratch.keep(outdated.select(*KEYS).distinct())
         current = as_stored(tables, fresh.where(~is_delete()))

@@ -24,6 +24,11 @@ REJECTED_ROWS = Table("rejected_rows")
 _DELIVERIES = "deliveries"
 
 
+def with_text_ids(orders: DataFrame) -> DataFrame:
+    """Make `order_id` text, as a store needs it to take exports, whose ids may hold letters."""
+    return orders.withColumn("order_id", F.col("order_id").cast("string"))
+
+
 def as_stored(tables: Snapshot, orders: DataFrame) -> DataFrame:
     """Typed orders in the form of the stored ones: their columns, `dt` as a date, and the week."""
     dated = fail_on_malformed_days(orders).withColumn("dt", business_day(orders))
@@ -32,21 +37,20 @@ def as_stored(tables: Snapshot, orders: DataFrame) -> DataFrame:
         return rows
     schema = tables.schema(ORDERS)
     if isinstance(schema["order_id"].dataType, StringType):
-        rows = rows.withColumn("order_id", F.col("order_id").cast("string"))
+        rows = with_text_ids(rows)
     return rows.select(*map(as_column, schema.names))
 
 
 def create_store(store: Store, orders: DataFrame, *, with_summary: bool = True) -> None:
     """Store the starting orders and their summary, unless the store has orders already.
 
-    The store keeps the columns of `orders`. Make `order_id` text if exports are to be added,
-    since theirs is not always a number.
+    The store keeps the columns and types of `orders`; see `with_text_ids`.
     """
     with store.transaction() as tables:
         if not tables.has(ORDERS):
-            stored = tables.append(ORDERS, as_stored(tables, orders))
+            tables.append(ORDERS, as_stored(tables, orders))
             if with_summary:
-                tables.replace(SUMMARY, summarise(stored))
+                tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
 
 
 def touched_weeks(tables: Transaction, orders: DataFrame) -> tuple[DataFrame, set[str | None]]:
@@ -62,8 +66,9 @@ def refresh_summary(tables: Transaction, touched: DataFrame, weeks: set[str | No
 
 
 def add_orders(tables: Transaction, orders: DataFrame) -> None:
-    """Append typed orders and bring the summary up to date."""
-    added = tables.append(ORDERS, as_stored(tables, orders))
+    """Append typed orders and bring the summary up to date. `orders` is read twice."""
+    added = as_stored(tables, orders)
+    tables.append(ORDERS, added)
     if tables.has(SUMMARY):
         refresh_summary(tables, *touched_weeks(tables, added))
     else:

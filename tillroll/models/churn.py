@@ -41,9 +41,10 @@ def churn_scores(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
         )
         vector = fitting.feature_vector(map(F.col, features))
         past = active.where(F.col("as_of") < 0).select(F.col("churned").alias("label"), *features)
-        model = fitting.fit_classifier(fitting.with_prior(past, [0, 1]).select("label", vector))
+        examples = fitting.with_prior(past, [0, 1]).select("label", vector)
+        model = fitting.fit_glm(examples, "binomial", "score")
         current = active.where(F.col("as_of") == 0).select("customer_id", "churned", vector)
-        scored = materialise(fitting.add_score(model, current))
+        scored = materialise(model.transform(current).drop("features"))
 
     model.save(f"{output}/model")
     fitting.write_report(spark, output, fitting.ranking_quality(scored, "churned"))

@@ -7,7 +7,6 @@ is learned from all shops together, and each shop gets its recent share of that
 import math
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +39,8 @@ def _daily_pattern(past: DataFrame, days_ahead: int) -> DataFrame:
     days = calendar.select("day", fitting.feature_vector(features))
 
     totals = recent.groupBy("day").agg(F.sum("orders").alias("label"))
-    examples = days.where(F.col("day") < 0).join(totals, "day", "left").fillna(0, "label").persist()
-    regression = GeneralizedLinearRegression(
-        family="poisson", predictionCol="expected", regParam=1e-3, tol=1e-3
-    )
-    try:
-        return regression.fit(examples).transform(days).select("day", "expected")
-    finally:
-        examples.unpersist()
+    examples = days.where(F.col("day") < 0).join(totals, "day", "left").fillna(0, "label")
+    return fitting.fit_glm(examples, "poisson", "expected").transform(days).drop("features")
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ import json
 import logging
 from collections.abc import Iterable
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +33,21 @@ def with_prior(examples: DataFrame, labels: Iterable[float]) -> DataFrame:
     )
 
 
-def fit_classifier(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a lightly regularised logistic regression to `features` and a 0/1 `label`."""
-    return LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(examples)
+def fit_glm(
+    examples: DataFrame, family: str, prediction: str, **options: str
+) -> GeneralizedLinearRegressionModel:
+    """Fit a lightly regularised "binomial" or "poisson" regression of `label` on `features`.
 
-
-def add_score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Replace the `features` of rows by `score`, the probability of label 1."""
-    kept = [name for name in rows.columns if name != "features"]
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+    With few features, its Newton steps need about six passes where gradient methods need fifty.
+    """
+    regression = GeneralizedLinearRegression(
+        family=family, predictionCol=prediction, regParam=1e-3, tol=1e-2, **options
+    )
+    examples = examples.persist()
+    try:
+        return regression.fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def ranking_quality(scored: DataFrame, label: str) -> dict:

@@ -1,8 +1,9 @@
 """Which orders are likely to be returned."""
 
+import json
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +11,13 @@ from tillroll.functions.measures import or_zero, row_count
 from tillroll.models import fitting
 from tillroll.operators.joins import lookup
 from tillroll.schema import DELIVERED, RETURNED
+from tillroll.sources.filesystem import Folder
 from tillroll.sources.scratch import Scratch, materialise
 
 CATEGORIES = ("order_shop", "order_source", "payment_source")
-# Hashing needs no vocabulary, so unseen and null values are no problem.
-_HASH_BUCKETS = 1024
+# A value gets its own weight if it is on this share of the orders, so at most 200 per column do.
+# Rare, unseen and null values share the column's baseline.
+_COMMON_SHARE = 0.005
 
 # A customer's record starts as if it held this many orders at this return rate.
 _PRIOR_ORDERS = 25
@@ -57,29 +60,47 @@ def _with_return_record(orders: DataFrame, cutoff: date) -> DataFrame:
     return lookup(rows, records, ["customer_id", "week"])
 
 
+def _common_values(orders: DataFrame) -> dict[str, list[str]]:
+    cells = orders.unpivot([], list(CATEGORIES), "category", "value").dropna()
+    counts = cells.groupBy("category", "value").agg(row_count().alias("rows"))
+    common = counts.where(F.col("rows") >= _COMMON_SHARE * orders.agg(row_count()).scalar()).collect()
+    return {name: sorted(row.value for row in common if row.category == name) for name in CATEGORIES}
+
+
+def _feature_vector(numeric: list[str], vocabulary: dict[str, list[str]]) -> Column:
+    def one_hot(name: str) -> Column:
+        values = F.lit(vocabulary[name]).cast("array<string>")
+        return F.transform(values, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
+
+    return array_to_vector(F.concat(F.array(*numeric), *map(one_hot, vocabulary))).alias("features")
+
+
 def return_risk(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
     """Score the delivered and returned orders from the cutoff on, having learned from the earlier.
 
     `score` is the probability of a return, from the basket, shop, channel, payment method and the
-    customer's record. The model goes to `<output>/model` and its held-out quality to
-    `<output>/report.json`.
+    customer's record. The folder `output` receives the `model`, the `vocabulary.json` of its
+    categories, and its held-out quality as `report.json`.
     """
     spark = orders.sparkSession
     settled = orders.where(F.col("dt").isNotNull() & F.col("order_type").isin(DELIVERED, RETURNED))
     labelled = settled.withColumn("returned", (F.col("order_type") == RETURNED).cast("int"))
     numeric = _numeric_features()
     inputs = [*numeric, *CATEGORIES]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASH_BUCKETS)
     identity = ["order_id", "customer_id", "dt", "returned"]
     with Scratch(spark) as scratch:
         rows = scratch.keep(
             _with_return_record(labelled, cutoff).withColumns(numeric).select(*identity, *inputs)
         )
         past = rows.where(F.col("dt") < cutoff).select(F.col("returned").alias("label"), *inputs)
-        model = fitting.fit_classifier(hasher.transform(fitting.with_prior(past, [0, 1])))
-        held_out = hasher.transform(rows.where(F.col("dt") >= cutoff)).select(*identity, "features")
-        scored = materialise(fitting.add_score(model, held_out))
+        vocabulary = _common_values(past)
+        vector = _feature_vector(list(numeric), vocabulary)
+        examples = fitting.with_prior(past, [0, 1]).select("label", vector)
+        model = fitting.fit_glm(examples, "binomial", "score")
+        held_out = rows.where(F.col("dt") >= cutoff).select(*identity, vector)
+        scored = materialise(model.transform(held_out).drop("features"))
 
     model.save(f"{output}/model")
+    Folder(spark, output).create_text("vocabulary.json", json.dumps(vocabulary, indent=2))
     fitting.write_report(spark, output, fitting.ranking_quality(scored, "returned"))
     return scored

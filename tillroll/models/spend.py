@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +58,8 @@ def spend_forecast(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
         vector = fitting.feature_vector(map(F.col, features))
         label = F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0)).alias("label")
         past = customers.where(F.col("as_of") < 0).select(label, "log_usual", *features)
-        regression = GeneralizedLinearRegression(
-            family="poisson",
-            offsetCol="log_usual",
-            predictionCol="predicted_revenue",
-            regParam=1e-3,
-            tol=1e-3,
-        )
-        model = regression.fit(fitting.with_prior(past, [1.0]).select("label", "log_usual", vector))
+        examples = fitting.with_prior(past, [1.0]).select("label", "log_usual", vector)
+        model = fitting.fit_glm(examples, "poisson", "predicted_revenue", offsetCol="log_usual")
         current = model.transform(customers.where(F.col("as_of") == 0).select("*", vector))
         forecast = materialise(current.select("customer_id", *revenues, "predicted_revenue"))
 

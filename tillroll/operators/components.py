@@ -1,31 +1,63 @@
 """Connected components by repeated contraction.
 
-In each step every node merges into the neighbour, or itself, that comes first in a fresh
-pseudo-random order. The number of nodes shrinks by a constant factor in expectation, so even a
-long chain takes a logarithmic number of steps. See Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020.
+In each step the nodes get a fresh pseudo-random rank, and every node merges into the best-ranked
+node that it is seen to be connected to. Merging into a neighbour already shrinks the graph by a
+constant factor in expectation, so even a long chain takes a logarithmic number of steps (Bögeholz,
+Brand and Todor, "In-database connected component analysis", ICDE 2020). Each task also follows the
+chains among its own edges, which saves most of the steps once the graph has become small.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Scratch, materialise
 
+# A task holds about this many edges at a time, in some 200 MB.
+EDGES_PER_CHUNK = 1_000_000
+
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
+def _choose_targets(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:
     """For each node, the node that it merges into."""
-    first = F.when(F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b"), F.col("a"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.coalesce(first, "b").alias("target")
-    )
-    best = F.min_by("target", F.xxhash64(F.lit(step), "target"))
-    return offers.groupBy("node").agg(best.alias("target"))
+
+    def offers_of(chunk: pa.Table) -> pa.RecordBatch:
+        """Each node of a chunk with the best-ranked node that the chunk's edges lead it to."""
+        ends = np.concatenate([chunk["a"].to_numpy(), chunk["b"].to_numpy()])
+        ranks = np.concatenate([chunk["rank_a"].to_numpy(), chunk["rank_b"].to_numpy()])
+        nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks[first_seen])
+        a, b = np.split(np.argsort(by_rank)[numbers], 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.record_batch({"node": nodes[by_rank], "target": nodes[by_rank][root]})
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            while size >= edges_per_chunk:
+                table = pa.Table.from_batches(held)
+                yield offers_of(table[:edges_per_chunk])
+                held, size = table[edges_per_chunk:].to_batches(), size - edges_per_chunk
+        if size:
+            yield offers_of(pa.Table.from_batches(held))
+
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
+    best = F.min_by("target", F.xxhash64(F.lit(step), "target")).alias("target")
+    return ranked.mapInArrow(offers, "node bigint, target bigint").groupBy("node").agg(best)
 
 
 def _relabel(frame: DataFrame, column: str, targets: DataFrame) -> DataFrame:
@@ -35,17 +67,20 @@ def _relabel(frame: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """One row `(node, component)` for each node that is linked to another.
+def connected_components(
+    edges: DataFrame, left: str, right: str, edges_per_chunk: int = EDGES_PER_CHUNK
+) -> DataFrame:
+    """One row `(node, component)` for each integer node that is linked to another.
 
     A component is named after an arbitrary one of its nodes. Edges with a null end are ignored.
     Each step is written to the shared folder, so losing an executor repeats only part of one step.
     """
+    ends = edges.select(F.col(left).cast("bigint").alias("a"), F.col(right).cast("bigint").alias("b"))
     with Scratch(edges.sparkSession) as scratch:
-        remaining = scratch.keep(_simplified(edges.select(left, right).toDF("a", "b")))
+        remaining = scratch.keep(_simplified(ends))
         steps = []
         while not steps or not remaining.isEmpty():
-            targets = scratch.keep(_choose_targets(remaining, len(steps)))
+            targets = scratch.keep(_choose_targets(remaining, len(steps), edges_per_chunk))
             steps.append(targets)
             merged = _relabel(_relabel(remaining, "a", targets), "b", targets)
             remaining = scratch.keep(_simplified(merged))

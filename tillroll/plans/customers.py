@@ -126,7 +126,8 @@ def households(orders: DataFrame) -> DataFrame:
     )
     customers = materialise(
         visits.groupBy("customer_id").agg(
-            F.min("address_id").alias("node"), money_total("revenue").alias("revenue")
+            F.min("address_id").cast("bigint").alias("node"),
+            money_total("revenue").alias("revenue"),
         )
     )
     links = lookup(visits, customers.select("customer_id", "node"), ["customer_id"], "inner")

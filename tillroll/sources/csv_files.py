@@ -7,7 +7,7 @@ header of its own file, and cells are bound by name.
 Lines end in LF or CRLF, and a cell cannot hold a line break.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -153,23 +153,25 @@ def discover_columns(lines: DataFrame, limit: int = MAX_COLUMNS) -> list[str]:
 
 
 def bind_cells(
-    lines: DataFrame, columns: Sequence[str], absent: Mapping[str, str] | None = None
+    lines: DataFrame, columns: Sequence[str], zero_if_absent: Collection[str] = ()
 ) -> DataFrame:
     """Add a text column for each name, taken from where the line's own header puts it.
 
-    Empty cells and those missing from a short line are null. A column that a header lacks holds
-    its text in `absent`, or null.
+    Empty cells and those missing from a short line are null. So is a column that the header
+    lacks, unless it is listed in `zero_if_absent`.
     """
-    absent = absent or {}
     # Filters are not pushed through a generator, so a line is split once however it is filtered.
     split = lines.withColumn("_cells", F.explode(F.array(split_cells(F.col("line")))))
 
-    def cell(name: str) -> Column:
-        position = F.array_position("names", name.lower()).cast("int")
-        text = F.get("_cells", position - 1)
-        return F.when(position == 0, F.lit(absent.get(name))).when(text != "", text)
+    def cell(number: int, name: str) -> Column:
+        position = f"cast(array_position(names, _wanted[{number}]) AS INT)"
+        text = f"nullif(get(_cells, {position} - 1), '')"
+        return F.expr(f"if({position} = 0, '0', {text})" if name in zero_if_absent else text)
 
-    return split.withColumns({name: cell(name) for name in columns}).drop("_cells", "names")
+    bound = split.withColumn("_wanted", F.lit([name.lower() for name in columns])).withColumns(
+        {name: cell(number, name) for number, name in enumerate(columns)}
+    )
+    return bound.drop("_cells", "_wanted", "names")
 
 
 def read_csv(

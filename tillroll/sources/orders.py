@@ -39,8 +39,7 @@ def type_lines(
 
     A line with a malformed `dt` is marked as `rejected` and keeps its `header` and `line`.
     """
-    zeros = dict.fromkeys(MONEY_COLUMNS + INTEGER_COLUMNS, "0")
-    text = bind_cells(lines, [*ORDER_COLUMNS, *extra_columns], zeros)
+    text = bind_cells(lines, [*ORDER_COLUMNS, *extra_columns], MONEY_COLUMNS + INTEGER_COLUMNS)
     typed = type_orders(text, strict=strict).withColumn("rejected", is_malformed_day("dt"))
     return typed.withColumns(
         {name: F.when(F.col("rejected"), F.col(name)) for name in ("header", "line")}

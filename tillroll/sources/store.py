@@ -15,7 +15,8 @@ has one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -23,7 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import as_column
+from tillroll.functions.columns import quoted
 from tillroll.operators.joins import lookup
 from tillroll.sources.filesystem import Folder
 from tillroll.sources.scratch import Scratch, new_work_folder
@@ -47,6 +48,10 @@ def _partition_of(folder: str) -> str | None:
     return None if value in ("", _NULL_PARTITION) else value
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def distinct_partitions(frame: DataFrame, column: str) -> set[str | None]:
     """The partitions that rows belong to. These are weeks or months, so the calendar bounds them."""
     return {row[0] for row in frame.select(column).distinct().collect()}
@@ -62,6 +67,10 @@ class Snapshot:
         # Small JSON values that are committed with the tables, such as the last applied batch.
         self.properties = contents["properties"]
 
+    def tables(self) -> list[Table]:
+        """All tables that were ever written."""
+        return [Table(name, entry["partition_column"]) for name, entry in self._tables.items()]
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even if without rows."""
         return table.name in self._tables
@@ -84,14 +93,11 @@ class Snapshot:
         folders = self._folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._read_folders(table, folders)
-
-    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = self.schema(table)
         base = f"{self._folder.path}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.select(*map(as_column, schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
 class Transaction(Snapshot):
@@ -102,14 +108,17 @@ class Transaction(Snapshot):
         # For intermediate tables, which are removed when the transaction ends.
         self.scratch = scratch
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if need be, and return them as read from their new files."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, creating the table if need be. Later rows must have the same columns."""
+        schema = rows.schema.toNullable()
         entry = self._tables.setdefault(
-            table.name, {"schema": rows.schema.toNullable().jsonValue(), "folders": []}
+            table.name,
+            {"schema": schema.jsonValue(), "partition_column": table.partition_column, "folders": []},
         )
-        stored = {field.name: field.dataType for field in self.schema(table)}
-        if stored != {field.name: field.dataType for field in rows.schema.toNullable()}:
-            raise ValueError(f"{table.name} has other columns than {rows.schema.simpleString()}")
+        if entry["partition_column"] != table.partition_column:
+            raise ValueError(f"{table.name} is stored divided by {entry['partition_column']}")
+        if _column_types(self.schema(table)) != _column_types(schema):
+            raise ValueError(f"{table.name} is stored with other columns than {schema.simpleString()}")
 
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{table.name}/{write}"
@@ -122,7 +131,6 @@ class Transaction(Snapshot):
             balanced.write.partitionBy(table.partition_column).parquet(target)
             folders = [f"{write}/{name}" for name in self._folder.names(f"{table.name}/{write}")]
         entry["folders"].extend(folders)
-        return self._read_folders(table, folders)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Empty the given partitions, or drop the whole table, and then add `rows`."""
@@ -148,11 +156,12 @@ class Transaction(Snapshot):
 
     def compact(self, table: Table, max_writes: int = 16) -> None:
         """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
-        written = [_partition_of(folder) for folder in self._folders(table)]
-        scattered = {value for value in set(written) if written.count(value) > max_writes}
+        writes = Counter(map(_partition_of, self._folders(table)))
+        scattered = {partition for partition, count in writes.items() if count > max_writes}
         if scattered:
             rows = self.read(table, scattered)
-            self.replace(table, rows if table.partition_column else rows.hint("rebalance"), scattered)
+            packed = rows if table.partition_column else rows.hint("rebalance")
+            self.replace(table, packed, scattered)
 
 
 class Store:
