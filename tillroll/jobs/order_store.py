@@ -14,6 +14,7 @@ from tillroll.functions.dates import is_malformed_day
 from tillroll.operators.joins import lookup
 from tillroll.operators.periods import add_period_start, business_day, fail_on_malformed_days
 from tillroll.plans.summary import KEYS, summarise
+from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources.orders import type_orders
 from tillroll.sources.store import Snapshot, Store, Table, Transaction, distinct_partitions
 
@@ -75,6 +76,15 @@ def add_orders(tables: Transaction, orders: DataFrame) -> None:
         tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
 
 
+def read_summary(store: Store) -> DataFrame:
+    """The stored weekly summary, which is empty until the first orders have arrived."""
+    tables = store.snapshot()
+    if tables.has(SUMMARY):
+        return tables.read(SUMMARY)
+    blanks = (F.lit("").alias(name) for name in REQUIRED_COLUMNS)
+    return summarise(store.spark.range(0).select(*blanks))
+
+
 def applied_deliveries(store: Store) -> list[str]:
     """The names of the deliveries that the store holds, in the order in which they were applied."""
     return store.snapshot().properties.get(_DELIVERIES, [])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.models import fitting
 from tillroll.models.history import (
     activity_features,
+    season_features,
     snapshots,
     sum_over_weeks,
     training_weeks,
@@ -17,8 +18,6 @@ from tillroll.sources.scratch import Scratch, materialise
 
 ACTIVE_WEEKS = 12
 OUTCOME_WEEKS = 8
-# Thirteen snapshots, four weeks apart, cover every season.
-_SNAPSHOTS = 13
 
 
 def churn_scores(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
@@ -30,17 +29,17 @@ def churn_scores(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
     """
     spark = orders.sparkSession
     churned = (sum_over_weeks("orders", 0, OUTCOME_WEEKS - 1) == 0).cast("int").alias("churned")
-    as_of = [0, *training_weeks(OUTCOME_WEEKS, _SNAPSHOTS)]
+    earlier = training_weeks(OUTCOME_WEEKS)
     features = activity_features()
     with Scratch(spark) as scratch:
         active = scratch.keep(
-            snapshots(weeks_around(orders, cutoff), as_of, churned)
+            snapshots(weeks_around(orders, cutoff), [0, *earlier], churned)
             .where(F.col(f"orders_{ACTIVE_WEEKS}w") > 0)
             .withColumns(features)
             .select("customer_id", "as_of", "churned", *features)
         )
-        vector = fitting.feature_vector(map(F.col, features))
-        past = active.where(F.col("as_of") < 0).select(F.col("churned").alias("label"), *features)
+        vector = fitting.feature_vector([*map(F.col, features), *season_features(active, earlier)])
+        past = active.where(F.col("as_of") < 0).withColumnRenamed("churned", "label")
         examples = fitting.with_prior(past, [0, 1]).select("label", vector)
         model = fitting.fit_glm(examples, "binomial", "score")
         current = active.where(F.col("as_of") == 0).select("customer_id", "churned", vector)

@@ -22,12 +22,12 @@ def feature_vector(features: Iterable[Column]) -> Column:
 
 
 def with_prior(examples: DataFrame, labels: Iterable[float]) -> DataFrame:
-    """Add one made-up example per label, with 0 in every other column.
+    """Add one made-up example per label, with a `weight` of 1 and 0 in every other column.
 
     Next to real examples they weigh nothing. Without any, they keep the fit defined and neutral.
     """
-    zeros = {field.name: F.lit(0).cast(field.dataType) for field in examples.schema}
-    prior = examples.sparkSession.range(1, numPartitions=1).withColumns(zeros)
+    neutral = {f.name: F.lit(int(f.name == "weight")).cast(f.dataType) for f in examples.schema}
+    prior = examples.sparkSession.range(1, numPartitions=1).withColumns(neutral)
     return examples.unionByName(
         prior.withColumn("label", F.explode(F.lit(list(labels)))).select(*examples.columns)
     )
@@ -43,6 +43,10 @@ def fit_glm(
     regression = GeneralizedLinearRegression(
         family=family, predictionCol=prediction, regParam=1e-3, tol=1e-2, **options
     )
+    # Every pass reads the examples again, so it pays to spread a few files over all cores.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if examples.rdd.getNumPartitions() < cores:
+        examples = examples.repartition(cores)
     examples = examples.persist()
     try:
         return regression.fit(examples)

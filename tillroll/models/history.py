@@ -1,5 +1,6 @@
 """What was known about each customer on a given day, and what they did afterwards."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,9 @@ from tillroll.plans.series import customer_orders
 # The trailing spans, in weeks, over which orders are counted.
 SPANS = (4, 8, 12, 26, 52)
 
+_WEEKS_PER_YEAR = 52
+_MAX_MULTIPLE = 50.0
+
 
 def weeks_around(orders: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's orders per `week`, which is 0 for the seven days from the cutoff on."""
@@ -69,9 +73,17 @@ def snapshots(weeks: DataFrame, as_of: Sequence[int], *outcomes: Column) -> Data
     return known.where(F.col("orders").isNotNull())
 
 
-def training_weeks(outcome_weeks: int, count: int, step: int = 4) -> list[int]:
-    """The latest snapshots, `step` weeks apart, whose outcome is complete before the cutoff."""
-    return [-outcome_weeks - step * n for n in range(count)]
+def training_weeks(outcome_weeks: int) -> list[int]:
+    """A year of snapshots, four weeks apart, whose outcome is complete before the cutoff."""
+    return [-outcome_weeks - weeks for weeks in range(0, _WEEKS_PER_YEAR, 4)]
+
+
+def season_features(examples: DataFrame, weeks: Sequence[int]) -> list[Column]:
+    """A snapshot's time of year, if `examples` has all of the training `weeks` to learn it from."""
+    if examples.where(F.col("as_of") == min(weeks)).isEmpty():
+        return []
+    angle = F.col("as_of") * (2 * math.pi / _WEEKS_PER_YEAR)
+    return [F.sin(angle), F.cos(angle)]
 
 
 def weekly_order_rate(span: int) -> Column:
@@ -85,6 +97,11 @@ def usual_weekly_spend() -> Column:
     return F.col("basket") * (weekly_order_rate(8) + weekly_order_rate(26)) / 2
 
 
+def as_multiple(amount: Column, usual: Column) -> Column:
+    """An amount relative to the usual one, limited so that a mistyped amount cannot steer a fit."""
+    return F.greatest(F.least(ratio(amount, usual), F.lit(_MAX_MULTIPLE)), F.lit(-_MAX_MULTIPLE))
+
+
 def activity_features() -> dict[str, Column]:
     """Describe a snapshot in numbers that level off, so the guest account is no outlier in them."""
     quiet_weeks = F.col("recency_days") / 7

@@ -1,7 +1,6 @@
 """Customer segments by frequency, recency, basket value and discount use."""
 
 import json
-import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +14,8 @@ from tillroll.sources.filesystem import Folder
 from tillroll.sources.scratch import materialise
 
 _MODEL_FILE = "segments.json"
+# A standard deviation up to this is rounding error: the trait is the same for all customers.
+_CONSTANT = 1e-12
 
 
 def customer_traits(orders: DataFrame) -> DataFrame:
@@ -58,14 +59,18 @@ class Segments:
     def fit(cls, traits: DataFrame, count: int = 5, seed: int = 1) -> "Segments":
         """Run k-means. Segments are numbered from the most to the least frequent buyers."""
         axes = _axes()
-        means, deviations = traits.agg(
-            F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+        means, deviations, distinct_points = traits.agg(
+            F.array(*map(F.avg, axes)),
+            F.array(*map(F.stddev_pop, axes)),
+            F.approx_count_distinct(F.xxhash64(*axes)),
         ).first()
-        if means[0] is None:
-            return cls([0.0] * len(axes), [0.0] * len(axes), [[0.0] * len(axes)])
-        scales = [0.0 if math.isclose(d, 0, abs_tol=1e-12) else 1 / d for d in deviations]
+        scales = [1 / deviation if (deviation or 0) > _CONSTANT else 0.0 for deviation in deviations]
+        if not any(scales):
+            origin = [0.0] * len(axes)
+            return cls(origin, scales, [origin])
         points = traits.select(feature_vector(_standardised(means, scales)))
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points)
+        # Spark's k-means fails if asked for more centres than there are different points.
+        model = KMeans(k=min(count, distinct_points), seed=seed, maxIter=100, tol=0.01).fit(points)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
         return cls(means, scales, centres)
 

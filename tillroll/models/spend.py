@@ -9,6 +9,8 @@ from tillroll.functions.measures import ratio, row_count
 from tillroll.models import fitting
 from tillroll.models.history import (
     activity_features,
+    as_multiple,
+    season_features,
     snapshots,
     sum_over_weeks,
     training_weeks,
@@ -19,8 +21,8 @@ from tillroll.schema import MONEY_TOTAL
 from tillroll.sources.scratch import Scratch, materialise
 
 FORECAST_WEEKS = 8
-# Thirteen snapshots, four weeks apart, cover every season.
-_SNAPSHOTS = 13
+# A customer weighs in the fit by their usual spend, up to this, so that no one account decides it.
+_FULL_WEIGHT_SPEND = 10_000.0
 
 
 def _errors(forecast: DataFrame) -> dict:
@@ -47,21 +49,28 @@ def spend_forecast(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
         "actual_revenue": sum_over_weeks("revenue", 0, FORECAST_WEEKS - 1),
     }
     outcomes = [revenue.cast(MONEY_TOTAL).alias(name) for name, revenue in revenues.items()]
-    as_of = [0, *training_weeks(FORECAST_WEEKS, _SNAPSHOTS)]
+    earlier = training_weeks(FORECAST_WEEKS)
     features = activity_features()
     with Scratch(spark) as scratch:
         customers = scratch.keep(
-            snapshots(weeks_around(orders, cutoff), as_of, *outcomes)
-            .withColumns({**features, "log_usual": F.ln(FORECAST_WEEKS * usual_weekly_spend())})
-            .select("customer_id", "as_of", *revenues, "log_usual", *features)
+            snapshots(weeks_around(orders, cutoff), [0, *earlier], *outcomes)
+            .withColumns({**features, "usual": FORECAST_WEEKS * usual_weekly_spend()})
+            .select("customer_id", "as_of", *revenues, "usual", *features)
         )
-        vector = fitting.feature_vector(map(F.col, features))
-        label = F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0)).alias("label")
-        past = customers.where(F.col("as_of") < 0).select(label, "log_usual", *features)
-        examples = fitting.with_prior(past, [1.0]).select("label", "log_usual", vector)
-        model = fitting.fit_glm(examples, "poisson", "predicted_revenue", offsetCol="log_usual")
+        seasons = season_features(customers, earlier)
+        vector = fitting.feature_vector([*map(F.col, features), *seasons])
+        usual = F.col("usual")
+        past = customers.where(F.col("as_of") < 0).select(
+            F.greatest(as_multiple(F.col("actual_revenue"), usual), F.lit(0.0)).alias("label"),
+            F.least(usual, F.lit(_FULL_WEIGHT_SPEND)).alias("weight"),
+            "as_of",
+            *features,
+        )
+        examples = fitting.with_prior(past, [1.0]).select("label", "weight", vector)
+        model = fitting.fit_glm(examples, "poisson", "factor", weightCol="weight")
         current = model.transform(customers.where(F.col("as_of") == 0).select("*", vector))
-        forecast = materialise(current.select("customer_id", *revenues, "predicted_revenue"))
+        predicted = (usual * F.col("factor")).alias("predicted_revenue")
+        forecast = materialise(current.select("customer_id", *revenues, predicted))
 
     model.save(f"{output}/model")
     fitting.write_report(spark, output, _errors(forecast))

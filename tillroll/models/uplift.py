@@ -1,51 +1,101 @@
 """How much a discount raises a customer's later spend and profit.
 
-Discounts were not given at random, so comparing customers with and without one would measure who
-gets them. A first regression predicts from a customer's past what share of a week's orders will be
-discounted. Only the surprise, the actual share less that prediction, is related to the following
-weeks (Robinson, "Root-N-consistent semiparametric regression", 1988). This removes the bias from
-what the history shows, but not from anything else that drives both discounts and spend.
+Discounts were not given at random, so comparing customers with and without one would mostly show
+who gets them. Customers are therefore put into strata by their past activity and discount use. A
+week's surprise is the share of its orders that were discounted, less the usual share in the
+stratum, and only what moves with the surprise counts as an effect (Robinson, "Root-N-consistent
+semiparametric regression", 1988). That removes the bias from what the history shows, but not from
+anything else that drives both discounts and spend.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero, ratio, row_count
+from tillroll.functions.measures import or_zero, ratio
 from tillroll.models import fitting
 from tillroll.models.history import (
     activity_features,
+    as_multiple,
     snapshots,
     sum_over_weeks,
     training_weeks,
     usual_weekly_spend,
     weeks_around,
 )
+from tillroll.operators.joins import lookup
 from tillroll.plans.series import customer_orders
 from tillroll.sources.scratch import Scratch, materialise
 
 OUTCOME_WEEKS = 8
-_SNAPSHOTS = 13
-# The effect may differ between customers along these features, which all lie between 0 and 1.
+OUTCOMES = ("spend", "profit")
+
+# An effect is a multiple of the customer's usual spend: a base, plus a part for each feature here.
 _MODIFIERS = ("recent_weeks", "discount_share")
-# Outcomes are multiples of the customer's usual spend. Larger ones are mistyped amounts.
-_LARGEST_MULTIPLE = 10.0
+# A discount is recommended if it still pays with the profit this many standard errors lower.
+_MARGIN = 2
 
 
-def _fit(examples: DataFrame, label: Column, features: dict[str, Column]) -> LinearRegressionModel:
-    table = examples.select(label.alias("label"), *(v.alias(name) for name, v in features.items()))
-    vectors = fitting.with_prior(table, [0.0]).select(
-        "label", fitting.feature_vector(map(F.col, features))
-    )
-    return LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
+class Effect(NamedTuple):
+    """The weights of the base and the modifiers on one outcome, and their covariance."""
+
+    weights: list[float]
+    covariance: list[list[float]]
 
 
-def _weighted_sum(weights: list[float], terms: list[Column]) -> Column:
+def _terms() -> list[Column]:
+    return [F.lit(1.0), *map(F.col, _MODIFIERS)]
+
+
+def _weighted_sum(weights: Iterable[float], terms: Iterable[Column]) -> Column:
     return sum((float(weight) * term for weight, term in zip(weights, terms)), F.lit(0.0))
 
 
+def _with_surprise(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    stratum = F.struct(
+        F.floor(10 * F.col("active_share")).alias("activity"),
+        F.floor(5 * F.col("discount_share")).alias("discounts"),
+        F.floor(5 * F.col("few_orders")).alias("novelty"),
+    )
+    rows = examples.withColumns({"stratum": stratum, "share": ratio("week_discounted", "week_orders")})
+    usual = scratch.keep(rows.groupBy("stratum").agg(F.avg("share").alias("usual_share")))
+    return lookup(rows, usual, ["stratum"]).withColumn(
+        "surprise", F.col("share") - F.col("usual_share")
+    )
+
+
+def _unexplained(examples: DataFrame, outcome: str, features: list[str]) -> Column:
+    """The part of an outcome that the customer's past does not predict, which is less noisy."""
+    label = as_multiple(F.col(outcome), F.col("usual"))
+    rows = fitting.with_prior(examples.select(label.alias("label"), *features), [0.0])
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(
+        rows.select("label", fitting.feature_vector(map(F.col, features)))
+    )
+    return label - _weighted_sum(model.coefficients, map(F.col, features)) - model.intercept
+
+
+def _learn_effect(examples: DataFrame, outcome: str, features: list[str]) -> Effect:
+    """Regress the unexplained outcome on the surprise, with errors that allow uneven noise."""
+    rows = examples.withColumn("response", _unexplained(examples, outcome, features))
+    regressors = [F.col("surprise") * term for term in _terms()]
+
+    def moments(factor: Column) -> Column:
+        return F.array(*(or_zero(F.sum(regressor * factor)) for regressor in regressors))
+
+    gram, responses, noise = rows.agg(
+        F.array(*map(moments, regressors)),
+        moments(F.col("response")),
+        F.array(*(moments(regressor * F.col("response") ** 2) for regressor in regressors)),
+    ).first()
+    inverse = np.linalg.pinv(gram)
+    return Effect((inverse @ responses).tolist(), (inverse @ noise @ inverse).tolist())
+
+
 def _discount_depth(orders: DataFrame) -> float:
     """The usual part of a discounted basket that is given away."""
     depth = ratio("discount_amount", "order_revenue")
@@ -53,64 +103,56 @@ def _discount_depth(orders: DataFrame) -> float:
     return discounted.agg(or_zero(F.avg(depth))).first()[0]
 
 
+def _estimates(customers: DataFrame, effects: dict[str, Effect], depth: float) -> DataFrame:
+    usual = F.col("usual")
+    rows = [_weighted_sum(row, _terms()) for row in effects["profit"].covariance]
+    variance = sum(row * term for row, term in zip(rows, _terms()))
+    estimates = customers.select(
+        "customer_id",
+        *(
+            (usual * _weighted_sum(effect.weights, _terms())).alias(f"{outcome}_uplift")
+            for outcome, effect in effects.items()
+        ),
+        (usual * F.sqrt(F.abs(variance))).alias("profit_standard_error"),
+        (depth * F.greatest("basket", usual / OUTCOME_WEEKS)).alias("discount_cost"),
+    )
+    cautious_gain = F.col("profit_uplift") - _MARGIN * F.col("profit_standard_error")
+    return estimates.withColumn("recommended", cautious_gain > F.col("discount_cost"))
+
+
 def discount_uplift(orders: DataFrame, output: str, today: date | None = None) -> DataFrame:
     """Estimate for each customer what discounting their next week of orders would bring.
 
     `spend_uplift` and `profit_uplift` are the gains over the 8 weeks after it. `recommended` is
-    true where the profit gained exceeds the `discount_cost`. Only orders before `today` are used,
-    by default all. The learned effects go to `<output>/report.json`.
+    true where the profit gained exceeds the `discount_cost` by two `profit_standard_error`s. Only
+    orders before `today` are used, by default all. The effects go to `<output>/report.json`.
     """
     spark = orders.sparkSession
     orders = customer_orders(orders)
     if today is None:
-        today = (orders.agg(F.max("dt")).first()[0] or date.min) + timedelta(days=1)
+        today = (orders.agg(F.max("dt")).first()[0] or date.today()) + timedelta(days=1)
     orders = orders.where(F.col("dt") < today)
 
-    outcomes = [
+    observed = [
         sum_over_weeks("orders", 0, 0).alias("week_orders"),
         sum_over_weeks("discounted", 0, 0).alias("week_discounted"),
-        sum_over_weeks("revenue", 1, OUTCOME_WEEKS).cast("double").alias("spend"),
-        sum_over_weeks("profit", 1, OUTCOME_WEEKS).cast("double").alias("profit"),
+        sum_over_weeks("revenue", 1, OUTCOME_WEEKS).alias("spend"),
+        sum_over_weeks("profit", 1, OUTCOME_WEEKS).alias("profit"),
     ]
-    as_of = [0, *training_weeks(1 + OUTCOME_WEEKS, _SNAPSHOTS)]
     features = activity_features()
-    history = {name: F.col(name) for name in (*features, "discount_share")}
-    modifiers = [F.lit(1.0), *map(F.col, _MODIFIERS)]
-
+    # Whoever can get a discount has just ordered, so even the dormant are good for one more basket.
+    usual = OUTCOME_WEEKS * usual_weekly_spend() + F.col("basket")
     with Scratch(spark) as scratch:
         customers = scratch.keep(
-            snapshots(weeks_around(orders, today), as_of, *outcomes)
+            snapshots(weeks_around(orders, today), [0, *training_weeks(1 + OUTCOME_WEEKS)], *observed)
             .where((F.col("as_of") == 0) | (F.col("week_orders") > 0))
-            .withColumns({**features, "usual": OUTCOME_WEEKS * usual_weekly_spend()})
-        )
-        examples = customers.where(F.col("as_of") < 0)
-        share = ratio("week_discounted", "week_orders")
-        propensity = _fit(examples, share, history)
-        predicted = _weighted_sum(propensity.coefficients, list(history.values()))
-        surprise = share - predicted - propensity.intercept
-        treatment = {f"effect_{n}": surprise * modifier for n, modifier in enumerate(modifiers)}
-
-        effects = {}
-        for outcome in ("spend", "profit"):
-            multiple = F.col(outcome) / F.col("usual")
-            clipped = F.greatest(F.least(multiple, F.lit(_LARGEST_MULTIPLE)), F.lit(-_LARGEST_MULTIPLE))
-            model = _fit(examples, clipped, {**treatment, **history})
-            effects[outcome] = model.coefficients.toArray()[: len(treatment)].tolist()
-
-        week_spend = F.greatest("basket", F.col("usual") / OUTCOME_WEEKS)
-        estimates = customers.where(F.col("as_of") == 0).select(
-            "customer_id",
-            *(
-                (F.col("usual") * _weighted_sum(weights, modifiers)).alias(f"{outcome}_uplift")
-                for outcome, weights in effects.items()
-            ),
-            (week_spend * _discount_depth(orders)).alias("discount_cost"),
+            .withColumns({**features, "usual": usual})
         )
-        recommended = F.col("profit_uplift") > F.col("discount_cost")
-        result = materialise(estimates.withColumn("recommended", recommended))
-        example_count = examples.agg(row_count()).first()[0]
+        examples = _with_surprise(customers.where(F.col("as_of") < 0), scratch)
+        effects = {outcome: _learn_effect(examples, outcome, list(features)) for outcome in OUTCOMES}
+        current = customers.where(F.col("as_of") == 0)
+        result = materialise(_estimates(current, effects, _discount_depth(orders)))
 
-    names = ("base", *_MODIFIERS)
-    report = {outcome: dict(zip(names, weights)) for outcome, weights in effects.items()}
-    fitting.write_report(spark, output, {"examples": example_count, "effects": report})
+    report = {outcome: effect._asdict() for outcome, effect in effects.items()}
+    fitting.write_report(spark, output, {"terms": ["base", *_MODIFIERS], **report})
     return result

@@ -24,8 +24,8 @@ def watch_order_files(
     """Watch a folder, and upsert the customer-weeks that each new CSV file touches.
 
     Each file is read once, by its own header, so it must appear complete and under a new name.
-    No line is too late. Lines with a malformed `dt` go to the table of rejected lines. The result
-    is the store's `order_store.SUMMARY`.
+    No line is too late. Lines with a malformed `dt` go to the table of rejected lines. Read the
+    result with `order_store.read_summary`.
     """
     reader = store.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
     return start_into_store(scan_text(reader, path), store, _apply_files, interval=interval)
