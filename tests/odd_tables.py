@@ -49,10 +49,10 @@ CHANGE_SCHEMA = pa.schema(
 )
 
 # The last two sort one way by code point and the other way in UTF-16.
-_CUSTOMERS = ["guest"] * 9 + ["", "a", "A", " a", "é", "é", "～", "\U0001f6d2"]
+_CUSTOMERS = ["guest"] * 9 + ["", "a", "A", " a", "\u00e9", "e\u0301", "\uff5e", "\U0001f6d2"]
 _STATUSES = ["Delivered"] * 4 + ["Placed", "Placed", "Returned", "delivered", "Placed ", "Cancelled"]
 _ODD_NUMBERS = (
-    *("n/a", "NaN", "12,50", "3 kg", "-", ".", "١٢", "1_000", "0x1F", "1d", "\x017"),
+    *("n/a", "NaN", "12,50", "3 kg", "-", ".", "\u0661\u0662", "1_000", "0x1F", "1d", "\x017"),
     *(" 7 ", "\t7", "+7", "007", "-0.9", "12.7", "5.", ".5", "1e2", "1.5E-3", "0.00005", "-0.00005"),
     *("2147483647.9", "2147483648", "-2147483648", "999999999999999.99995", "99999999999999999"),
 )
@@ -120,11 +120,11 @@ def _csv(rng: random.Random) -> str:
         cells = rng.choice([cells] * 12 + [cells[:5], cells + ["surplus"], [], [" "], [header]])
         lines.append(",".join(cells))
     end = rng.choice(["\n", "\r\n"])
-    return rng.choice(["", "", "﻿"]) + end.join([header, *lines]) + rng.choice([end, ""])
+    return rng.choice(["", "", "\ufeff"]) + end.join([header, *lines]) + rng.choice([end, ""])
 
 
 def _files(rng: random.Random, count: int) -> list[dict]:
-    contents = ["", "﻿", "\nno,header\n", *(_csv(rng) for _ in range(count // 2))]
+    contents = ["", "\ufeff", "\nno,header\n", *(_csv(rng) for _ in range(count // 2))]
     return [
         {
             "file_id": number,

@@ -13,7 +13,7 @@ from tillroll.sources import csv_files, tables
 # Made-up files, malformed on purpose.
 FILES = {
     "plain.csv": "a,b\n1,2\n\n3\n4,5,6\na,b\n ,\n",
-    "other order.csv": '﻿B,"c",A\r\n"x,y","say ""hi""",""\r\n\r\n,z,7',
+    "other order.csv": '\ufeffB,"c",A\r\n"x,y","say ""hi""",""\r\n\r\n,z,7',
     "header-only.csv": "a,b\n",
     "empty.csv": "",
 }
@@ -37,8 +37,8 @@ def write_files(folder, files):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     cells = tillroll.read_csv(spark, write_files(tmp_path, FILES))
-    assert cells.columns == ["file", "a", "b", "c"]
-    assert rows_of(cells.drop("file")) == CELLS
+    assert cells.columns == ["source_file", "a", "b", "c"]
+    assert rows_of(cells.drop("source_file")) == CELLS
     assert "Exchange" not in plan_of(cells)
 
 
@@ -49,8 +49,9 @@ def test_split_files_give_the_same_cells(spark, tmp_path, whole_file_bytes):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
     }
     with settings(spark, tiny_splits):
-        lines = csv_files.read_lines(spark, write_files(tmp_path, FILES), whole_file_bytes)
-        assert rows_of(csv_files.bind_cells(lines, ["a", "b", "c"]).select("a", "b", "c")) == CELLS
+        layout = csv_files.Layout(["a", "b", "c"])
+        cells = csv_files.read_cells(spark, write_files(tmp_path, FILES), layout, whole_file_bytes)
+        assert rows_of(cells.select(*layout.columns)) == CELLS
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
@@ -59,26 +60,25 @@ def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path,
     folder = write_files(tmp_path, {f"{number}.csv": text for number, text in contents.items()})
     expected = []
     for text in contents.values():
-        header, *records = list(csv.reader(io.StringIO(text.removeprefix("﻿")))) or [[]]
+        header, *records = list(csv.reader(io.StringIO(text.removeprefix("\ufeff")))) or [[]]
         for record in filter(None, records):
             cells = dict(zip(map(str.lower, header), record))
             expected.append(tuple(cells.get(name) or None for name in ORDER_COLUMNS))
 
-    lines = csv_files.read_lines(spark, folder, whole_file_bytes)
-    cells = csv_files.bind_cells(lines, ORDER_COLUMNS).select(*ORDER_COLUMNS)
-    assert sorted(rows_of(cells), key=repr) == sorted(expected, key=repr)
+    cells = csv_files.read_cells(spark, folder, csv_files.Layout(ORDER_COLUMNS), whole_file_bytes)
+    assert sorted(rows_of(cells.select(*ORDER_COLUMNS)), key=repr) == sorted(expected, key=repr)
 
 
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "orders.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
-    assert rows_of(tillroll.read_csv(spark, str(tmp_path)).drop("file")) == [("1", "2")]
+    assert rows_of(tillroll.read_csv(spark, str(tmp_path)).drop("source_file")) == [("1", "2")]
 
 
 def test_a_usual_export_loads_with_a_delivery_fee_and_a_week(spark, tmp_path):
     line = "c,1,Placed,1/2/2019,City,shop,Web,84.5,15,60,24.5,2.99,1,2.1,36,Card,-1,1,20190102"
     folder = write_files(tmp_path, {"day.csv": ",".join(EXPORT_COLUMNS) + "\n" + line})
     orders = tillroll.load_orders(spark, folder).orders
-    assert orders.columns == ["file", *ORDER_COLUMNS, "period_start"]
+    assert orders.columns == ["source_file", *ORDER_COLUMNS, "period_start"]
     order = orders.first()
     assert (order.order_revenue, order.order_size, order.order_id) == (Decimal("84.5"), 15, "1")
     assert (order.order_delivery_fee, order.period_start) == (0, "20181231")

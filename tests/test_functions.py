@@ -33,7 +33,7 @@ NUMERALS = {
         ["", " ", ".", "-", "1 2", "12,50", "NaN", "Infinity", "1d", "1e", "$1", "3 kg", None],
         (None, None),
     ),
-    **dict.fromkeys(["١٢", " 7", "7 ", "\x017"], (None, None)),
+    **dict.fromkeys(["\u0661\u0662", "\u00a07", "7\u2028", "\x017"], (None, None)),
 }
 
 
@@ -56,7 +56,7 @@ def test_only_whole_order_ids_have_a_number(spark):
 
 def test_only_eight_digits_of_a_real_date_are_a_day(spark):
     malformed = ["20190230", "2019012", "201901023", "2019-01-02", " 20190102", "20190102\n", ""]
-    malformed += ["00000101", "19000229", "٢٠١٩٠١٠٢"]
+    malformed += ["00000101", "19000229", "\u0662\u0660\u0661\u0669\u0660\u0661\u0660\u0662"]
     expected = {
         "20200229": (date(2020, 2, 29), False),
         "15821010": (date(1582, 10, 10), False),

@@ -16,8 +16,8 @@ from tillroll.jobs import ingest, merge, order_store, publish, validate
 from tillroll.jobs.order_store import ORDERS, SUMMARY
 from tillroll.plans.summary import summarise
 from tillroll.sources import tables
-from tillroll.sources.csv_files import lines_of_contents
-from tillroll.sources.orders import split_rejected, type_lines, type_orders
+from tillroll.sources.csv_files import cells_of_contents
+from tillroll.sources.orders import order_layout, split_rejected, type_lines, type_orders
 from tillroll.sqlfiles import load_sql
 
 
@@ -124,7 +124,8 @@ def test_ingesting_in_several_runs_stores_exactly_the_loaded_files(spark, odd_di
     ledger = store.read(ingest.LEDGER).select("file_id", "file_name", "status", "data_lines")
     assert_matches_sql(ledger, load_sql("jobs", "ingest_files_once"), odd_dir)
     loaded = deliveries.join(ledger.where("status = 'loaded'"), "file_id", "left_semi")
-    expected = split_rejected(type_lines(lines_of_contents(loaded.select("file_id", "content"))), "file_id")
+    cells = cells_of_contents(loaded.select("file_id", "content"), order_layout())
+    expected = split_rejected(type_lines(cells), "file_id")
     assert rows_of(store.read(ingest.FILE_ORDERS)) == rows_of(expected.orders)
     assert rows_of(store.read(ingest.REJECTED_LINES)) == rows_of(expected.rejected)
 

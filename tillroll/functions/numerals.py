@@ -18,40 +18,49 @@ _PLAIN = f"(?:{_WITH_WHOLE_PART}|{_BARE_FRACTION})"
 _SCIENTIFIC = f"{_PLAIN}[eE][+-]?{_WHOLE}"
 
 
-def _is_numeral(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^\s*+[+-]?{pattern}\s*+\z'"
+def _is_numeral(pattern: str) -> str:
+    return rf"cell RLIKE r'^\s*+[+-]?{pattern}\s*+\z'"
+
+
+def _of_cell(name: str, expression: str) -> Column:
+    """Evaluate SQL text in which `cell` stands for a column.
+
+    The lambda keeps it out of the stage's generated code. Inlined there for a dozen columns, it
+    makes a method too long for the JVM to compile, and loading becomes several times slower.
+    """
+    return F.expr(f"transform(array({quoted(name)}), cell -> {expression})[0]")
 
 
 def parse_decimal(name: str, result_type: DecimalType = MONEY) -> Column:
     """Read a signed numeral, exponent allowed, rounding half away from zero."""
-    text, target = quoted(name), result_type.simpleString()
+    target = result_type.simpleString()
     # Rounding a numeral like 1e-999999999 exactly would take a billion digits of arithmetic.
-    negligible = f"abs(try_cast({text} AS DOUBLE)) < 1e-{result_type.scale + 1}"
-    return F.expr(f"""
+    negligible = f"abs(try_cast(cell AS DOUBLE)) < 1e-{result_type.scale + 1}"
+    expression = f"""
         CASE
-            WHEN {_is_numeral(text, _PLAIN)} THEN try_cast({text} AS {target})
-            WHEN {_is_numeral(text, _SCIENTIFIC)}
-                THEN try_cast(if({negligible}, '0', {text}) AS {target})
+            WHEN {_is_numeral(_PLAIN)} THEN try_cast(cell AS {target})
+            WHEN {_is_numeral(_SCIENTIFIC)} THEN try_cast(if({negligible}, '0', cell) AS {target})
         END
-    """)
+    """
+    return _of_cell(name, expression)
 
 
 def parse_integer(name: str, result_type: IntegralType = IntegerType()) -> Column:
     """Read a signed numeral without exponent and cut off its fraction: '12.7' gives 12."""
-    text, target = quoted(name), result_type.simpleString()
-    return F.expr(f"""
+    target = result_type.simpleString()
+    expression = f"""
         CASE
-            WHEN {_is_numeral(text, _WITH_WHOLE_PART)}
-                THEN try_cast(substring_index({text}, '.', 1) AS {target})
-            WHEN {_is_numeral(text, _BARE_FRACTION)} THEN cast(0 AS {target})
+            WHEN {_is_numeral(_WITH_WHOLE_PART)}
+                THEN try_cast(substring_index(cell, '.', 1) AS {target})
+            WHEN {_is_numeral(_BARE_FRACTION)} THEN cast(0 AS {target})
         END
-    """)
+    """
+    return _of_cell(name, expression)
 
 
 def order_number(name: str) -> Column:
     """A text order id as a 64-bit integer, or null if it is not one."""
-    text = quoted(name)
-    return F.expr(f"if({_is_numeral(text, _WHOLE)}, try_cast({text} AS BIGINT), NULL)")
+    return _of_cell(name, f"if({_is_numeral(_WHOLE)}, try_cast(cell AS BIGINT), NULL)")
 
 
 def lenient_cast(name: str, source_type: DataType, result_type: DataType) -> Column:

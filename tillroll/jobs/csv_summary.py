@@ -5,14 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.summary import INPUT_COLUMNS, PAGE_ROWS, first_page, summarise
-from tillroll.sources.csv_files import read_lines
-from tillroll.sources.orders import LoadedOrders, split_rejected, type_lines
+from tillroll.sources.csv_files import Paths, read_cells
+from tillroll.sources.orders import LoadedOrders, order_layout, split_rejected, type_lines
 from tillroll.sources.scratch import Scratch
 from tillroll.sources.store import Store, Table, new_store
 
 SUMMARY = Table("summary")
 REJECTED_LINES = Table("rejected_lines")
 
+SUMMARY_LAYOUT = order_layout(INPUT_COLUMNS)
+
 
 class SummaryRun(NamedTuple):
     """The weekly summary, and the lines that it leaves out because of a malformed `dt`."""
@@ -21,17 +23,15 @@ class SummaryRun(NamedTuple):
     rejected: DataFrame
 
 
-def keep_summary_inputs(scratch: Scratch, lines: DataFrame, *, strict: bool = False) -> LoadedOrders:
-    """Parse CSV lines once, into the columns that the summary reads and the rejected lines."""
-    typed = type_lines(lines, strict=strict)
-    needed = typed.select(*INPUT_COLUMNS, "file", "rejected", "header", "line")
-    orders, rejected = split_rejected(scratch.keep(needed))
-    return LoadedOrders(orders.drop("file"), rejected)
+def parse_once(scratch: Scratch, cells: DataFrame, *, strict: bool = False) -> LoadedOrders:
+    """Type the cells of `SUMMARY_LAYOUT` and keep them, as the later steps read them repeatedly."""
+    orders, rejected = split_rejected(scratch.keep(type_lines(cells, strict=strict)))
+    return LoadedOrders(orders.select(*INPUT_COLUMNS), rejected)
 
 
 def summarise_files(
     spark: SparkSession,
-    path: str | list[str],
+    path: Paths,
     output: str | None = None,
     *,
     strict: bool = False,
@@ -44,7 +44,8 @@ def summarise_files(
     """
     store = Store(spark, output) if output else new_store(spark, "summary")
     with store.transaction() as tables:
-        orders, rejected = keep_summary_inputs(tables.scratch, read_lines(spark, path), strict=strict)
+        cells = read_cells(spark, path, SUMMARY_LAYOUT)
+        orders, rejected = parse_once(tables.scratch, cells, strict=strict)
         tables.replace(REJECTED_LINES, rejected)
         tables.replace(SUMMARY, summarise(orders))
 

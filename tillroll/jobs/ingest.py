@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.csv_files import count_data_lines, lines_of_contents
-from tillroll.sources.orders import split_rejected, type_lines
+from tillroll.schema import ORDER_COLUMNS
+from tillroll.sources.csv_files import cells_of_contents, count_data_lines
+from tillroll.sources.orders import order_layout, split_rejected, type_lines
 from tillroll.sources.store import Store, Table, Transaction, distinct_partitions
 
 LEDGER = Table("ledger")
@@ -92,7 +93,7 @@ def ingest_deliveries(store: Store, deliveries: DataFrame, extra_columns: Sequen
             to_load = tables.read(LEDGER).where(F.col("status") == "loaded").select("file_id")
 
         contents = deliveries.select("file_id", "content").join(to_load, "file_id", "left_semi")
-        typed = tables.scratch.keep(type_lines(lines_of_contents(contents), extra_columns))
-        orders, rejected = split_rejected(typed, "file_id")
+        cells = cells_of_contents(contents, order_layout([*ORDER_COLUMNS, *extra_columns]))
+        orders, rejected = split_rejected(tables.scratch.keep(type_lines(cells)), "file_id")
         tables.append(FILE_ORDERS, orders)
         tables.append(REJECTED_LINES, rejected)

@@ -4,10 +4,12 @@ Spark's CSV reader takes one header for a whole folder and binds every file by p
 with another column order would load wrongly without an error. Here each line is paired with the
 header of its own file, and cells are bound by name.
 
-Lines end in LF or CRLF, and a cell cannot hold a line break.
+Lines end in LF or CRLF, and a cell cannot hold a line break. Empty lines are skipped and surplus
+cells dropped. Empty cells, and those missing from a short line, are null.
 """
 
 from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,15 +18,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName, as_column, quoted
 from tillroll.sources.scratch import Scratch, materialise
 
 # Files up to this size are read in one piece. Larger ones are split among tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_COLUMNS = 1000
 
+# What the readers add to say where a row came from.
+SOURCE_FILE = "source_file"
+SOURCE_HEADER = "source_header"
+SOURCE_LINE = "source_line"
+
 # A comma and the cell after it, which is either enclosed in double quotes or ends at a comma.
 _CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# Stands for the position of a column that the header lacks and that reads as 0.
+_ZERO = -2
+
+Paths = str | list[str]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns to read. One that a header lacks is null, or 0 if it is in `zero_if_absent`."""
+
+    columns: Sequence[str]
+    zero_if_absent: Collection[str] = ()
 
 
 def split_cells(line: Column) -> Column:
@@ -34,8 +53,8 @@ def split_cells(line: Column) -> Column:
         inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.like('"%"'), inside).otherwise(cell)
 
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
-    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
+    enclosed = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
+    return F.when(line.contains('"'), F.transform(enclosed, unquote)).otherwise(F.split(line, ","))
 
 
 def _without_line_end(line: Column) -> Column:
@@ -44,21 +63,18 @@ def _without_line_end(line: Column) -> Column:
 
 def header_of(content: ColumnOrName) -> Column:
     """The first line of a file, without a byte order mark or its line end."""
-    first_line = _without_line_end(F.substring_index(as_column(content), "\n", 1))
-    return F.regexp_replace(first_line, "^\ufeff", "")
+    return F.regexp_replace(F.substring_index(as_column(content), "\n", 1), r"^\ufeff|\r\z", "")
 
 
 def header_names(header: ColumnOrName) -> Column:
     """The names in a header, in lower case. An empty header has none."""
     header = as_column(header)
-    return F.when(header != "", split_cells(F.lower(header))).otherwise(
-        F.array().cast("array<string>")
-    )
+    no_names = F.array().cast("array<string>")
+    return F.when(header != "", split_cells(F.lower(header))).otherwise(no_names)
 
 
 def _lines_after_header(content: ColumnOrName) -> Column:
-    lines = F.split(as_column(content), "\n")
-    return F.slice(lines, 2, 2**31 - 2)
+    return F.slice(F.split(as_column(content), "\n"), 2, 2**31 - 2)
 
 
 def count_data_lines(content: ColumnOrName) -> Column:
@@ -66,119 +82,133 @@ def count_data_lines(content: ColumnOrName) -> Column:
     return F.size(F.array_remove(F.array_remove(_lines_after_header(content), ""), "\r"))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    filled = lines.where(~F.col("line").isin("", "\r"))
-    return filled.withColumn("line", _without_line_end(F.col("line")))
+def _as_value(values: Column) -> Column:
+    """Add an array as a column through a generator, which makes Spark compute it only once.
 
+    An ordinary column is copied into the filters and lambdas that use it.
+    """
+    return F.explode(F.array(values))
 
-def lines_of_contents(files: DataFrame) -> DataFrame:
-    """Turn rows with a whole file in `content` into one row per data line.
 
-    A line has its file's other columns, and `header`, `names` and `line`.
-    """
-    headed = files.withColumn("header", header_of("content")).withColumn(
-        "names", header_names("header")
+def _with_positions(files: DataFrame, layout: Layout) -> DataFrame:
+    """Add `_positions`: for each wanted column, the index of its cell in the file's lines."""
+    wanted = F.lit([name.lower() for name in layout.columns]).cast("array<string>")
+    zeros = F.lit([name.lower() for name in layout.zero_if_absent]).cast("array<string>")
+
+    def position(name: Column) -> Column:
+        index = F.array_position("_names", name).cast("int") - 1
+        return F.when((index < 0) & F.array_contains(zeros, name), _ZERO).otherwise(index)
+
+    named = files.withColumn("_names", _as_value(header_names(SOURCE_HEADER)))
+    return named.withColumn("_positions", F.transform(wanted, position)).drop("_names")
+
+
+def _bind_cells(lines: DataFrame, layout: Layout) -> DataFrame:
+    def cell(position: Column) -> Column:
+        text = F.get("_cells", position)
+        return F.when(position == _ZERO, "0").when(text != "", text)
+
+    line = F.col(SOURCE_LINE)
+    bound = (
+        lines.where(~line.isin("", "\r"))
+        .withColumn(SOURCE_LINE, _without_line_end(line))
+        .withColumn("_cells", _as_value(split_cells(line)))
+        .withColumn("_bound", _as_value(F.transform("_positions", cell)))
+        .drop("_cells", "_positions")
     )
-    lines = headed.withColumn("line", F.explode(_lines_after_header("content")))
-    return _data_lines(lines.drop("content"))
+    columns = (f"_bound[{n}] AS {quoted(name)}" for n, name in enumerate(layout.columns))
+    return bound.selectExpr("* EXCEPT (_bound)", *columns)
+
+
+def cells_of_contents(files: DataFrame, layout: Layout) -> DataFrame:
+    """Turn rows with a whole file in `content` into one row of text cells per data line.
+
+    A row also has its file's other columns, `SOURCE_HEADER` and `SOURCE_LINE`.
+    """
+    headed = _with_positions(files.withColumn(SOURCE_HEADER, header_of("content")), layout)
+    lines = headed.withColumn(SOURCE_LINE, F.explode(_lines_after_header("content")))
+    return _bind_cells(lines.drop("content"), layout)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """The lines of text files, batch or streaming, in the form that `attach_headers` takes."""
+def scan_text(reader: DataFrameReader | DataStreamReader, path: Paths) -> DataFrame:
+    """The lines of text files, batch or streaming, in the form that `cells_of_text` takes."""
     return (
         reader.option("lineSep", "\n")
         .text(path)
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_path").alias(SOURCE_FILE),
             F.col("_metadata.file_size").alias("file_size"),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-            F.col("value").alias("line"),
+            F.col("value").alias(SOURCE_LINE),
         )
     )
 
 
-def attach_headers(text: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Turn the rows of `scan_text` into data lines with `file`, `header`, `names` and `line`.
+def _headers(text: DataFrame) -> DataFrame:
+    return (
+        text.where("in_first_split")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy(SOURCE_FILE)
+        .agg(header_of(F.min_by(SOURCE_LINE, "position")).alias(SOURCE_HEADER))
+    )
+
 
-    No task holds a whole file. One pass collects the headers into a table, kept in `scratch` if
-    given. A second pass joins the lines to it, by broadcast if Spark finds the table small enough.
-    """
+def _without_headers(text: DataFrame) -> DataFrame:
+    """A split's rows arrive together and in order, so a file's header opens its first split."""
+    kept = [SOURCE_FILE, SOURCE_LINE]
 
     def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A split's rows arrive together and in order, so a file's header opens its first split."""
         previous = pa.array([""])
         for batch in batches:
             if batch.num_rows:
-                opened = pc.if_else(batch["in_first_split"], batch["file"], "")
+                opened = pc.if_else(batch["in_first_split"], batch[SOURCE_FILE], "")
                 before = pa.concat_arrays([previous.cast(opened.type), opened[:-1]])
                 previous = opened[-1:]
                 is_data = pc.or_(pc.equal(opened, ""), pc.equal(opened, before))
-                yield batch.select(["file", "line"]).filter(is_data)
+                yield batch.select(kept).filter(is_data)
+
+    return text.select(*kept, "in_first_split").mapInArrow(drop_first_lines, text.select(kept).schema)
 
-    first_lines = (
-        text.where("in_first_split")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(header_of(F.min_by("line", "position")).alias("header"))
-        .withColumn("names", header_names("header"))
-    )
-    headers = scratch.keep(first_lines) if scratch else materialise(first_lines)
-    lines = text.select("file", "in_first_split", "line").mapInArrow(
-        drop_first_lines, "file string, line string"
-    )
-    return _data_lines(lines).join(headers, "file", "left")
 
+def cells_of_text(text: DataFrame, layout: Layout, scratch: Scratch | None = None) -> DataFrame:
+    """Turn the rows of `scan_text` into text cells with their source file, header and line.
 
-def read_lines(
-    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    No task holds a whole file. One pass collects the headers into a table, kept in `scratch` if
+    given. A second pass joins the lines to it, by broadcast if Spark finds the table small enough.
+    """
+    keep = scratch.keep if scratch else materialise
+    headers = keep(_with_positions(_headers(text), layout))
+    return _bind_cells(_without_headers(text).join(headers, SOURCE_FILE, "left"), layout)
+
+
+def read_cells(
+    spark: SparkSession, path: Paths, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The data lines of a file, folder or glob, with `file`, `header`, `names` and `line`."""
+    """The text cells of a file, folder or glob, with their source file, header and line."""
     small_files = (
         spark.read.text(path, wholetext=True)
         .where(F.col("_metadata.file_size") <= whole_file_bytes)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+        .select(F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("value").alias("content"))
     )
-    lines = lines_of_contents(small_files)
+    cells = cells_of_contents(small_files, layout)
     large_files = scan_text(spark.read, path).where(F.col("file_size") > whole_file_bytes)
-    return lines if large_files.isEmpty() else lines.unionByName(attach_headers(large_files))
+    return cells if large_files.isEmpty() else cells.unionByName(cells_of_text(large_files, layout))
 
 
-def discover_columns(lines: DataFrame, limit: int = MAX_COLUMNS) -> list[str]:
-    """The sorted names in the headers of all lines. More than `limit` names are an error."""
-    names = lines.select("names").distinct().select(F.explode("names").alias("name")).distinct()
+def discover_columns(spark: SparkSession, path: Paths, limit: int = MAX_COLUMNS) -> list[str]:
+    """The sorted names in the headers of all files. More than `limit` names are an error."""
+    headers = _headers(scan_text(spark.read, path))
+    names = headers.select(F.explode(header_names(SOURCE_HEADER)).alias("name")).distinct()
     found = sorted(row.name for row in names.where("name != ''").limit(limit + 1).collect())
     if len(found) > limit:
         raise ValueError(f"the headers hold more than {limit} names; list the columns to read")
     return found
 
 
-def bind_cells(
-    lines: DataFrame, columns: Sequence[str], zero_if_absent: Collection[str] = ()
-) -> DataFrame:
-    """Add a text column for each name, taken from where the line's own header puts it.
+def read_csv(spark: SparkSession, path: Paths, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read CSV files into `source_file` and unchanged text columns.
 
-    Empty cells and those missing from a short line are null. So is a column that the header
-    lacks, unless it is listed in `zero_if_absent`.
+    Without `columns`, a first pass finds all that any header has.
     """
-    # Filters are not pushed through a generator, so a line is split once however it is filtered.
-    split = lines.withColumn("_cells", F.explode(F.array(split_cells(F.col("line")))))
-
-    def cell(number: int, name: str) -> Column:
-        position = f"cast(array_position(names, _wanted[{number}]) AS INT)"
-        text = f"nullif(get(_cells, {position} - 1), '')"
-        return F.expr(f"if({position} = 0, '0', {text})" if name in zero_if_absent else text)
-
-    bound = split.withColumn("_wanted", F.lit([name.lower() for name in columns])).withColumns(
-        {name: cell(number, name) for number, name in enumerate(columns)}
-    )
-    return bound.drop("_cells", "_wanted", "names")
-
-
-def read_csv(
-    spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Read CSV files into `file` and unchanged text columns, by default all that any header has."""
-    lines = read_lines(spark, path)
-    if columns is None:
-        columns = discover_columns(lines)
-    return bind_cells(lines, columns).select("file", *map(as_column, columns))
+    layout = Layout(discover_columns(spark, path) if columns is None else columns)
+    return read_cells(spark, path, layout).drop(SOURCE_HEADER, SOURCE_LINE)

@@ -11,7 +11,18 @@ from tillroll.functions.dates import is_malformed_day
 from tillroll.operators.conform import cast_columns
 from tillroll.operators.periods import add_period_start
 from tillroll.schema import INTEGER_COLUMNS, MONEY, MONEY_COLUMNS, ORDER_COLUMNS
-from tillroll.sources.csv_files import bind_cells, discover_columns, read_lines
+from tillroll.sources.csv_files import (
+    SOURCE_FILE,
+    SOURCE_HEADER,
+    SOURCE_LINE,
+    Layout,
+    Paths,
+    discover_columns,
+    read_cells,
+)
+
+# Marks the rows of `type_lines` whose `dt` is malformed.
+REJECTED = "source_rejected"
 
 
 class LoadedOrders(NamedTuple):
@@ -21,6 +32,11 @@ class LoadedOrders(NamedTuple):
     rejected: DataFrame
 
 
+def order_layout(columns: Sequence[str] = ORDER_COLUMNS) -> Layout:
+    """How to read order files: a numeric column that a file lacks is 0, any other is null."""
+    return Layout(columns, zero_if_absent=MONEY_COLUMNS + INTEGER_COLUMNS)
+
+
 def type_orders(text: DataFrame, *, strict: bool = False) -> DataFrame:
     """Type the money and integer columns of text orders, and add `period_start`.
 
@@ -32,37 +48,34 @@ def type_orders(text: DataFrame, *, strict: bool = False) -> DataFrame:
     return add_period_start(typed, strict=strict)
 
 
-def type_lines(
-    lines: DataFrame, extra_columns: Sequence[str] = (), *, strict: bool = False
-) -> DataFrame:
-    """Type CSV lines as orders, for `split_rejected`.
+def type_lines(cells: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Type the cells of CSV lines as orders, for `split_rejected`.
 
-    A line with a malformed `dt` is marked as `rejected` and keeps its `header` and `line`.
+    Only a line with a malformed `dt` keeps its source header and text.
     """
-    text = bind_cells(lines, [*ORDER_COLUMNS, *extra_columns], MONEY_COLUMNS + INTEGER_COLUMNS)
-    typed = type_orders(text, strict=strict).withColumn("rejected", is_malformed_day("dt"))
+    typed = type_orders(cells, strict=strict).withColumn(REJECTED, is_malformed_day("dt"))
     return typed.withColumns(
-        {name: F.when(F.col("rejected"), F.col(name)) for name in ("header", "line")}
+        {name: F.when(F.col(REJECTED), F.col(name)) for name in (SOURCE_HEADER, SOURCE_LINE)}
     )
 
 
-def split_rejected(typed_lines: DataFrame, source_column: str = "file") -> LoadedOrders:
+def split_rejected(typed_lines: DataFrame, source_column: str = SOURCE_FILE) -> LoadedOrders:
     """Separate the result of `type_lines`. A rejected line is given with its source and header."""
     return LoadedOrders(
-        orders=typed_lines.where(~F.col("rejected")).drop("rejected", "header", "line"),
-        rejected=typed_lines.where("rejected").select(source_column, "header", "line"),
+        orders=typed_lines.where(~F.col(REJECTED)).drop(REJECTED, SOURCE_HEADER, SOURCE_LINE),
+        rejected=typed_lines.where(REJECTED).select(source_column, SOURCE_HEADER, SOURCE_LINE),
     )
 
 
 def load_orders(
     spark: SparkSession,
-    path: str | list[str],
+    path: Paths,
     *,
     extra_columns: Sequence[str] | None = None,
     strict: bool = False,
     save_to: str | None = None,
 ) -> LoadedOrders:
-    """Read order CSV files, each by its own header, into typed orders with their `file`.
+    """Read order CSV files, each by its own header, into typed orders with their `source_file`.
 
     Columns beyond the twenty known ones pass through as text. Naming them in `extra_columns`
     saves the pass over the files that finds them. With `strict`, a malformed `dt` fails the job.
@@ -70,11 +83,11 @@ def load_orders(
     With `save_to`, a folder that must not exist, the files are parsed once and both results are
     read from Parquet there. Otherwise they are lazy, and every action parses the files again.
     """
-    lines = read_lines(spark, path)
     if extra_columns is None:
-        extra_columns = [name for name in discover_columns(lines) if name not in ORDER_COLUMNS]
-    typed = type_lines(lines, extra_columns, strict=strict)
+        extra_columns = [name for name in discover_columns(spark, path) if name not in ORDER_COLUMNS]
+    cells = read_cells(spark, path, order_layout([*ORDER_COLUMNS, *extra_columns]))
+    typed = type_lines(cells, strict=strict)
     if save_to is not None:
-        typed.write.partitionBy("rejected").parquet(save_to)
+        typed.write.parquet(save_to)
         typed = spark.read.schema(typed.schema).parquet(save_to)
     return split_rejected(typed)

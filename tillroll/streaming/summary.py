@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.jobs.csv_summary import REJECTED_LINES, keep_summary_inputs
+from tillroll.jobs.csv_summary import REJECTED_LINES, SUMMARY_LAYOUT, parse_once
 from tillroll.jobs.order_store import add_orders
-from tillroll.sources.csv_files import attach_headers, scan_text
+from tillroll.sources.csv_files import cells_of_text, scan_text
 from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.sink import start_into_store
 
@@ -13,7 +13,8 @@ BYTES_PER_BATCH = 256 * 1024**3
 
 
 def _apply_files(tables: Transaction, text: DataFrame) -> None:
-    orders, rejected = keep_summary_inputs(tables.scratch, attach_headers(text, tables.scratch))
+    cells = cells_of_text(text, SUMMARY_LAYOUT, tables.scratch)
+    orders, rejected = parse_once(tables.scratch, cells)
     tables.append(REJECTED_LINES, rejected)
     add_orders(tables, orders)
 
