@@ -50,13 +50,15 @@ CHANGE_SCHEMA = pa.schema(
 
 # The last two sort one way by code point and the other way in UTF-16.
 _CUSTOMERS = ["guest"] * 9 + ["", "a", "A", " a", "\u00e9", "e\u0301", "\uff5e", "\U0001f6d2"]
-_STATUSES = ["Delivered"] * 4 + ["Placed", "Placed", "Returned", "delivered", "Placed ", "Cancelled"]
+_STATUSES = ["Delivered"] * 4 + ["Placed"] * 2 + ["Returned", "delivered", "Placed ", "Cancelled"]
 _ODD_NUMBERS = (
     *("n/a", "NaN", "12,50", "3 kg", "-", ".", "\u0661\u0662", "1_000", "0x1F", "1d", "\x017"),
-    *(" 7 ", "\t7", "+7", "007", "-0.9", "12.7", "5.", ".5", "1e2", "1.5E-3", "0.00005", "-0.00005"),
+    *(" 7 ", "\t7", "+7", "007", "-0.9", "12.7", "5.", ".5", "1e2", "1.5E-3"),
+    *("0.00005", "-0.00005"),
     *("2147483647.9", "2147483648", "-2147483648", "999999999999999.99995", "99999999999999999"),
 )
 _ODD_DAYS = ("2024-01-02", "2024012", "20240230", "00000000", " 20240102", "dt", "19700101")
+_EXPORT_START = datetime(2024, 1, 1, tzinfo=UTC)
 # Summer time ends in the tests' time zone two days after this.
 _FEED_START = datetime(2024, 11, 1, tzinfo=UTC)
 
@@ -64,7 +66,8 @@ _FEED_START = datetime(2024, 11, 1, tzinfo=UTC)
 def _amount(rng: random.Random) -> Decimal:
     if rng.random() < 0.01:
         return rng.choice([LARGEST_AMOUNT, -LARGEST_AMOUNT])
-    return Decimal(rng.choice([0, 0, 1, -1, 100_000, 100_100, rng.randint(-90_000, 900_000)])) / 10_000
+    units = rng.choice([0, 0, 1, -1, 100_000, 100_100, rng.randint(-90_000, 900_000)])
+    return Decimal(units) / 10_000
 
 
 def _order(rng: random.Random) -> dict:
@@ -160,7 +163,7 @@ def write_odd_tables(folder: Path, rows: int = 500, seed: int = 1) -> str:
         {
             **_as_text(rng, order),
             "row_id": number,
-            "received_at": datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=23 * rng.randrange(30)),
+            "received_at": _EXPORT_START + timedelta(hours=23 * rng.randrange(30)),
         }
         for number, order in enumerate(_with_repeats(rng, sent))
     ]

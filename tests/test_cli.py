@@ -26,7 +26,8 @@ def test_a_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
 
 
 def test_the_summary_of_a_file_is_printed_and_stored(run, store, tmp_path):
-    (tmp_path / "orders.csv").write_text("customer_id,dt,order_revenue\nann,20240103,7\nbo,soon,1\n")
+    export = "customer_id,dt,order_revenue\nann,20240103,7\nbo,soon,1\n"
+    (tmp_path / "orders.csv").write_text(export)
     printed = run("summary", tmp_path / "orders.csv", "--store", store.path)
     assert "|ann" in printed and "malformed dt: 1" in printed
     assert run("show", store.path).split() == ["rejected_lines", "summary"]

@@ -19,11 +19,13 @@ def test_absent_columns_are_added_once_and_present_ones_are_left_alone(spark):
 
 def test_text_is_cast_to_dates(spark):
     rows = table(spark, [("2018-09-30",), ("2018-09-31",)], "day string")
-    assert rows_of(tillroll.cast_columns(rows, ["day"], DateType())) == [(None,), (date(2018, 9, 30),)]
+    typed = tillroll.cast_columns(rows, ["day"], DateType())
+    assert rows_of(typed) == [(None,), (date(2018, 9, 30),)]
 
 
 def test_the_default_of_a_cast_is_for_absent_columns_only(spark):
-    rows = table(spark, [("1", 2.9), (None, 1e30), ("oops", None)], "`Items.No` string, weight double")
+    cells = [("1", 2.9), (None, 1e30), ("oops", None)]
+    rows = table(spark, cells, "`Items.No` string, weight double")
     typed = tillroll.cast_columns(rows, ["items.no", "weight", "fee"], "int", 0)
     assert typed.dtypes == [("Items.No", "int"), ("weight", "int"), ("fee", "int")]
     assert rows_of(typed) == [(None, None, 0), (None, None, 0), (1, 2, 0)]
@@ -39,7 +41,8 @@ def test_a_fill_value_reaches_only_columns_of_its_kind(spark):
 
 
 def test_renamed_columns_go_last_and_can_swap_names(spark):
-    renamed = tillroll.rename_columns(table(spark, [(1, 2, 3)], "a int, b int, c int"), {"B": "a", "a": "b"})
+    rows = table(spark, [(1, 2, 3)], "a int, b int, c int")
+    renamed = tillroll.rename_columns(rows, {"B": "a", "a": "b"})
     assert renamed.first().asDict() == {"c": 3, "a": 2, "b": 1}
     assert renamed.columns == ["c", "a", "b"]
 
@@ -48,7 +51,8 @@ def test_rename_and_fill_adds_fills_and_renames(spark):
     rows = table(spark, [(None, None)], "size int, address int")
     mapping = {"fee": "delivery_fee", "size": "items"}
     mapped = tillroll.rename_and_fill(rows, mapping, 0, tillroll.MONEY)
-    assert mapped.dtypes == [("address", "int"), ("delivery_fee", "decimal(19,4)"), ("items", "int")]
+    assert mapped.columns == ["address", "delivery_fee", "items"]
+    assert [data_type for _, data_type in mapped.dtypes] == ["int", "decimal(19,4)", "int"]
     assert rows_of(mapped) == [(0, Decimal(0), 0)]
     assert rows_of(tillroll.rename_and_fill(rows, mapping, 0, fill_only=["size"])) == [(None, 0, 0)]
     assert rows_of(tillroll.rename_and_fill(rows, {"size": "items"})) == [(None, None)]

@@ -69,9 +69,11 @@ def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path,
     assert sorted(rows_of(cells.select(*ORDER_COLUMNS)), key=repr) == sorted(expected, key=repr)
 
 
-def test_compressed_files_are_read(spark, tmp_path):
+def test_compressed_files_and_subfolders_are_read(spark, tmp_path):
     (tmp_path / "orders.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
-    assert rows_of(tillroll.read_csv(spark, str(tmp_path)).drop("source_file")) == [("1", "2")]
+    write_files(tmp_path / "monday", {"orders.CSV": "b\n3", "orders": "a\n4"})
+    cells = tillroll.read_csv(spark, str(tmp_path)).drop("source_file")
+    assert rows_of(cells) == [(None, "3"), ("1", "2"), ("4", None)]
 
 
 def test_a_usual_export_loads_with_a_delivery_fee_and_a_week(spark, tmp_path):
@@ -94,7 +96,8 @@ def test_loading_fills_absent_numbers_keeps_extras_and_sets_bad_dates_aside(spar
         },
     )
     loaded = tillroll.load_orders(spark, folder, save_to=str(tmp_path / "out") if saved else None)
-    assert rows_of(loaded.orders.select("period_start", "order_size", "`gift.note`", "order_type")) == [
+    orders = loaded.orders.select("period_start", "order_size", "`gift.note`", "order_type")
+    assert rows_of(orders) == [
         (None, 3, None, None),
         ("20240101", None, "hello", None),
         ("20240108", 0, None, None),

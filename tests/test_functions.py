@@ -63,7 +63,8 @@ def test_only_eight_digits_of_a_real_date_are_a_day(spark):
         None: (None, False),
         **dict.fromkeys(malformed, (None, True)),
     }
-    assert evaluate(spark, expected, dates.parse_day("cell"), dates.is_malformed_day("cell")) == expected
+    parsed = evaluate(spark, expected, dates.parse_day("cell"), dates.is_malformed_day("cell"))
+    assert parsed == expected
 
 
 def test_every_day_is_in_the_week_of_the_monday_on_or_before_it(spark):
@@ -84,7 +85,10 @@ def test_strict_weeks_fail_on_a_malformed_date_even_if_it_is_not_selected(spark)
 
 
 def test_utc_day_and_hour_ignore_the_session_zone(spark):
-    instants = [datetime(2024, 11, 3, 0, 10, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, tzinfo=UTC)]
+    instants = [
+        datetime(2024, 11, 3, 0, 10, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, 59, tzinfo=UTC),
+    ]
     rows = table(spark, [(instant,) for instant in instants], "at timestamp")
     assert rows_of(rows.select(dates.utc_day("at"), dates.utc_hour("at"))) == [
         (instant.date(), instant.replace(minute=0)) for instant in sorted(instants)

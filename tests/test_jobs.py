@@ -22,7 +22,12 @@ from tillroll.sqlfiles import load_sql
 
 
 def order(number, day, revenue, customer="a"):
-    return {"order_id": number, "customer_id": customer, "dt": date(2024, 1, day), "order_revenue": revenue}
+    return {
+        "order_id": number,
+        "customer_id": customer,
+        "dt": date(2024, 1, day),
+        "order_revenue": revenue,
+    }
 
 
 def at(hour):
@@ -60,7 +65,8 @@ def test_deliveries_count_once_and_give_the_summary_of_all_orders(spark, odd_dir
     order_store.create_store(store, history)
 
     typed = type_orders(staged).withColumn("dt", F.try_to_date("dt", "yyyyMMdd"))
-    everything = history.unionByName(typed.where("period_start IS NOT NULL").select(history.columns))
+    accepted = typed.where("period_start IS NOT NULL")
+    everything = history.unionByName(accepted.select(history.columns))
     assert rows_of(store.read(SUMMARY)) == rows_of(summarise(everything))
     assert order_store.applied_deliveries(store) == ["first", "second"]
     rejected = store.read(order_store.REJECTED_ROWS).drop("delivery")
@@ -68,10 +74,11 @@ def test_deliveries_count_once_and_give_the_summary_of_all_orders(spark, odd_dir
 
 
 def test_an_added_order_recomputes_only_its_own_customer_week(spark, store):
-    order_store.create_store(store, orders_of(spark, [order(1, 1, 1), order(2, 1, 1, "b"), order(3, 8, 1)]))
+    history = orders_of(spark, [order(1, 1, 1), order(2, 1, 1, "b"), order(3, 8, 1)])
+    order_store.create_store(store, history)
     with store.transaction() as stored:
-        marked = stored.read(SUMMARY).withColumn("order_revenue_sum", F.lit(99).cast("decimal(19,4)"))
-        stored.replace(SUMMARY, marked)
+        marker = F.lit(99).cast("decimal(19,4)")
+        stored.replace(SUMMARY, stored.read(SUMMARY).withColumn("order_revenue_sum", marker))
     old_files = data_files(store, "summary")
 
     with store.transaction() as stored:
@@ -95,7 +102,8 @@ def test_the_feed_gives_the_same_store_in_any_batches(spark, odd_dir, store):
 
 
 def test_an_older_change_does_not_revive_a_deleted_order(spark, store):
-    order_store.create_store(store, orders_of(spark, [order(1, 1, 1), order(2, 8, 1), order(3, 15, 1)]))
+    history = orders_of(spark, [order(1, 1, 1), order(2, 8, 1), order(3, 15, 1)])
+    order_store.create_store(store, history)
     feed = [
         {"change_id": 1, "op": "delete", "changed_at": at(2), "order_id": 1},
         {"change_id": 2, "op": "upsert", "changed_at": at(2), **order(2, 16, 4)},
@@ -108,7 +116,8 @@ def test_an_older_change_does_not_revive_a_deleted_order(spark, store):
 
     assert revenues(store) == [("a", "20240115", 5)]
     assert store.snapshot().partitions(SUMMARY) == {"20240115"}
-    log = store.read(merge.RESTATEMENTS).select(F.day("week_start"), "change_kind", "revenue_after", "merge")
+    log = store.read(merge.RESTATEMENTS)
+    log = log.select(F.day("week_start"), "change_kind", "revenue_after", "merge")
     assert rows_of(log) == [(1, "removed", 0, 1), (8, "removed", 0, 1), (15, "changed", 5, 1)]
 
 
@@ -133,7 +142,7 @@ def test_ingesting_in_several_runs_stores_exactly_the_loaded_files(spark, odd_di
 def test_a_copy_takes_over_when_its_original_is_superseded(spark, store):
     def deliver(*files):
         records = [
-            {"file_id": n, "file_name": name, "landed_at": at(n), "content": f"order_id,dt\n{text},20240101"}
+            {"file_id": n, "file_name": name, "landed_at": at(n), "content": f"order_id\n{text}"}
             for n, name, text in files
         ]
         ingest.ingest_deliveries(store, from_records(spark, records, FILE_SCHEMA))
@@ -152,7 +161,8 @@ def test_validation_puts_every_row_in_exactly_one_table(spark, odd_dir, store):
     assert rows_of(accepted.select("row_id").union(quarantine.select("row_id"))) == rows_of(
         staged.select("row_id")
     )
-    assert rows_of(quarantine.drop("faults")) == rows_of(staged.join(quarantine, "row_id", "left_semi"))
+    originals = staged.join(quarantine, "row_id", "left_semi")
+    assert rows_of(quarantine.drop("faults")) == rows_of(originals)
     assert quarantine.where(F.size("faults") == 0).isEmpty()
     assert accepted.where("customer_id IS NULL OR period_start IS NULL").isEmpty()
     assert dict(accepted.dtypes)["order_revenue"] == "decimal(19,4)"

@@ -39,8 +39,11 @@ def area_under_curve(labels, scores):
 def test_churn_scores_rank_and_add_up(spark, history, tmp_path):
     scored = churn.churn_scores(history, CUSTOMER_CUTOFF, str(tmp_path)).toPandas()
     days = rows_of(history.select("customer_id", F.datediff("dt", F.lit(CUSTOMER_CUTOFF))).dropna())
-    active, stayed = ({c for c, day in days if low <= day < high} for low, high in ((-84, 0), (0, 56)))
-    assert sorted(zip(scored.customer_id, scored.churned)) == sorted((c, c not in stayed) for c in active)
+    active = {customer for customer, day in days if -84 <= day < 0}
+    stayed = {customer for customer, day in days if 0 <= day < 56}
+    assert sorted(zip(scored.customer_id, scored.churned)) == sorted(
+        (customer, customer not in stayed) for customer in active
+    )
 
     auc = area_under_curve(scored.churned, scored.score)
     assert auc > 0.78
@@ -53,15 +56,14 @@ def test_the_spend_forecast_beats_repeating_the_past(spark, history, tmp_path):
     forecast = spend.spend_forecast(history, CUSTOMER_CUTOFF, str(tmp_path)).toPandas()
     known, previous, actual = set(), Counter(), Counter()
     day = F.datediff("dt", F.lit(CUSTOMER_CUTOFF))
-    orders = history.dropna(subset=["customer_id", "dt"]).select("customer_id", day, "order_revenue")
-    for customer, offset, revenue in rows_of(orders):
+    orders = history.dropna(subset=["customer_id", "dt"])
+    for customer, offset, revenue in rows_of(orders.select("customer_id", day, "order_revenue")):
         if offset < 0:
             known.add(customer)
         if -56 <= offset < 56:
             (previous if offset < 0 else actual)[customer] += revenue or 0
-    assert sorted(zip(forecast.customer_id, forecast.previous_revenue, forecast.actual_revenue)) == sorted(
-        (customer, previous[customer], actual[customer]) for customer in known
-    )
+    figures = zip(forecast.customer_id, forecast.previous_revenue, forecast.actual_revenue)
+    assert sorted(figures) == sorted((name, previous[name], actual[name]) for name in known)
 
     truth = forecast.actual_revenue.astype(float)
     error = (forecast.predicted_revenue - truth).abs().mean()
@@ -130,7 +132,8 @@ def test_orders_from_the_cutoff_on_change_no_prediction(odd_history, tmp_path, f
 
     with_future = predict(odd_history, "all")
     assert with_future and all(0 <= value < math.inf for value in with_future.values())
-    assert predict(odd_history.where(F.col("dt") < ODD_CUTOFF), "past") == pytest.approx(with_future)
+    past = odd_history.where(F.col("dt") < ODD_CUTOFF)
+    assert predict(past, "past") == pytest.approx(with_future)
 
 
 def test_later_returns_change_no_score(odd_history, tmp_path):
@@ -138,12 +141,14 @@ def test_later_returns_change_no_score(odd_history, tmp_path):
         F.col("order_type") == "Delivered", "Returned"
     )
     swapped = F.when(F.col("dt") >= ODD_CUTOFF, other).otherwise(F.col("order_type"))
-    scores, swapped_scores = (
-        [row[-1] for row in rows_of(returns.return_risk(orders, ODD_CUTOFF, str(tmp_path / name)).drop("returned"))]
-        for name, orders in (("a", odd_history), ("b", odd_history.withColumn("order_type", swapped)))
-    )
+
+    def scores_of(orders, name):
+        scored = returns.return_risk(orders, ODD_CUTOFF, str(tmp_path / name))
+        return [row[-1] for row in rows_of(scored.drop("returned"))]
+
+    scores = scores_of(odd_history, "true")
     assert scores and all(0 <= score <= 1 for score in scores)
-    assert swapped_scores == pytest.approx(scores)
+    assert scores_of(odd_history.withColumn("order_type", swapped), "swap") == pytest.approx(scores)
 
 
 @pytest.mark.parametrize("gain", [0, 24])
@@ -160,9 +165,8 @@ def test_uplift_finds_a_planted_effect_and_not_who_gets_discounts(spark, tmp_pat
                 discounted = rng.random() < (0.4 if regular else 0.1)
                 owed[week + 2] = gain * discounted
                 discount = {"discount_active": int(discounted), "discount_amount": 2 * discounted}
-                orders.append({**order, **discount, "order_revenue": 20, "order_profit": 5})
-                if owed[week]:
-                    orders[-1].update(order_revenue=20 + owed[week], order_profit=5 + owed[week] / 2)
+                amounts = {"order_revenue": 20 + owed[week], "order_profit": 5 + owed[week] / 2}
+                orders.append({**order, **discount, **amounts})
 
     estimates = uplift.discount_uplift(orders_of(spark, orders), str(tmp_path)).toPandas()
     # The gain is collected only by customers who order in that later week, as 70% do.

@@ -37,7 +37,8 @@ def test_sums_and_means_take_default_names_aliases_and_absent_columns(spark):
 
 def test_a_pivot_discovers_its_values_and_tells_their_spellings_apart(spark, tmp_path):
     statuses = ["Placed"] * 3 + ["PLACED"] * 2 + [None, "", "a.b", "Key"]
-    rows = table(spark, [(1, s, 2) for s in statuses] + [(2, "Placed", None)], "key int, s string, n int")
+    cells = [(1, status, 2) for status in statuses] + [(2, "Placed", None)]
+    rows = table(spark, cells, "key int, s string, n int")
     counts = tillroll.pivot_count(rows, ["key"], "s")
     assert counts.columns == ["key", "Placed", "PLACED_2", "null", "empty", "Key_2", "a.b"]
     assert rows_of(counts) == [(1, 3, 2, 1, 1, 1, 1), (2, 1, None, None, None, None, None)]
@@ -56,10 +57,8 @@ def test_too_many_pivot_values_are_an_error_not_a_shortened_result(spark):
 
 def test_modes_agree_with_counting_by_hand(spark):
     rng = random.Random(1)
-    rows = [
-        (rng.choice([None, rng.randrange(900)]), rng.choice([None, 1, 2]), rng.choice([None, "", "a"]))
-        for _ in range(6000)
-    ]
+    keys = (rng.choice([None, rng.randrange(900)]) for _ in range(6000))
+    rows = [(key, rng.choice([None, 1, 2]), rng.choice([None, "", "a"])) for key in keys]
 
     def mode(values):
         counts = Counter(values)
@@ -82,7 +81,8 @@ def test_joined_metrics_keep_shared_keys_and_null_metrics(spark):
 
 def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 997).alias("key")
-    rows = spark.range(0, 60_000, numPartitions=8).select(key, F.sha1(F.col("id").cast("string")).alias("text"))
+    text = F.sha1(F.col("id").cast("string")).alias("text")
+    rows = spark.range(0, 60_000, numPartitions=8).select(key, text)
     counts = rows.groupBy("key").count()
     low_thresholds = {
         "spark.sql.shuffle.partitions": "32",
@@ -131,11 +131,9 @@ def test_neighbours_cross_slices_also_emptied_ones(spark):
 def test_exact_quantiles_agree_with_sorting(spark):
     rng = random.Random(4)
     draws = (lambda: 0, lambda: 10**19 - rng.randint(1, 9), lambda: rng.randint(-(10**6), 10**6))
-    rows = [
-        (rng.choice([None, "hot", "hot", str(rng.randrange(60))]), Decimal(rng.choice(draws)()) / 10**4)
-        for _ in range(2000)
-    ]
-    fractions = {"least": Fraction(0), "third": Fraction(1, 3), "p95": Fraction(19, 20), "most": Fraction(1)}
+    keys = (rng.choice([None, "hot", "hot", str(rng.randrange(60))]) for _ in range(2000))
+    rows = [(key, Decimal(rng.choice(draws)()) / 10**4) for key in keys]
+    fractions = {name: Fraction(name) for name in ("0", "1/3", "19/20", "1")}
     frame = table(spark, [*rows, ("only null", None)], "key string, amount decimal(19,4)")
     quantiles = exact_quantiles(frame, ["key"], "amount", fractions)
     assert {row[0]: row[1:] for row in rows_of(quantiles)} == {
@@ -152,7 +150,8 @@ def test_components_follow_long_chains_and_hubs(spark, edges_per_chunk):
     rng = random.Random(5)
     nodes = rng.sample(range(-1000, 1000), 260)
     chain, star, pairs = nodes[:150], nodes[150:220], nodes[220:]
-    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(pairs[::2], pairs[1::2])]
+    edges = [*zip(chain, chain[1:]), *zip(pairs[::2], pairs[1::2])]
+    edges += [(star[0], node) for node in star]
     edges += [*edges[:9], (5000, None), (5001, 5001)]
     frame = table(spark, rng.sample(edges, len(edges)), "x int, y int")
 

@@ -21,7 +21,9 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1" if data == "odd_dir" else "10m"}):
+    # The odd tables take the shuffle joins that large tables would.
+    broadcast_limit = "-1" if data == "odd_dir" else "10m"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, load_sql(package_of(name), name), data_dir)
 

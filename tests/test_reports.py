@@ -38,7 +38,8 @@ def households_by_search(visits):
         members, frontier = set(), {start} - set(found)
         while frontier:
             members |= frontier
-            frontier = {other for c in frontier for a in addresses[c] for other in residents[a]} - members
+            reached = {address for member in frontier for address in addresses[member]}
+            frontier = {other for address in reached for other in residents[address]} - members
         total = sum(revenue[member] for member in members)
         found.update({member: (member, start, len(members), total) for member in members})
     return sorted(found.values())
@@ -51,7 +52,8 @@ def test_households_agree_with_a_search(history):
 
 def test_households_of_chains_loners_and_unlinked_sharers(spark):
     visits = [(f"chain{n:02}", address, 1) for n in range(40) for address in (100 + n, 101 + n)]
-    visits += [("x", None, 2), ("y", None, None), ("p", 1, 3), ("q", 1, 4), (None, 1, 9), (None, 100, 9)]
+    visits += [("x", None, 2), ("y", None, None), ("p", 1, 3), ("q", 1, 4)]
+    visits += [(None, 1, 9), (None, 100, 9)]
     names = ("customer_id", "address_id", "order_revenue")
     orders = orders_of(spark, [dict(zip(names, visit)) for visit in visits])
     assert rows_of(customers.households(orders)) == households_by_search(visits)
@@ -85,10 +87,8 @@ def test_the_spend_index_agrees_with_plain_iteration(history):
 
 def test_estimated_quantiles_are_values_near_their_position(spark, odd_dir):
     rng = random.Random(1)
-    big_group = [
-        {"order_shop": "big", "dt": date(2024, 5, 1), "order_revenue": Decimal(rng.randrange(10**7)) / 10**4}
-        for _ in range(30_000)
-    ]
+    amounts = (Decimal(rng.randrange(10**7)) / 10**4 for _ in range(30_000))
+    big_group = [{"order_shop": "big", "dt": date(2024, 5, 1), "order_revenue": a} for a in amounts]
     orders = tables.order_history(spark, odd_dir).unionByName(orders_of(spark, big_group))
     groups = defaultdict(list)
     for shop, day, revenue in rows_of(orders.select("order_shop", "dt", "order_revenue")):
@@ -149,12 +149,13 @@ def test_a_tier_starts_exactly_where_the_earlier_places_reach_its_share(spark):
 def test_a_week_exactly_at_the_threshold_is_no_anomaly(spark):
     spends = {"at": "10.65", "over": "10.6501"}
     orders = [
-        {"customer_id": customer, "dt": date(2024, 1, 1) + timedelta(weeks=n), "order_revenue": revenue}
-        for customer, last in spends.items()
+        {"customer_id": name, "dt": date(2024, 1, 1) + timedelta(weeks=n), "order_revenue": revenue}
+        for name, last in spends.items()
         for n, revenue in enumerate(["9.9", "9.95", "9.95", "10", "10.1", "10.1", "10.15", last])
     ]
     flagged = series.spend_anomalies(orders_of(spark, orders))
-    assert rows_of(flagged.select("customer_id", "median_revenue", "spread")) == [("over", 10.05, 0.1)]
+    figures = flagged.select("customer_id", "median_revenue", "spread")
+    assert rows_of(figures) == [("over", 10.05, 0.1)]
 
 
 def test_top_customers_are_cut_in_each_task_before_the_ranking_shuffle(spark, sample_dir):
@@ -172,7 +173,7 @@ def test_top_customers_are_cut_in_each_task_before_the_ranking_shuffle(spark, sa
         queries.order_gap_audit,
     ],
 )
-def test_a_series_scans_once_and_reduces_orders_before_gathering_a_customer(spark, sample_dir, query):
+def test_a_series_scans_once_and_reduces_orders_before_its_shuffles(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == 2

@@ -32,8 +32,9 @@ def test_tables_and_properties_appear_together_or_not_at_all(spark, store):
 
 
 def test_an_upsert_rewrites_only_the_named_partitions(spark, store):
+    rows = weeks(spark, ("01", "a", 1), ("01", "b", 2), ("0:2", "a", 3), (None, "a", 4))
     with store.transaction() as tables:
-        tables.append(WEEKS, weeks(spark, ("01", "a", 1), ("01", "b", 2), ("0:2", "a", 3), (None, "a", 4)))
+        tables.append(WEEKS, rows)
     before, old_files = store.read(WEEKS), data_files(store, "weeks")
     with store.transaction() as tables:
         keys = table(spark, [("a",)], "key string")
@@ -86,7 +87,8 @@ def test_intermediate_tables_go_to_the_shared_folder_and_scratch_is_removed(spar
         return Path(frame.inputFiles()[0].removeprefix("file://")).parent
 
     with Scratch(spark) as scratch:
-        passing, lasting = folder_of(scratch.keep(spark.range(2))), folder_of(materialise(spark.range(2)))
+        passing = folder_of(scratch.keep(spark.range(2)))
+        lasting = folder_of(materialise(spark.range(2)))
         assert passing.exists()
     assert not passing.exists()
     assert lasting.exists() and lasting.is_relative_to(shared)

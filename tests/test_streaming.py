@@ -1,5 +1,6 @@
 """Each stream gets small batches, is stopped at awkward moments, and is checked after every one."""
 
+import os
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
@@ -57,10 +58,12 @@ def change():
 def test_the_live_summary_equals_the_batch_summary_after_a_stop(spark, store, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    (folder / "1.csv").write_text("customer_id,dt,order_revenue\na,20240108,1\nb,20240101,2\na,bad,3\n")
+    first = "customer_id,dt,order_revenue\na,20240108,1\nb,20240101,2\na,bad,3\n"
+    (folder / "1.csv").write_text(first)
     with stop_at_commit(after=True):
         watch_order_files(store, str(folder)).awaitTermination()
     (folder / "2.csv").write_text("ORDER_REVENUE,dt,customer_id\n4,20240114,a\n5,19990101,a\n")
+    os.utime(folder / "2.csv", (0, datetime(2020, 1, 1).timestamp()))
     (folder / "3.csv").write_text("")
     watch_order_files(store, str(folder)).awaitTermination()
 
@@ -110,7 +113,8 @@ def test_an_hour_is_published_once_when_nothing_on_time_can_follow(store, feed,
     future_dated = change(2, 500, "Placed", received=1)
     assert send(future_dated, change(3, 0.2, "delete"), replayed) == []
     too_late = change(4, 0.9, "Placed", received=7)
-    assert send(replayed, change(5, 0.75, "Placed", received=6.75), too_late, too_late) == [(at(0), 2)]
+    just_in_time = change(5, 0.75, "Placed", received=6.75)
+    assert send(replayed, just_in_time, too_late, too_late) == [(at(0), 2)]
     out_of_order = change(6, 0.1, "Placed")
     assert send(too_late, out_of_order, change(7, 1, "Placed", received=7)) == [(at(0), 2)]
 

@@ -69,11 +69,11 @@ def export(tmp_path):
 
 def test_the_whole_job_gives_the_rows_worked_out_by_hand(spark, export, store, capsys):
     run = tillroll.summarise_files(spark, export, store.path, print_rows=2)
-    columns = zip(run.summary.columns, zip(*rows_of(run.summary)))
-    assert [(name, " ".join(map(spelled, values))) for name, values in columns] == list(EXPECTED.items())
+    columns = [" ".join(map(spelled, values)) for values in zip(*rows_of(run.summary))]
+    assert list(zip(run.summary.columns, columns)) == list(EXPECTED.items())
     assert [row.source_line[:4] for row in run.rejected.collect()] == ["d,50"]
-    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
-    assert printed == ["customer_id", "a", "a"]
+    printed = [line for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [line.split("|")[1].strip() for line in printed] == ["customer_id", "a", "a"]
 
     with pytest.raises(Exception, match="20210230"):
         tillroll.summarise_files(spark, export, store.path, strict=True)

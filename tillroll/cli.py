@@ -14,6 +14,7 @@ from tillroll.plans.summary import PAGE_ROWS
 from tillroll.session import build_session
 from tillroll.sources.store import Store
 from tillroll.streaming import dedup, hourly, overdue, spells, totals
+from tillroll.streaming.sink import landing_reader
 from tillroll.streaming.summary import watch_order_files
 
 Arguments = argparse.Namespace
@@ -42,7 +43,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a continuous job on a growing folder of Parquet files."""
-    rows = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
+    rows = landing_reader(spark).schema(spark.read.parquet(args.input).schema).parquet(args.input)
     STREAMS[args.job](Store(spark, args.store), rows, interval=args.every).awaitTermination()
 
 

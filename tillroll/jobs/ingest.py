@@ -39,9 +39,9 @@ def _with_status(entries: DataFrame) -> DataFrame:
     latest = F.max(F.struct("landed_at", "file_id", "digest")).alias("latest")
     current = entries.groupBy("file_name").agg(latest).select("latest.*")
     first = F.min(F.struct("landed_at", "file_id"))["file_id"].alias("first_id")
+    status = F.when(F.col("file_id") == F.col("first_id"), "loaded").otherwise("duplicate")
     standing = lookup(current, current.groupBy("digest").agg(first), ["digest"]).select(
-        "file_id",
-        F.when(F.col("file_id") == F.col("first_id"), "loaded").otherwise("duplicate").alias("status"),
+        "file_id", status.alias("status")
     )
     return entries.join(standing, "file_id", "left").fillna("superseded", "status")
 
@@ -66,7 +66,9 @@ def _hand_over(tables: Transaction, table: Table, retired: DataFrame) -> None:
     tables.upsert(table, renamed, retired.select("file_id"), partitions)
 
 
-def ingest_deliveries(store: Store, deliveries: DataFrame, extra_columns: Sequence[str] = ()) -> None:
+def ingest_deliveries(
+    store: Store, deliveries: DataFrame, extra_columns: Sequence[str] = ()
+) -> None:
     """Enter new deliveries in the ledger, load their orders and withdraw superseded ones.
 
     Deliveries may come in any number of runs and in any order, and those already in the ledger

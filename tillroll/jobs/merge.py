@@ -27,7 +27,8 @@ def _unapplied(tables: Transaction, changes: DataFrame) -> DataFrame:
     )
     if not tables.has(APPLIED_CHANGES):
         return winners
-    earlier = lookup(tables.read(APPLIED_CHANGES), winners.select("order_id"), ["order_id"], "left_semi")
+    ids = winners.select("order_id")
+    earlier = lookup(tables.read(APPLIED_CHANGES), ids, ["order_id"], "left_semi")
     applied = earlier.groupBy("order_id").agg(latest_change().alias("_applied"))
     is_newer = F.col("_applied").isNull() | (F.struct(*SEQUENCE) > F.col("_applied"))
     return tables.scratch.keep(
@@ -70,6 +71,17 @@ def compare_customer_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _restate(tables: Transaction, before: DataFrame, affected: DataFrame) -> None:
+    touched, weeks = touched_weeks(tables, affected)
+    refresh_summary(tables, touched, weeks)
+    old, new = (
+        lookup(orders, touched, KEYS, "left_semi")
+        for orders in (before.where(F.col("period_start").isin(weeks)), tables.read(ORDERS, weeks))
+    )
+    number = F.lit(tables.properties[_MERGES])
+    tables.append(RESTATEMENTS, compare_customer_weeks(old, new).withColumn("merge", number))
+
+
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Insert, update and delete stored orders by `order_id`, rewriting only the weeks involved.
 
@@ -79,7 +91,6 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
     If the store has a summary, the same commit corrects every affected customer-week in it and
     logs in `RESTATEMENTS` which figures moved.
     """
-    before = store.snapshot()
     with store.transaction() as tables:
         fresh = _unapplied(tables, changes)
         if tables.has(APPLIED_CHANGES) and fresh.isEmpty():
@@ -88,17 +99,11 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
         tables.append(APPLIED_CHANGES, fresh.select("order_id", *SEQUENCE))
 
         ids = fresh.select("order_id")
-        outdated = lookup(tables.read(ORDERS), ids, ["order_id"], "left_semi")
+        before = tables.read(ORDERS)
+        outdated = lookup(before, ids, ["order_id"], "left_semi")
         vacated = tables.scratch.keep(outdated.select(*KEYS).distinct())
         current = as_stored(tables, fresh.where(~is_delete()))
         tables.upsert(ORDERS, current, ids, distinct_partitions(vacated, "period_start"))
 
         if tables.has(SUMMARY):
-            touched, weeks = touched_weeks(tables, vacated.unionByName(current.select(*KEYS)))
-            refresh_summary(tables, touched, weeks)
-            old, new = (
-                lookup(version.read(ORDERS, weeks), touched, KEYS, "left_semi")
-                for version in (before, tables)
-            )
-            number = F.lit(tables.properties[_MERGES])
-            tables.append(RESTATEMENTS, compare_customer_weeks(old, new).withColumn("merge", number))
+            _restate(tables, before, vacated.unionByName(current.select(*KEYS)))

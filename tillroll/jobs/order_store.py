@@ -63,15 +63,15 @@ def touched_weeks(tables: Transaction, orders: DataFrame) -> tuple[DataFrame, se
 def refresh_summary(tables: Transaction, touched: DataFrame, weeks: set[str | None]) -> None:
     """Recompute the touched customer-weeks, and remove those that have no orders left."""
     orders = lookup(tables.read(ORDERS, weeks), touched, KEYS, "left_semi")
-    tables.upsert(SUMMARY, summarise(orders), touched.withColumnRenamed("period_start", "dt"), weeks)
+    stale = touched.withColumnRenamed("period_start", "dt")
+    tables.upsert(SUMMARY, summarise(orders), stale, weeks)
 
 
 def add_orders(tables: Transaction, orders: DataFrame) -> None:
-    """Append typed orders and bring the summary up to date. `orders` is read twice."""
-    added = as_stored(tables, orders)
-    tables.append(ORDERS, added)
+    """Append typed orders and bring the summary up to date."""
+    tables.append(ORDERS, as_stored(tables, orders))
     if tables.has(SUMMARY):
-        refresh_summary(tables, *touched_weeks(tables, added))
+        refresh_summary(tables, *touched_weeks(tables, tables.read_written(ORDERS)))
     else:
         tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
 

@@ -60,5 +60,6 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate weekly and four-week active customers per city from stored digests."""
-    stored = digests.store_digests(new_store(spark, "digests"), tables.order_history(spark, data_dir))
+    store = new_store(spark, "digests")
+    stored = digests.store_digests(store, tables.order_history(spark, data_dir))
     return estimates.active_customers(stored)

@@ -8,7 +8,8 @@ WITH sides AS (
         ${functions/week_of_day} AS week_start,
         count(*) FILTER (NOT after) AS orders_before,
         count(*) FILTER (after) AS orders_after,
-        CAST(coalesce(sum(order_revenue) FILTER (NOT after), 0) AS DECIMAL(29, 4)) AS revenue_before,
+        CAST(coalesce(sum(order_revenue) FILTER (NOT after), 0) AS DECIMAL(29, 4))
+            AS revenue_before,
         CAST(coalesce(sum(order_revenue) FILTER (after), 0) AS DECIMAL(29, 4)) AS revenue_after,
         CAST(coalesce(sum(order_profit) FILTER (NOT after), 0) AS DECIMAL(29, 4)) AS profit_before,
         CAST(coalesce(sum(order_profit) FILTER (after), 0) AS DECIMAL(29, 4)) AS profit_after

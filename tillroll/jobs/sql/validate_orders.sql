@@ -20,7 +20,7 @@ WITH cells AS (
     FROM cells
     WHERE column_name = 'order_type' AND cell NOT IN ('Delivered', 'Placed', 'Returned')
     UNION ALL
-    SELECT row_id, column_name, CASE column_name WHEN 'dt' THEN 'bad_date' ELSE 'bad_number' END, cell
+    SELECT row_id, column_name, if(column_name = 'dt', 'bad_date', 'bad_number'), cell
     FROM cells
     JOIN unreadable USING (row_id, column_name)
     WHERE cell IS NOT NULL

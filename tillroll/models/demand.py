@@ -53,7 +53,9 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(orders: DataFrame, cutoff: date, output: str, days_ahead: int = 28) -> DataFrame:
+def demand_forecast(
+    orders: DataFrame, cutoff: date, output: str, days_ahead: int = 28
+) -> DataFrame:
     """Forecast the days from the cutoff on for every shop with an order before it.
 
     Each row has the `actual_orders` beside the `predicted_orders`, which only earlier days
@@ -78,11 +80,8 @@ def demand_forecast(orders: DataFrame, cutoff: date, output: str, days_ahead: in
             F.explode(F.sequence(opened, F.lit(days_ahead - 1))).alias("day")
         )
         grid = shop_days.join(pattern, "day").join(daily, ["order_shop", "day"], "left")
-        shares = (
-            grid.where(F.col("day") < 0)
-            .groupBy("order_shop")
-            .agg(ratio(F.sum(weight * F.col("orders")), F.sum(weight * F.col("expected"))).alias("share"))
-        )
+        share = ratio(F.sum(weight * F.col("orders")), F.sum(weight * F.col("expected")))
+        shares = grid.where(F.col("day") < 0).groupBy("order_shop").agg(share.alias("share"))
         forecast = materialise(
             grid.where(F.col("day") >= 0)
             .join(shares, "order_shop")

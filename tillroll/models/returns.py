@@ -63,8 +63,9 @@ def _with_return_record(orders: DataFrame, cutoff: date) -> DataFrame:
 def _common_values(orders: DataFrame) -> dict[str, list[str]]:
     cells = orders.unpivot([], list(CATEGORIES), "category", "value").dropna()
     counts = cells.groupBy("category", "value").agg(row_count().alias("rows"))
-    common = counts.where(F.col("rows") >= _COMMON_SHARE * orders.agg(row_count()).scalar()).collect()
-    return {name: sorted(row.value for row in common if row.category == name) for name in CATEGORIES}
+    enough = _COMMON_SHARE * orders.agg(row_count()).scalar()
+    common = sorted(counts.where(F.col("rows") >= enough).collect())
+    return {name: [row.value for row in common if row.category == name] for name in CATEGORIES}
 
 
 def _feature_vector(numeric: list[str], vocabulary: dict[str, list[str]]) -> Column:

@@ -64,7 +64,7 @@ class Segments:
             F.array(*map(F.stddev_pop, axes)),
             F.approx_count_distinct(F.xxhash64(*axes)),
         ).first()
-        scales = [1 / deviation if (deviation or 0) > _CONSTANT else 0.0 for deviation in deviations]
+        scales = [1 / spread if (spread or 0) > _CONSTANT else 0.0 for spread in deviations]
         if not any(scales):
             origin = [0.0] * len(axes)
             return cls(origin, scales, [origin])

@@ -62,7 +62,8 @@ def _with_surprise(examples: DataFrame, scratch: Scratch) -> DataFrame:
         F.floor(5 * F.col("discount_share")).alias("discounts"),
         F.floor(5 * F.col("few_orders")).alias("novelty"),
     )
-    rows = examples.withColumns({"stratum": stratum, "share": ratio("week_discounted", "week_orders")})
+    share = ratio("week_discounted", "week_orders")
+    rows = examples.withColumns({"stratum": stratum, "share": share})
     usual = scratch.keep(rows.groupBy("stratum").agg(F.avg("share").alias("usual_share")))
     return lookup(rows, usual, ["stratum"]).withColumn(
         "surprise", F.col("share") - F.col("usual_share")
@@ -139,17 +140,18 @@ def discount_uplift(orders: DataFrame, output: str, today: date | None = None) -
         sum_over_weeks("revenue", 1, OUTCOME_WEEKS).alias("spend"),
         sum_over_weeks("profit", 1, OUTCOME_WEEKS).alias("profit"),
     ]
+    as_of = [0, *training_weeks(1 + OUTCOME_WEEKS)]
     features = activity_features()
     # Whoever can get a discount has just ordered, so even the dormant are good for one more basket.
     usual = OUTCOME_WEEKS * usual_weekly_spend() + F.col("basket")
     with Scratch(spark) as scratch:
         customers = scratch.keep(
-            snapshots(weeks_around(orders, today), [0, *training_weeks(1 + OUTCOME_WEEKS)], *observed)
+            snapshots(weeks_around(orders, today), as_of, *observed)
             .where((F.col("as_of") == 0) | (F.col("week_orders") > 0))
             .withColumns({**features, "usual": usual})
         )
         examples = _with_surprise(customers.where(F.col("as_of") < 0), scratch)
-        effects = {outcome: _learn_effect(examples, outcome, list(features)) for outcome in OUTCOMES}
+        effects = {name: _learn_effect(examples, name, list(features)) for name in OUTCOMES}
         current = customers.where(F.col("as_of") == 0)
         result = materialise(_estimates(current, effects, _discount_depth(orders)))
 

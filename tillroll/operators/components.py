@@ -75,7 +75,7 @@ def connected_components(
     A component is named after an arbitrary one of its nodes. Edges with a null end are ignored.
     Each step is written to the shared folder, so losing an executor repeats only part of one step.
     """
-    ends = edges.select(F.col(left).cast("bigint").alias("a"), F.col(right).cast("bigint").alias("b"))
+    ends = edges.select(*(F.col(end).cast("bigint") for end in (left, right))).toDF("a", "b")
     with Scratch(edges.sparkSession) as scratch:
         remaining = scratch.keep(_simplified(ends))
         steps = []

@@ -44,7 +44,8 @@ def status_intervals(changes: DataFrame, slices: int | None = None) -> DataFrame
     sliced = slice_in_order(steps, ["order_id", *SEQUENCE], slices)
 
     compared = add_neighbour(sliced, "order_id", SEQUENCE, "status", "before", following=False)
-    starts = materialise(compared.where(~F.col("status").eqNullSafe(F.col("before"))).drop("before"))
+    is_start = ~F.col("status").eqNullSafe(F.col("before"))
+    starts = materialise(compared.where(is_start).drop("before"))
     closed = add_neighbour(starts, "order_id", SEQUENCE, "changed_at", "valid_to", following=True)
     return closed.select(
         "order_id", "change_id", "status.*", F.col("changed_at").alias("valid_from"), "valid_to"

@@ -73,7 +73,8 @@ def rfm_scores(orders: DataFrame, grades: int = 5) -> DataFrame:
     }
     values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     fractions = {f"cut_{grade}": Fraction(grade, grades) for grade in range(1, grades)}
-    cuts = {row.score: row for row in exact_quantiles(values, ["score"], "merit", fractions).collect()}
+    quantiles = exact_quantiles(values, ["score"], "merit", fractions)
+    cuts = {row.score: row for row in quantiles.collect()}
 
     def score(name: str) -> Column:
         beaten = [merits[name] > cuts[name][cut] for cut in fractions] if cuts else []
@@ -102,7 +103,7 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
 
     total = sliced.agg(money_total("revenue")).scalar()
     above = F.col("running").cast(MONEY_TOTAL) - F.col("revenue")
-    tiers = [F.when(100 * above < percent * total, tier) for tier, percent in TIER_PERCENTAGES.items()]
+    tiers = [F.when(100 * above < limit * total, tier) for tier, limit in TIER_PERCENTAGES.items()]
     return ranked.select(
         "customer_id",
         "revenue",

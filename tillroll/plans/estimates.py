@@ -69,7 +69,8 @@ def basket_quantiles(orders: DataFrame) -> DataFrame:
     keys = ["order_shop", "month_start"]
     valued = dated_orders(orders).where(F.col("order_revenue").isNotNull())
     fractions = [float(fraction) for fraction in TAIL_QUANTILES.values()]
-    sketch = F.percentile_approx(F.col("order_revenue").cast("double"), fractions, _QUANTILE_ACCURACY)
+    revenue = F.col("order_revenue").cast("double")
+    sketch = F.percentile_approx(revenue, fractions, _QUANTILE_ACCURACY)
     groups = materialise(valued.groupBy(*keys).agg(row_count().alias("orders"), sketch.alias("at")))
 
     too_large = F.exists("at", lambda amount: F.abs(amount) >= _EXACT_IN_A_DOUBLE)

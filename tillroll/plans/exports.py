@@ -52,7 +52,13 @@ def profile_columns(frame: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -
     All columns share one scan. Ties for the most frequent value go to the greatest.
     """
     cells = frame.unpivot([], [as_column(name) for name in columns], "column_name", "value")
-    counts = cells.groupBy("column_name", "value").agg(row_count().alias("rows"))
+    # These rows give each column a profile even if the table is empty.
+    names = frame.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    counts = (
+        cells.groupBy("column_name", "value")
+        .agg(row_count().alias("rows"))
+        .unionByName(names, allowMissingColumns=True)
+    )
     filled = F.col("value").isNotNull()
     top = F.max(F.when(filled, F.struct("rows", "value")))
     return counts.groupBy("column_name").agg(

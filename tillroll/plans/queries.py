@@ -24,7 +24,8 @@ def _with_week_as_text(metrics: DataFrame) -> DataFrame:
 
 
 def _per_customer_week(orders: DataFrame, *measures: Column) -> DataFrame:
-    return _with_week_as_text(summary.orders_by_period(orders).groupBy(*summary.KEYS).agg(*measures))
+    rows = summary.orders_by_period(orders)
+    return _with_week_as_text(rows.groupBy(*summary.KEYS).agg(*measures))
 
 
 def _weekly_mode(orders: DataFrame, column: str, alias: str) -> DataFrame:

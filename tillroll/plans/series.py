@@ -126,10 +126,11 @@ def address_intervals(orders: DataFrame) -> DataFrame:
 
     A week whose last address is null says nothing about a move and is ignored.
     """
+    address = F.col("last_address")
     weeks = (
         weekly_totals(orders, last_address(orders))
-        .where(F.col("last_address").isNotNull())
-        .withColumn("moved", ~F.lag("last_address").over(by_week()).eqNullSafe(F.col("last_address")))
+        .where(address.isNotNull())
+        .withColumn("moved", ~F.lag(address).over(by_week()).eqNullSafe(address))
         .withColumn("stay", F.count_if("moved").over(by_week()))
     )
     stays = weeks.groupBy("customer_id", "stay", "last_address").agg(

@@ -1,6 +1,5 @@
 """A weekly spend index that does not move with the mix of customers who happen to order."""
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +42,13 @@ def like_for_like_index(orders: DataFrame, iterations: int = 20) -> DataFrame:
         if not weeks:
             return spark.createDataFrame([], RESULT_SCHEMA)
 
-        week_number = F.array_position(F.lit([week.week_start for week in weeks]), F.col("week_start"))
+        mondays = F.lit([week.week_start for week in weeks])
+        week_number = F.array_position(mondays, F.col("week_start")) - 1
         customers = kept.groupBy("customer_id").agg(
-            F.collect_list((week_number - 1).cast("int")).alias("weeks"),
+            F.collect_list(week_number.cast("int")).alias("weeks"),
             F.sum("revenue").cast("double").alias("revenue"),
         )
-        customers = scratch.keep(customers.drop("customer_id")).persist(StorageLevel.MEMORY_AND_DISK)
+        customers = scratch.keep(customers.drop("customer_id")).persist()
         indexes = [1.0] * len(weeks)
         try:
             for _ in range(iterations):

@@ -3,6 +3,9 @@ WITH counts AS (
     FROM (SELECT * EXCLUDE (row_id, received_at) FROM raw_orders)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
+    UNION ALL
+    SELECT column_name, NULL, 0
+    FROM (DESCRIBE SELECT * EXCLUDE (row_id, received_at) FROM raw_orders)
 )
 SELECT
     column_name,

@@ -117,7 +117,8 @@ def top_customers(orders: DataFrame, places: int = 10) -> DataFrame:
             money_total("order_revenue").alias("revenue"),
         )
     )
-    ranking = Window.partitionBy("order_shop", "week_start").orderBy(F.desc("profit"), "customer_id")
+    shop_week = Window.partitionBy("order_shop", "week_start")
+    ranking = shop_week.orderBy(F.desc("profit"), "customer_id")
     return (
         totals.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
@@ -127,8 +128,8 @@ def top_customers(orders: DataFrame, places: int = 10) -> DataFrame:
 
 def basket_percentiles(orders: DataFrame) -> DataFrame:
     """Exact quartiles and 95th percentile of order value per channel and week."""
-    keys = ["order_source", "week_start"]
-    return exact_quantiles(dated_orders(orders), keys, "order_revenue", BASKET_PERCENTILES, "orders")
+    dated, keys = dated_orders(orders), ["order_source", "week_start"]
+    return exact_quantiles(dated, keys, "order_revenue", BASKET_PERCENTILES, count_name="orders")
 
 
 def discount_comparison(orders: DataFrame) -> DataFrame:
@@ -181,8 +182,8 @@ def payment_mix(orders: DataFrame) -> DataFrame:
         money_total("order_revenue").alias("revenue"),
     )
     channels = dated.groupBy(*keys).agg(row_count().alias("channel_orders"))
-    shares = lookup(methods, channels, keys, "inner")
-    return shares.withColumn("order_share", ratio("orders", "channel_orders")).drop("channel_orders")
+    share = ratio("orders", "channel_orders").alias("order_share")
+    return lookup(methods, channels, keys, "inner").select(*methods.columns, share)
 
 
 def frequent_addresses(orders: DataFrame, min_share: float = 0.002) -> DataFrame:

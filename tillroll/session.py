@@ -23,6 +23,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths with a few tasks per core. Spark's one task per path takes far longer."""
+    tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -30,4 +36,7 @@ def build_session(
     builder = SparkSession.builder.appName("tillroll")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in listing_settings(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillroll.functions.columns import ColumnOrName, as_column, quoted
 from tillroll.sources.scratch import Scratch, materialise
 
-# Files up to this size are read in one piece. Larger ones are split among tasks.
+# A plain .csv file up to this size is read in one piece, which needs no join to its header.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_COLUMNS = 1000
 
@@ -132,15 +132,11 @@ def cells_of_contents(files: DataFrame, layout: Layout) -> DataFrame:
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: Paths) -> DataFrame:
     """The lines of text files, batch or streaming, in the form that `cells_of_text` takes."""
-    return (
-        reader.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-            F.col("_metadata.file_size").alias("file_size"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-            F.col("value").alias(SOURCE_LINE),
-        )
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_size").alias("file_size"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("value").alias(SOURCE_LINE),
     )
 
 
@@ -167,7 +163,8 @@ def _without_headers(text: DataFrame) -> DataFrame:
                 is_data = pc.or_(pc.equal(opened, ""), pc.equal(opened, before))
                 yield batch.select(kept).filter(is_data)
 
-    return text.select(*kept, "in_first_split").mapInArrow(drop_first_lines, text.select(kept).schema)
+    schema = text.select(*kept).schema
+    return text.select(*kept, "in_first_split").mapInArrow(drop_first_lines, schema)
 
 
 def cells_of_text(text: DataFrame, layout: Layout, scratch: Scratch | None = None) -> DataFrame:
@@ -184,15 +181,19 @@ def cells_of_text(text: DataFrame, layout: Layout, scratch: Scratch | None = Non
 def read_cells(
     spark: SparkSession, path: Paths, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The text cells of a file, folder or glob, with their source file, header and line."""
-    small_files = (
-        spark.read.text(path, wholetext=True)
-        .where(F.col("_metadata.file_size") <= whole_file_bytes)
-        .select(F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("value").alias("content"))
+    """The text cells of a file, folder or glob, with their source file, header and line.
+
+    Both filters below are applied to the listing, so each file is opened by only one of the scans.
+    """
+    is_small = (F.col("file_size") <= whole_file_bytes) & F.col(SOURCE_FILE).ilike("%.csv")
+    contents = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("content").cast("string").alias("content"),
     )
-    cells = cells_of_contents(small_files, layout)
-    large_files = scan_text(spark.read, path).where(F.col("file_size") > whole_file_bytes)
-    return cells if large_files.isEmpty() else cells.unionByName(cells_of_text(large_files, layout))
+    cells = cells_of_contents(contents.where(is_small).drop("file_size"), layout)
+    rest = scan_text(spark.read, path).where(~is_small)
+    return cells if rest.isEmpty() else cells.unionByName(cells_of_text(rest, layout))
 
 
 def discover_columns(spark: SparkSession, path: Paths, limit: int = MAX_COLUMNS) -> list[str]:

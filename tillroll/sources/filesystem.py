@@ -15,6 +15,10 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(self.path).getFileSystem(configuration)
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that a bare path stands for."""
+        return self._fs.makeQualified(self._resolve("")).toUri().toString()
+
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

@@ -84,7 +84,7 @@ def load_orders(
     read from Parquet there. Otherwise they are lazy, and every action parses the files again.
     """
     if extra_columns is None:
-        extra_columns = [name for name in discover_columns(spark, path) if name not in ORDER_COLUMNS]
+        extra_columns = sorted(set(discover_columns(spark, path)) - set(ORDER_COLUMNS))
     cells = read_cells(spark, path, order_layout([*ORDER_COLUMNS, *extra_columns]))
     typed = type_lines(cells, strict=strict)
     if save_to is not None:

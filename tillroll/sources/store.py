@@ -53,7 +53,7 @@ def _column_types(schema: StructType) -> dict[str, str]:
 
 
 def distinct_partitions(frame: DataFrame, column: str) -> set[str | None]:
-    """The partitions that rows belong to. These are weeks or months, so the calendar bounds them."""
+    """The partitions that rows belong to: weeks or months, so the calendar bounds them."""
     return {row[0] for row in frame.select(column).distinct().collect()}
 
 
@@ -93,6 +93,9 @@ class Snapshot:
         folders = self._folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._read_folders(table, folders)
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         schema = self.schema(table)
         base = f"{self._folder.path}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
@@ -107,18 +110,22 @@ class Transaction(Snapshot):
         super().__init__(spark, folder, contents)
         # For intermediate tables, which are removed when the transaction ends.
         self.scratch = scratch
+        self._new_folders: set[str] = set()
+
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows of a table that this transaction wrote."""
+        written = [folder for folder in self._folders(table) if folder in self._new_folders]
+        return self._read_folders(table, written)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if need be. Later rows must have the same columns."""
         schema = rows.schema.toNullable()
-        entry = self._tables.setdefault(
-            table.name,
-            {"schema": schema.jsonValue(), "partition_column": table.partition_column, "folders": []},
-        )
+        definition = {"schema": schema.jsonValue(), "partition_column": table.partition_column}
+        entry = self._tables.setdefault(table.name, {**definition, "folders": []})
         if entry["partition_column"] != table.partition_column:
             raise ValueError(f"{table.name} is stored divided by {entry['partition_column']}")
         if _column_types(self.schema(table)) != _column_types(schema):
-            raise ValueError(f"{table.name} is stored with other columns than {schema.simpleString()}")
+            raise ValueError(f"{table.name} has other columns than {schema.simpleString()}")
 
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{table.name}/{write}"
@@ -131,6 +138,7 @@ class Transaction(Snapshot):
             balanced.write.partitionBy(table.partition_column).parquet(target)
             folders = [f"{write}/{name}" for name in self._folder.names(f"{table.name}/{write}")]
         entry["folders"].extend(folders)
+        self._new_folders.update(folders)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Empty the given partitions, or drop the whole table, and then add `rows`."""

@@ -1,16 +1,27 @@
-"""What the streams share: committing each batch to a store exactly once, and keyed state."""
+"""What the streams share: reading a folder, committing each batch once, and keyed state."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.sources.store import Store, Transaction
 
+BYTES_PER_BATCH = 256 * 1024**3
+
 _LAST_BATCH = "last_stream_batch"
 
 
+def landing_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader for a folder in which files keep landing, oldest first.
+
+    By default Spark would silently ignore a file that was last changed a week before the newest,
+    as a restored or moved one may be.
+    """
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
+
+
 def start_into_store(
     stream: DataFrame,
     store: Store,
@@ -47,5 +58,6 @@ def with_key_state(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     The extra rows hold the key and the struct `state`, which is null on the ordinary rows. Run
     it in update mode: Spark's state store then touches only the batch's keys.
     """
-    states = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.struct(*aggregates).alias("state"))
+    keyed = rows.where(F.col(key).isNotNull())
+    states = keyed.groupBy(key).agg(F.struct(*aggregates).alias("state"))
     return rows.unionByName(states, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Spells of regular ordering: runs of a customer's order days without a long pause.
 
 Spark's session windows need a watermark, which drops late rows. Here no row is too late: a batch
-is merged into the stored spells that it touches, and can extend one or join two.
+is merged with the stored spells that end late enough to meet it, and can extend one or join two.
 """
 
 from functools import partial

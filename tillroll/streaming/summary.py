@@ -7,9 +7,7 @@ from tillroll.jobs.csv_summary import REJECTED_LINES, SUMMARY_LAYOUT, parse_once
 from tillroll.jobs.order_store import add_orders
 from tillroll.sources.csv_files import cells_of_text, scan_text
 from tillroll.sources.store import Store, Transaction
-from tillroll.streaming.sink import start_into_store
-
-BYTES_PER_BATCH = 256 * 1024**3
+from tillroll.streaming.sink import BYTES_PER_BATCH, landing_reader, start_into_store
 
 
 def _apply_files(tables: Transaction, text: DataFrame) -> None:
@@ -28,5 +26,5 @@ def watch_order_files(
     No line is too late. Lines with a malformed `dt` go to the table of rejected lines. Read the
     result with `order_store.read_summary`.
     """
-    reader = store.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return start_into_store(scan_text(reader, path), store, _apply_files, interval=interval)
+    text = scan_text(landing_reader(store.spark, bytes_per_batch), path)
+    return start_into_store(text, store, _apply_files, interval=interval)
