@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 import tillroll
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, rows_of, settings, table
 from tillroll.schema import EXPORT_COLUMNS, ORDER_COLUMNS
 from tillroll.sources import csv_files, tables
 
@@ -69,6 +69,12 @@ def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path,
     assert sorted(rows_of(cells.select(*ORDER_COLUMNS)), key=repr) == sorted(expected, key=repr)
 
 
+def test_spreading_the_lines_of_contents_changes_no_cell(spark):
+    files = table(spark, [(content,) for content in FILES.values()], "content string")
+    cells = csv_files.cells_of_contents(files, csv_files.Layout(["a", "b", "c"]), spread=True)
+    assert rows_of(cells.select("a", "b", "c")) == CELLS
+
+
 def test_compressed_files_and_subfolders_are_read(spark, tmp_path):
     (tmp_path / "orders.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
     write_files(tmp_path / "monday", {"orders.CSV": "b\n3", "orders": "a\n4"})

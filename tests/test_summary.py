@@ -1,4 +1,3 @@
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -98,14 +97,15 @@ def test_the_schema_does_not_depend_on_the_statuses_or_columns_that_occur(spark,
     assert rows_of(summary) == [("a", "20240101", *[0] * 19, "Web", 0, 0)]
 
 
-def test_statuses_and_further_measures_are_parameters(spark):
-    order = {"customer_id": "a", "dt": date(2024, 1, 3), "order_type": "Lost", "order_size": 4}
+def test_the_date_statuses_and_further_measures_are_parameters(spark):
+    order = {"customer_id": "a", "order_date": "20240103", "order_type": "Lost", "order_size": 4}
     summary = tillroll.summarise(
         orders_of(spark, [order]),
+        date_column="order_date",
         status_labels={"Lost": "lost"},
         extra_measures=[F.max("order_size").alias("largest")],
     )
-    assert rows_of(summary.select("order_size_lost_sum", "largest")) == [(4, 4)]
+    assert rows_of(summary.select("dt", "order_size_lost_sum", "largest")) == [("20240101", 4, 4)]
     assert summary.columns[-1] == "largest"
 
 

@@ -23,6 +23,9 @@ LEDGER = Table("ledger")
 FILE_ORDERS = Table("file_orders", "period_start")
 REJECTED_LINES = Table("rejected_lines")
 
+# A file with more lines than this is not left to a single task to parse.
+_LINES_PER_TASK = 100_000
+
 
 def _ledger_entries(deliveries: DataFrame) -> DataFrame:
     """Contents are compared by their SHA-256, so that none is ever shuffled."""
@@ -66,6 +69,25 @@ def _hand_over(tables: Transaction, table: Table, retired: DataFrame) -> None:
     tables.upsert(table, renamed, retired.select("file_id"), partitions)
 
 
+def _update_ledger(tables: Transaction, entries: DataFrame) -> DataFrame | None:
+    """Add unseen entries and retire the files they displace. Returns the ids to load, if any."""
+    if not tables.has(LEDGER):
+        tables.append(LEDGER, _with_status(entries))
+        return tables.read(LEDGER).where(F.col("status") == "loaded").select("file_id")
+
+    known = tables.read(LEDGER)
+    unseen = entries.join(known, "file_id", "left_anti")
+    if unseen.isEmpty():
+        return None
+    tables.replace(LEDGER, _with_status(known.drop("status").unionByName(unseen)))
+    handovers = tables.scratch.keep(_handovers(known, tables.read(LEDGER)))
+    retired = handovers.where(F.col("file_id").isNotNull())
+    if not retired.isEmpty():
+        _hand_over(tables, FILE_ORDERS, retired)
+        _hand_over(tables, REJECTED_LINES, retired)
+    return handovers.where(F.col("file_id").isNull()).select(F.col("successor").alias("file_id"))
+
+
 def ingest_deliveries(
     store: Store, deliveries: DataFrame, extra_columns: Sequence[str] = ()
 ) -> None:
@@ -76,26 +98,14 @@ def ingest_deliveries(
     """
     with store.transaction() as tables:
         entries = tables.scratch.keep(_ledger_entries(deliveries))
-        if tables.has(LEDGER):
-            known = tables.read(LEDGER)
-            unseen = entries.join(known, "file_id", "left_anti")
-            if unseen.isEmpty():
-                return
-            tables.replace(LEDGER, _with_status(known.drop("status").unionByName(unseen)))
-            handovers = tables.scratch.keep(_handovers(known, tables.read(LEDGER)))
-            retired = handovers.where(F.col("file_id").isNotNull())
-            if not retired.isEmpty():
-                _hand_over(tables, FILE_ORDERS, retired)
-                _hand_over(tables, REJECTED_LINES, retired)
-            to_load = handovers.where(F.col("file_id").isNull()).select(
-                F.col("successor").alias("file_id")
-            )
-        else:
-            tables.append(LEDGER, _with_status(entries))
-            to_load = tables.read(LEDGER).where(F.col("status") == "loaded").select("file_id")
-
-        contents = deliveries.select("file_id", "content").join(to_load, "file_id", "left_semi")
-        cells = cells_of_contents(contents, order_layout([*ORDER_COLUMNS, *extra_columns]))
+        to_load = _update_ledger(tables, entries)
+        if to_load is None:
+            return
+        cells = cells_of_contents(
+            deliveries.select("file_id", "content").join(to_load, "file_id", "left_semi"),
+            order_layout([*ORDER_COLUMNS, *extra_columns]),
+            spread=not entries.where(F.col("data_lines") > _LINES_PER_TASK).isEmpty(),
+        )
         orders, rejected = split_rejected(tables.scratch.keep(type_lines(cells)), "file_id")
         tables.append(FILE_ORDERS, orders)
         tables.append(REJECTED_LINES, rejected)

@@ -1,5 +1,7 @@
 """A weekly spend index that does not move with the mix of customers who happen to order."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,21 +9,37 @@ from tillroll.functions.measures import money_total, row_count
 from tillroll.plans.series import weekly_totals
 from tillroll.sources.scratch import Scratch
 
-RESULT_SCHEMA = "week_start date, customers bigint, revenue decimal(29,4), spend_index double"
 
+def _array_literal(values: np.ndarray, element_type: str) -> Column:
+    """An array as one constant, which is quick to build and leaves generated code reusable."""
+    return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast(f"array<{element_type}>")
 
-def _levels_per_week(customers: DataFrame, indexes: list[float]) -> dict[int, float]:
-    """Set each customer's level from the weekly indexes, and total the levels in each week."""
-    # As one literal, the indexes leave the plan's generated code the same in every iteration.
-    index_of = F.split(F.lit(",".join(map(repr, indexes))), ",").cast("array<double>")
-
-    def add_index(total: Column, week: Column) -> Column:
-        return total + index_of[week]
 
-    level = F.col("revenue") / F.aggregate("weeks", F.lit(0.0), add_index)
-    levels = customers.select("weeks", level.alias("level"))
+def _levels_per_week(customers: DataFrame, indexes: np.ndarray) -> np.ndarray:
+    """Set each customer's level from the weekly indexes, and total the levels in each week."""
+    index_of = _array_literal(indexes, "double")
+    index_sum = F.aggregate("weeks", F.lit(0.0), lambda total, week: total + index_of[week])
+    levels = customers.select("weeks", (F.col("revenue") / index_sum).alias("level"))
     weeks = levels.select(F.explode("weeks").alias("week"), "level")
-    return dict(weeks.groupBy("week").sum("level").collect())
+    return np.array([total for _, total in sorted(weeks.groupBy("week").sum("level").collect())])
+
+
+def _fit_indexes(kept: DataFrame, weeks: pa.Table, iterations: int, scratch: Scratch) -> np.ndarray:
+    mondays = _array_literal(weeks["week_start"].cast(pa.int32()).to_numpy(), "int")
+    week_number = F.array_position(mondays, F.unix_date("week_start")) - 1
+    packed = kept.groupBy("customer_id").agg(
+        F.collect_list(week_number.cast("int")).alias("weeks"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    )
+    customers = scratch.keep(packed.drop("customer_id")).persist()
+    revenues = np.array(weeks["revenue"].to_pylist(), dtype=float)
+    indexes = np.ones(len(revenues))
+    try:
+        for _ in range(iterations):
+            indexes = revenues / _levels_per_week(customers, indexes)
+    finally:
+        customers.unpersist()
+    return indexes / indexes.mean()
 
 
 def like_for_like_index(orders: DataFrame, iterations: int = 20) -> DataFrame:
@@ -37,26 +55,9 @@ def like_for_like_index(orders: DataFrame, iterations: int = 20) -> DataFrame:
         weeks = (
             kept.groupBy("week_start")
             .agg(row_count().alias("customers"), money_total("revenue").alias("revenue"))
-            .collect()
-        )
-        if not weeks:
-            return spark.createDataFrame([], RESULT_SCHEMA)
-
-        mondays = F.lit([week.week_start for week in weeks])
-        week_number = F.array_position(mondays, F.col("week_start")) - 1
-        customers = kept.groupBy("customer_id").agg(
-            F.collect_list(week_number.cast("int")).alias("weeks"),
-            F.sum("revenue").cast("double").alias("revenue"),
+            .toArrow()
+            .sort_by("week_start")
         )
-        customers = scratch.keep(customers.drop("customer_id")).persist()
-        indexes = [1.0] * len(weeks)
-        try:
-            for _ in range(iterations):
-                levels = _levels_per_week(customers, indexes)
-                indexes = [float(week.revenue) / levels[n] for n, week in enumerate(weeks)]
-        finally:
-            customers.unpersist()
-
-    mean = sum(indexes) / len(indexes)
-    rows = [(*week, index / mean) for week, index in zip(weeks, indexes)]
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
+        indexes = _fit_indexes(kept, weeks, iterations, scratch) if weeks.num_rows else []
+    result = weeks.append_column("spend_index", pa.array(indexes, pa.float64()))
+    return spark.createDataFrame(result)

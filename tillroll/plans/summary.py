@@ -58,12 +58,15 @@ INPUT_COLUMNS = (
 Period = Callable[[ColumnOrName], Column]
 
 
-def orders_by_period(orders: DataFrame, period: Period = week_start) -> DataFrame:
+def orders_by_period(
+    orders: DataFrame, period: Period = week_start, date_column: str = "dt"
+) -> DataFrame:
     """The orders that have a customer and a date, with `dt` and `period_start` as dates.
 
-    `dt` may be a date or yyyyMMdd text; malformed text is an error, as loading sets it aside.
+    The date may be typed or yyyyMMdd text; malformed text is an error, as loading sets it aside.
     """
-    dated = fail_on_malformed_days(orders).withColumn("dt", business_day(orders))
+    checked = fail_on_malformed_days(orders, date_column)
+    dated = checked.withColumn("dt", business_day(orders, date_column))
     kept = dated.where(F.col("customer_id").isNotNull() & F.col("dt").isNotNull())
     return kept.withColumn("period_start", period("dt"))
 
@@ -124,6 +127,7 @@ def summarise(
     orders: DataFrame,
     period: Period = week_start,
     *,
+    date_column: str = "dt",
     payment_column: str = "order_source",
     status_labels: Mapping[str, str] = STATUS_LABELS,
     extra_measures: Sequence[Column] = (),
@@ -143,7 +147,7 @@ def summarise(
     """
     complete = add_missing_columns(orders, MONEY_COLUMNS, 0, MONEY)
     complete = add_missing_columns(complete, INTEGER_COLUMNS, 0, "int")
-    rows = orders_by_period(complete, period)
+    rows = orders_by_period(complete, period, date_column)
 
     leading = [
         *overall_measures(rows),

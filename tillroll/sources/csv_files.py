@@ -120,14 +120,16 @@ def _bind_cells(lines: DataFrame, layout: Layout) -> DataFrame:
     return bound.selectExpr("* EXCEPT (_bound)", *columns)
 
 
-def cells_of_contents(files: DataFrame, layout: Layout) -> DataFrame:
+def cells_of_contents(files: DataFrame, layout: Layout, *, spread: bool = False) -> DataFrame:
     """Turn rows with a whole file in `content` into one row of text cells per data line.
 
-    A row also has its file's other columns, `SOURCE_HEADER` and `SOURCE_LINE`.
+    A row also has its file's other columns, `SOURCE_HEADER` and `SOURCE_LINE`. With `spread`, the
+    lines are shuffled evenly before they are parsed, which pays if some files are very large.
     """
     headed = _with_positions(files.withColumn(SOURCE_HEADER, header_of("content")), layout)
     lines = headed.withColumn(SOURCE_LINE, F.explode(_lines_after_header("content")))
-    return _bind_cells(lines.drop("content"), layout)
+    lines = lines.drop("content")
+    return _bind_cells(lines.hint("rebalance") if spread else lines, layout)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: Paths) -> DataFrame:
