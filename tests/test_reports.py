@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, orders_of, plan_of, rows_of
 from tillroll.jobs import digests
-from tillroll.plans import changes, customers, estimates, queries, series, spend_index, trading
+from tillroll.plans import (
+    audits,
+    changes,
+    customers,
+    estimates,
+    queries,
+    series,
+    spend_index,
+    trading,
+)
 from tillroll.sources import tables
 from tillroll.sqlfiles import load_sql
 
@@ -139,6 +148,12 @@ def test_status_intervals_do_not_depend_on_the_slices(spark, odd_dir):
     assert_matches_sql(intervals, load_sql("plans", "order_status_history"), odd_dir)
 
 
+def test_versions_that_differ_only_in_where_a_value_stands_conflict(spark):
+    versions = [{"order_city": "ab"}, {"order_shop": "ab"}, {"order_city": "a", "order_shop": "b"}]
+    orders = orders_of(spark, [{"order_id": 1, **version} for version in versions * 2])
+    assert rows_of(audits.duplicate_orders(orders)) == [(1, 6, 3, True, None, None, None)]
+
+
 def test_a_tier_starts_exactly_where_the_earlier_places_reach_its_share(spark):
     revenues = {"a": 80, "b": "7.5", "c": "7.5", "d": 5, "e": 0, "f": -3}
     orders = orders_of(spark, [{"customer_id": c, "order_revenue": r} for c, r in revenues.items()])

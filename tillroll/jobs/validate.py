@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
-from tillroll.plans.exports import cell_faults
-from tillroll.sources.orders import type_orders
+from tillroll.plans.exports import type_and_check
 from tillroll.sources.store import Store, Table
 
 ACCEPTED = Table("accepted")
@@ -18,11 +17,11 @@ def validate_export(store: Store, staged: DataFrame) -> None:
     A row without a customer or a readable date cannot be summarised and is quarantined as it is.
     All others are typed and accepted. In both tables, `faults` lists a row's faulty cells.
     """
-    checked = staged.withColumn("faults", cell_faults(staged))
     usable = F.col("customer_id").isNotNull() & parse_day("dt").isNotNull()
     with store.transaction() as tables:
-        tables.replace(QUARANTINE, checked.where(~usable))
-        tables.replace(ACCEPTED, type_orders(checked.where(usable)))
+        unusable = type_and_check(staged.where(~usable))
+        tables.replace(QUARANTINE, unusable.select("as_received.*", "faults"))
+        tables.replace(ACCEPTED, type_and_check(staged.where(usable)).drop("as_received"))
 
 
 def fault_report(store: Store) -> DataFrame:

@@ -14,23 +14,32 @@ from tillroll.schema import MONEY_TOTAL
 PROFIT_TOLERANCE = Decimal("0.01")
 
 
+def _fingerprint(frame: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row. Hashing skips nulls, so their places are hashed too."""
+    cells = [as_column(name) for name in frame.columns]
+    parts = [*cells, *(cell.isNull() for cell in cells)]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_half_{seed}") for seed in (1, 2)]
+
+
 def duplicate_orders(orders: DataFrame) -> DataFrame:
     """The order ids that are on several rows; `conflicting` if those rows differ in any column.
 
-    Copies are counted before the shuffle, so any number of them costs one row per task.
+    Rows are compared by fingerprint, so the table itself is not shuffled. Copies are counted
+    before the shuffle, so any number of them costs one row per task.
     """
     versions = (
         orders.where(F.col("order_id").isNotNull())
-        .groupBy(*map(as_column, orders.columns))
-        .agg(row_count().alias("_copies"), F.sum("order_revenue").alias("_revenue"))
+        .groupBy("order_id", "order_revenue", *_fingerprint(orders))
+        .agg(row_count().alias("_copies"))
     )
+    counted = F.col("order_revenue") * F.col("_copies").cast("decimal(18,0)")
     return (
         versions.groupBy("order_id")
         .agg(
             F.sum("_copies").alias("row_count"),
             row_count().alias("versions"),
             (row_count() > 1).alias("conflicting"),
-            F.sum("_revenue").cast(MONEY_TOTAL).alias("counted_revenue"),
+            F.sum(counted).cast(MONEY_TOTAL).alias("counted_revenue"),
             F.min("order_revenue").alias("min_revenue"),
             F.max("order_revenue").alias("max_revenue"),
         )

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_column
-from tillroll.functions.dates import is_malformed_day, parse_day, utc_day, week_start
+from tillroll.functions.dates import parse_day, utc_day, week_start
 from tillroll.functions.measures import or_zero, row_count
-from tillroll.functions.numerals import parse_decimal, parse_integer
+from tillroll.functions.numerals import parse_decimal
 from tillroll.operators.joins import lookup
 from tillroll.schema import (
     EXPORT_COLUMNS,
@@ -22,6 +22,7 @@ from tillroll.schema import (
     STATUS_LABELS,
 )
 from tillroll.sources.csv_files import header_names, header_of
+from tillroll.sources.orders import type_orders
 from tillroll.sources.scratch import materialise
 
 ARRIVAL = ("received_at", "row_id")
@@ -70,25 +71,31 @@ def profile_columns(frame: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -
     )
 
 
-def cell_faults(staged: DataFrame) -> Column:
-    """An array with `(column_name, fault, cell)` for each faulty cell of a staged row."""
-    checks = [(name, "missing", F.col(name).isNull()) for name in REQUIRED_COLUMNS]
-    checks.append(("dt", "bad_date", is_malformed_day("dt")))
-    checks.append(("order_type", "unknown_status", ~F.col("order_type").isin(*STATUS_LABELS)))
-    for names, parse in ((MONEY_COLUMNS, parse_decimal), (INTEGER_COLUMNS, parse_integer)):
-        checks += [
-            (name, "bad_number", parse(name).isNull() & F.col(name).isNotNull())
-            for name in names
-            if name in staged.columns
-        ]
+def type_and_check(staged: DataFrame) -> DataFrame:
+    """Type staged rows, and add the struct `as_received` and the array `faults`.
+
+    A fault is `(column_name, fault, cell)`. A cell is unreadable if typing turned it into a null.
+    """
+    received = staged.withColumn("as_received", F.struct(*map(as_column, staged.columns)))
+    cell = F.col("as_received").getField
+
+    def became_null(name: str, result: str) -> Column:
+        return cell(name).isNotNull() & F.col(result).isNull()
+
+    numbers = [name for name in MONEY_COLUMNS + INTEGER_COLUMNS if name in staged.columns]
+    checks = [
+        *((name, "missing", cell(name).isNull()) for name in REQUIRED_COLUMNS),
+        ("dt", "bad_date", became_null("dt", "period_start")),
+        ("order_type", "unknown_status", ~cell("order_type").isin(*STATUS_LABELS)),
+        *((name, "bad_number", became_null(name, name)) for name in numbers),
+    ]
 
     def entry(name: str, fault: str) -> Column:
         labels = (F.lit(name).alias("column_name"), F.lit(fault).alias("fault"))
-        return F.struct(*labels, F.col(name).alias("cell"))
+        return F.struct(*labels, cell(name).alias("cell"))
 
-    return F.array_compact(
-        F.array(*(F.when(failed, entry(name, fault)) for name, fault, failed in checks))
-    )
+    faults = F.array(*(F.when(failed, entry(name, fault)) for name, fault, failed in checks))
+    return type_orders(received).withColumn("faults", F.array_compact(faults))
 
 
 def latest_rows(staged: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import add_weeks, week_start, weeks_between
+from tillroll.functions.dates import add_weeks, weeks_between
 from tillroll.functions.measures import money_total, ratio, row_count
 from tillroll.operators.modes import group_mode
-from tillroll.plans.series import by_week, customer_orders, latest_day, weekly_totals
+from tillroll.plans.series import by_week, customer_orders, weekly_totals
+from tillroll.sources.scratch import materialise
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -14,28 +15,30 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
     A customer's cohort is the week of their first stored order. Ages without orders get a row.
     """
-    active = (
+    active = materialise(
         weekly_totals(orders)
         .withColumn("cohort_week", F.first("week_start").over(by_week()))
-        .groupBy("cohort_week", weeks_between("cohort_week", "week_start").alias("age_weeks"))
+        .groupBy("cohort_week", "week_start")
         .agg(row_count().alias("customers"), money_total("revenue").alias("revenue"))
     )
-    by_age = Window.partitionBy("cohort_week").orderBy("age_weeks")
-    last_quiet_age = F.coalesce(
-        F.lead("age_weeks").over(by_age) - 1,
-        weeks_between("cohort_week", week_start(latest_day(orders))),
+    by_age = Window.partitionBy("cohort_week").orderBy("week_start")
+    last_quiet_week = F.coalesce(
+        F.date_sub(F.lead("week_start").over(by_age), 7), active.agg(F.max("week_start")).scalar()
     )
     spans = active.withColumns(
-        {"cohort_size": F.first("customers").over(by_age), "last_quiet_age": last_quiet_age}
+        {
+            "cohort_size": F.first("customers").over(by_age),
+            "quiet_weeks": weeks_between("week_start", last_quiet_week),
+        }
     )
-    filled = spans.withColumn("age", F.explode(F.sequence("age_weeks", "last_quiet_age")))
+    filled = spans.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), "quiet_weeks")))
 
     def or_zero_if_quiet(name: str) -> Column:
-        return F.when(F.col("age") == F.col("age_weeks"), F.col(name)).otherwise(0)
+        return F.when(F.col("weeks_later") == 0, F.col(name)).otherwise(0)
 
     return filled.select(
         "cohort_week",
-        F.col("age").alias("age_weeks"),
+        (weeks_between("cohort_week", "week_start") + F.col("weeks_later")).alias("age_weeks"),
         "cohort_size",
         or_zero_if_quiet("customers").alias("active_customers"),
         ratio(or_zero_if_quiet("customers"), "cohort_size").alias("retention"),
@@ -45,35 +48,31 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 def customer_flows(orders: DataFrame) -> DataFrame:
     """Each calendar week's active customers as new, retained or reactivated, and those lapsed."""
-    kept = customer_orders(orders)
-    active = kept.select("customer_id", "week_start").distinct()
-    since_previous = weeks_between(F.lag("week_start").over(by_week()), "week_start")
-    until_next = weeks_between("week_start", F.lead("week_start").over(by_week()))
-    arrival = (
-        F.when(since_previous.isNull(), "new_customers")
-        .when(since_previous == 1, "retained")
-        .otherwise("reactivated")
-    )
-    departure = F.when(~until_next.eqNullSafe(1), "lapsed")
-
-    # An active week is an arrival in that week and possibly a departure in the next.
-    moves = active.select("week_start", F.array(arrival, departure).alias("flows")).select(
-        "week_start", F.posexplode("flows").alias("offset", "flow")
-    )
-    calendar = kept.agg(F.min("week_start").alias("week_start"), F.max("week_start").alias("last"))
-    every_week = F.explode(F.sequence(F.lit(0), weeks_between("week_start", "last")))
-    flows = ("new_customers", "retained", "reactivated", "lapsed")
-    return (
-        moves.unionByName(
-            calendar.select("week_start", every_week.alias("offset")), allowMissingColumns=True
+    gap = F.col("weeks_since_previous")
+    weeks = materialise(
+        customer_orders(orders)
+        .select("customer_id", "week_start")
+        .distinct()
+        .withColumn(
+            "weeks_since_previous", weeks_between(F.lag("week_start").over(by_week()), "week_start")
         )
-        .groupBy(add_weeks("week_start", "offset").alias("week_start"))
+        .groupBy("week_start")
         .agg(
-            F.count_if(F.col("flow") != "lapsed").alias("active"),
-            *(F.count_if(F.col("flow") == flow).alias(flow) for flow in flows),
+            row_count().alias("active"),
+            F.count_if(gap.isNull()).alias("new_customers"),
+            F.count_if(gap == 1).alias("retained"),
+            F.count_if(gap > 1).alias("reactivated"),
         )
-        .where(F.col("week_start") <= latest_day(orders))
     )
+    span = weeks.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    numbered = span.withColumn("n", F.explode(F.sequence(F.lit(0), weeks_between("first", "last"))))
+    calendar = numbered.select(add_weeks("first", "n").alias("week_start"))
+    previous = weeks.select(
+        F.date_add("week_start", 7).alias("week_start"), F.col("active").alias("active_before")
+    )
+    flows = calendar.join(weeks, "week_start", "left").join(previous, "week_start", "left")
+    lapsed = F.col("active_before") - F.col("retained")
+    return flows.fillna(0).select(*weeks.columns, lapsed.alias("lapsed"))
 
 
 def channel_switches(orders: DataFrame) -> DataFrame:
