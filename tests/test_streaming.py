@@ -124,6 +124,16 @@ def test_an_hour_is_published_once_when_nothing_on_time_can_follow(store, feed,
     assert rows_of(store.read(hourly.LATE_CHANGES).select("order_id")) == [(4,), (6,)]
 
 
+def test_a_change_far_behind_the_clock_is_set_aside_not_lost(store, feed, change):
+    future_dated = change(1, 200, "Placed", received=0)
+    for changes in ([future_dated], [change(2, 100, "Placed")], [future_dated]):
+        feed(hourly.count_changes_by_hour, CHANGE_SCHEMA, *changes)
+    hourly.close_open_hours(store)
+    counts = store.read(hourly.FINAL_HOURS).select("hour_start", "changes")
+    assert rows_of(counts) == [(at(100), 1), (at(200), 1)]
+    assert rows_of(store.read(hourly.LATE_CHANGES).select("order_id")) == [(1,)]
+
+
 def test_alerts_follow_the_clock_and_late_changes(store, feed, change):
     def send(*changes):
         feed(overdue.alert_on_overdue_orders, CHANGE_SCHEMA, *changes)

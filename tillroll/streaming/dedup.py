@@ -4,27 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import as_column
-from tillroll.functions.measures import row_count
 from tillroll.plans.exports import ARRIVAL
 from tillroll.sources.store import Store, Table, Transaction
-from tillroll.streaming.sink import start_into_store, with_key_state
+from tillroll.streaming.sink import start_into_store
+from tillroll.streaming.state import unseen_rows, with_row_counts
 
 FIRST_ROWS = Table("first_rows")
 
 
 def _append_new_orders(tables: Transaction, batch: DataFrame) -> None:
-    """An order is new if the batch holds all the rows that were ever counted for it."""
-    columns = [name for name in batch.columns if name != "state"]
-    rest = [as_column(name) for name in columns if name not in (*ARRIVAL, "order_id")]
-    is_row = F.col("state").isNull()
-    own_group = F.when(F.col("order_id").isNull(), F.col("row_id")).alias("_own_group")
-    orders = batch.groupBy("order_id", own_group).agg(
-        F.min(F.when(is_row, F.struct(*ARRIVAL, *rest))).alias("_first"),
-        (F.count_if(is_row) < F.max("state.rows")).alias("_seen_before"),
-    )
-    passed = orders.where(~F.col("_seen_before").eqNullSafe(True)).select("order_id", "_first.*")
-    tables.append(FIRST_ROWS, passed.select(*map(as_column, columns)))
+    rows = batch.withColumn("_own_group", F.when(F.col("order_id").isNull(), F.col("row_id")))
+    passed = unseen_rows(rows, ["order_id", "_own_group"], ARRIVAL)
+    tables.append(FIRST_ROWS, passed.drop("_own_group", "counted"))
 
 
 def pass_first_rows(
@@ -32,10 +23,9 @@ def pass_first_rows(
 ) -> StreamingQuery:
     """Append to `FIRST_ROWS`, unchanged, the first staged row of each order and all without an id.
 
-    `dropDuplicates` would keep an arbitrary row of a batch. Here the earliest by `received_at`
-    and `row_id` passes, and the state is still only one number per order.
+    Within a batch, the first is the earliest by `received_at` and then `row_id`.
     """
-    counted = with_key_state(staged, "order_id", row_count().alias("rows"))
+    counted = with_row_counts(staged, ["order_id"])
     return start_into_store(
         counted, store, _append_new_orders, output_mode="update", interval=interval
     )

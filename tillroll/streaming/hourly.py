@@ -16,11 +16,14 @@ from tillroll.functions.measures import money_total
 from tillroll.plans.changes import is_delete
 from tillroll.sources.store import Store, Table, Transaction
 from tillroll.streaming.sink import start_into_store
+from tillroll.streaming.state import unseen_rows, with_row_counts
 
 FINAL_HOURS = Table("final_hours")
 OPEN_HOURS = Table("open_hours")
 LATE_CHANGES = Table("late_changes")
 
+# A replay repeats both. With the time in the key, the watermark can expire its state.
+_CHANGE = ("change_id", "received_at")
 _KEYS = ("hour_start", "order_shop", "order_type")
 # Hours that start before this time, in microseconds since 1970, have been published.
 _OPEN_FROM = "open_from"
@@ -39,15 +42,15 @@ def _publish(tables: Transaction, counts: DataFrame, open_from: int) -> None:
 
 
 def _count_changes(tables: Transaction, batch: DataFrame, grace_hours: int) -> None:
-    changes = tables.scratch.keep(batch)
+    changes = tables.scratch.keep(unseen_rows(batch, _CHANGE))
     clock = changes.agg(F.max(F.unix_micros(utc_hour("received_at")))).first()[0]
     if clock is None and tables.has(FINAL_HOURS):
         return
 
     hour = utc_hour("changed_at")
     late = more_than_hours_after("received_at", "changed_at", grace_hours)
-    set_aside = late | _is_published(tables, hour)
-    tables.append(LATE_CHANGES, changes.where(set_aside))
+    set_aside = late | _is_published(tables, hour) | ~F.col("counted")
+    tables.append(LATE_CHANGES, changes.where(set_aside).drop("counted"))
 
     counts = changes.where(~set_aside & ~is_delete()).select(
         hour.alias("hour_start"),
@@ -76,14 +79,12 @@ def count_changes_by_hour(
     """Count each change once, and append an hour to `FINAL_HOURS` when it can no longer change.
 
     Deletes are not counted. A change received more than `grace_hours` after it happened, or after
-    its hour was published, goes to `LATE_CHANGES`. Change ids are remembered for `replay_horizon`,
-    and a row whose `received_at` is further behind the clock than that is taken for a replay.
+    its hour was published, goes to `LATE_CHANGES`. Change ids are remembered for `replay_horizon`.
+    A row that is further behind the clock cannot be told from a replay, and goes there as well.
     """
-    unique = changes.withWatermark("received_at", replay_horizon).dropDuplicates(
-        ["change_id", "received_at"]
-    )
+    counted = with_row_counts(changes.withWatermark("received_at", replay_horizon), _CHANGE)
     apply_batch = partial(_count_changes, grace_hours=grace_hours)
-    return start_into_store(unique, store, apply_batch, interval=interval)
+    return start_into_store(counted, store, apply_batch, output_mode="update", interval=interval)
 
 
 def close_open_hours(store: Store) -> None:

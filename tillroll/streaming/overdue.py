@@ -15,7 +15,8 @@ from tillroll.operators.joins import lookup
 from tillroll.plans.changes import is_delete
 from tillroll.schema import PLACED
 from tillroll.sources.store import Store, Table, Transaction, distinct_partitions
-from tillroll.streaming.sink import start_into_store, with_key_state
+from tillroll.streaming.sink import start_into_store
+from tillroll.streaming.state import with_key_state
 
 ALERTS = Table("alerts", "week")
 # Open orders that are not overdue yet. They are checked again whenever the clock moves.
@@ -76,7 +77,7 @@ def alert_on_overdue_orders(
     )
     tracked = with_key_state(
         steps,
-        "order_id",
+        ["order_id"],
         F.min(F.when(F.col("places"), F.col("changed_at"))).alias("placed_at"),
         F.collect_set("week").alias("weeks"),
     )

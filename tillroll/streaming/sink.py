@@ -1,9 +1,8 @@
-"""What the streams share: reading a folder, committing each batch once, and keyed state."""
+"""The two ends of a stream: reading a landing folder, and committing each batch exactly once."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.sources.store import Store, Transaction
@@ -50,14 +49,3 @@ def start_into_store(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", f"{store.path}/_stream").start()
-
-
-def with_key_state(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """A stream's rows, plus a row for each key among them with aggregates over all batches.
-
-    The extra rows hold the key and the struct `state`, which is null on the ordinary rows. Run
-    it in update mode: Spark's state store then touches only the batch's keys.
-    """
-    keyed = rows.where(F.col(key).isNotNull())
-    states = keyed.groupBy(key).agg(F.struct(*aggregates).alias("state"))
-    return rows.unionByName(states, allowMissingColumns=True)
