@@ -69,6 +69,14 @@ def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path,
     assert sorted(rows_of(cells.select(*ORDER_COLUMNS)), key=repr) == sorted(expected, key=repr)
 
 
+def test_cells_survive_a_round_trip_through_either_way_of_escaping_quotes(spark, tmp_path):
+    rows = [("1", 'say "hi", twice', "x"), ("2", '"', "a,b"), ("3", '",', "C:\\dir")]
+    frame = table(spark, rows, "a string, b string, c string")
+    for name, escape in (("backslash", "\\"), ("doubled", '"')):
+        frame.write.csv(str(tmp_path / name), header=True, escape=escape)
+    assert rows_of(tillroll.read_csv(spark, str(tmp_path)).drop("source_file")) == sorted(rows * 2)
+
+
 def test_spreading_the_lines_of_contents_changes_no_cell(spark):
     files = table(spark, [(content,) for content in FILES.values()], "content string")
     cells = csv_files.cells_of_contents(files, csv_files.Layout(["a", "b", "c"]), spread=True)

@@ -2,7 +2,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
-from tests.odd_tables import CHANGE_SCHEMA, FILE_SCHEMA
+from tests.odd_tables import CHANGE_SCHEMA, FILE_SCHEMA, STAGED_SCHEMA
 from tests.support import (
     assert_matches_sql,
     data_files,
@@ -87,6 +87,14 @@ def test_an_added_order_recomputes_only_its_own_customer_week(spark, store):
     assert len(data_files(store, "summary") & old_files) == 1
 
 
+def test_a_delivery_may_hold_the_first_and_last_day_of_the_calendar(spark, store):
+    days = ["00010101", "15821010", "99991231"]
+    staged = [{"row_id": 1, "customer_id": "a", "dt": day, "order_revenue": "1"} for day in days]
+    for name in ("first", "second"):
+        order_store.apply_delivery(store, name, from_records(spark, staged, STAGED_SCHEMA))
+    assert revenues(store) == [("a", week, 2) for week in ("00010101", "15821004", "99991227")]
+
+
 def test_the_feed_gives_the_same_store_in_any_batches(spark, odd_dir, store):
     changes = tables.order_changes(spark, odd_dir)
     order_store.create_store(store, tables.order_history(spark, odd_dir))

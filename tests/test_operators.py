@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import tillroll
@@ -25,11 +26,13 @@ def grouped(pairs):
     return groups
 
 
-def test_sums_and_means_take_default_names_aliases_and_absent_columns(spark):
+def test_sums_and_means_take_default_names_or_aliases_and_refuse_unknown_columns(spark):
     rows = table(spark, [("a", 1), ("a", 2), (None, None)], "key string, size int")
-    sums = tillroll.group_sum(rows, ["key"], ["size", "fee"])
-    assert sums.columns == ["key", "size_sum", "fee_sum"]
-    assert rows_of(sums) == [(None, None, 0), ("a", 3, 0)]
+    sums = tillroll.group_sum(rows, ["key"], ["size"])
+    assert sums.columns == ["key", "size_sum"]
+    assert rows_of(sums) == [(None, None), ("a", 3)]
+    with pytest.raises(AnalysisException):
+        tillroll.group_sum(rows, ["key"], ["sise"])
     means = tillroll.group_avg(rows, ["key"], {"size": "basket"}, "string")
     assert means.columns == ["key", "basket"]
     assert rows_of(means) == [(None, None), ("a", "1.5")]

@@ -68,6 +68,15 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert store.snapshot().properties == {"writer": "faster"}
 
 
+def test_a_store_sees_what_another_handle_committed(spark, store):
+    other = Store(spark, store.path)
+    for number, writer in enumerate([store, other, other, store, other]):
+        with writer.transaction() as tables:
+            assert tables.properties.get("count", 0) == number
+            tables.properties["count"] = number + 1
+    assert store.snapshot().properties == {"count": 5}
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
     with store.transaction() as tables:
         for number in range(3):

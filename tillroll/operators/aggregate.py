@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, as_column, find_field
+from tillroll.functions.columns import as_column
 from tillroll.functions.measures import ResultType, mean_of, row_count, sum_of
 
 MAX_PIVOT_COLUMNS = 1000
@@ -17,43 +17,36 @@ MAX_PIVOT_COLUMNS = 1000
 Measured = Iterable[str] | Mapping[str, str]
 
 
-def _measures(
-    frame: DataFrame,
-    columns: Measured,
-    measure: Callable[[ColumnOrName, ResultType], Column],
-    suffix: str,
-    result_type: ResultType,
-) -> list[Column]:
-    if not isinstance(columns, Mapping):
-        columns = {name: f"{name}_{suffix}" for name in columns}
-    return [
-        measure(F.lit(0) if find_field(frame, name) is None else name, result_type).alias(result)
-        for name, result in columns.items()
-    ]
+def _result_names(columns: Measured, suffix: str) -> Mapping[str, str]:
+    if isinstance(columns, Mapping):
+        return columns
+    return {column: f"{column}_{suffix}" for column in columns}
 
 
-def sums(frame: DataFrame, columns: Measured, result_type: ResultType = None) -> list[Column]:
-    """A measure `<column>_sum` for each column. It is 0 for a column that the table lacks."""
-    return _measures(frame, columns, sum_of, "sum", result_type)
+def sums(columns: Measured, result_type: ResultType = None) -> list[Column]:
+    """A measure `<column>_sum` for each column."""
+    names = _result_names(columns, "sum")
+    return [sum_of(column, result_type).alias(name) for column, name in names.items()]
 
 
-def averages(frame: DataFrame, columns: Measured, result_type: ResultType = None) -> list[Column]:
-    """A measure `<column>_avg` for each column. It is 0 for a column that the table lacks."""
-    return _measures(frame, columns, mean_of, "avg", result_type)
+def averages(columns: Measured, result_type: ResultType = None) -> list[Column]:
+    """A measure `<column>_avg` for each column."""
+    names = _result_names(columns, "avg")
+    return [mean_of(column, result_type).alias(name) for column, name in names.items()]
 
 
 def group_sum(
     frame: DataFrame, keys: Sequence[str], columns: Measured, result_type: ResultType = None
 ) -> DataFrame:
     """Total columns per group. Without `result_type`, each sum keeps the type Spark gives it."""
-    return frame.groupBy(*keys).agg(*sums(frame, columns, result_type))
+    return frame.groupBy(*keys).agg(*sums(columns, result_type))
 
 
 def group_avg(
     frame: DataFrame, keys: Sequence[str], columns: Measured, result_type: ResultType = None
 ) -> DataFrame:
     """Average columns per group. Without `result_type`, each mean keeps the type Spark gives it."""
-    return frame.groupBy(*keys).agg(*averages(frame, columns, result_type))
+    return frame.groupBy(*keys).agg(*averages(columns, result_type))
 
 
 def discover_values(frame: DataFrame, column: str, limit: int = MAX_PIVOT_COLUMNS) -> list:

@@ -77,8 +77,8 @@ def join_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, cost, profit and items per city and shop."""
     orders = tables.order_history(spark, data_dir)
-    amounts = aggregate.sums(orders, ["order_revenue", "order_cost", "order_profit"], MONEY)
-    items = aggregate.sums(orders, ["order_size"])
+    amounts = aggregate.sums(["order_revenue", "order_cost", "order_profit"], MONEY)
+    items = aggregate.sums(["order_size"])
     return orders.groupBy("order_city", "order_shop").agg(*amounts, *items)
 
 

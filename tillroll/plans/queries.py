@@ -59,8 +59,8 @@ def summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_measure_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's means and sums on the old store, with 0 for the columns that it lacks."""
-    orders = tables.legacy_orders(spark, data_dir)
-    return _per_customer_week(orders, *summary.overall_measures(orders))
+    orders = summary.with_all_numbers(tables.legacy_orders(spark, data_dir))
+    return _per_customer_week(orders, *summary.overall_measures())
 
 
 def customer_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,9 +71,15 @@ def orders_by_period(
     return kept.withColumn("period_start", period("dt"))
 
 
-def overall_measures(orders: DataFrame) -> list[Column]:
+def with_all_numbers(orders: DataFrame) -> DataFrame:
+    """Add as 0 the numeric columns that a table lacks, so that its measures keep their shape."""
+    with_amounts = add_missing_columns(orders, MONEY_COLUMNS, 0, MONEY)
+    return add_missing_columns(with_amounts, INTEGER_COLUMNS, 0, "int")
+
+
+def overall_measures() -> list[Column]:
     """Means and sums over orders of every status, as money."""
-    return [*averages(orders, AVERAGED_COLUMNS, MONEY), *sums(orders, SUMMED_COLUMNS, MONEY)]
+    return [*averages(AVERAGED_COLUMNS, MONEY), *sums(SUMMED_COLUMNS, MONEY)]
 
 
 def status_averages(labels: Mapping[str, str] = STATUS_LABELS) -> list[Column]:
@@ -145,12 +151,9 @@ def summarise(
     All measures but the two most frequent values come from one aggregation. Those two come from
     a narrow count by value, so that no task has to hold a hot customer's addresses.
     """
-    complete = add_missing_columns(orders, MONEY_COLUMNS, 0, MONEY)
-    complete = add_missing_columns(complete, INTEGER_COLUMNS, 0, "int")
-    rows = orders_by_period(complete, period, date_column)
-
+    rows = orders_by_period(with_all_numbers(orders), period, date_column)
     leading = [
-        *overall_measures(rows),
+        *overall_measures(),
         *status_averages(status_labels),
         *status_item_totals(status_labels),
         discount_flag(),

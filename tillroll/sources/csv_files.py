@@ -30,8 +30,11 @@ SOURCE_FILE = "source_file"
 SOURCE_HEADER = "source_header"
 SOURCE_LINE = "source_line"
 
-# A comma and the cell after it, which is either enclosed in double quotes or ends at a comma.
-_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A comma and the cell after it. A quoted cell escapes its quotes as Spark writes them, or by
+# doubling them; any other cell ends at the next comma.
+_BACKSLASH_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_DOUBLE_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = rf",((?:{_BACKSLASH_QUOTED}|{_DOUBLE_QUOTED})(?=,|\z)|[^,]*+)"
 # Stands for the position of a column that the header lacks and that reads as 0.
 _ZERO = -2
 
@@ -47,11 +50,11 @@ class Layout:
 
 
 def split_cells(line: Column) -> Column:
-    """A line's cells. Double quotes around a cell protect its commas, and "" in it is a quote."""
+    """A line's cells. Double quotes around a cell protect its commas and are removed."""
 
     def unquote(cell: Column) -> Column:
-        inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.like('"%"'), inside).otherwise(cell)
+        inside = cell.substr(F.lit(2), F.length(cell) - 2)
+        return F.when(cell.like('"%"'), F.regexp_replace(inside, r'["\\]"', '"')).otherwise(cell)
 
     enclosed = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
     return F.when(line.contains('"'), F.transform(enclosed, unquote)).otherwise(F.split(line, ","))

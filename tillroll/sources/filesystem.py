@@ -22,12 +22,16 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder has this file or subfolder."""
+        return self._fs.exists(self._resolve(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones that Spark ignores too."""
-        location = self._resolve(subfolder)
-        if not self._fs.exists(location):
+        if not self.exists(subfolder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(location))
+        entries = self._fs.listStatus(self._resolve(subfolder))
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
@@ -47,6 +51,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        if self.exists(name) or not self._fs.rename(draft, final):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")

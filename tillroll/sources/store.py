@@ -43,6 +43,10 @@ class Table:
     partition_column: str | None = None
 
 
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"
+
+
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.partition("/")[2].partition("=")[2])
     return None if value in ("", _NULL_PARTITION) else value
@@ -179,13 +183,19 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._version = 0
 
     def _latest(self) -> tuple[int, dict]:
-        versions = self._folder.names("versions")
-        if not versions:
+        # A stream makes many versions, so they are listed only once and then followed.
+        version = self._version
+        if not version and (names := self._folder.names("versions")):
+            version = int(names[-1].removesuffix(".json"))
+        while self._folder.exists(_version_file(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
             return 0, {"tables": {}, "properties": {}}
-        contents = json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
-        return int(versions[-1].removesuffix(".json")), contents
+        return version, json.loads(self._folder.read_text(_version_file(version)))
 
     def snapshot(self) -> Snapshot:
         """The latest version, for reading several tables consistently."""
@@ -206,7 +216,7 @@ class Store:
         with Scratch(self.spark) as scratch:
             yield Transaction(self.spark, self._folder, after, scratch)
         if after != before:
-            self._folder.create_text(f"versions/{version + 1:010d}.json", json.dumps(after))
+            self._folder.create_text(_version_file(version + 1), json.dumps(after))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version does not use: replaced, or left by a failed run.
