@@ -85,6 +85,13 @@ def test_only_the_first_row_of_an_order_passes_across_stops(store, feed, after_c
     assert [row[0] for row in rows_of(store.read(dedup.FIRST_ROWS))] == [2, 3, 4, 5, 7, 9]
 
 
+def test_a_stream_refuses_a_store_whose_checkpoint_is_lost(store, feed):
+    with store.transaction() as tables:
+        tables.properties["last_stream_batch"] = 3
+    with pytest.raises(RuntimeError, match="is lost"):
+        feed(dedup.pass_first_rows, STAGED_SCHEMA, {"row_id": 1, "received_at": at(0)})
+
+
 def test_totals_take_back_moved_and_deleted_orders_and_ignore_older_changes(store, feed, change):
     def order(customer, day, revenue):
         return {"customer_id": customer, "dt": date(2024, 1, day), "order_revenue": revenue}

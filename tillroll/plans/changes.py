@@ -4,15 +4,22 @@ Changes to an order apply in the order of `changed_at` and then `change_id`, whe
 A replayed change repeats its whole row.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_column
+from tillroll.functions.dates import utc_day, week_start
 from tillroll.operators.ordered import add_neighbour, slice_in_order
+from tillroll.operators.quantiles import exact_quantiles
+from tillroll.schema import DELIVERED, PLACED
 from tillroll.sources.scratch import materialise
 
 SEQUENCE = ("changed_at", "change_id")
 
+LEAD_TIME_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
+
 
 def is_delete() -> Column:
     """Whether a change removes its order. Any other operation inserts or updates it."""
@@ -50,3 +57,29 @@ def status_intervals(changes: DataFrame, slices: int | None = None) -> DataFrame
     return closed.select(
         "order_id", "change_id", "status.*", F.col("changed_at").alias("valid_from"), "valid_to"
     )
+
+
+def delivery_lead_times(changes: DataFrame) -> DataFrame:
+    """How long orders take from being first placed to being first delivered, as exact quantiles.
+
+    An order belongs to the shop and the UTC week of its placing. Orders that were not delivered
+    after being placed are left out.
+    """
+
+    def first_change_to(status: str) -> Column:
+        change = F.struct(*SEQUENCE, "order_shop")
+        return F.min(F.when(F.col("order_type") == status, change)).alias(status.lower())
+
+    orders = (
+        changes.where(~is_delete() & F.col("order_type").isin(PLACED, DELIVERED))
+        .groupBy("order_id")
+        .agg(first_change_to(PLACED), first_change_to(DELIVERED))
+    )
+    placed_at, delivered_at = F.col("placed.changed_at"), F.col("delivered.changed_at")
+    lead_times = orders.where(delivered_at >= placed_at).select(
+        "placed.order_shop",
+        week_start(utc_day(placed_at)).alias("week_start"),
+        (F.unix_seconds(delivered_at) - F.unix_seconds(placed_at)).alias("seconds"),
+    )
+    keys = ["order_shop", "week_start"]
+    return exact_quantiles(materialise(lead_times), keys, "seconds", LEAD_TIME_QUANTILES, "orders")

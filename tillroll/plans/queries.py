@@ -290,3 +290,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which each order had one status, from the change feed."""
     return changes.status_intervals(tables.order_changes(spark, data_dir))
+
+
+def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and 90th percentile time from placing to delivery, per shop and week."""
+    return changes.delivery_lead_times(tables.order_changes(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillroll.sources.filesystem import Folder
 from tillroll.sources.store import Store, Transaction
 
 BYTES_PER_BATCH = 256 * 1024**3
@@ -36,6 +37,10 @@ def start_into_store(
     batch that was cut short. The batch's number is committed with its tables, so one that had
     reached the store is not applied again. A store belongs to one stream.
     """
+    checkpoint = Folder(store.spark, f"{store.path}/_stream")
+    if _LAST_BATCH in store.snapshot().properties and not checkpoint.exists("metadata"):
+        # A new checkpoint would count from 0, and its batches would pass for applied ones.
+        raise RuntimeError(f"{checkpoint.path} is lost; start the stream on a new store")
 
     def commit(batch: DataFrame, number: int) -> None:
         with store.transaction() as tables:
@@ -48,4 +53,4 @@ def start_into_store(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", f"{store.path}/_stream").start()
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
