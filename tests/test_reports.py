@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, orders_of, plan_of, rows_of
 from tillroll.jobs import digests
+from tillroll.operators.queries import pivot_discovered_statuses
 from tillroll.plans import (
     audits,
     changes,
@@ -143,6 +144,22 @@ def test_digests_estimate_active_customers_for_any_range_of_weeks(spark, odd_dir
     ]
 
 
+def test_discovered_statuses_account_for_every_order(spark, odd_dir):
+    orders = tables.order_history(spark, odd_dir).select("customer_id", "dt", "order_type")
+    expected = Counter(
+        (customer, day and f"{monday(day):%Y%m%d}", status or "null")
+        for customer, day, status in rows_of(orders)
+    )
+    pivoted = pivot_discovered_statuses(spark, odd_dir)
+    statuses = [name.removesuffix("_2") for name in pivoted.columns[2:]]
+    assert expected == {
+        (customer, week, status): count
+        for customer, week, *counts in rows_of(pivoted)
+        for status, count in zip(statuses, counts)
+        if count is not None
+    }
+
+
 def test_status_intervals_do_not_depend_on_the_slices(spark, odd_dir):
     intervals = changes.status_intervals(tables.order_changes(spark, odd_dir), slices=25)
     assert_matches_sql(intervals, load_sql("plans", "order_status_history"), odd_dir)

@@ -180,7 +180,8 @@ def cells_of_text(text: DataFrame, layout: Layout, scratch: Scratch | None = Non
     """
     keep = scratch.keep if scratch else materialise
     headers = keep(_with_positions(_headers(text), layout))
-    return _bind_cells(_without_headers(text).join(headers, SOURCE_FILE, "left"), layout)
+    # A join runs on its left side's session, and a stream's own lacks adaptive execution.
+    return _bind_cells(headers.join(_without_headers(text), SOURCE_FILE, "right"), layout)
 
 
 def read_cells(
