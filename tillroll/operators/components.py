@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import Scratch, materialise
+from tillroll.sources.scratch import Keep, Scratch, materialise
 
 # A task holds about this many edges at a time, in some 200 MB.
 EDGES_PER_CHUNK = 1_000_000
@@ -68,12 +68,17 @@ def _relabel(frame: DataFrame, column: str, targets: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, left: str, right: str, edges_per_chunk: int = EDGES_PER_CHUNK
+    edges: DataFrame,
+    left: str,
+    right: str,
+    edges_per_chunk: int = EDGES_PER_CHUNK,
+    keep: Keep = materialise,
 ) -> DataFrame:
     """One row `(node, component)` for each integer node that is linked to another.
 
     A component is named after an arbitrary one of its nodes. Edges with a null end are ignored.
     Each step is written to the shared folder, so losing an executor repeats only part of one step.
+    `keep` writes the result; pass that of a `Scratch` if it is only an intermediate.
     """
     ends = edges.select(*(F.col(end).cast("bigint") for end in (left, right))).toDF("a", "b")
     with Scratch(edges.sparkSession) as scratch:
@@ -88,4 +93,4 @@ def connected_components(
         labels = steps.pop()
         for targets in reversed(steps):
             labels = _relabel(targets, "target", labels)
-        return materialise(labels.withColumnRenamed("target", "component"))
+        return keep(labels.withColumnRenamed("target", "component"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import Keep, materialise
 
 SLICE = "_slice"
 
@@ -22,7 +22,10 @@ _DECIMAL_DIGITS = 38
 
 
 def slice_in_order(
-    frame: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    slices: int | None = None,
+    keep: Keep = materialise,
 ) -> DataFrame:
     """Add the column `SLICE`, a number that never decreases along `order`.
 
@@ -30,7 +33,7 @@ def slice_in_order(
     There are at most `slices` of them, by default the session's number of shuffle partitions.
     """
     ranged = frame.repartitionByRange(*([slices] if slices else []), *order)
-    return materialise(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return keep(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(

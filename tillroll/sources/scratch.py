@@ -1,15 +1,28 @@
 """Intermediate tables in the folder that the whole cluster shares.
 
 A written table outlives any executor and tells Spark its true size, so that a later join
-broadcasts it only if it is small.
+broadcasts it only if it is small. The shuffle files that led to it are freed as soon as it is
+written, so a job of many steps needs the disk of its largest step, not of all of them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a table now and returns a reader of it.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for local sessions, which goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -19,8 +32,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_root().name}"
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,7 +42,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    settings = frame.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
