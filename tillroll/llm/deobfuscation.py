@@ -52,7 +52,7 @@ _SYMBOLS = 92
 _AMBIGUOUS = "|".join(
     [
         r"\pL[0-9@$!|+*]*[0-9@$|+*]|[0-9@$!|+*]\pL",
-        r"(?:^|\PL)\pL[ ._-]+\pL[ ._-]+\pL",
+        r"(?:^|\PL)\pL[._-]+\pL[._-]+\pL|\pL | \pL",
         *(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz"),
     ]
 )

@@ -31,23 +31,29 @@ from tillroll.sources.scratch import Scratch
 THRESHOLD = 0.7
 
 _LETTER_RUNS = byte_kinds(LETTERS)
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 # Each cue is taken to have appeared in this many harmless texts more than it did.
-_PRIOR_TEXTS = 0.5
+_PRIOR_TEXTS = 1.5
+# Other cues count this much against a cue. At 1, a slur that always came with others would be lost.
+_RIVALRY = 0.25
 _ROUNDS = 150
 
 
 def _cues(texts: pa.StringArray, known: pa.StringArray | None = None) -> tuple:
     """A list of cues, and each text's distinct ones as sorted pairs of text and index in the list.
 
-    A cue is a word followed by a space, or a word's first letters. If `known` is given, it is the
-    list, and other cues are ignored.
+    A cue is a word followed by a space, or a stem: first letters after which the word goes on. If
+    `known` is given, it is the list, and other cues are ignored.
     """
     words = Words.of(texts, _LETTER_RUNS)
     distinct, index = words.vocabulary()
-    whole = pc.binary_join_element_wise(distinct, "", " ")
-    forms = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, n) for n in _STEM_LENGTHS)])
-    known = pc.unique(forms) if known is None else known
+    letters = pc.utf8_length(distinct)
+    stems = (
+        pc.if_else(pc.greater(letters, length), pc.utf8_slice_codeunits(distinct, 0, length), None)
+        for length in _STEM_LENGTHS
+    )
+    forms = pa.concat_arrays([pc.binary_join_element_wise(distinct, "", " "), *stems])
+    known = pc.unique(forms).drop_null() if known is None else known
     numbers = pc.index_in(forms, known).fill_null(-1).to_numpy()
     numbers = numbers.reshape(1 + len(_STEM_LENGTHS), len(distinct))
 
@@ -96,11 +102,12 @@ def _fit(rows: np.ndarray, cue: np.ndarray, seen: np.ndarray, toxic: int, total:
     """
     chances, background = np.full(len(seen), 0.1), 0.01
     for _ in range(_ROUNDS):
-        harmless = np.log1p(-background) + np.bincount(rows, np.log1p(-chances)[cue], toxic)
-        credit = -1 / np.expm1(harmless)
-        chances = chances * np.bincount(cue, credit[rows], len(seen)) / (seen + _PRIOR_TEXTS)
-        background = (background * credit.sum() + _PRIOR_TEXTS) / (total + 2 * _PRIOR_TEXTS)
-    return chances, background
+        base, own = np.log1p(-background), np.log1p(-chances)[cue]
+        together = np.bincount(rows, own, toxic)
+        credit = -1 / np.expm1(base + own + _RIVALRY * (together[rows] - own))
+        chances = chances * np.bincount(cue, credit, len(seen)) / (seen + _PRIOR_TEXTS)
+        background = (background * (-1 / np.expm1(base + together)).sum() + 0.5) / (total + 1)
+    return chances, float(background)
 
 
 @dataclass(frozen=True)
@@ -157,7 +164,8 @@ def train_toxicity_model(
         cue, rows = flattened(found.toArrow()["cues"].combine_chunks())
 
     chances, background = _fit(rows, cue, candidates["texts"].to_numpy(), toxic, total)
-    learned = {name: chance for name, chance in zip(cues.to_pylist(), chances) if chance > 1e-4}
+    fitted = zip(cues.to_pylist(), chances.tolist())
+    learned = {name: chance for name, chance in fitted if chance > 1e-4}
     return ToxicityModel(characters, learned, background)
 
 
