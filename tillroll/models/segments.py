@@ -11,13 +11,14 @@ from tillroll.functions.measures import or_zero, ratio, row_count
 from tillroll.models.fitting import feature_vector
 from tillroll.plans.series import customer_orders
 from tillroll.sources.filesystem import Folder
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 _MODEL_FILE = "segments.json"
 # A standard deviation up to this is rounding error: the trait is the same for all customers.
 _CONSTANT = 1e-12
 
 
+@leaves_only_result
 def customer_traits(orders: DataFrame) -> DataFrame:
     """Each customer's `orders`, `recency_days`, `revenue_avg` and `discount_share`."""
     customers = materialise(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import row_count
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 # Bands are under 1% wide, and about 9,000 of them cover all amounts of money.
 _BANDS_PER_LOG_UNIT = 128
@@ -29,6 +29,7 @@ def _position(fraction: Fraction, rows: Column) -> Column:
     return F.greatest(F.call_function("div", scaled, F.lit(fraction.denominator)), F.lit(1))
 
 
+@leaves_only_result
 def exact_quantiles(
     frame: DataFrame,
     keys: Sequence[str],

@@ -14,7 +14,7 @@ from tillroll.functions.dates import utc_day, week_start
 from tillroll.operators.ordered import add_neighbour, slice_in_order
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schema import DELIVERED, PLACED
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 SEQUENCE = ("changed_at", "change_id")
 
@@ -38,6 +38,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest.select("order_id", "_latest.*")
 
 
+@leaves_only_result
 def status_intervals(changes: DataFrame, slices: int | None = None) -> DataFrame:
     """The periods in which each order had one status or was deleted; the last has no `valid_to`.
 
@@ -59,6 +60,7 @@ def status_intervals(changes: DataFrame, slices: int | None = None) -> DataFrame
     )
 
 
+@leaves_only_result
 def delivery_lead_times(changes: DataFrame) -> DataFrame:
     """How long orders take from being first placed to being first delivered, as exact quantiles.
 

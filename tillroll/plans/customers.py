@@ -14,7 +14,7 @@ from tillroll.operators.quantiles import exact_quantiles
 from tillroll.plans.series import customer_orders
 from tillroll.plans.summary import last_address
 from tillroll.schema import MONEY_TOTAL
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 # A customer is in the first tier whose percentage the customers ranked above have not yet reached.
 TIER_PERCENTAGES = {"A": 80, "B": 95}
@@ -51,6 +51,7 @@ def lifetime_profiles(*stores: DataFrame) -> DataFrame:
     return join_metrics([totals, channels], ["customer_id"])
 
 
+@leaves_only_result
 def rfm_scores(orders: DataFrame, grades: int = 5) -> DataFrame:
     """Grade every customer on recency, frequency and spend against all others.
 
@@ -89,6 +90,7 @@ def rfm_scores(orders: DataFrame, grades: int = 5) -> DataFrame:
     )
 
 
+@leaves_only_result
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """Rank the customers with positive revenue, with their running share of it and an ABC tier."""
     spenders = (
@@ -113,6 +115,7 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_result
 def households(orders: DataFrame) -> DataFrame:
     """Group customers who are linked by any chain of shared addresses, and total their revenue.
 

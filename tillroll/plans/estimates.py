@@ -11,7 +11,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.plans.series import customer_orders
 from tillroll.plans.trading import dated_orders
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 # 2**14 HyperLogLog buckets: a digest of at most 16 KB, with a standard error of 0.8%.
 _DIGEST_LOG_BUCKETS = 14
@@ -60,6 +60,7 @@ def active_customers_between(digests: DataFrame, first_week: date, last_week: da
     )
 
 
+@leaves_only_result
 def basket_quantiles(orders: DataFrame) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order value per shop and month.
 

@@ -23,7 +23,7 @@ from tillroll.schema import (
 )
 from tillroll.sources.csv_files import header_names, header_of
 from tillroll.sources.orders import type_orders
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 ARRIVAL = ("received_at", "row_id")
 
@@ -113,6 +113,7 @@ def latest_rows(staged: DataFrame) -> DataFrame:
     return unpacked.select(*map(as_column, staged.columns), "deliveries")
 
 
+@leaves_only_result
 def reconcile(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell for each staged order number whether it is 'new', resent the 'same', or 'changed'.
 

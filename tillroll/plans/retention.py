@@ -7,9 +7,10 @@ from tillroll.functions.dates import add_weeks, weeks_between
 from tillroll.functions.measures import money_total, ratio, row_count
 from tillroll.operators.modes import group_mode
 from tillroll.plans.series import by_week, customer_orders, weekly_totals
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 
+@leaves_only_result
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each weekly cohort of new customers and each age in weeks: who ordered, and for what.
 
@@ -46,6 +47,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_result
 def customer_flows(orders: DataFrame) -> DataFrame:
     """Each calendar week's active customers as new, retained or reactivated, and those lapsed."""
     gap = F.col("weeks_since_previous")

@@ -7,8 +7,10 @@ written, so a job of many steps needs the disk of its largest step, not of all o
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,8 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Computes a table now and returns a reader of it.
 Keep = Callable[[DataFrame], DataFrame]
 
+_enclosing: ContextVar["Scratch | None"] = ContextVar("enclosing", default=None)
+
 
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -53,7 +57,9 @@ def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFra
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a table now and keep it for a result that the caller reads later."""
+    """Compute a table now and keep it: for good, or as long as a collecting `Scratch` lasts."""
+    if scratch := _enclosing.get():
+        return scratch.keep(frame)
     spark = frame.sparkSession
     return _write_and_read(spark, frame, new_work_folder(spark, "table"))
 
@@ -69,6 +75,15 @@ class Scratch:
         """Compute a table now, for reading any number of times inside the block."""
         return _write_and_read(self._spark, frame, f"{self._path}/{uuid.uuid4().hex}")
 
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Make `materialise` write here for the length of a block."""
+        outside = _enclosing.set(self)
+        try:
+            yield
+        finally:
+            _enclosing.reset(outside)
+
     def __enter__(self) -> "Scratch":
         return self
 
@@ -76,3 +91,18 @@ class Scratch:
         own_folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
         configuration = self._spark._jsparkSession.sessionState().newHadoopConf()
         own_folder.getFileSystem(configuration).delete(own_folder, True)
+
+
+def leaves_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a table write its result and remove all else that it materialised."""
+
+    @wraps(build)
+    def run(frame: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        if _enclosing.get():
+            return build(frame, *arguments, **options)
+        with Scratch(frame.sparkSession) as scratch:
+            with scratch.collecting():
+                result = build(frame, *arguments, **options)
+            return materialise(result)
+
+    return run
