@@ -19,14 +19,23 @@ from itertools import combinations, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import quoted
-from tillroll.llm.batches import add_columns, flattened, id_of, map_chunks, spare_name, text_of
-from tillroll.llm.words import Words, combine, hash_strings, splice, substrings, window_hashes
+from tillroll.llm.batches import (
+    add_columns,
+    flattened,
+    id_of,
+    lists,
+    map_chunks,
+    offsets_of,
+    spare_name,
+    text_of,
+)
+from tillroll.llm.words import Words, combine, raw_bytes, splice, substrings, window_hashes
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import Scratch, materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 
 # Periods with a perfect difference cover, which has the fewest anchors possible: 6 in 31 words.
 _PERIODS = (1, 3, 7, 13, 21, 31)
@@ -70,49 +79,47 @@ class _Anchoring:
         _, rows, hashes = self.anchors(Words.of(chunk["text"]))
         return {"doc_id": chunk["doc_id"].take(rows), "anchor": hashes.view(np.int64)}
 
-    def passage_rows(self, chunk: pa.RecordBatch) -> dict:
-        """Extend each shared anchor over all windows that contain it."""
-        words = Words.of(chunk["text"])
+    def passages(self, texts: pa.StringArray, private: pa.ListArray) -> list:
+        """Each text's number of words, and the byte ranges of the windows around shared anchors."""
+        words = Words.of(texts)
         starts, rows, hashes = self.anchors(words)
-        shared = ~_is_listed(hashes, rows, chunk["private"])
+        shared = ~_is_listed(hashes, rows, private)
         starts, rows = starts[shared], rows[shared]
         low = np.maximum(starts - self.period + 1, words.first[rows])
         high = np.minimum(starts + self.window, words.first[rows + 1])
         low, high, rows = _merged(low, high, rows)
-        return {
-            "doc_id": chunk["doc_id"].take(rows),
-            "version": chunk["version"].take(rows),
-            "start": low - words.first[rows],
-            "text": substrings(words.data, words.starts[low], words.ends[high - 1]),
-        }
-
-    def windows(self, words: Words, seed: int) -> np.ndarray:
-        distinct, index = words.vocabulary()
-        hashes = window_hashes(hash_strings(distinct, seed)[index], self.window)
-        return hashes[words.window_starts(self.window)]
+        edges = np.column_stack([words.starts[low], words.ends[high - 1]])
+        edges -= raw_bytes(texts)[1][rows, None]
+        per_text = offsets_of(2 * np.bincount(rows, minlength=len(texts)))
+        return [words.counts, lists(edges.ravel(), per_text)]
+
+    def windows(self, texts: pa.StringArray, passages: pa.ListArray) -> tuple:
+        """The words of the passages, each passage's text, and the first word of each window."""
+        data, offsets = raw_bytes(texts)
+        edges, rows = flattened(passages)
+        edges = edges + offsets[rows]
+        words = Words.of(substrings(data, edges[::2], edges[1::2]))
+        return words, rows[::2], words.window_starts(self.window)
 
     def window_rows(self, chunk: pa.RecordBatch) -> dict:
-        words = Words.of(chunk["text"])
-        return {
-            "doc_id": chunk["doc_id"].take(words.rows()[words.window_starts(self.window)]),
-            "low": self.windows(words, 0).view(np.int64),
-            "high": self.windows(words, 1).view(np.int64),
-        }
-
-    def span_rows(self, chunk: pa.RecordBatch) -> dict:
-        """The word ranges that windows cover which did not first appear in their document."""
-        words = Words.of(chunk["text"])
-        starts = words.window_starts(self.window)
-        rows = words.rows()[starts]
-        repeated = ~_is_listed(self.windows(words, 0), rows, chunk["original"])
-        low, high, rows = _merged(starts[repeated], starts[repeated] + self.window, rows[repeated])
-        shift = chunk["start"].to_numpy()[rows] - words.first[rows]
-        return {
-            "doc_id": chunk["doc_id"].take(rows),
-            "version": chunk["version"].take(rows),
-            "start": low + shift,
-            "end": high + shift,
-        }
+        words, rows, starts = self.windows(chunk["text"], chunk["passages"])
+        low, high = (window_hashes(words.hashes(seed), self.window)[starts] for seed in (0, 1))
+        ids = chunk["doc_id"].take(rows[words.rows()[starts]])
+        return {"doc_id": ids, "low": low.view(np.int64), "high": high.view(np.int64)}
+
+    def cut(self, texts: pa.StringArray, passages: pa.ListArray, original: pa.ListArray) -> list:
+        """Each text without the windows that are not its own, and how many words they held."""
+        words, rows, starts = self.windows(texts, passages)
+        passage = words.rows()[starts]
+        hashes = window_hashes(words.hashes(), self.window)[starts]
+        repeated = ~_is_listed(hashes, rows[passage], original)
+        starts = starts[repeated]
+        low, high, passage = _merged(starts, starts + self.window, passage[repeated])
+
+        origin = flattened(passages)[0][::2] + raw_bytes(texts)[1][rows]
+        shift = (origin - words.starts[words.first[:-1]])[passage]
+        kept = _without(texts, words.starts[low] + shift, words.ends[high - 1] + shift, rows[passage])
+        return [kept, np.bincount(rows[passage], high - low, len(texts)).astype(np.int64)]
 
 
 def _is_listed(hashes: np.ndarray, rows: np.ndarray, listed: pa.ListArray) -> np.ndarray:
@@ -130,71 +137,19 @@ def _merged(low: np.ndarray, high: np.ndarray, rows: np.ndarray) -> tuple[np.nda
     return low[opens], high[np.roll(opens, -1)], rows[opens]
 
 
-def _row_key(id_column: str, text_column: str) -> list[Column]:
-    """The text's hash tells apart the rows of a repeated id."""
-    return [id_of(id_column), F.xxhash64(text_of(text_column)).alias("version")]
-
-
-def repeated_spans(
-    docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The word ranges covered by a window that a document with a smaller id has too.
-
-    Returns `doc_id`, `version` (the text's `xxhash64`) and `spans`, sorted pairs of `start` and
-    exclusive `end`, for the documents that have any.
-    """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    anchoring = _Anchoring.for_window(window)
-    texts = docs.select(*_row_key(id_column, text_column), text_of(text_column))
-    texts = texts.where("doc_id IS NOT NULL")
-    with Scratch(docs.sparkSession) as scratch:
-        private = scratch.keep(
-            map_chunks(texts.drop("version"), anchoring.anchor_rows, "doc_id long, anchor long")
-            .groupBy("anchor")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-            .where("doc_id = last")
-            .groupBy("doc_id")
-            .agg(F.collect_list("anchor").alias("private"))
-        )
-        passages = scratch.keep(
-            map_chunks(
-                lookup(texts, private, ["doc_id"]),
-                anchoring.passage_rows,
-                "doc_id long, version long, start long, text string",
-            )
-        )
-        originals = scratch.keep(
-            map_chunks(passages, anchoring.window_rows, "doc_id long, low long, high long")
-            .groupBy("low", "high")
-            .agg(F.min("doc_id").alias("doc_id"))
-            .groupBy("doc_id")
-            .agg(F.collect_list("low").alias("original"))
-        )
-        spans = map_chunks(
-            lookup(passages, originals, ["doc_id"]),
-            anchoring.span_rows,
-            "doc_id long, version long, start long, end long",
-        )
-        listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        return materialise(spans.groupBy("doc_id", "version").agg(listed))
-
-
-def _cut(texts: pa.StringArray, spans: pa.ListArray, is_null: pa.BooleanArray) -> list:
-    """Each span goes with the white space after it, or, at the end of its text, before it."""
+def _without(
+    texts: pa.StringArray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
+) -> pa.StringArray:
+    """Cut out byte ranges, each with the white space after it, or, at a text's end, before it."""
     words = Words.of(texts)
-    flat = spans.flatten()
-    rows = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0))
-    low = flat.field("start").to_numpy() + words.first[rows]
-    high = flat.field("end").to_numpy() + words.first[rows]
-    is_last = high == words.first[rows + 1]
-    starts = np.where(is_last & (low > words.first[rows]), words.ends[low - 1], words.starts[low])
-    ends = np.where(is_last, words.ends[high - 1], words.starts[np.minimum(high, len(words) - 1)])
-    removed = np.bincount(rows, high - low, len(texts)).astype(np.int64)
-    kept = splice(texts, starts, ends, pa.repeat("", len(rows)))
-    return [pc.if_else(is_null, None, kept), words.counts, removed]
+    before, after = np.searchsorted(words.starts, starts) - 1, np.searchsorted(words.starts, ends)
+    is_last = after == words.first[rows + 1]
+    starts = np.where(is_last & (before >= words.first[rows]), words.ends[before], starts)
+    ends = np.where(is_last, ends, words.starts.take(after, mode="clip"))
+    return splice(texts, starts, ends, pa.repeat("", len(rows)))
 
 
+@leaves_only_result
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -205,13 +160,48 @@ def remove_repeated_passages(
     stays null and has no words. Repeats within one id stay, also across repeated rows. Rows
     without an id neither lose words nor cause others to.
     """
-    key, spans, is_null = (spare_name(docs, name) for name in ("key", "spans", "is_null"))
-    found = repeated_spans(docs, window, id_column, text_column).select(
-        F.struct("doc_id", "version").alias(key), F.col("spans").alias(spans)
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    anchoring = _Anchoring.for_window(window)
+    key, listed, passages = (spare_name(docs, name) for name in ("key", "listed", "passages"))
+    ids, text = id_of(id_column), text_of(text_column)
+
+    def with_hashes(rows: DataFrame, owners: DataFrame, hashes: str) -> DataFrame:
+        """Give each row the list of the hashes that its id owns."""
+        owned = owners.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(hashes).alias(listed))
+        return lookup(rows.withColumn(key, ids), materialise(owned), [key]).drop(key)
+
+    named = docs.where(ids.isNotNull()).select(ids, text)
+    private = (
+        map_chunks(named, anchoring.anchor_rows, "doc_id long, anchor long")
+        .groupBy("anchor")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .where("doc_id = last")
+    )
+    extended = materialise(
+        add_columns(
+            with_hashes(docs, private, "anchor"),
+            text_column,
+            lambda: anchoring.passages,
+            f"n_words long, {passages} array<long>",
+            also=[listed],
+        )
+    )
+
+    has_passages = ids.isNotNull() & (F.size(passages) > 0)
+    suspects = extended.where(has_passages)
+    windows = map_chunks(
+        suspects.select(ids, text, F.col(passages).alias("passages")),
+        anchoring.window_rows,
+        "doc_id long, low long, high long",
     )
-    keyed = docs.withColumns(
-        {key: F.struct(*_row_key(id_column, text_column)), is_null: F.isnull(quoted(text_column))}
+    originals = windows.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"))
+    cut = add_columns(
+        with_hashes(suspects, originals, "low"),
+        text_column,
+        lambda: anchoring.cut,
+        f"{quoted(text_column)} string, n_removed long",
+        also=[passages, listed],
     )
-    schema = f"{quoted(text_column)} string, n_words long, n_removed long"
-    joined = lookup(keyed, found, [key]).drop(key)
-    return add_columns(joined, text_column, lambda: _cut, schema, also=[spans, is_null])
+    whole = extended.where(~has_passages).withColumn("n_removed", F.lit(0).cast("long"))
+    return whole.drop(passages).unionByName(cut)
