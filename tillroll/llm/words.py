@@ -19,6 +19,7 @@ NON_SPACES = bytes(code for code in range(256) if code not in SPACES)
 _GOLDEN, _MIX_1, _MIX_2 = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
 )
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def byte_kinds(*kinds: bytes) -> bytes:
@@ -73,13 +74,6 @@ def without_wide_punctuation(texts: pa.StringArray) -> pa.StringArray:
     return pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
 
 
-def hash_strings(values: pa.Array, seed: int = 0) -> np.ndarray:
-    """The XXH64 hash of each string."""
-    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    digests = (xxhash.xxh64_intdigest(value, seed) for value in encoded)
-    return np.fromiter(digests, np.uint64, len(values))
-
-
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of unsigned 64-bit values."""
     mixed = first * _GOLDEN
@@ -88,9 +82,32 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed *= _MIX_1
     mixed ^= mixed >> np.uint64(29)
     mixed *= _MIX_2
+    mixed ^= mixed >> np.uint64(32)
     return mixed
 
 
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each byte range: eight bytes at a time, or by XXH64 for the few long ones."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = ends - starts
+    hashes = (lengths + (seed << 32)).view(np.uint64)
+    hashes = combine(hashes, eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, 64, 8):
+        left = lengths[longer] - done
+        block = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = combine(hashes[longer], block)
+        longer = longer[left > 8]
+    hashes[longer] = [xxhash.xxh64_intdigest(data[starts[n] : ends[n]], seed) for n in longer]
+    return hashes
+
+
+def hash_strings(values: pa.Array) -> np.ndarray:
+    """The hash that `Words.hashes` gives each string."""
+    data, offsets = raw_bytes(values)
+    return _hash_ranges(data, offsets[:-1], offsets[1:], 0)
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the `length` values from each position at which that many are left."""
     covered = 1
@@ -148,10 +165,9 @@ class Words:
         encoded = self.spellings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, index = self.vocabulary()
-        return hash_strings(distinct)[index]
+        return _hash_ranges(self.data, self.starts, self.ends, seed)
 
     def window_starts(self, length: int) -> np.ndarray:
         """The words from which `length` words of the same text follow, themselves included."""
