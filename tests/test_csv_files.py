@@ -1,6 +1,7 @@
 import csv
 import gzip
 import io
+import re
 from decimal import Decimal
 
 import pytest
@@ -39,23 +40,34 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     cells = tillroll.read_csv(spark, write_files(tmp_path, FILES))
     assert cells.columns == ["source_file", "a", "b", "c"]
     assert rows_of(cells.drop("source_file")) == CELLS
-    assert "Exchange" not in plan_of(cells)
+    assert not re.search("Exchange hashpartitioning|Arrow|Python", plan_of(cells))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 30])
-def test_split_files_give_the_same_cells(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_split_files_give_the_same_cells(spark, tmp_path, broadcast_limit):
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "9",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
     }
     with settings(spark, tiny_splits):
-        layout = csv_files.Layout(["a", "b", "c"])
-        cells = csv_files.read_cells(spark, write_files(tmp_path, FILES), layout, whole_file_bytes)
-        assert rows_of(cells.select(*layout.columns)) == CELLS
+        cells = tillroll.read_csv(spark, write_files(tmp_path, FILES))
+        assert rows_of(cells.drop("source_file")) == CELLS
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path, whole_file_bytes):
+def test_a_large_file_is_read_once_by_many_tasks(spark, tmp_path):
+    lines = (f"{n % 7},{n}" if n % 1000 else "b,a" for n in range(200_000))
+    folder = write_files(tmp_path / "in", {"large.csv": "\n".join(lines)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        files = csv_files.FileLines.read(spark, folder)
+    (tmp_path / "in" / "large.csv").write_text("")
+
+    assert files.splits.count() > 20
+    cells = files.cells(csv_files.Layout(["a", "b"])).selectExpr("try_cast(a AS int) AS n", "b")
+    assert cells.where("n % 7 = try_cast(b AS int)").distinct().count() == 199_800
+    assert cells.where("b = 'b'").count() == 199
+
+
+def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path):
     contents = dict(rows_of(tables.order_files(spark, odd_dir).select("file_id", "content")))
     folder = write_files(tmp_path, {f"{number}.csv": text for number, text in contents.items()})
     expected = []
@@ -65,7 +77,7 @@ def test_odd_files_agree_with_the_standard_csv_parser(spark, odd_dir, tmp_path,
             cells = dict(zip(map(str.lower, header), record))
             expected.append(tuple(cells.get(name) or None for name in ORDER_COLUMNS))
 
-    cells = csv_files.read_cells(spark, folder, csv_files.Layout(ORDER_COLUMNS), whole_file_bytes)
+    cells = tillroll.read_csv(spark, folder, ORDER_COLUMNS)
     assert sorted(rows_of(cells.select(*ORDER_COLUMNS)), key=repr) == sorted(expected, key=repr)
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.summary import INPUT_COLUMNS, PAGE_ROWS, first_page, summarise
-from tillroll.sources.csv_files import Paths, read_cells
+from tillroll.sources.csv_files import FileLines, Paths
 from tillroll.sources.orders import LoadedOrders, order_layout, split_rejected, type_lines
 from tillroll.sources.scratch import Scratch
 from tillroll.sources.store import Store, Table, new_store
@@ -44,7 +44,7 @@ def summarise_files(
     """
     store = Store(spark, output) if output else new_store(spark, "summary")
     with store.transaction() as tables:
-        cells = read_cells(spark, path, SUMMARY_LAYOUT)
+        cells = FileLines.read(spark, path, tables.scratch.keep).cells(SUMMARY_LAYOUT)
         orders, rejected = parse_once(tables.scratch, cells, strict=strict)
         tables.replace(REJECTED_LINES, rejected)
         tables.replace(SUMMARY, summarise(orders))

@@ -2,27 +2,24 @@
 
 Spark's CSV reader takes one header for a whole folder and binds every file by position, so a file
 with another column order would load wrongly without an error. Here each line is paired with the
-header of its own file, and cells are bound by name.
+header of its own file, and cells are bound by name. Files of all sizes take the same way: they are
+read once, split among tasks like any text, into a table of numbered lines that stays in the JVM.
 
 Lines end in LF or CRLF, and a cell cannot hold a line break. Empty lines are skipped and surplus
 cells dropped. Empty cells, and those missing from a short line, are null.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.columns import ColumnOrName, as_column, quoted
-from tillroll.sources.scratch import Scratch, materialise
+from tillroll.sources.scratch import Keep, materialise
 
-# A plain .csv file up to this size is read in one piece, which needs no join to its header.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_COLUMNS = 1000
 
 # What the readers add to say where a row came from.
@@ -38,6 +35,9 @@ _CELL = rf",((?:{_BACKSLASH_QUOTED}|{_DOUBLE_QUOTED})(?=,|\z)|[^,]*+)"
 # Stands for the position of a column that the header lacks and that reads as 0.
 _ZERO = -2
 
+# The part of a file that one task reads.
+_SPLIT = [SOURCE_FILE, "_split_start"]
+
 Paths = str | list[str]
 
 
@@ -136,86 +136,58 @@ def cells_of_contents(files: DataFrame, layout: Layout, *, spread: bool = False)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: Paths) -> DataFrame:
-    """The lines of text files, batch or streaming, in the form that `cells_of_text` takes."""
+    """The lines of text files, batch or streaming, in the form that `FileLines.of` takes."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_size").alias("file_size"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
         F.col("value").alias(SOURCE_LINE),
     )
 
 
-def _headers(text: DataFrame) -> DataFrame:
-    return (
-        text.where("in_first_split")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(SOURCE_FILE)
-        .agg(header_of(F.min_by(SOURCE_LINE, "position")).alias(SOURCE_HEADER))
-    )
-
-
-def _without_headers(text: DataFrame) -> DataFrame:
-    """A split's rows arrive together and in order, so a file's header opens its first split."""
-    kept = [SOURCE_FILE, SOURCE_LINE]
-
-    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = pa.array([""])
-        for batch in batches:
-            if batch.num_rows:
-                opened = pc.if_else(batch["in_first_split"], batch[SOURCE_FILE], "")
-                before = pa.concat_arrays([previous.cast(opened.type), opened[:-1]])
-                previous = opened[-1:]
-                is_data = pc.or_(pc.equal(opened, ""), pc.equal(opened, before))
-                yield batch.select(kept).filter(is_data)
-
-    schema = text.select(*kept).schema
-    return text.select(*kept, "in_first_split").mapInArrow(drop_first_lines, schema)
-
-
-def cells_of_text(text: DataFrame, layout: Layout, scratch: Scratch | None = None) -> DataFrame:
-    """Turn the rows of `scan_text` into text cells with their source file, header and line.
-
-    No task holds a whole file. One pass collects the headers into a table, kept in `scratch` if
-    given. A second pass joins the lines to it, by broadcast if Spark finds the table small enough.
-    """
-    keep = scratch.keep if scratch else materialise
-    headers = keep(_with_positions(_headers(text), layout))
-    # A join runs on its left side's session, and a stream's own lacks adaptive execution.
-    return _bind_cells(headers.join(_without_headers(text), SOURCE_FILE, "right"), layout)
-
-
-def read_cells(
-    spark: SparkSession, path: Paths, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The text cells of a file, folder or glob, with their source file, header and line.
-
-    Both filters below are applied to the listing, so each file is opened by only one of the scans.
-    """
-    is_small = (F.col("file_size") <= whole_file_bytes) & F.col(SOURCE_FILE).ilike("%.csv")
-    contents = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("content").cast("string").alias("content"),
-    )
-    cells = cells_of_contents(contents.where(is_small).drop("file_size"), layout)
-    rest = scan_text(spark.read, path).where(~is_small)
-    return cells if rest.isEmpty() else cells.unionByName(cells_of_text(rest, layout))
-
-
-def discover_columns(spark: SparkSession, path: Paths, limit: int = MAX_COLUMNS) -> list[str]:
-    """The sorted names in the headers of all files. More than `limit` names are an error."""
-    headers = _headers(scan_text(spark.read, path))
-    names = headers.select(F.explode(header_names(SOURCE_HEADER)).alias("name")).distinct()
-    found = sorted(row.name for row in names.where("name != ''").limit(limit + 1).collect())
-    if len(found) > limit:
-        raise ValueError(f"the headers hold more than {limit} names; list the columns to read")
-    return found
+@dataclass(frozen=True)
+class FileLines:
+    """The numbered lines of some files, and for each split its file's header with its number."""
+
+    lines: DataFrame
+    splits: DataFrame
+
+    @classmethod
+    def of(cls, text: DataFrame, keep: Keep = materialise) -> "FileLines":
+        """Read the rows of `scan_text`. The numbers hold for one reading only, so it is kept."""
+        lines = keep(text.withColumn("_number", F.monotonically_increasing_id()))
+        opening = F.when(F.col("_split_start") == 0, F.struct("_number", SOURCE_LINE))
+        of_file = F.min(F.min(opening)).over(Window.partitionBy(SOURCE_FILE))
+        splits = lines.groupBy(*_SPLIT).agg(of_file.alias("_first"))
+        header = header_of(F.col("_first")[SOURCE_LINE]).alias(SOURCE_HEADER)
+        number = F.col("_first._number").alias("_header_number")
+        return cls(lines, keep(splits.select(*_SPLIT, header, number)))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: Paths, keep: Keep = materialise) -> "FileLines":
+        """Read a file, folder or glob."""
+        return cls.of(scan_text(spark.read, path), keep)
+
+    def columns(self, limit: int = MAX_COLUMNS) -> list[str]:
+        """The sorted names in the headers of all files. More than `limit` names are an error."""
+        names = self.splits.select(F.explode(header_names(SOURCE_HEADER)).alias("name")).distinct()
+        found = sorted(row.name for row in names.where("name != ''").limit(limit + 1).collect())
+        if len(found) > limit:
+            raise ValueError(f"the headers hold more than {limit} names; list the columns to read")
+        return found
+
+    def cells(self, layout: Layout) -> DataFrame:
+        """The text cells of each data line, with its source file, header and line.
+
+        Spark broadcasts the headers if it finds their table small enough. Otherwise lines meet them
+        by split, so that even the largest file is no hot key.
+        """
+        headed = _with_positions(self.splits, layout).join(self.lines, _SPLIT)
+        data = headed.where(F.col("_number") != F.col("_header_number"))
+        return _bind_cells(data.drop("_split_start", "_number", "_header_number"), layout)
 
 
 def read_csv(spark: SparkSession, path: Paths, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read CSV files into `source_file` and unchanged text columns.
-
-    Without `columns`, a first pass finds all that any header has.
-    """
-    layout = Layout(discover_columns(spark, path) if columns is None else columns)
-    return read_cells(spark, path, layout).drop(SOURCE_HEADER, SOURCE_LINE)
+    """Read CSV files into `source_file` and unchanged text columns, by default all that any has."""
+    files = FileLines.read(spark, path)
+    layout = Layout(files.columns() if columns is None else columns)
+    return files.cells(layout).drop(SOURCE_HEADER, SOURCE_LINE)

@@ -15,11 +15,11 @@ from tillroll.sources.csv_files import (
     SOURCE_FILE,
     SOURCE_HEADER,
     SOURCE_LINE,
+    FileLines,
     Layout,
     Paths,
-    discover_columns,
-    read_cells,
 )
+from tillroll.sources.scratch import Scratch, materialise
 
 # Marks the rows of `type_lines` whose `dt` is malformed.
 REJECTED = "source_rejected"
@@ -77,17 +77,19 @@ def load_orders(
 ) -> LoadedOrders:
     """Read order CSV files, each by its own header, into typed orders with their `source_file`.
 
-    Columns beyond the twenty known ones pass through as text. Naming them in `extra_columns`
-    saves the pass over the files that finds them. With `strict`, a malformed `dt` fails the job.
+    Columns beyond the twenty known ones pass through as text: those in `extra_columns`, by default
+    all that any header has. With `strict`, a malformed `dt` fails the job.
 
-    With `save_to`, a folder that must not exist, the files are parsed once and both results are
-    read from Parquet there. Otherwise they are lazy, and every action parses the files again.
+    The files are parsed once, and both results are read from Parquet: in `save_to`, a folder that
+    must not exist, or else in the shared folder.
     """
-    if extra_columns is None:
-        extra_columns = sorted(set(discover_columns(spark, path)) - set(ORDER_COLUMNS))
-    cells = read_cells(spark, path, order_layout([*ORDER_COLUMNS, *extra_columns]))
-    typed = type_lines(cells, strict=strict)
-    if save_to is not None:
+    with Scratch(spark) as scratch:
+        files = FileLines.read(spark, path, scratch.keep)
+        if extra_columns is None:
+            extra_columns = sorted(set(files.columns()) - set(ORDER_COLUMNS))
+        cells = files.cells(order_layout([*ORDER_COLUMNS, *extra_columns]))
+        typed = type_lines(cells, strict=strict)
+        if save_to is None:
+            return split_rejected(materialise(typed))
         typed.write.parquet(save_to)
-        typed = spark.read.schema(typed.schema).parquet(save_to)
-    return split_rejected(typed)
+    return split_rejected(spark.read.schema(typed.schema).parquet(save_to))

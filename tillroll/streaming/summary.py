@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.jobs.csv_summary import REJECTED_LINES, SUMMARY_LAYOUT, parse_once
 from tillroll.jobs.order_store import add_orders
-from tillroll.sources.csv_files import cells_of_text, scan_text
+from tillroll.sources.csv_files import FileLines, scan_text
 from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.sink import BYTES_PER_BATCH, landing_reader, start_into_store
 
 
 def _apply_files(tables: Transaction, text: DataFrame) -> None:
-    cells = cells_of_text(text, SUMMARY_LAYOUT, tables.scratch)
+    cells = FileLines.of(text, tables.scratch.keep).cells(SUMMARY_LAYOUT)
     orders, rejected = parse_once(tables.scratch, cells)
     tables.append(REJECTED_LINES, rejected)
     add_orders(tables, orders)
