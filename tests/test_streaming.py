@@ -131,14 +131,20 @@ def test_an_hour_is_published_once_when_nothing_on_time_can_follow(store, feed,
     assert rows_of(store.read(hourly.LATE_CHANGES).select("order_id")) == [(4,), (6,)]
 
 
-def test_a_change_far_behind_the_clock_is_set_aside_not_lost(store, feed, change):
-    future_dated = change(1, 200, "Placed", received=0)
-    for changes in ([future_dated], [change(2, 100, "Placed")], [future_dated]):
+def test_a_resent_change_counts_once_in_its_batch_and_after_a_restart(store, feed, change):
+    first = change(1, 0, "Placed", order_revenue=5)
+    future_dated = change(2, 200, "Placed", received=0, order_revenue=1)
+    batches = [
+        [{**first, "received_at": at(2)}, first],
+        [{**first, "received_at": at(5)}, change(3, 100, "Placed", order_revenue=2)],
+        [{**first, "received_at": at(101)}, future_dated, future_dated],
+    ]
+    for changes in batches:
         feed(hourly.count_changes_by_hour, CHANGE_SCHEMA, *changes)
     hourly.close_open_hours(store)
-    counts = store.read(hourly.FINAL_HOURS).select("hour_start", "changes")
-    assert rows_of(counts) == [(at(100), 1), (at(200), 1)]
-    assert rows_of(store.read(hourly.LATE_CHANGES).select("order_id")) == [(1,)]
+    counts = store.read(hourly.FINAL_HOURS).select("hour_start", "changes", "revenue")
+    assert rows_of(counts) == [(at(0), 1, 5), (at(100), 1, 2), (at(200), 1, 1)]
+    assert store.read(hourly.LATE_CHANGES).isEmpty()
 
 
 def test_alerts_follow_the_clock_and_late_changes(store, feed, change):

@@ -22,8 +22,7 @@ FINAL_HOURS = Table("final_hours")
 OPEN_HOURS = Table("open_hours")
 LATE_CHANGES = Table("late_changes")
 
-# A replay repeats both. With the time in the key, the watermark can expire its state.
-_CHANGE = ("change_id", "received_at")
+_CHANGE = ("change_id",)
 _KEYS = ("hour_start", "order_shop", "order_type")
 # Hours that start before this time, in microseconds since 1970, have been published.
 _OPEN_FROM = "open_from"
@@ -42,7 +41,7 @@ def _publish(tables: Transaction, counts: DataFrame, open_from: int) -> None:
 
 
 def _count_changes(tables: Transaction, batch: DataFrame, grace_hours: int) -> None:
-    changes = tables.scratch.keep(unseen_rows(batch, _CHANGE))
+    changes = tables.scratch.keep(unseen_rows(batch, _CHANGE, ["received_at"]))
     clock = changes.agg(F.max(F.unix_micros(utc_hour("received_at")))).first()[0]
     if clock is None and tables.has(FINAL_HOURS):
         return
@@ -69,20 +68,15 @@ def _count_changes(tables: Transaction, batch: DataFrame, grace_hours: int) -> N
 
 
 def count_changes_by_hour(
-    store: Store,
-    changes: DataFrame,
-    *,
-    grace_hours: int = 6,
-    replay_horizon: str = "1 day",
-    interval: str | None = None,
+    store: Store, changes: DataFrame, *, grace_hours: int = 6, interval: str | None = None
 ) -> StreamingQuery:
     """Count each change once, and append an hour to `FINAL_HOURS` when it can no longer change.
 
     Deletes are not counted. A change received more than `grace_hours` after it happened, or after
-    its hour was published, goes to `LATE_CHANGES`. Change ids are remembered for `replay_horizon`.
-    A row that is further behind the clock cannot be told from a replay, and goes there as well.
+    its hour was published, goes to `LATE_CHANGES`. The first arrival of a `change_id` decides, and
+    every id is remembered, so a resent change never counts again, however late it comes.
     """
-    counted = with_row_counts(changes.withWatermark("received_at", replay_horizon), _CHANGE)
+    counted = with_row_counts(changes, _CHANGE)
     apply_batch = partial(_count_changes, grace_hours=grace_hours)
     return start_into_store(counted, store, apply_batch, output_mode="update", interval=interval)
 
