@@ -1,4 +1,5 @@
 from datetime import UTC, date, datetime
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tillroll.plans.summary import summarise
 from tillroll.sources import tables
 from tillroll.sources.csv_files import cells_of_contents
 from tillroll.sources.orders import order_layout, split_rejected, type_lines, type_orders
+from tillroll.sources.store import Snapshot
 from tillroll.sqlfiles import load_sql
 
 
@@ -68,7 +70,7 @@ def test_deliveries_count_once_and_give_the_summary_of_all_orders(spark, odd_dir
     accepted = typed.where("period_start IS NOT NULL")
     everything = history.unionByName(accepted.select(history.columns))
     assert rows_of(store.read(SUMMARY)) == rows_of(summarise(everything))
-    assert order_store.applied_deliveries(store) == ["first", "second"]
+    assert rows_of(store.read(order_store.DELIVERIES)) == [("first",), ("second",)]
     rejected = store.read(order_store.REJECTED_ROWS).drop("delivery")
     assert rows_of(rejected) == rows_of(staged.where(is_malformed_day("dt")))
 
@@ -87,6 +89,40 @@ def test_an_added_order_recomputes_only_its_own_customer_week(spark, store):
     assert len(data_files(store, "summary") & old_files) == 1
 
 
+def test_one_customers_order_leaves_the_other_buckets_of_its_week_alone(spark, store):
+    history = orders_of(spark, [order(n, 1, 1, f"c{n}") for n in range(40)])
+    order_store.create_store(store, history, buckets=4)
+    old_files = data_files(store, "summary")
+    with store.transaction() as stored:
+        order_store.add_orders(stored, orders_of(spark, [order(40, 2, 2, "c7")]))
+
+    assert len(old_files) == 4 and len(data_files(store, "summary") & old_files) == 3
+    assert len(store.unused_folders()) == 1
+    assert revenues(store) == sorted((f"c{n}", "20240101", 3 if n == 7 else 1) for n in range(40))
+
+
+def test_a_change_of_one_order_reads_one_index_bucket_and_one_cell(spark, store):
+    def correct(number, revenue):
+        change = {"change_id": revenue, "op": "upsert", "changed_at": at(revenue)}
+        feed = [change | order(number, 1 + number % 28, revenue, f"c{number}")]
+        merge.merge_changes(store, from_records(spark, feed, CHANGE_SCHEMA))
+
+    history = [order(n, 1 + n % 28, 1, f"c{n}") for n in range(101)]
+    order_store.create_store(store, orders_of(spark, history[:100]), buckets=2)
+    correct(3, 2)
+    with store.transaction() as stored:
+        order_store.add_orders(stored, orders_of(spark, history[100:]))
+    with mock.patch.object(
+        Snapshot, "_read_folders", autospec=True, side_effect=Snapshot._read_folders
+    ) as read:
+        correct(100, 5)
+
+    calls = (call.args[1:] for call in read.call_args_list)
+    cells = {(table.name, f.partition("/")[2]) for table, folders in calls for f in folders}
+    assert sorted(name for name, _ in cells) == ["order_index", "orders", "summary"]
+    assert sum(revenue for _, _, revenue in revenues(store)) == 99 + 2 + 5
+
+
 def test_a_delivery_may_hold_the_first_and_last_day_of_the_calendar(spark, store):
     days = ["00010101", "15821010", "99991231"]
     staged = [{"row_id": 1, "customer_id": "a", "dt": day, "order_revenue": "1"} for day in days]
@@ -97,7 +133,7 @@ def test_a_delivery_may_hold_the_first_and_last_day_of_the_calendar(spark, store
 
 def test_the_feed_gives_the_same_store_in_any_batches(spark, odd_dir, store):
     changes = tables.order_changes(spark, odd_dir)
-    order_store.create_store(store, tables.order_history(spark, odd_dir))
+    order_store.create_store(store, tables.order_history(spark, odd_dir), buckets=2)
     merge.merge_changes(store, changes.where("change_id >= 150"))
     merge.merge_changes(store, changes.where("change_id < 200"))
     files = data_files(store, "orders")

@@ -60,7 +60,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _create(spark: SparkSession, args: Arguments) -> None:
     """Start an order store and its summary from typed orders."""
     orders = spark.read.parquet(args.input)
-    order_store.create_store(Store(spark, args.store), order_store.with_text_ids(orders))
+    store = Store(spark, args.store)
+    order_store.create_store(store, order_store.with_text_ids(orders), buckets=args.buckets)
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
@@ -153,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "input", "store").add_argument(
         "--weeks", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="backfill only"
     )
-    command("create", _create, "input", "store")
+    command("create", _create, "input", "store").add_argument(
+        "--buckets", type=int, help="parts of each week; by default one per 50 million orders"
+    )
     command("deliver", _deliver, "input", "store").add_argument(
         "--name", help="what identifies the delivery; by default its path"
     )

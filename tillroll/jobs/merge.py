@@ -5,35 +5,41 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
 from tillroll.functions.measures import money_total
-from tillroll.jobs.order_store import ORDERS, SUMMARY, as_stored, refresh_summary, touched_weeks
+from tillroll.jobs.order_store import (
+    ORDER_INDEX,
+    ORDERS,
+    SUMMARY,
+    as_stored,
+    index_entries,
+    refresh_summary,
+    touched_cells,
+)
 from tillroll.operators.joins import lookup
 from tillroll.plans.changes import SEQUENCE, is_delete, latest_change, winning_changes
 from tillroll.plans.summary import KEYS
-from tillroll.sources.store import Store, Table, Transaction, distinct_partitions
+from tillroll.sources.store import Snapshot, Store, Table, Transaction
 
-# Every change that was applied, deletes included, so that an older one cannot undo it.
-APPLIED_CHANGES = Table("applied_changes")
 # The customer-weeks that each merge moved, numbered by `merge` from 1.
 RESTATEMENTS = Table("restatements")
 
 _MERGES = "merges"
 
 
-def _unapplied(tables: Transaction, changes: DataFrame) -> DataFrame:
-    """Each order's winning change, if it is newer than all that were applied to the order."""
-    id_type = tables.schema(ORDERS)["order_id"].dataType
-    winners = tables.scratch.keep(
-        winning_changes(changes).withColumn("order_id", F.col("order_id").cast(id_type))
-    )
-    if not tables.has(APPLIED_CHANGES):
-        return winners
-    ids = winners.select("order_id")
-    earlier = lookup(tables.read(APPLIED_CHANGES), ids, ["order_id"], "left_semi")
+def _indexed(tables: Transaction, changes: DataFrame) -> DataFrame:
+    """What the index knows of the changed orders. Only their buckets are read."""
+    if not tables.has(ORDER_INDEX):
+        tables.append(ORDER_INDEX, index_entries(tables.read(ORDERS)))
+    ids = changes.select("order_id")
+    buckets = tables.read(ORDER_INDEX, tables.cells(ORDER_INDEX, ids))
+    return tables.scratch.keep(lookup(buckets, ids, ["order_id"], "left_semi"))
+
+
+def _unapplied(winners: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The changes that are newer than all that were applied to their order, deletes included."""
+    earlier = indexed.where(F.col("change_id").isNotNull())
     applied = earlier.groupBy("order_id").agg(latest_change().alias("_applied"))
     is_newer = F.col("_applied").isNull() | (F.struct(*SEQUENCE) > F.col("_applied"))
-    return tables.scratch.keep(
-        winners.join(applied, "order_id", "left").where(is_newer).drop("_applied")
-    )
+    return winners.join(applied, "order_id", "left").where(is_newer).drop("_applied")
 
 
 def compare_customer_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -71,39 +77,47 @@ def compare_customer_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _restate(tables: Transaction, before: DataFrame, affected: DataFrame) -> None:
-    touched, weeks = touched_weeks(tables, affected)
-    refresh_summary(tables, touched, weeks)
+def _restate(tables: Transaction, before: Snapshot, affected: DataFrame) -> None:
+    touched, cells = touched_cells(tables, affected)
+    refresh_summary(tables, touched, cells)
     old, new = (
-        lookup(orders, touched, KEYS, "left_semi")
-        for orders in (before.where(F.col("period_start").isin(weeks)), tables.read(ORDERS, weeks))
+        lookup(version.read(ORDERS, cells), touched, KEYS, "left_semi")
+        for version in (before, tables)
     )
     number = F.lit(tables.properties[_MERGES])
     tables.append(RESTATEMENTS, compare_customer_weeks(old, new).withColumn("merge", number))
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:
-    """Insert, update and delete stored orders by `order_id`, rewriting only the weeks involved.
+    """Insert, update and delete stored orders by `order_id`, touching only the cells involved.
 
     All stored rows of a changed order give way to its latest change. Replays and older changes
-    have no effect, so the feed may be applied in any batches and any order.
+    have no effect, so the feed may be applied in any batches and any order. The first merge scans
+    the store to index it; later ones read the index buckets and the cells of their own orders.
 
     If the store has a summary, the same commit corrects every affected customer-week in it and
     logs in `RESTATEMENTS` which figures moved.
     """
+    before = store.snapshot()
     with store.transaction() as tables:
-        fresh = _unapplied(tables, changes)
-        if tables.has(APPLIED_CHANGES) and fresh.isEmpty():
+        order_id = F.col("order_id").cast(tables.schema(ORDERS)["order_id"].dataType)
+        winners = tables.scratch.keep(winning_changes(changes).withColumn("order_id", order_id))
+        indexed = _indexed(tables, winners)
+        fresh = tables.scratch.keep(_unapplied(winners, indexed))
+        if _MERGES in tables.properties and fresh.isEmpty():
             return
         tables.properties[_MERGES] = tables.properties.get(_MERGES, 0) + 1
-        tables.append(APPLIED_CHANGES, fresh.select("order_id", *SEQUENCE))
 
         ids = fresh.select("order_id")
-        before = tables.read(ORDERS)
-        outdated = lookup(before, ids, ["order_id"], "left_semi")
+        places = lookup(indexed.where(F.col("change_id").isNull()), ids, ["order_id"], "left_semi")
+        stored = before.read(ORDERS, tables.cells(ORDERS, places))
+        outdated = lookup(stored, ids, ["order_id"], "left_semi")
         vacated = tables.scratch.keep(outdated.select(*KEYS).distinct())
         current = as_stored(tables, fresh.where(~is_delete()))
-        tables.upsert(ORDERS, current, ids, distinct_partitions(vacated, "period_start"))
+        tables.upsert(ORDERS, current, ids, tables.cells(ORDERS, vacated))
 
+        applied = fresh.select("order_id", "changed_at", F.col("change_id").cast("bigint"))
+        entries = index_entries(current).unionByName(applied, allowMissingColumns=True)
+        tables.append(ORDER_INDEX, entries)
         if tables.has(SUMMARY):
             _restate(tables, before, vacated.unionByName(current.select(*KEYS)))

@@ -1,10 +1,13 @@
 """A store of typed orders with their weekly summary, kept in step as orders are added.
 
 Means, most frequent values and the last address cannot be updated from a summary row. So the
-orders are kept, divided by week, and a customer-week is recomputed from its own orders when one
-of them changes.
+orders are kept, and a customer-week is recomputed from its own orders when one of them changes.
+Orders and summary are divided by week and by a hash of the customer, so a change rewrites only
+the cells that it touches.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -16,13 +19,17 @@ from tillroll.operators.periods import add_period_start, business_day, fail_on_m
 from tillroll.plans.summary import KEYS, summarise
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources.orders import type_orders
-from tillroll.sources.store import Snapshot, Store, Table, Transaction, distinct_partitions
+from tillroll.sources.store import BUCKETS, Cell, Snapshot, Store, Table, Transaction
 
-ORDERS = Table("orders", "period_start")
-SUMMARY = Table("summary", "dt")
+ORDERS = Table("orders", "period_start", "customer_id")
+SUMMARY = Table("summary", "dt", "customer_id")
+# Where each order was ever stored, and which changes were applied to it; begun by the first merge.
+ORDER_INDEX = Table("order_index", bucket_column="order_id", bucket_factor=16)
 REJECTED_ROWS = Table("rejected_rows")
+DELIVERIES = Table("deliveries")
 
-_DELIVERIES = "deliveries"
+# With two years of orders, a cell then holds about half a million.
+ORDERS_PER_BUCKET = 50_000_000
 
 
 def with_text_ids(orders: DataFrame) -> DataFrame:
@@ -42,36 +49,52 @@ def as_stored(tables: Snapshot, orders: DataFrame) -> DataFrame:
     return rows.select(*map(as_column, schema.names))
 
 
-def create_store(store: Store, orders: DataFrame, *, with_summary: bool = True) -> None:
+def create_store(
+    store: Store, orders: DataFrame, *, with_summary: bool = True, buckets: int | None = None
+) -> None:
     """Store the starting orders and their summary, unless the store has orders already.
 
-    The store keeps the columns and types of `orders`; see `with_text_ids`.
+    The store keeps the columns and types of `orders`; see `with_text_ids`. It cuts each week into
+    `buckets`, by default one for every `ORDERS_PER_BUCKET` starting orders.
     """
     with store.transaction() as tables:
         if not tables.has(ORDERS):
+            tables.properties[BUCKETS] = buckets or max(1, ceil(orders.count() / ORDERS_PER_BUCKET))
             tables.append(ORDERS, as_stored(tables, orders))
             if with_summary:
                 tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
 
 
-def touched_weeks(tables: Transaction, orders: DataFrame) -> tuple[DataFrame, set[str | None]]:
-    """The customer-weeks of some stored orders, and the weeks among them."""
+def index_entries(orders: DataFrame) -> DataFrame:
+    """Rows of `ORDER_INDEX` that say where stored orders lie, without a change."""
+    return orders.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        *KEYS,
+        F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("change_id"),
+    )
+
+
+def touched_cells(tables: Transaction, orders: DataFrame) -> tuple[DataFrame, set[Cell]]:
+    """The customer-weeks of some stored orders, and the cells that hold their orders."""
     touched = tables.scratch.keep(orders.select(*KEYS).dropna().distinct())
-    return touched, distinct_partitions(touched, "period_start")
+    return touched, tables.cells(ORDERS, touched)
 
 
-def refresh_summary(tables: Transaction, touched: DataFrame, weeks: set[str | None]) -> None:
+def refresh_summary(tables: Transaction, touched: DataFrame, cells: set[Cell]) -> None:
     """Recompute the touched customer-weeks, and remove those that have no orders left."""
-    orders = lookup(tables.read(ORDERS, weeks), touched, KEYS, "left_semi")
+    orders = lookup(tables.read(ORDERS, cells), touched, KEYS, "left_semi")
     stale = touched.withColumnRenamed("period_start", "dt")
-    tables.upsert(SUMMARY, summarise(orders), stale, weeks)
+    tables.upsert(SUMMARY, summarise(orders), stale, tables.cells(SUMMARY, stale))
 
 
 def add_orders(tables: Transaction, orders: DataFrame) -> None:
     """Append typed orders and bring the summary up to date."""
     tables.append(ORDERS, as_stored(tables, orders))
+    if tables.has(ORDER_INDEX):
+        tables.append(ORDER_INDEX, index_entries(tables.read_written(ORDERS)))
     if tables.has(SUMMARY):
-        refresh_summary(tables, *touched_weeks(tables, tables.read_written(ORDERS)))
+        refresh_summary(tables, *touched_cells(tables, tables.read_written(ORDERS)))
     else:
         tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
 
@@ -85,11 +108,6 @@ def read_summary(store: Store) -> DataFrame:
     return summarise(store.spark.range(0).select(*blanks))
 
 
-def applied_deliveries(store: Store) -> list[str]:
-    """The names of the deliveries that the store holds, in the order in which they were applied."""
-    return store.snapshot().properties.get(_DELIVERIES, [])
-
-
 def apply_delivery(store: Store, name: str, staged: DataFrame) -> bool:
     """Add a delivery of text orders, however old their weeks, and say whether it was new.
 
@@ -97,11 +115,11 @@ def apply_delivery(store: Store, name: str, staged: DataFrame) -> bool:
     delivery's name are committed together, so offering a name again changes nothing.
     """
     with store.transaction() as tables:
-        applied = tables.properties.setdefault(_DELIVERIES, [])
-        if name in applied:
+        if tables.has(DELIVERIES) and tables.read(DELIVERIES).where(F.col("name") == name).count():
             return False
         malformed = is_malformed_day("dt")
         tables.append(REJECTED_ROWS, staged.where(malformed).withColumn("delivery", F.lit(name)))
         add_orders(tables, type_orders(staged.where(~malformed)))
-        applied.append(name)
+        tables.append(DELIVERIES, store.spark.range(0, 1, 1, 1).select(F.lit(name).alias("name")))
+        tables.compact(DELIVERIES)
     return True

@@ -4,7 +4,7 @@ Spark's own overwrite can stop halfway, cannot empty a partition, and covers one
 A job that must not count a delivery twice needs more. So every write goes to a new folder, and one
 small file per version lists the folders that make up each table:
 
-    <store>/<table>/write=<id>/<partition column>=<value>/*.parquet
+    <store>/<table>/write=<id>/<partition column>=<value>/bucket_number=<n>/*.parquet
     <store>/versions/0000000007.json
 
 Until that file exists, readers see the previous version and a rerun starts from it. Nothing is
@@ -21,7 +21,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import quoted
@@ -32,24 +33,51 @@ from tillroll.sources.scratch import Scratch, new_work_folder
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Partitions = Collection[str | None]
+_BUCKET = "bucket_number"
+# The property that says into how many buckets new tables cut each partition.
+BUCKETS = "buckets"
+
+# One bucket of a partition, as the partition's value and the bucket's number.
+Cell = tuple[str | None, int]
+Partitions = Collection[str | None | Cell]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, and the text column that divides it, such as a week as yyyyMMdd."""
+    """A table's name, and the text column that divides it, such as a week as yyyyMMdd.
+
+    Its partitions are cut further by the hash of `bucket_column`, into `bucket_factor` times as
+    many buckets as the store's property `BUCKETS` says when the table is first written.
+    """
 
     name: str
     partition_column: str | None = None
+    bucket_column: str | None = None
+    bucket_factor: int = 1
 
 
 def _version_file(version: int) -> str:
     return f"versions/{version:010d}.json"
 
 
-def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.partition("/")[2].partition("=")[2])
-    return None if value in ("", _NULL_PARTITION) else value
+def _cell_of(folder: str) -> Cell:
+    levels = dict(level.split("=", 1) for level in folder.split("/")[1:])
+    bucket = int(levels.pop(_BUCKET, 0))
+    value = unquote("".join(levels.values()))
+    return None if value in ("", _NULL_PARTITION) else value, bucket
+
+
+def _is_among(folder: str, partitions: Partitions) -> bool:
+    cell = _cell_of(folder)
+    return cell in partitions or cell[0] in partitions
+
+
+def _leaves(store: Folder, table: str, write: str, depth: int) -> list[str]:
+    """The folders of a write that lie this many levels below it."""
+    folders = [write]
+    for _ in range(depth):
+        folders = [f"{f}/{name}" for f in folders for name in store.names(f"{table}/{f}")]
+    return folders
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
@@ -73,7 +101,10 @@ class Snapshot:
 
     def tables(self) -> list[Table]:
         """All tables that were ever written."""
-        return [Table(name, entry["partition_column"]) for name, entry in self._tables.items()]
+        return [
+            Table(name, entry["partition_column"], entry.get("bucket_column"))
+            for name, entry in self._tables.items()
+        ]
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even if without rows."""
@@ -90,13 +121,24 @@ class Snapshot:
 
     def partitions(self, table: Table) -> set[str | None]:
         """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self._folders(table)}
+        return {_cell_of(folder)[0] for folder in self._folders(table)}
+
+    def _bucket(self, table: Table) -> Column:
+        entry = self._tables[table.name]
+        if entry.get(BUCKETS, 1) == 1:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(quoted(entry["bucket_column"])), F.lit(entry[BUCKETS]))
+
+    def cells(self, table: Table, rows: DataFrame) -> set[Cell]:
+        """The cells in which a written table keeps rows like these: at most weeks times buckets."""
+        partition = F.col(table.partition_column) if table.partition_column else F.lit(None)
+        return set(map(tuple, rows.select(partition, self._bucket(table)).distinct().collect()))
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        """The whole table, or some partitions without even listing the others."""
+        """The whole table, or some partitions or cells without even listing the others."""
         folders = self._folders(table)
         if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+            folders = [folder for folder in folders if _is_among(folder, partitions)]
         return self._read_folders(table, folders)
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
@@ -125,6 +167,9 @@ class Transaction(Snapshot):
         """Add rows, creating the table if need be. Later rows must have the same columns."""
         schema = rows.schema.toNullable()
         definition = {"schema": schema.jsonValue(), "partition_column": table.partition_column}
+        if table.bucket_column:
+            buckets = self.properties.get(BUCKETS, 1) * table.bucket_factor
+            definition |= {"bucket_column": table.bucket_column, BUCKETS: buckets}
         entry = self._tables.setdefault(table.name, {**definition, "folders": []})
         if entry["partition_column"] != table.partition_column:
             raise ValueError(f"{table.name} is stored divided by {entry['partition_column']}")
@@ -133,14 +178,13 @@ class Transaction(Snapshot):
 
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{table.name}/{write}"
-        if table.partition_column is None:
-            rows.write.parquet(target)
-            folders = [write]
-        else:
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            balanced = rows.hint("rebalance", table.partition_column)
-            balanced.write.partitionBy(table.partition_column).parquet(target)
-            folders = [f"{write}/{name}" for name in self._folder.names(f"{table.name}/{write}")]
+        levels = [table.partition_column] if table.partition_column else []
+        if entry.get(BUCKETS, 1) > 1:
+            rows, levels = rows.withColumn(_BUCKET, self._bucket(table)), [*levels, _BUCKET]
+        # Rebalancing gives small cells one file each and splits large ones over tasks.
+        balanced = rows.hint("rebalance", *levels) if levels else rows
+        balanced.write.partitionBy(*levels).parquet(target)
+        folders = _leaves(self._folder, table.name, write, len(levels))
         entry["folders"].extend(folders)
         self._new_folders.update(folders)
 
@@ -150,7 +194,7 @@ class Transaction(Snapshot):
             self._tables.pop(table.name, None)
         elif self.has(table):
             self._tables[table.name]["folders"] = [
-                folder for folder in self._folders(table) if _partition_of(folder) not in partitions
+                folder for folder in self._folders(table) if not _is_among(folder, partitions)
             ]
         self.append(table, rows)
 
@@ -167,9 +211,9 @@ class Transaction(Snapshot):
         self.replace(table, rows, partitions)
 
     def compact(self, table: Table, max_writes: int = 16) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
-        writes = Counter(map(_partition_of, self._folders(table)))
-        scattered = {partition for partition, count in writes.items() if count > max_writes}
+        """Rewrite the cells that appends have spread over more than `max_writes` folders."""
+        writes = Counter(map(_cell_of, self._folders(table)))
+        scattered = {cell for cell, count in writes.items() if count > max_writes}
         if scattered:
             rows = self.read(table, scattered)
             packed = rows if table.partition_column else rows.hint("rebalance")
@@ -231,7 +275,7 @@ class Store:
                 if write not in live_writes:
                     unused.append(f"{name}/{write}")
                 elif write not in live:
-                    parts = (f"{write}/{part}" for part in self._folder.names(f"{name}/{write}"))
+                    parts = _leaves(self._folder, name, write, next(iter(live)).count("/"))
                     unused.extend(f"{name}/{part}" for part in parts if part not in live)
         return [f"{self.path}/{folder}" for folder in unused]
 
