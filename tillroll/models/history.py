@@ -14,7 +14,8 @@ from tillroll.plans.series import customer_orders
 SPANS = (4, 8, 12, 26, 52)
 
 _WEEKS_PER_YEAR = 52
-_MAX_MULTIPLE = 50.0
+# The usual limit of `as_multiple`.
+MAX_MULTIPLE = 50.0
 
 
 def weeks_around(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -97,9 +98,9 @@ def usual_weekly_spend() -> Column:
     return F.col("basket") * (weekly_order_rate(8) + weekly_order_rate(26)) / 2
 
 
-def as_multiple(amount: Column, usual: Column) -> Column:
+def as_multiple(amount: Column, usual: Column, limit: float) -> Column:
     """An amount relative to the usual one, limited so that a mistyped amount cannot steer a fit."""
-    return F.greatest(F.least(ratio(amount, usual), F.lit(_MAX_MULTIPLE)), F.lit(-_MAX_MULTIPLE))
+    return F.greatest(F.least(ratio(amount, usual), F.lit(limit)), F.lit(-limit))
 
 
 def activity_features() -> dict[str, Column]:

@@ -15,10 +15,6 @@ from tillroll.sources.filesystem import Folder
 from tillroll.sources.scratch import Scratch, materialise
 
 CATEGORIES = ("order_shop", "order_source", "payment_source")
-# A value gets its own weight if it is on this share of the orders, so at most 200 per column do.
-# Rare, unseen and null values share the column's baseline.
-_COMMON_SHARE = 0.005
-
 # A customer's record starts as if it held this many orders at this return rate.
 _PRIOR_ORDERS = 25
 _PRIOR_RATE = 0.06
@@ -60,10 +56,10 @@ def _with_return_record(orders: DataFrame, cutoff: date) -> DataFrame:
     return lookup(rows, records, ["customer_id", "week"])
 
 
-def _common_values(orders: DataFrame) -> dict[str, list[str]]:
+def _common_values(orders: DataFrame, common_share: float) -> dict[str, list[str]]:
     cells = orders.unpivot([], list(CATEGORIES), "category", "value").dropna()
     counts = cells.groupBy("category", "value").agg(row_count().alias("rows"))
-    enough = _COMMON_SHARE * orders.agg(row_count()).scalar()
+    enough = common_share * orders.agg(row_count()).scalar()
     common = sorted(counts.where(F.col("rows") >= enough).collect())
     return {name: [row.value for row in common if row.category == name] for name in CATEGORIES}
 
@@ -76,12 +72,17 @@ def _feature_vector(numeric: list[str], vocabulary: dict[str, list[str]]) -> Col
     return array_to_vector(F.concat(F.array(*numeric), *map(one_hot, vocabulary))).alias("features")
 
 
-def return_risk(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
+def return_risk(
+    orders: DataFrame, cutoff: date, output: str, common_share: float = 0.005
+) -> DataFrame:
     """Score the delivered and returned orders from the cutoff on, having learned from the earlier.
 
     `score` is the probability of a return, from the basket, shop, channel, payment method and the
     customer's record. The folder `output` receives the `model`, the `vocabulary.json` of its
     categories, and its held-out quality as `report.json`.
+
+    A category's value gets its own weight if it is on `common_share` of the orders, so by default
+    at most 200 per column do. Rarer, unseen and null values share the column's baseline.
     """
     spark = orders.sparkSession
     settled = orders.where(F.col("dt").isNotNull() & F.col("order_type").isin(DELIVERED, RETURNED))
@@ -94,7 +95,7 @@ def return_risk(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
             _with_return_record(labelled, cutoff).withColumns(numeric).select(*identity, *inputs)
         )
         past = rows.where(F.col("dt") < cutoff).select(F.col("returned").alias("label"), *inputs)
-        vocabulary = _common_values(past)
+        vocabulary = _common_values(past, common_share)
         vector = _feature_vector(list(numeric), vocabulary)
         examples = fitting.with_prior(past, [0, 1]).select("label", vector)
         model = fitting.fit_glm(examples, "binomial", "score")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import ratio, row_count
 from tillroll.models import fitting
 from tillroll.models.history import (
+    MAX_MULTIPLE,
     activity_features,
     as_multiple,
     season_features,
@@ -36,11 +37,14 @@ def _errors(forecast: DataFrame) -> dict:
     return errors.first().asDict()
 
 
-def spend_forecast(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
+def spend_forecast(
+    orders: DataFrame, cutoff: date, output: str, max_multiple: float = MAX_MULTIPLE
+) -> DataFrame:
     """Forecast the revenue of the 8 weeks from the cutoff on, for all who ordered before it.
 
     A Poisson regression learns the factor by which a customer's usual spend must be corrected, so
     one model serves accounts of any size. It sees only outcomes that were known at the cutoff.
+    In fitting, an outcome counts as at most `max_multiple` times the usual spend.
     The model goes to `<output>/model` and its held-out errors to `<output>/report.json`.
     """
     spark = orders.sparkSession
@@ -60,8 +64,9 @@ def spend_forecast(orders: DataFrame, cutoff: date, output: str) -> DataFrame:
         seasons = season_features(customers, earlier)
         vector = fitting.feature_vector([*map(F.col, features), *seasons])
         usual = F.col("usual")
+        multiple = as_multiple(F.col("actual_revenue"), usual, max_multiple)
         past = customers.where(F.col("as_of") < 0).select(
-            F.greatest(as_multiple(F.col("actual_revenue"), usual), F.lit(0.0)).alias("label"),
+            F.greatest(multiple, F.lit(0.0)).alias("label"),
             F.least(usual, F.lit(_FULL_WEIGHT_SPEND)).alias("weight"),
             "as_of",
             *features,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import or_zero, ratio
 from tillroll.models import fitting
 from tillroll.models.history import (
+    MAX_MULTIPLE,
     activity_features,
     as_multiple,
     snapshots,
@@ -72,7 +73,7 @@ def _with_surprise(examples: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _unexplained(examples: DataFrame, outcome: str, features: list[str]) -> Column:
     """The part of an outcome that the customer's past does not predict, which is less noisy."""
-    label = as_multiple(F.col(outcome), F.col("usual"))
+    label = F.col(outcome)
     rows = fitting.with_prior(examples.select(label.alias("label"), *features), [0.0])
     model = LinearRegression(solver="normal", regParam=1e-3).fit(
         rows.select("label", fitting.feature_vector(map(F.col, features)))
@@ -121,12 +122,15 @@ def _estimates(customers: DataFrame, effects: dict[str, Effect], depth: float) -
     return estimates.withColumn("recommended", cautious_gain > F.col("discount_cost"))
 
 
-def discount_uplift(orders: DataFrame, output: str, today: date | None = None) -> DataFrame:
+def discount_uplift(
+    orders: DataFrame, output: str, today: date | None = None, max_multiple: float = MAX_MULTIPLE
+) -> DataFrame:
     """Estimate for each customer what discounting their next week of orders would bring.
 
     `spend_uplift` and `profit_uplift` are the gains over the 8 weeks after it. `recommended` is
     true where the profit gained exceeds the `discount_cost` by two `profit_standard_error`s. Only
     orders before `today` are used, by default all. The effects go to `<output>/report.json`.
+    In fitting, an outcome counts as at most `max_multiple` times the usual spend, up or down.
     """
     spark = orders.sparkSession
     orders = customer_orders(orders)
@@ -150,7 +154,9 @@ def discount_uplift(orders: DataFrame, output: str, today: date | None = None) -
             .where((F.col("as_of") == 0) | (F.col("week_orders") > 0))
             .withColumns({**features, "usual": usual})
         )
-        examples = _with_surprise(customers.where(F.col("as_of") < 0), scratch)
+        multiples = {o: as_multiple(F.col(o), F.col("usual"), max_multiple) for o in OUTCOMES}
+        past = customers.where(F.col("as_of") < 0).withColumns(multiples)
+        examples = _with_surprise(past, scratch)
         effects = {name: _learn_effect(examples, name, list(features)) for name in OUTCOMES}
         current = customers.where(F.col("as_of") == 0)
         result = materialise(_estimates(current, effects, _discount_depth(orders)))
