@@ -48,6 +48,16 @@ CHANGE_SCHEMA = pa.schema(
     ]
 )
 
+TRIAL_SCHEMA = pa.schema(
+    {
+        "trial_id": pa.int64(),
+        "customer_id": pa.string(),
+        "dt": pa.date32(),
+        "offered": pa.int32(),
+        **dict.fromkeys(("revenue", "profit", "discount"), pa.decimal128(19, 4)),
+    }
+)
+
 # The last two sort one way by code point and the other way in UTF-16.
 _CUSTOMERS = ["guest"] * 9 + ["", "a", "A", " a", "\u00e9", "e\u0301", "\uff5e", "\U0001f6d2"]
 _STATUSES = ["Delivered"] * 4 + ["Placed"] * 2 + ["Returned", "delivered", "Placed ", "Cancelled"]
@@ -153,8 +163,18 @@ def _change(rng: random.Random, number: int) -> dict:
     }
 
 
+def _trial(rng: random.Random, number: int) -> dict:
+    trial = {
+        "customer_id": rng.choice(_CUSTOMERS),
+        "dt": date(2024, 10, 17) + timedelta(weeks=2 * rng.choice([0, 1, rng.randrange(40)])),
+        "offered": rng.choice([0, 0, 1, 1, -1]),
+        **{name: Decimal(rng.randint(-99, 999)) for name in ("revenue", "profit", "discount")},
+    }
+    return {"trial_id": number} | {k: None if rng.random() < 0.08 else v for k, v in trial.items()}
+
+
 def write_odd_tables(folder: Path, rows: int = 500, seed: int = 1) -> str:
-    """Write the five tables of a data folder, with about `rows` orders in the history."""
+    """Write the six tables of a data folder, with about `rows` orders in the history."""
     rng = random.Random(seed)
     history = _with_repeats(rng, [_order(rng) for _ in range(rows)])
     legacy = _with_repeats(rng, [_order(rng) for _ in range(rows // 4)])
@@ -174,6 +194,9 @@ def write_odd_tables(folder: Path, rows: int = 500, seed: int = 1) -> str:
         "raw_orders": pa.Table.from_pylist(staged, STAGED_SCHEMA),
         "order_files": pa.Table.from_pylist(_files(rng, rows // 10), FILE_SCHEMA),
         "order_changes": pa.Table.from_pylist(changes, CHANGE_SCHEMA),
+        "discount_trials": pa.Table.from_pylist(
+            [_trial(rng, number) for number in range(rows // 2)], TRIAL_SCHEMA
+        ),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -11,9 +11,9 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import orders_of, rows_of
-from tillroll.models import churn, demand, returns, segments, spend, uplift
+from tillroll.models import churn, demand, returns, segments, spend, targeting, uplift
 from tillroll.models.fitting import read_report
-from tillroll.models.queries import CUSTOMER_CUTOFF, DEMAND_CUTOFF
+from tillroll.models.queries import CAMPAIGN_CUTOFF, CAMPAIGN_START, CUSTOMER_CUTOFF, DEMAND_CUTOFF
 from tillroll.sources import tables
 
 ODD_CUTOFF = date(2024, 2, 5)
@@ -179,3 +179,25 @@ def test_uplift_is_finite_on_odd_rows(odd_history, tmp_path):
     estimates = uplift.discount_uplift(odd_history, str(tmp_path)).toPandas()
     assert estimates.customer_id.is_unique
     assert np.isfinite(estimates[["spend_uplift", "profit_uplift", "discount_cost"]]).all(axis=None)
+
+
+def test_the_offer_pays_more_for_recommended_accounts_in_later_trials(
+    spark, history, test_data, tmp_path
+):
+    trials = tables.discount_trials(spark, str(test_data / "sf0.1"))
+    targeting.offer_targeting(trials, history, CAMPAIGN_START, CAMPAIGN_CUTOFF, str(tmp_path))
+    report = read_report(spark, str(tmp_path))
+    assert report["recommended"]["lift"] > 0 > report["others"]["lift"], report
+
+
+def test_the_models_hold_on_a_period_that_did_not_guide_their_design(spark, history, tmp_path):
+    cutoff = date(2024, 3, 4)
+    known = history.where(F.col("dt") < cutoff + timedelta(weeks=8))
+    fits = {"churn": churn.churn_scores, "spend": spend.spend_forecast, "risk": returns.return_risk}
+    reports = {}
+    for name, fit in fits.items():
+        fit(known, cutoff, str(tmp_path / name))
+        reports[name] = read_report(spark, str(tmp_path / name))
+    print(reports)
+    assert reports["churn"]["auc"] > 0.75 and reports["risk"]["auc"] > 0.62
+    assert reports["spend"]["mean_absolute_error"] < reports["spend"]["error_of_repeating_the_past"]

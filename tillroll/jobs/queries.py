@@ -6,11 +6,13 @@ Each run gets a new store in the shared folder.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.jobs import digests, ingest, merge, order_store, publish, validate
+from tillroll.jobs import digests, erase, gate, ingest, merge, order_store, publish, validate
 from tillroll.plans import estimates, summary
 from tillroll.sources import tables
-from tillroll.sources.store import new_store
+from tillroll.sources.scratch import Scratch
+from tillroll.sources.store import Table, new_store
 
 
 def publish_weekly_summary(
@@ -63,3 +65,29 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "digests")
     stored = digests.store_digests(store, tables.order_history(spark, data_dir))
     return estimates.active_customers(stored)
+
+
+def export_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back the weekly exports whose mix has shifted from the store's, and report the drift."""
+    store = new_store(spark, "gated")
+    baseline = tables.order_history(spark, data_dir).where(F.col("dt").between(*tables.BASELINE_DAYS))
+    gate.gate_deliveries(store, tables.raw_orders(spark, data_dir), baseline)
+    return store.read(gate.DRIFT_REPORT)
+
+
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, since: date = date(2023, 10, 17)
+) -> DataFrame:
+    """Both order stores after erasing the accounts without a sign of life in the last year."""
+    names = ("legacy_orders", "order_history")
+    stores = {name: tables.read_table(spark, data_dir, name) for name in names}
+    pending = [tables.raw_orders(spark, data_dir), tables.order_changes(spark, data_dir)]
+    target = new_store(spark, "erased")
+    with Scratch(spark) as scratch:
+        stored_summary = scratch.keep(summary.summarise(stores["order_history"]))
+        erase.erase_dormant(target, stores, stored_summary, pending, since)
+    shown = ("order_id", "customer_id", "address_id", "dt", "order_revenue")
+    legacy, history = (
+        target.read(Table(name)).select(F.lit(name).alias("store"), *shown) for name in names
+    )
+    return legacy.unionByName(history)

@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import churn, demand, returns, segments, spend, uplift
+from tillroll.models import churn, demand, returns, segments, spend, targeting, uplift
 from tillroll.sources.scratch import new_work_folder
-from tillroll.sources.tables import order_history
+from tillroll.sources.tables import discount_trials, order_history
 
 # The first days of the held-out periods.
 CUSTOMER_CUTOFF = date(2024, 8, 19)
 DEMAND_CUTOFF = date(2024, 9, 16)
+CAMPAIGN_CUTOFF = date(2025, 1, 9)
+
+CAMPAIGN_START = date(2024, 10, 17)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +56,12 @@ def shop_demand_forecast(
 def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what a discount would bring for each customer, and whether it pays."""
     return uplift.discount_uplift(order_history(spark, data_dir), new_work_folder(spark, "uplift"))
+
+
+def offer_targeting(
+    spark: SparkSession, data_dir: str, cutoff: date = CAMPAIGN_CUTOFF
+) -> DataFrame:
+    """Learn from the randomised campaign for which accounts the discount offer pays."""
+    trials, orders = discount_trials(spark, data_dir), order_history(spark, data_dir)
+    output = new_work_folder(spark, "targeting")
+    return targeting.offer_targeting(trials, orders, CAMPAIGN_START, cutoff, output)

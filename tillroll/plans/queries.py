@@ -14,7 +14,9 @@ from tillroll.plans import (
     series,
     spend_index,
     summary,
+    survival,
     trading,
+    trials,
 )
 from tillroll.sources import tables
 
@@ -295,3 +297,14 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and 90th percentile time from placing to delivery, per shop and week."""
     return changes.delivery_lead_times(tables.order_changes(spark, data_dir))
+
+
+def reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take to order again, counting those who are still waiting."""
+    return survival.reorder_survival(tables.order_history(spark, data_dir))
+
+
+def discount_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fortnight's effect of the discount offer on revenue, profit and discount."""
+    campaign, orders = tables.discount_trials(spark, data_dir), tables.order_history(spark, data_dir)
+    return trials.trial_readout(campaign, orders, *tables.BASELINE_DAYS)

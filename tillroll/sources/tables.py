@@ -1,7 +1,12 @@
 """Named Parquet tables in a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+# The last twelve weeks of the order history, with which later exports and trials are compared.
+BASELINE_DAYS = (date(2024, 7, 25), date(2024, 10, 16))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
@@ -31,3 +36,8 @@ def order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed: `change_id`, `op`, `changed_at`, `received_at` and the changed order."""
     return read_table(spark, data_dir, "order_changes")
+
+
+def discount_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A randomised campaign: per account and fortnight `dt`, whether it was `offered` and totals."""
+    return read_table(spark, data_dir, "discount_trials")
