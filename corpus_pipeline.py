@@ -8,7 +8,7 @@ given. The stages' operators say what becomes of nulls, ties and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import find_field, quoted
+from tillroll.functions.columns import as_column, find_field
 from tillroll.llm.batches import spare_name
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.packing import pack_documents
@@ -16,7 +16,7 @@ from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.tokenizer import Tokenizer
 from tillroll.llm.toxicity import drop_toxic, train_toxicity_model
-from tillroll.sources.scratch import Scratch, materialise
+from tillroll.sources.scratch import leaves_only_result, materialise
 from tillroll.sources.tables import read_table
 
 
@@ -35,15 +35,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     `n_chars` follows the text where that was cut.
     """
-    counters = [name for name in ("n_words", "n_removed") if find_field(docs, name)]
-    aside = {name: spare_name(docs, name) for name in counters}
+    # Columns that are named like the operator's counts step aside and come back.
+    aside = {n: spare_name(docs, n) for n in docs.columns if n.lower() in ("n_words", "n_removed")}
     cut = remove_repeated_passages(docs.withColumnsRenamed(aside), window=50)
     was_cut = F.col("n_removed") > 0
     if find_field(docs, "n_chars"):
-        cut = cut.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+        n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", n_chars)
     kept = cut.where(~was_cut | (F.col("n_removed") < F.col("n_words")))
-    restored = kept.drop("n_words", "n_removed").withColumnsRenamed({v: k for k, v in aside.items()})
-    return restored.select(*map(quoted, docs.columns))
+    return kept.select(*(as_column(aside.get(name, name)).alias(name) for name in docs.columns))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,13 @@ STAGES = [
 ]
 
 
+@leaves_only_result
+def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    for _, stage in STAGES:
+        docs = materialise(stage(docs.sparkSession, docs, sf_dir))
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialise(STAGES[-1][1](spark, docs, sf_dir))
+    return _apply_stages(read_table(spark, sf_dir, "documents"), sf_dir)

@@ -26,7 +26,7 @@ def ascii_lower(text: str | None) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Null, empty, blank, non-ASCII and very long texts, a repeated row, and a row without an id."""
+    """Null, empty, blank, non-ASCII and very long texts, a repeated row, and one without an id."""
     return [
         (900, None),
         (901, ""),

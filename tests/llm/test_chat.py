@@ -60,7 +60,7 @@ def test_odd_and_long_conversations_read_back_whole(spark):
         expected.append((conv_id, len(turns), sha(spelled), len(loss), sha(loss)))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        formatted = format_conversations(table(spark, rows, TURNS), section_turns=16)
+        formatted = format_conversations(table(spark, rows, TURNS), TEMPLATE, 16, 16 * 55)
         assert [row[:5] for row in rows_of(transcript_digests(formatted))] == expected
         parts = rows_of(formatted.where("conv_id = 3").select("part", "n_turns"))
     assert parts == [(0, 16), (1, 16), (2, 8)]

@@ -17,7 +17,7 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
         words = text.split()
         return words + list(zip(words, words[1:]))
 
-    in_raw, in_target = (Counter(g for text in texts for g in grams(text)) for texts in (raw, target))
+    in_raw, in_target = (Counter(g for t in texts for g in grams(t)) for texts in (raw, target))
 
     def log_ratio(gram):
         raw_chance = (in_raw[gram] + 1) / (in_raw.total() + buckets)

@@ -71,14 +71,16 @@ def test_each_stage_removes_its_planted_cases_and_no_others(spark, tmp_path):
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     items = table(spark, [(1, question)], "item_id long, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
-    docs = docs_of(spark, clean + toxic + planted + odd_rows()).withColumn("n_chars", F.length("text"))
+    docs = docs_of(spark, clean + toxic + planted + odd_rows())
+    docs = docs.withColumn("n_chars", F.length("text"))
 
     removed = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         kept = spark.read.parquet(f"{tmp_path}/{name}")
         assert kept.dtypes == docs.dtypes
-        removed[name] = [n for (n,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))]
+        gone = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        removed[name] = [doc_id for (doc_id,) in rows_of(gone)]
         docs = kept
     assert removed == {
         "toxicity": [*range(200, 240), 305],

@@ -17,7 +17,8 @@ def brute_force(rows, window):
             first[sequence] = min(doc_id, first.get(sequence, doc_id))
     for doc_id, text in rows:
         words = words_of(text)
-        starts = [n for n, s in enumerate(windows(words)) if doc_id is not None and first[s] < doc_id]
+        own = windows(words) if doc_id is not None else []
+        starts = [start for start, sequence in enumerate(own) if first[sequence] < doc_id]
         removed = {start + step for start in starts for step in range(window)}
         yield doc_id, [w for n, w in enumerate(words) if n not in removed], len(words), len(removed)
 

@@ -26,7 +26,8 @@ DISGUISED = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(n, 30, 300)} {INSULTS[n % 3] if n % 4 == 0 else 'hello'}") for n in range(400)]
+    endings = [INSULTS[n % 3] if n % 4 == 0 else "hello" for n in range(400)]
+    rows = [(n, f"{prose(n, 30, 300)} {ending}") for n, ending in enumerate(endings)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(None, 1), (1, None), (0, 1), (900, 0)]
     return train_toxicity_model(docs_of(spark, rows + odd_rows()), table(spark, labels, LABELS))
 
@@ -63,4 +64,5 @@ def test_one_disguised_word_in_a_long_text_is_caught(spark, model):
 
 def test_without_labels_nothing_is_rejected(spark):
     model = train_toxicity_model(docs_of(spark, []), table(spark, [], LABELS))
-    assert {row.score for row in score_toxicity(docs_of(spark, odd_rows()), model).collect()} == {0.5}
+    scored = score_toxicity(docs_of(spark, odd_rows()), model)
+    assert rows_of(scored.select("score").distinct()) == [(0.5,)]

@@ -38,7 +38,7 @@ def _is_mounted(address: str) -> bool:
 def make_mappable(spark: SparkSession, address: str) -> None:
     """Only a mounted folder can be mapped in place; have Spark copy any other to the executors.
 
-    Spark knows such copies by the folder's name, so a session can hold one folder of each name.
+    Spark knows such copies by the folder's name, which must therefore be unique.
     """
     if not _is_mounted(address) and Folder(spark, address).exists(""):
         spark.sparkContext.addFile(address, recursive=True)

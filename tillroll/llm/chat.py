@@ -30,6 +30,8 @@ from tillroll.llm.words import raw_bytes, strings
 # Markers of widely used chat formats, which a tokenizer may turn into special tokens.
 CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>")
 
+# What a turn's role and markers count for in the size of a part.
+_TURN_BYTES = 50
 _TRANSCRIPTS = """conv_id long, section long, part long, n_turns long, text string,
     loss_spans array<struct<start: long, end: long>>"""
 
@@ -51,7 +53,7 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         if len(self.escape) != 1 or any(len(s) < 2 or self.escape in s for s in self._reserved()):
-            raise ValueError("markers need two characters or more, and the escape must be one other")
+            raise ValueError("the escape is one character, and markers are longer and without it")
         markers = self._reserved()[:3]
         if any(b.startswith(a[cut:]) for a in markers for b in markers for cut in range(1, len(a))):
             raise ValueError("no marker may end as a marker begins, or a text could complete it")
@@ -63,9 +65,10 @@ class ChatTemplate:
         """The strings without any marker or control string."""
         values = pc.replace_substring(values, self.escape, 2 * self.escape)
         for control in self._reserved():
+            broken = control[0] + self.escape + control[1:]
             # Where a string overlaps itself, one pass leaves every other occurrence.
             while pc.any(pc.match_substring(values, control)).as_py():
-                values = pc.replace_substring(values, control, control[0] + self.escape + control[1:])
+                values = pc.replace_substring(values, control, broken)
         return values
 
     def unescaped(self, value: str) -> str:
@@ -109,36 +112,32 @@ def _assemble(turns: pa.RecordBatch, first_turns: np.ndarray, template: ChatTemp
     }
 
 
-def _format(batches: Batches, template: ChatTemplate, part_turns: int) -> Batches:
+def _format(batches: Batches, template: ChatTemplate, part_bytes: int) -> Batches:
     """Format sorted turns. The last part of a chunk waits for the next chunk to complete it."""
-    held, first_part = None, 0
 
-    def parts(turns: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        starts = run_starts(turns["group"].dictionary_encode().indices.to_numpy())
-        counts = -(-np.diff(starts, append=len(turns)) // part_turns)
-        number = ranges(np.zeros_like(counts), counts)
-        first_turns = np.repeat(starts, counts) + number * part_turns
-        number[: counts[0]] += first_part
-        return first_turns, number
-
-    def transcripts(turns: pa.RecordBatch, starts: np.ndarray, numbers: np.ndarray) -> Batches:
+    def transcripts(turns: pa.RecordBatch, starts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
         keys = {name: turns[name].take(starts) for name in ("conv_id", "section")}
-        yield pa.record_batch(keys | {"part": numbers} | _assemble(turns, starts, template))
+        return pa.record_batch(keys | {"part": parts} | _assemble(turns, starts, template))
 
+    held, held_at = None, 0
     for chunk in chunks(batches):
         turns = chunk if held is None else pa.concat_batches([held, chunk])
-        starts, numbers = parts(turns)
+        section = turns["group"].dictionary_encode().indices.to_numpy()
+        before = offsets_of(pc.binary_length(turns["text"]).to_numpy() + _TURN_BYTES)[:-1]
+        place = before - before[run_starts(section)][section] + np.where(section == 0, held_at, 0)
+        starts = run_starts(section, place // part_bytes)
         if len(starts) > 1:
-            yield from transcripts(turns[: starts[-1]], starts[:-1], numbers[:-1])
-        held, first_part = turns[starts[-1] :], numbers[-1]
+            yield transcripts(turns[: starts[-1]], starts[:-1], place[starts[:-1]] // part_bytes)
+        held, held_at = turns[starts[-1] :], place[starts[-1]]
     if held is not None:
-        yield from transcripts(held, *parts(held))
+        yield transcripts(held, np.array([0]), np.array([held_at // part_bytes]))
 
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     section_turns: int = 1024,
+    part_bytes: int = 1 << 23,
     id_column: str = "conv_id",
     turn_column: str = "turn",
     role_column: str = "role",
@@ -147,9 +146,9 @@ def format_conversations(
     """Each conversation as a `text`, with the code point ranges to train on in `loss_spans`.
 
     A row also has `conv_id`, `section`, `part` and `n_turns`; an ordinary conversation is one row.
-    A longer one is dealt out in sections of `section_turns` turn numbers, and a section in which
-    numbers repeat is cut into parts of that many rows. Its rows in the order of `section` and
-    `part`, nulls last, join up to the whole transcript.
+    A longer one is dealt out in sections of `section_turns` turn numbers, which are cut between
+    turns into parts of about `part_bytes`. Its rows in the order of `section` and `part`, nulls
+    last, join up to the whole transcript.
 
     Turns are in the order of their numbers, those without one last, and then of role and text.
     Null roles and texts are empty, repeated rows are kept, and null ids form one conversation.
@@ -161,6 +160,5 @@ def format_conversations(
     keys = ["conv_id", "section"]
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "turn", "role", "text")
     grouped = ordered.withColumn("group", F.to_json(F.struct(*keys))).drop("turn")
-    return grouped.mapInArrow(
-        partial(_format, template=template, part_turns=section_turns), _TRANSCRIPTS
-    )
+    assemble = partial(_format, template=template, part_bytes=part_bytes)
+    return grouped.mapInArrow(assemble, _TRANSCRIPTS)

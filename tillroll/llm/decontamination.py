@@ -191,8 +191,9 @@ def find_contamination(
     Returns `doc_id`, the smallest `item_id` found, the number of matching `windows`, and
     `verbatim`, which is false if the document matches only with other numbers, names or units.
     Such a match is void if any window in line with it breaks the item's pattern of repeated values.
-    A shorter item must appear whole; one below `min_tokens`, as a null or empty one, says too little
-    and matches nothing. Documents without an id take no part, and repeated rows count once.
+    A shorter item must appear whole; one below `min_tokens`, such as a null one, says too little
+    and matches nothing. Null texts are clean, documents without an id take no part, and repeated
+    rows count once.
     """
     if min(window, min_tokens) < 1:
         raise ValueError("a window has at least one token")

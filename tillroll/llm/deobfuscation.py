@@ -41,6 +41,8 @@ _LOOKALIKE_COST, _SPACER_COST, _REPEAT_COST = 2.0, 1.0, 1.5
 # Signs between letters are rare in plain text, though the model sees them all as word ends.
 _SIGN_COST, _INNER_SIGN_COST = 1.0, 6.0
 _NOTHING = -1
+# A longer word is decoded in pieces of this many bytes, side by side.
+_PIECE_BYTES = 256
 
 # The model's symbols: 0 for a word's edge, a to z, and 64 classes of the bytes beyond ASCII.
 _SYMBOL_OF = np.zeros(256, np.int32)
@@ -130,12 +132,15 @@ class CharacterModel:
         return cls(costs.reshape(-1, _SYMBOLS).astype(np.float32))
 
     def decode(self, spans: pa.StringArray) -> pa.StringArray:
-        """The best reading of each non-empty string. A state is the last two restored symbols."""
-        data, offsets = raw_bytes(spans)
+        """The best reading of each string. A state is the last two restored symbols."""
+        data, edges = raw_bytes(spans)
+        pieces = -(-np.diff(edges) // _PIECE_BYTES)
+        within = ranges(np.zeros_like(pieces), pieces) * _PIECE_BYTES
+        offsets = np.append(np.repeat(edges[:-1], pieces) + within, len(data))
         lengths = np.diff(offsets)
         first_arc, restored, arc_cost = _lattice(data, offsets)
-        span = np.arange(len(spans))
-        state, cost = np.zeros(len(spans), np.int64), np.zeros(len(spans))
+        span = np.arange(len(lengths))
+        state, cost = np.zeros_like(span), np.zeros(len(span))
         steps = []
         while len(span):
             place = offsets[span] + len(steps)
@@ -161,7 +166,7 @@ class CharacterModel:
             reading[offsets[span[paths]] + step] = byte[paths]
             paths = parent[paths]
         kept = reading != _NOTHING
-        return strings(reading[kept].astype(np.uint8), offsets_of(kept)[offsets])
+        return strings(reading[kept].astype(np.uint8), offsets_of(kept)[edges])
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         """The texts in lower case, with disguised words restored."""

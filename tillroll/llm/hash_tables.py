@@ -139,7 +139,7 @@ class HashTable:
             for shard, some in _shard_cuts(wanted, self.shards):
                 if shard in self.files:
                     stored_keys, stored_amounts = arrays(shard)
-                    places = np.searchsorted(stored_keys, wanted[some]).clip(max=len(stored_keys) - 1)
+                    places = np.searchsorted(stored_keys[:-1], wanted[some])
                     found = stored_keys[places] == wanted[some]
                     ranks[some] = np.where(found, places + first_rank[shard], -1)
                     amounts[:, some] = stored_amounts.take(places, 1) * found

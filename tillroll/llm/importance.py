@@ -98,10 +98,11 @@ def resample(
     `keep` is their number or, as a float, their share, rounded down. Returns one row per id:
     `doc_id`, `log_weight`, `sampling_key`, `rank` from 1 and `selected`. The noise is a hash of
     `seed` and the id, so a retried task draws the same. Ties go to the smaller id. Null and empty
-    texts have the log weight 0, a repeated id has its greatest, and rows without an id take no part.
+    texts have the log weight 0, and a repeated id its greatest. Rows without an id take no part.
     """
     texts = docs.select(id_of(id_column), text_of(text_column)).where("doc_id IS NOT NULL")
-    weighed = map_chunks(texts, partial(_weight_rows, model=model), "doc_id long, log_weight double")
+    weigh = partial(_weight_rows, model=model)
+    weighed = map_chunks(texts, weigh, "doc_id long, log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
     order = [F.col("sampling_key").desc(), F.col("doc_id")]
     with Scratch(docs.sparkSession) as scratch:

@@ -11,6 +11,7 @@ meets the wrong one with a chance of n / 2^64.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -112,6 +113,11 @@ def _store_grams(shard: int, sums: Sums, address: str, shards: int) -> Iterator[
         yield _output("shorter", **Sums.of(sums.words[1:], shorter[None]).packed(shards))
 
 
+def _new_place(address: str, name: str) -> str:
+    """A folder for one table, with the unique name that `make_mappable` needs."""
+    return f"{address}/{name}-{uuid.uuid4().hex}"
+
+
 def _table(outputs: DataFrame, address: str, shards: int, measures: int) -> tuple[HashTable, list]:
     """The table that the outputs list, and its summed tally. Only a row per shard is collected."""
     rows = outputs.where("kind = 'file'").select("shard", "stem", "size", "tally").collect()
@@ -200,9 +206,10 @@ def train_language_model(
     with Scratch(spark) as scratch:
 
         def stored(packed: DataFrame, name: str, word_type: np.dtype, measures: int) -> tuple:
-            finish = partial(_store, address=f"{address}/{name}")
+            place = _new_place(address, name)
+            finish = partial(_store, address=place)
             outputs = count(packed, word_type=word_type, measures=measures, finish=finish)
-            return _table(scratch.keep(outputs), f"{address}/{name}", shards, measures)
+            return _table(scratch.keep(outputs), place, shards, measures)
 
         words = map_chunks(texts, partial(_count_words, shards=shards), PACKED)
         vocabulary, (train_tokens, *_) = stored(words, "words", np.dtype(np.uint64), 1)
@@ -211,7 +218,7 @@ def train_language_model(
         word_type, levels = _word_type(vocabulary), []
         grams = map_chunks(texts, partial(_count_grams, vocabulary=vocabulary, order=order), PACKED)
         for length in range(order, 0, -1):
-            place = f"{address}/grams{length}"
+            place = _new_place(address, f"grams{length}")
             finish = partial(_store_grams, address=place, shards=shards)
             outputs = scratch.keep(count(grams, word_type=word_type, measures=1, finish=finish))
             table, (_, *tally) = _table(outputs, place, shards, 1)

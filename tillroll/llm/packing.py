@@ -23,7 +23,7 @@ _PLACEMENTS = """doc_id long, piece long, start long, n_tokens long,
 def training_costs(
     lengths: Sequence[int] = SEQUENCE_LENGTHS, overhead: float = 64, attention: float = 1 / 50_000
 ) -> dict[int, float]:
-    """The cost of a sequence of each length, in tokens: a fixed part, its length, and its square."""
+    """The cost of a sequence of each length, in tokens: a fixed, a linear and a quadratic part."""
     return {length: overhead + length + attention * length**2 for length in lengths}
 
 
@@ -55,8 +55,8 @@ def _pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     pieces = pieces.sort_by(order)
     bins, offsets, sizes = pack_lengths(pieces["n_tokens"].to_numpy(), costs)
     placed = {name: pieces[name] for name in ("doc_id", "piece", "start", "n_tokens")}
-    sequences = (pieces["shard"].to_numpy() << 32) + bins
-    return pa.table(placed | {"sequence_id": sequences, "offset": offsets, "sequence_length": sizes})
+    placed["sequence_id"] = (pieces["shard"].to_numpy() << 32) + bins
+    return pa.table(placed | {"offset": offsets, "sequence_length": sizes})
 
 
 def plan_sequences(
@@ -68,7 +68,7 @@ def plan_sequences(
 ) -> DataFrame:
     """Place every token of every document in a sequence of one of the lengths in `costs`.
 
-    A document is cut only where it exceeds the greatest length. Returns one row per piece: `doc_id`,
+    A document is cut only if it exceeds the greatest length. Returns a row per piece: `doc_id`,
     `piece` from 0, its `start` in the document, `n_tokens`, `sequence_id`, its `offset` there and
     the `sequence_length`. Pieces are dealt by hash into shards of about `shard_pieces`, each packed
     alone. Repeated rows are each placed, and dealt apart. Rows without an id are placed under a

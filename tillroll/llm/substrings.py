@@ -118,8 +118,9 @@ class _Anchoring:
 
         origin = flattened(passages)[0][::2] + raw_bytes(texts)[1][rows]
         shift = (origin - words.starts[words.first[:-1]])[passage]
-        kept = _without(texts, words.starts[low] + shift, words.ends[high - 1] + shift, rows[passage])
-        return [kept, np.bincount(rows[passage], high - low, len(texts)).astype(np.int64)]
+        rows = rows[passage]
+        kept = _without(texts, words.starts[low] + shift, words.ends[high - 1] + shift, rows)
+        return [kept, np.bincount(rows, high - low, len(texts)).astype(np.int64)]
 
 
 def _is_listed(hashes: np.ndarray, rows: np.ndarray, listed: pa.ListArray) -> np.ndarray:

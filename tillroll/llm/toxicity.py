@@ -160,7 +160,8 @@ def train_toxicity_model(
             return ToxicityModel(characters, {}, (toxic + 0.5) / (total + 1))
         candidates = _candidates(texts, toxic / total, max_cues)
         cues = candidates["cue"].combine_chunks()
-        found = map_chunks(texts.where("label"), partial(_cue_lists, cues=cues), "cues array<short>")
+        list_cues = partial(_cue_lists, cues=cues)
+        found = map_chunks(texts.where("label"), list_cues, "cues array<short>")
         cue, rows = flattened(found.toArrow()["cues"].combine_chunks())
 
     chances, background = _fit(rows, cue, candidates["texts"].to_numpy(), toxic, total)

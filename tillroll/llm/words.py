@@ -87,7 +87,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of each byte range: eight bytes at a time, or by XXH64 for the few long ones."""
+    """A 64-bit hash of each byte range: eight bytes at a time, or by XXH64 if it is long."""
     eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     lengths = ends - starts
     hashes = (lengths + (seed << 32)).view(np.uint64)
