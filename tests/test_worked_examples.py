@@ -92,7 +92,8 @@ def test_a_shifted_delivery_is_held_whole_and_every_row_lands_once(spark, store)
 
 
 def test_erasure_leaves_no_trace_of_dormant_accounts_and_is_final(spark, store, tmp_path):
-    seen = [("Kept", 0), (" kept ", 10), ("gone", 9), ("GONE", None), ("due", 0), (None, 0), ("", 0)]
+    seen = [("Kept", 0), (" kept ", 10), ("gone", 9), ("GONE", None), ("due", 0)]
+    seen += [(None, 0), ("", 0)]
     orders = orders_of(spark, [order(*visit, address_id=7) for visit in seen])
     pending = [from_records(spark, [{"customer_id": "DUE "}], STAGED_SCHEMA)]
 
@@ -125,7 +126,7 @@ def test_cohorts_and_flows(spark):
         *((day(7), age, 1, active) for age, active in enumerate([1, 0, 0])),
     ]
     flows = retention.customer_flows(orders)
-    kinds = [name for kind in ("new", "retained", "reactivated", "lapsed") for name in flows.columns if kind in name]
+    kinds = ("new_customers", "retained", "reactivated", "lapsed")
     assert rows_of(flows.select("week_start", *kinds)) == [
         (day(0), 2, 0, 0, 0),
         (day(7), 1, 1, 0, 1),

@@ -70,7 +70,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back the weekly exports whose mix has shifted from the store's, and report the drift."""
     store = new_store(spark, "gated")
-    baseline = tables.order_history(spark, data_dir).where(F.col("dt").between(*tables.BASELINE_DAYS))
+    is_recent = F.col("dt").between(*tables.BASELINE_DAYS)
+    baseline = tables.order_history(spark, data_dir).where(is_recent)
     gate.gate_deliveries(store, tables.raw_orders(spark, data_dir), baseline)
     return store.read(gate.DRIFT_REPORT)
 

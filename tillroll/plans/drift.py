@@ -40,7 +40,7 @@ def _deciles(baseline: DataFrame) -> dict[str, list]:
 
 
 def _bin_counts(orders: DataFrame, keys: Sequence[str], cuts: dict[str, list]) -> DataFrame:
-    """Rows per column and bin. A text is its own bin, and a number's is how many cuts it exceeds."""
+    """Rows per column and bin. A text is its own bin; a number's is how many cuts it exceeds."""
 
     def band(name: str) -> Column:
         above = sum(((F.col(name) > cut).cast("int") for cut in cuts[name]), F.lit(0))

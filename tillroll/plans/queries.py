@@ -306,5 +306,6 @@ def reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fortnight's effect of the discount offer on revenue, profit and discount."""
-    campaign, orders = tables.discount_trials(spark, data_dir), tables.order_history(spark, data_dir)
+    campaign = tables.discount_trials(spark, data_dir)
+    orders = tables.order_history(spark, data_dir)
     return trials.trial_readout(campaign, orders, *tables.BASELINE_DAYS)

@@ -26,7 +26,7 @@ def reorder_survival(orders: DataFrame) -> DataFrame:
         "dt",
         F.lead("dt").over(own).alias("next_dt"),
     )
-    # Finished waits need only their length; the others keep their start until the last day is known.
+    # Unfinished waits keep their start until the table's last day is known.
     counts = materialise(
         waits.groupBy(
             "first_wait",

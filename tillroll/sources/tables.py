@@ -39,5 +39,5 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A randomised campaign: per account and fortnight `dt`, whether it was `offered` and totals."""
+    """A randomised campaign: for each account and fortnight `dt`, `offered` and its totals."""
     return read_table(spark, data_dir, "discount_trials")
