@@ -1,8 +1,9 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
 The classifier is a noisy OR: each cue, a word or the start of one, makes a text toxic with its own
-chance. One slur therefore weighs as much in a long text as in a short one. In fitting, cues compete
-to explain the toxic texts, which silences harmless words that only happen to appear in them.
+chance. In fitting, cues compete to explain the toxic texts, which silences harmless words that only
+happen to appear in them. A long text is likelier to hold a cue by accident, so the cues' odds fall
+with its length: enough to doubt a weak cue, but not to hide a clear slur.
 """
 
 from dataclasses import dataclass
@@ -117,13 +118,17 @@ class ToxicityModel:
     characters: CharacterModel
     cues: dict[str, float]
     background: float
+    usual_bytes: float = 1.0
 
     def scores(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The column `score` of these texts."""
         known = pa.array(list(self.cues), pa.string())
-        _, rows, cue = _cues(self.characters.restore(texts), known)
-        harmless = np.log1p(-np.array(list(self.cues.values())))[cue]
-        return [-np.expm1(np.log1p(-self.background) + np.bincount(rows, harmless, len(texts)))]
+        restored = self.characters.restore(texts)
+        _, rows, cue = _cues(restored, known)
+        evidence = -np.log1p(-np.array(list(self.cues.values())))[cue]
+        odds = np.expm1(np.bincount(rows, evidence, len(texts)).clip(max=100))
+        odds *= 2 / (1 + pc.binary_length(restored).to_numpy() / self.usual_bytes)
+        return [1 - (1 - self.background) / (1 + odds)]
 
 
 def train_toxicity_model(
@@ -155,7 +160,9 @@ def train_toxicity_model(
         )
         distinct = sample.groupBy("text").agg(F.max("label").alias("label"))
         texts = scratch.keep(map_chunks(distinct, restored, "label boolean, text string"))
-        total, toxic = texts.agg(F.count("label"), F.count_if("label")).first()
+        total, toxic, usual_bytes = texts.agg(
+            F.count("label"), F.count_if("label"), F.exp(F.avg(F.log1p(F.octet_length("text"))))
+        ).first()
         if not 0 < toxic < total:
             return ToxicityModel(characters, {}, (toxic + 0.5) / (total + 1))
         candidates = _candidates(texts, toxic / total, max_cues)
@@ -167,7 +174,7 @@ def train_toxicity_model(
     chances, background = _fit(rows, cue, candidates["texts"].to_numpy(), toxic, total)
     fitted = zip(cues.to_pylist(), chances.tolist())
     learned = {name: chance for name, chance in fitted if chance > 1e-4}
-    return ToxicityModel(characters, learned, background)
+    return ToxicityModel(characters, learned, background, usual_bytes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
