@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder has this file or subfolder."""
         return self._fs.exists(self._resolve(name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._resolve("")).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones that Spark ignores too."""
         if not self.exists(subfolder):
