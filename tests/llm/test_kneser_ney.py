@@ -5,6 +5,7 @@ from math import log10
 import pytest
 
 from tests.llm.corpus import ascii_lower, docs_of, odd_rows, words_of
+from tillroll.llm import array_files
 from tillroll.llm.kneser_ney import (
     estimate_discounts,
     load_language_model,
@@ -93,3 +94,14 @@ def test_a_model_of_nothing_knows_one_token(spark, tmp_path):
     model = train_language_model(docs_of(spark, []), str(tmp_path))
     (row,) = score_texts(docs_of(spark, [(1, "a b")]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
+
+
+def test_a_model_in_a_folder_that_is_not_mounted_is_copied_if_small(spark, tmp_path, monkeypatch):
+    docs = docs_of(spark, [(1, "a b"), (2, "b")])
+    monkeypatch.setattr(array_files, "_is_mounted", lambda address: False)
+    model = train_language_model(docs, str(tmp_path), order=1)
+    chance = plain_model(["a b", "b"], 1)
+    (row,) = score_texts(docs.where("doc_id = 2"), model).collect()
+    assert row.score == pytest.approx(log10(chance(("b",)) * chance(("\n",))))
+    with pytest.raises(ValueError, match="too large"):
+        array_files.make_mappable(spark, model.vocabulary.address, max_copy_bytes=1)

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from tillroll.sources.filesystem import Folder
 
+MAX_COPY_BYTES = 8 << 30
+
 
 def full_address(spark: SparkSession, folder: str) -> str:
     """The folder as a URI, since tasks do not know Spark's default file system."""
@@ -35,13 +37,16 @@ def _is_mounted(address: str) -> bool:
     return address.startswith("file:")
 
 
-def make_mappable(spark: SparkSession, address: str) -> None:
-    """Only a mounted folder can be mapped in place; have Spark copy any other to the executors.
+def make_mappable(spark: SparkSession, address: str, max_copy_bytes: int = MAX_COPY_BYTES) -> None:
+    """A mounted folder of any size is mapped in place. Have Spark copy any other to the executors.
 
     Spark knows such copies by the folder's name, which must therefore be unique.
     """
-    if not _is_mounted(address) and Folder(spark, address).exists(""):
-        spark.sparkContext.addFile(address, recursive=True)
+    if _is_mounted(address) or not (folder := Folder(spark, address)).exists(""):
+        return
+    if folder.size() > max_copy_bytes:
+        raise ValueError(f"{address} is too large to copy; mount it and use its file: address")
+    spark.sparkContext.addFile(address, recursive=True)
 
 
 def map_array(address: str, stem: str, name: str) -> np.ndarray:

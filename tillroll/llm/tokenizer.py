@@ -16,7 +16,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The content of a rank file. It travels with the tasks, so only the driver needs the file."""
+    """The content of a rank file. It travels with the tasks, so executors do not need the file."""
 
     rank_file: bytes
     pattern: str = SPLIT_PATTERN

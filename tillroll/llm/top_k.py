@@ -90,15 +90,14 @@ def top_k_inner_product(
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    spark = candidates.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(candidates.sparkSession) as scratch:
         asked, blocks = _dealt(
             scratch.keep(_usable(queries, id_column, vector_column)), "block", block_rows
         )
         offered, shards = _dealt(
             scratch.keep(_usable(candidates, id_column, vector_column)), "shard", shard_rows
         )
-        best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        best = asked.limit(0).selectExpr("id query_id", "0 rank", "id vec_id", "0D score")
         wave = range(1)
         while wave:
             floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")

@@ -37,7 +37,7 @@ _STEM_LENGTHS = range(4, 9)
 _PRIOR_TEXTS = 1.5
 # Other cues count this much against a cue. At 1, a slur that always came with others would be lost.
 _RIVALRY = 0.25
-_ROUNDS = 150
+_ITERATIONS = 150
 
 
 def _cues(texts: pa.StringArray, known: pa.StringArray | None = None) -> tuple:
@@ -102,7 +102,7 @@ def _fit(rows: np.ndarray, cue: np.ndarray, seen: np.ndarray, toxic: int, total:
     `rows` and `cue` list the cues of the toxic texts, and `seen` counts each cue's texts.
     """
     chances, background = np.full(len(seen), 0.1), 0.01
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         base, own = np.log1p(-background), np.log1p(-chances)[cue]
         together = np.bincount(rows, own, toxic)
         credit = -1 / np.expm1(base + own + _RIVALRY * (together[rows] - own))
@@ -144,7 +144,7 @@ def train_toxicity_model(
 
     `labels` has `id_column` and `label_column`, which is 1 for toxic; see `labelled_texts`. Copies
     of a text count once. Without labels of both kinds there are no cues, and every text gets the
-    smoothed share of toxic labels, 0.5 if there are none. The driver holds one 2-byte number for
+    smoothed share of toxic labels, 0.5 if there are none. Fitting collects one 2-byte number for
     each of up to `max_cues` cues of each sampled toxic text.
     """
     if not 0 < max_cues < 2**15:
