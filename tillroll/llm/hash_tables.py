@@ -100,7 +100,8 @@ def sum_shards(
     def reduce_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from finish(key[0].as_py(), _merge(batches, word_type, measures))
 
-    return packed.repartition(shards, "shard").groupBy("shard").applyInArrow(reduce_shard, schema)
+    by_shard = packed.repartitionById(shards, "shard").groupBy("shard")
+    return by_shard.applyInArrow(reduce_shard, schema)
 
 
 @dataclass(frozen=True)
