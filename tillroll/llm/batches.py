@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tillroll.functions.columns import find_field, quoted
-from tillroll.operators.joins import lookup
 
 # Arrays derived from a chunk take some twenty times its size. A longer text is a chunk of its own.
 CHUNK_BYTES = 4 << 20
@@ -92,13 +91,6 @@ def add_columns(
     return source.mapInArrow(extend, result).toDF(*(frame.columns[n] for n in kept), *added.names)
 
 
-def without_ids(docs: DataFrame, rejected: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id is not in the column `doc_id` of `rejected`."""
-    key = spare_name(docs, "key")
-    keyed = docs.withColumn(key, id_of(id_column))
-    return lookup(keyed, rejected.select(id_of("doc_id", key)), [key], "left_anti").drop(key)
-
-
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which any of the keys differs from its predecessor, and the first."""
     changed = np.zeros(len(keys[0]), bool)

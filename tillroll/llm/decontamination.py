@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, chunks, id_of, lists, offsets_of, text_of, without_ids
+from tillroll.llm.batches import Batches, chunks, id_of, lists, offsets_of, spare_name, text_of
 from tillroll.llm.words import (
     DIGITS,
     LETTERS,
@@ -233,4 +233,6 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` does not list, with their columns as they were."""
     found = find_contamination(docs, benchmark, id_column=id_column, **options)
-    return without_ids(docs, found, id_column)
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, id_of(id_column))
+    return lookup(keyed, found.select(id_of("doc_id", key)), [key], "left_anti").drop(key)

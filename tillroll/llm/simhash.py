@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_of, map_chunks, ranges, spare_name, text_of, without_ids
+from tillroll.llm.batches import id_of, map_chunks, ranges, spare_name, text_of
 from tillroll.llm.hamming import linked_groups
 from tillroll.llm.words import Words
 from tillroll.operators.joins import lookup
@@ -98,5 +98,7 @@ def drop_near_duplicates(
     # Ranking under a filter on the rank drops repeated rows before the shuffle.
     first = F.row_number().over(Window.partitionBy(key).orderBy(text_of(text_column)))
     single = docs.where(key.isNotNull()).withColumn(rank, first).where(F.col(rank) == 1).drop(rank)
-    kept = without_ids(single, copies.where("doc_id != component_id"), id_column)
+    # No id is hot any more, so a plain join will do, and it reuses the ranking's shuffle.
+    rejected = copies.where("doc_id != component_id").select(F.col("doc_id").alias(rank))
+    kept = single.join(rejected, key == F.col(rank), "left_anti")
     return kept.union(docs.where(key.isNull()))
