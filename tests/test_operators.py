@@ -148,6 +148,19 @@ def test_exact_quantiles_agree_with_sorting(spark):
     }
 
 
+def test_exact_quantiles_of_one_crowded_band_cross_slices(spark):
+    amount = (10**12 + F.col("id") * 7 % 9000).alias("amount")
+    frame = spark.range(9000).select(F.lit("hot").alias("key"), amount)
+    fractions = {name: Fraction(name) for name in ("0", "1/4", "1/2", "8/9", "1")}
+    many_slices = {
+        "spark.sql.shuffle.partitions": "9",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_slices):
+        found = rows_of(exact_quantiles(frame, ["key"], "amount", fractions))
+    assert found == [("hot", 9000, *(10**12 + step for step in (0, 2249, 4499, 7999, 8999)))]
+
+
 @pytest.mark.parametrize("edges_per_chunk", [7, 10_000])
 def test_components_follow_long_chains_and_hubs(spark, edges_per_chunk):
     rng = random.Random(5)

@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size, without sorting them.
 
 A first pass counts each group's values in narrow logarithmic bands, which shows the band that
-holds each wanted position. A second pass counts the distinct values of those few bands only.
+holds each wanted position. A second pass counts the distinct values of those few bands only, and
+ranks them in slices, so that a band may hold any number of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import row_count
 from tillroll.operators.joins import lookup
+from tillroll.operators.ordered import SLICE, slice_in_order
 from tillroll.sources.scratch import leaves_only_result, materialise
 
 # Bands are under 1% wide, and about 9,000 of them cover all amounts of money.
@@ -29,6 +31,19 @@ def _position(fraction: Fraction, rows: Column) -> Column:
     return F.greatest(F.call_function("div", scaled, F.lit(fraction.denominator)), F.lit(1))
 
 
+def _with_reach(counts: DataFrame, band_keys: Sequence[str]) -> DataFrame:
+    """Add `_reach`: how many rows of the group have this `_value` or a smaller one."""
+    sliced, cell = slice_in_order(counts, [*band_keys, "_value"]), [*band_keys, SLICE]
+    along_slices = Window.partitionBy(*band_keys).orderBy(SLICE)
+    earlier = sliced.groupBy(*cell).agg(F.sum("_rows").alias("_rows"))
+    earlier = earlier.select(
+        *cell, (F.sum("_rows").over(along_slices) - F.col("_rows")).alias("_earlier")
+    )
+    so_far = F.sum("_rows").over(Window.partitionBy(*cell).orderBy("_value"))
+    placed = lookup(sliced, earlier, cell, "inner")
+    return placed.withColumn("_reach", F.col("_below") + F.col("_earlier") + so_far)
+
+
 @leaves_only_result
 def exact_quantiles(
     frame: DataFrame,
@@ -65,8 +80,7 @@ def exact_quantiles(
     counts = candidates.groupBy(*band_keys, count_name, "_below", "_value").agg(
         row_count().alias("_rows")
     )
-    in_band = Window.partitionBy(*band_keys).orderBy("_value")
-    ranked = counts.withColumn("_reach", F.col("_below") + F.sum("_rows").over(in_band))
+    ranked = _with_reach(counts, band_keys)
     return ranked.groupBy(*keys, count_name).agg(
         *(
             F.min(F.when(F.col("_reach") >= position, F.col("_value"))).alias(name)
