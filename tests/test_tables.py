@@ -1,0 +1,14 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import plan_of, rows_of
+from tillroll.sources.tables import read_spread
+
+
+@pytest.mark.parametrize("files, shuffled", [(1, True), (4, False)])
+def test_only_a_table_of_too_few_row_groups_is_dealt_to_the_cores(spark, tmp_path, files, shuffled):
+    spark.range(0, 100, numPartitions=files).write.parquet(f"{tmp_path}/numbers.parquet")
+    numbers = read_spread(spark, str(tmp_path), "numbers")
+    assert ("Exchange" in plan_of(numbers)) == shuffled
+    assert rows_of(numbers) == [(n,) for n in range(100)]
+    assert numbers.select(F.spark_partition_id()).distinct().count() == 4
