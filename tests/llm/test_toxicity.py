@@ -6,7 +6,13 @@ import pytest
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import rows_of, table
 from tillroll.llm import deobfuscation
-from tillroll.llm.toxicity import drop_toxic, restore_texts, score_toxicity, train_toxicity_model
+from tillroll.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    restore_texts,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tillroll.llm.words import raw_bytes
 
 LABELS = "doc_id long, toxic int"
@@ -62,6 +68,14 @@ def test_one_disguised_word_in_a_long_text_is_caught(spark, model):
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs_of(spark, odd_rows()))
 
 
+def test_each_inflection_of_a_stem_is_a_hit_and_a_repeated_word_is_not(model):
+    one_stem = ToxicityModel(model.characters, {"dolt": 0.5}, background=0, usual_bytes=17)
+    # Made-up insults, all of the usual length.
+    texts = ["dolts hello hello", "dolts dolts dolts", "dolts dolty hello", "dolts dolty dolta"]
+    (scores,) = one_stem.scores(pa.array(texts))
+    assert scores.tolist() == pytest.approx([0.5, 0.5, 0.75, 0.875])
+
+
 def test_without_labels_nothing_is_rejected(spark):
     model = train_toxicity_model(docs_of(spark, []), table(spark, [], LABELS))
     scored = score_toxicity(docs_of(spark, odd_rows()), model)

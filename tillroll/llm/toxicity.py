@@ -1,9 +1,10 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
 The classifier is a noisy OR: each cue, a word or the start of one, makes a text toxic with its own
-chance. In fitting, cues compete to explain the toxic texts, which silences harmless words that only
-happen to appear in them. A long text is likelier to hold a cue by accident, so the cues' odds fall
-with its length: enough to doubt a weak cue, but not to hide a clear slur.
+chance, and a start does so once for each of its inflections in the text. In fitting, cues compete
+to explain the toxic texts, which silences harmless words that only happen to appear in them. A long
+text is likelier to hold a cue by accident, so the cues' odds fall with its length: enough to doubt
+a weak cue, but not to hide a clear slur.
 """
 
 from dataclasses import dataclass
@@ -41,10 +42,11 @@ _ITERATIONS = 150
 
 
 def _cues(texts: pa.StringArray, known: pa.StringArray | None = None) -> tuple:
-    """A list of cues, and each text's distinct ones as sorted pairs of text and index in the list.
+    """A list of cues, and sorted triples: a text, a cue's index in the list, and its hits there.
 
-    A cue is a word followed by a space, or a stem: first letters after which the word goes on. If
-    `known` is given, it is the list, and other cues are ignored.
+    A cue is a word followed by a space, or a stem: first letters after which the word goes on. Each
+    distinct word of a text that has it is one hit. If `known` is given, it is the list, and other
+    cues are ignored.
     """
     words = Words.of(texts, _LETTER_RUNS)
     distinct, index = words.vocabulary()
@@ -60,52 +62,59 @@ def _cues(texts: pa.StringArray, known: pa.StringArray | None = None) -> tuple:
 
     def distinct_pairs(rows: np.ndarray, items: np.ndarray, limit: int) -> tuple:
         pairs = np.sort(rows * limit + items)
-        return np.divmod(pairs[run_starts(pairs)], max(limit, 1))
+        starts = run_starts(pairs)
+        return *np.divmod(pairs[starts], max(limit, 1)), np.diff(starts, append=len(pairs))
 
     useful = (numbers >= 0).any(0)[index]
-    rows, word = distinct_pairs(words.rows()[useful], index[useful], len(distinct))
+    rows, word, _ = distinct_pairs(words.rows()[useful], index[useful], len(distinct))
     rows, cue = np.tile(rows, len(numbers)), numbers[:, word].ravel()
     return known, *distinct_pairs(rows[cue >= 0], cue[cue >= 0], len(known))
 
 
 def _cue_counts(chunk: pa.RecordBatch) -> dict:
-    cues, rows, cue = _cues(chunk["text"])
+    cues, rows, cue, hits = _cues(chunk["text"])
     toxic = chunk["label"].to_numpy(zero_copy_only=False)[rows]
     return {
         "cue": cues,
-        "texts": np.bincount(cue, minlength=len(cues)),
-        "toxic": np.bincount(cue[toxic], minlength=len(cues)),
+        "hits": np.bincount(cue, hits, len(cues)).astype(np.int64),
+        "toxic": np.bincount(cue, hits * toxic, len(cues)).astype(np.int64),
+        "toxic_texts": np.bincount(cue[toxic], minlength=len(cues)),
     }
 
 
 def _cue_lists(chunk: pa.RecordBatch, cues: pa.StringArray) -> dict:
-    _, rows, cue = _cues(chunk["text"], cues)
+    _, rows, cue, hits = _cues(chunk["text"], cues)
     offsets = offsets_of(np.bincount(rows, minlength=len(chunk)))
-    return {"cues": lists(cue.astype(np.int16), offsets)}
+    return {
+        "cues": lists(cue.astype(np.int16), offsets),
+        "hits": lists(hits.astype(np.int32), offsets),
+    }
 
 
 def _candidates(texts: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
-    """The cues whose texts are toxic most significantly more often than texts in general."""
-    counts = map_chunks(texts, _cue_counts, "cue string, texts long, toxic long").groupBy("cue")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    share = F.col("toxic") / F.col("texts")
+    """The cues whose hits are in toxic texts most significantly more often than by chance."""
+    counts = map_chunks(texts, _cue_counts, "cue string, hits long, toxic long, toxic_texts long")
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    share = F.col("toxic") / F.col("hits")
     evidence = F.col("toxic") * F.log(share / toxic_share) + F.coalesce(
-        (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0)
+        (F.col("hits") - F.col("toxic")) * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0)
     )
-    likely = counts.where((F.col("toxic") >= 2) & (share > toxic_share))
+    likely = counts.where((F.col("toxic_texts") >= 2) & (share > toxic_share))
     return likely.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()
 
 
-def _fit(rows: np.ndarray, cue: np.ndarray, seen: np.ndarray, toxic: int, total: int) -> tuple:
+def _fit(found: pa.Table, seen: np.ndarray, total: int) -> tuple[np.ndarray, float]:
     """Each cue's chance and the chance without any, by expectation maximisation.
 
-    `rows` and `cue` list the cues of the toxic texts, and `seen` counts each cue's texts.
+    `found` has the `cues` and `hits` of each toxic text, and `seen` each cue's hits in all texts.
     """
+    cue, rows = flattened(found["cues"].combine_chunks())
+    hits, _ = flattened(found["hits"].combine_chunks())
     chances, background = np.full(len(seen), 0.1), 0.01
     for _ in range(_ITERATIONS):
         base, own = np.log1p(-background), np.log1p(-chances)[cue]
-        together = np.bincount(rows, own, toxic)
-        credit = -1 / np.expm1(base + own + _RIVALRY * (together[rows] - own))
+        together = np.bincount(rows, own * hits, len(found))
+        credit = -hits / np.expm1(base + own + _RIVALRY * (together[rows] - own))
         chances = chances * np.bincount(cue, credit, len(seen)) / (seen + _PRIOR_TEXTS)
         background = (background * (-1 / np.expm1(base + together)).sum() + 0.5) / (total + 1)
     return chances, float(background)
@@ -124,8 +133,8 @@ class ToxicityModel:
         """The column `score` of these texts."""
         known = pa.array(list(self.cues), pa.string())
         restored = self.characters.restore(texts)
-        _, rows, cue = _cues(restored, known)
-        evidence = -np.log1p(-np.array(list(self.cues.values())))[cue]
+        _, rows, cue, hits = _cues(restored, known)
+        evidence = -np.log1p(-np.array(list(self.cues.values())))[cue] * hits
         odds = np.expm1(np.bincount(rows, evidence, len(texts)).clip(max=100))
         odds *= 2 / (1 + pc.binary_length(restored).to_numpy() / self.usual_bytes)
         return [1 - (1 - self.background) / (1 + odds)]
@@ -144,7 +153,7 @@ def train_toxicity_model(
 
     `labels` has `id_column` and `label_column`, which is 1 for toxic; see `labelled_texts`. Copies
     of a text count once. Without labels of both kinds there are no cues, and every text gets the
-    smoothed share of toxic labels, 0.5 if there are none. Fitting collects one 2-byte number for
+    smoothed share of toxic labels, 0.5 if there are none. Fitting collects six bytes for
     each of up to `max_cues` cues of each sampled toxic text.
     """
     if not 0 < max_cues < 2**15:
@@ -168,10 +177,10 @@ def train_toxicity_model(
         candidates = _candidates(texts, toxic / total, max_cues)
         cues = candidates["cue"].combine_chunks()
         list_cues = partial(_cue_lists, cues=cues)
-        found = map_chunks(texts.where("label"), list_cues, "cues array<short>")
-        cue, rows = flattened(found.toArrow()["cues"].combine_chunks())
+        schema = "cues array<short>, hits array<int>"
+        found = map_chunks(texts.where("label"), list_cues, schema).toArrow()
 
-    chances, background = _fit(rows, cue, candidates["texts"].to_numpy(), toxic, total)
+    chances, background = _fit(found, candidates["hits"].to_numpy(), total)
     fitted = zip(cues.to_pylist(), chances.tolist())
     learned = {name: chance for name, chance in fitted if chance > 1e-4}
     return ToxicityModel(characters, learned, background, usual_bytes)
