@@ -17,7 +17,7 @@ from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.tokenizer import Tokenizer
 from tillroll.llm.toxicity import drop_toxic, train_toxicity_model
 from tillroll.sources.scratch import leaves_only_result, materialise
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_spread, read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    return _apply_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+    return _apply_stages(read_spread(spark, sf_dir, "documents"), sf_dir)

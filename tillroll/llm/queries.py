@@ -15,11 +15,11 @@ from tillroll.llm.tokenizer import Tokenizer
 from tillroll.llm.top_k import top_k_inner_product
 from tillroll.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from tillroll.sources.scratch import Scratch, new_work_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_spread, read_table
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_spread(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def _fold(folds: int) -> Column:
