@@ -68,6 +68,23 @@ def test_one_disguised_word_in_a_long_text_is_caught(spark, model):
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs_of(spark, odd_rows()))
 
 
+def test_one_sign_or_doubled_letter_hides_no_insult_and_makes_none(spark, model):
+    # Made-up insults, deliberately misspelled or joined to another word, and harmless lookalikes.
+    toxic = ["id-iot", "lo.ser", "stu_pid", "idiiot", "looser", "you-idiot", "so.stupid"]
+    clean = ["well-known", "hello-hello", "e.g. a.b", "snake_case", "coffee"]
+    rows = [(n, f"{prose(n, 30, 300)} {word} so") for n, word in enumerate(toxic + clean)]
+    kept = drop_toxic(docs_of(spark, rows), model)
+    assert rows_of(kept.select("doc_id", "text")) == rows[len(toxic) :]
+
+
+def test_a_second_reading_follows_the_word_as_it_was_written(model):
+    # Made-up, deliberately corrupted words.
+    texts = pa.array(["an id-iot", "1d10t", "plain", ""])
+    assert model.characters.restore(texts).to_pylist() == ["an id-iot", "idiot", "plain", ""]
+    both = model.characters.restore(texts, second_readings=True)
+    assert both.to_pylist() == ["an id-iot idiot", "idiot", "plain", ""]
+
+
 def test_each_inflection_of_a_stem_is_a_hit_and_a_repeated_word_is_not(model):
     one_stem = ToxicityModel(model.characters, {"dolt": 0.5}, background=0, usual_bytes=17)
     # Made-up insults, all of the usual length.

@@ -58,6 +58,8 @@ _AMBIGUOUS = "|".join(
         *(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz"),
     ]
 )
+# One sign or one doubled letter may be a disguise, as in "id-iot", or meant, as in "you-idiot".
+_DOUBTFUL = "|".join([r"\pL[._-]\pL", *(letter * 2 for letter in "abcdefghijklmnopqrstuvwxyz")])
 
 
 def _plain(texts: pa.StringArray) -> pa.StringArray:
@@ -168,16 +170,26 @@ class CharacterModel:
         kept = reading != _NOTHING
         return strings(reading[kept].astype(np.uint8), offsets_of(kept)[edges])
 
-    def restore(self, texts: pa.StringArray) -> pa.StringArray:
-        """The texts in lower case, with disguised words restored."""
+    def restore(self, texts: pa.StringArray, second_readings: bool = False) -> pa.StringArray:
+        """The texts in lower case, with disguised words restored.
+
+        Letters alone cannot tell whether one inner sign or one doubled letter is a disguise, so
+        such a word stays. With `second_readings`, its best reading follows it where that differs.
+        """
         texts = _plain(texts)
         spans = _with_spaced_words_joined(Words.of(texts))
         distinct, index = spans.vocabulary()
         ambiguous = pc.match_substring_regex(distinct, _AMBIGUOUS)
-        readings = self.decode(distinct.filter(ambiguous))
-        ambiguous = ambiguous.to_numpy(zero_copy_only=False)
-        chosen = np.flatnonzero(ambiguous[index])
-        replacements = readings.take(offsets_of(ambiguous)[index[chosen]])
+        searched = ambiguous
+        if second_readings:
+            searched = pc.or_(ambiguous, pc.match_substring_regex(distinct, _DOUBTFUL))
+        seen = distinct.filter(searched)
+        best = self.decode(seen)
+        alone = pc.or_(ambiguous.filter(searched), pc.equal(seen, best))
+        readings = pc.if_else(alone, best, pc.binary_join_element_wise(seen, best, " "))
+        searched = searched.to_numpy(zero_copy_only=False)
+        chosen = np.flatnonzero(searched[index])
+        replacements = readings.take(offsets_of(searched)[index[chosen]])
         return splice(texts, spans.starts[chosen], spans.ends[chosen], replacements)
 
 

@@ -132,7 +132,7 @@ class ToxicityModel:
     def scores(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The column `score` of these texts."""
         known = pa.array(list(self.cues), pa.string())
-        restored = self.characters.restore(texts)
+        restored = self.characters.restore(texts, second_readings=True)
         _, rows, cue, hits = _cues(restored, known)
         evidence = -np.log1p(-np.array(list(self.cues.values())))[cue] * hits
         odds = np.expm1(np.bincount(rows, evidence, len(texts)).clip(max=100))
@@ -161,7 +161,8 @@ def train_toxicity_model(
     characters = train_character_model(docs, text_column)
 
     def restored(chunk: pa.RecordBatch) -> dict:
-        return {"label": chunk["label"], "text": characters.restore(chunk["text"])}
+        text = characters.restore(chunk["text"], second_readings=True)
+        return {"label": chunk["label"], "text": text}
 
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_texts(
@@ -204,7 +205,7 @@ def drop_toxic(
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
-    """Add `restored`: the text as the classifier reads it, in lower case and undisguised."""
+    """Add `restored`: the text in lower case and undisguised, with one reading of each word."""
     return add_columns(
         docs, text_column, lambda: lambda texts: [model.restore(texts)], "restored string"
     )
