@@ -14,19 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for costly work on each row: the same rows, dealt so that they occupy the cores.
-
-    Spark cannot split a row group. A table with so few that over half the cores would idle is
-    shuffled to all of them, which moves less than one row group per core. Any other stays in place.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if 2 * len(table.inputFiles()) >= cores:
-        return table
-    busy = table.select(F.spark_partition_id()).distinct().count()
-    return table if 2 * busy >= cores else table.repartition(cores)
-
-
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order store. No key is enforced, and any column may be null."""
     return read_table(spark, data_dir, "order_history")
