@@ -71,9 +71,13 @@ class Scratch:
         self._spark = spark
         self._path = new_work_folder(spark, "scratch")
 
+    def new_folder(self) -> str:
+        """An unused path for files that are needed only inside the block."""
+        return f"{self._path}/{uuid.uuid4().hex}"
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute a table now, for reading any number of times inside the block."""
-        return _write_and_read(self._spark, frame, f"{self._path}/{uuid.uuid4().hex}")
+        return _write_and_read(self._spark, frame, self.new_folder())
 
     @contextmanager
     def collecting(self) -> Iterator[None]:
