@@ -1,8 +1,26 @@
+import os
+
 import pytest
+import tokenizers
 
+from tillroll.llm import bpe
 from tillroll.llm.tokenizer import Tokenizer
 
 
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.load()
+
+
+@pytest.fixture(scope="session")
+def encoding():
+    return bpe.BytePairEncoding.load()
+
+
+@pytest.fixture(scope="session")
+def library():
+    """The `tokenizers` library on the same file, by whether it sees special tokens in texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_FILE)
+    both = {special: tokenizers.Tokenizer.from_file(path) for special in (True, False)}
+    both[False].encode_special_tokens = True
+    return both

@@ -1,9 +1,11 @@
 """Made-up documents, ordinary and odd, and plain ways to read them."""
 
+import hashlib
 import random
 import re
 import string
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import table
@@ -25,6 +27,17 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def tricky_texts() -> st.SearchStrategy[list[str]]:
+    """Lists of texts from the pieces on which tokenizers' splitting rules turn."""
+    pieces = [*"  \n\t\xa0\x85\x1c'stredvlm7!é東🙂▁", "'re", "'ll", "the", "<|endoftext|>", "<|"]
+    text = st.lists(st.sampled_from(pieces) | st.characters(codec="utf-8")).map("".join)
+    return st.lists(text | st.text("'srel \n!"), max_size=8)
+
+
 def odd_rows() -> list[tuple]:
     """Null, empty, blank, non-ASCII and very long texts, a repeated row, and one without an id."""
     return [

@@ -38,13 +38,18 @@ def spans_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The same rows in batches with at most `CHUNK_BYTES` in their column `text`."""
+def slices_of(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batches:
+    """The same rows in batches that have at most `limit` bytes in a column, or one row."""
     for batch in batches:
-        for rows in spans_of_weight(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for rows in spans_of_weight(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]
 
 
+def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The same rows in batches with at most `CHUNK_BYTES` in their column `text`."""
+    return slices_of(batches, "text", CHUNK_BYTES)
+
+
 def map_chunks(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str
 ) -> DataFrame:
@@ -54,6 +59,24 @@ def map_chunks(
     )
 
 
+def group_starts(keys: pa.Array) -> np.ndarray:
+    """`run_starts` for an Arrow column of any type, which has rows and no nulls."""
+    return np.flatnonzero(np.append(True, mask_of(pc.not_equal(keys[1:], keys[:-1]))))
+
+
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Regroup batches that are sorted by a column, so that no run of equal keys is cut."""
+    held = []
+    for batch in filter(len, batches):
+        last = group_starts(batch[key])[-1]
+        if last or (held and held[-1][key][-1] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A variant of the name that no column of the table has."""
     return name if find_field(frame, name) is None else spare_name(frame, f"_{name}")
@@ -111,6 +134,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def rows_at(offsets: np.ndarray) -> np.ndarray:
+    """For each element of consecutive segments, the number of its segment."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def mask_of(flags: pa.BooleanArray) -> np.ndarray:
+    """Arrow's booleans, without nulls, as NumPy's."""
+    return flags.to_numpy(zero_copy_only=False)
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A list column whose rows are the slices of `values` between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

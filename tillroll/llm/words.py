@@ -1,5 +1,6 @@
 """Words of many texts at once: their places in an Arrow buffer, and hashes of their sequences."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillroll.llm.batches import offsets_of, ranges
+from tillroll.llm.batches import lists, offsets_of, ranges
 
 SPACES = b" \t\n\v\f\r"
 DIGITS = b"0123456789"
@@ -48,6 +49,31 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
     return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
 
 
+def blobs(rows: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of an array's rows between consecutive offsets."""
+    row_bytes = rows.itemsize * int(np.prod(rows.shape[1:]))
+    return strings(rows.ravel().view(np.uint8), offsets * row_bytes).view(pa.binary())
+
+
+def concatenated(pieces: pa.Array, offsets: np.ndarray) -> pa.BinaryArray:
+    """The pieces between consecutive offsets, joined."""
+    data, cuts = raw_bytes(pieces)
+    return blobs(data, cuts[offsets])
+
+
+def code_points(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a column of strings without nulls, and each string's offset into them."""
+    points = np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<i4")
+    return points, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
+def from_code_points(points: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The inverse of `code_points`."""
+    data = np.frombuffer(str(points.astype("<i4"), "utf-32-le").encode(), np.uint8)
+    widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right")
+    return strings(data, offsets_of(widths)[offsets])
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
     """The strings in ascending byte ranges that do not overlap."""
     cuts = np.append(np.column_stack([starts, ends]).ravel(), len(data))
@@ -165,6 +191,12 @@ class Words:
         encoded = self.spellings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def map_distinct(self, function: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+        """For each text, the joined lists that a function makes of its words, once per spelling."""
+        distinct, index = self.vocabulary()
+        per_word = function(distinct).take(index)
+        return lists(per_word.values, per_word.offsets.to_numpy()[self.first])
+
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
         return _hash_ranges(self.data, self.starts, self.ends, seed)
