@@ -4,8 +4,8 @@ from math import log10
 
 import pytest
 
-from tests.llm.corpus import ascii_lower, docs_of, odd_rows, words_of
-from tillroll.llm import array_files
+from tests.llm.corpus import ascii_lower, docs_of, odd_rows, prose, words_of
+from tillroll.llm import array_files, hash_tables
 from tillroll.llm.kneser_ney import (
     estimate_discounts,
     load_language_model,
@@ -68,24 +68,27 @@ def test_the_plain_model_sums_to_one():
         assert sum(chance((*context, token)) for token in tokens) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_match_the_plain_model(spark, tmp_path, order):
-    training = [(n, chained(n)) for n in range(150)] + odd_rows()[:7]
-    held_out = [(n, chained(n)) for n in range(1000, 1030)]
-    train_language_model(docs_of(spark, training), str(tmp_path / "a"), order, shard_bytes=5000)
+    training = [(n, chained(n)) for n in range(150)] + odd_rows()[:7] + [(0, "a b")] * 300
+    rows = training[:9] + [(n, chained(n)) for n in range(1000, 1030)] + odd_rows()
+    docs = docs_of(spark, training)
+    train_language_model(docs, str(tmp_path / "a"), order, shard_ngrams=300, passes=2)
     model = load_language_model(spark, str((tmp_path / "a").rename(tmp_path / "moved")))
-    scored = score_texts(docs_of(spark, training[:9] + held_out + odd_rows()), model).collect()
+    scored = score_texts(docs_of(spark, rows), model).collect()
+    assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
 
     chance = plain_model([text for _, text in training], order)
     seen = Counter(gram for _, text in training for gram in grams_of(text, 1))
     smoothed_total = seen.total() + 0.1 * (len(seen) + 1)
     assert model.train_tokens == seen.total()
     for row in scored:
-        tokens = grams_of(row.text, 1)
+        text = dict(rows)[row.doc_id]
+        tokens = grams_of(text, 1)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in seen for t in tokens))
         base = sum(log10((seen[token] + 0.1) / smoothed_total) for token in tokens)
         assert row.base_score == pytest.approx(base)
-        assert row.score == pytest.approx(sum(log10(chance(g)) for g in grams_of(row.text, order)))
+        assert row.score == pytest.approx(sum(log10(chance(g)) for g in grams_of(text, order)))
     if order > 1:
         assert all(row.score > row.base_score for row in scored if (row.doc_id or 0) >= 1000)
 
@@ -96,12 +99,37 @@ def test_a_model_of_nothing_knows_one_token(spark, tmp_path):
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
 
 
-def test_a_model_in_a_folder_that_is_not_mounted_is_copied_if_small(spark, tmp_path, monkeypatch):
+def test_a_model_in_a_folder_that_is_not_mounted_is_fetched_by_shard(spark, tmp_path, monkeypatch):
     docs = docs_of(spark, [(1, "a b"), (2, "b")])
     monkeypatch.setattr(array_files, "_is_mounted", lambda address: False)
     model = train_language_model(docs, str(tmp_path), order=1)
     chance = plain_model(["a b", "b"], 1)
     (row,) = score_texts(docs.where("doc_id = 2"), model).collect()
     assert row.score == pytest.approx(log10(chance(("b",)) * chance(("\n",))))
-    with pytest.raises(ValueError, match="too large"):
-        array_files.make_mappable(spark, model.vocabulary.address, max_copy_bytes=1)
+    assert not spark.sparkContext.listFiles
+    with pytest.raises(FileExistsError):
+        train_language_model(docs, str(tmp_path))
+
+
+def test_each_turn_maps_a_shard_once_however_many_blocks_ask(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 1500)) for n in range(16)]
+    docs = docs_of(spark, rows).repartitionByRange(16, "doc_id")
+    model = train_language_model(docs, str(tmp_path / "model"), 2, shard_ngrams=12, passes=1)
+    log, map_array = tmp_path / "log", hash_tables.map_array
+
+    def logged(address, stem, name):
+        with open(log, "a") as file:
+            file.write(f"{address}/{stem}.{name}\n")
+        return map_array(address, stem, name)
+
+    monkeypatch.setattr(hash_tables, "map_array", logged)
+    scores = dict(score_texts(docs, model, passes=2).select("doc_id", "score").collect())
+    chance = plain_model([text for _, text in rows], 2)
+    expected = {n: sum(log10(chance(gram)) for gram in grams_of(text, 2)) for n, text in rows}
+    assert scores == pytest.approx(expected)
+    assert 2000 < sum(level.shards for level in model.levels) < 3000
+    assert max(Counter(log.read_text().split()).values()) <= 2
+
+    log.write_text("")
+    score_texts(docs_of(spark, [(1, "wb")]), model)
+    assert len(log.read_text().split()) <= 6 * 4

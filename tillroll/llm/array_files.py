@@ -1,58 +1,64 @@
-"""NumPy files that tasks write to a shared folder and map into memory.
+"""Files that tasks write to a shared folder and map into memory.
 
-Each attempt of a task writes under fresh names and reports them as rows. Spark keeps the rows of
-one attempt only, so what a lost or repeated attempt leaves behind is never read.
+A file appears under its name whole or not at all. Every attempt of a task writes the same content
+to the same name, or uses a fresh name, so lost and repeated attempts do no harm.
 """
 
-import os
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from tillroll.sources.filesystem import Folder
 
-MAX_COPY_BYTES = 8 << 30
-
 
 def full_address(spark: SparkSession, folder: str) -> str:
-    """The folder as a URI, since tasks do not know Spark's default file system."""
-    return Folder(spark, folder).uri().rstrip("/")
+    """The folder as a URI that PyArrow reads, since tasks do not know Spark's file systems."""
+    return arrow_address(Folder(spark, folder).uri())
+
+
+def arrow_address(uri: str) -> str:
+    """A Hadoop URI under the scheme by which PyArrow knows the same storage."""
+    return re.sub("^s3[an]://", "s3://", uri).rstrip("/")
 
 
-def write_arrays(address: str, label: str, **arrays: np.ndarray) -> str:
-    """Write each array to `<stem>.<its name>.npy` and return the new stem."""
+@contextmanager
+def new_file(address: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file in a folder, which gets its name when the block ends."""
     system, path = fs.FileSystem.from_uri(address)
     system.create_dir(path)
-    stem = f"{label}-{uuid.uuid4().hex}"
+    draft = f"{path}/_{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream:
+        yield stream
+    system.move(draft, f"{path}/{name}")
+
+
+def open_file(address: str, name: str) -> pa.NativeFile:
+    """A file of a folder, for reading."""
+    system, path = fs.FileSystem.from_uri(address)
+    return system.open_input_file(f"{path}/{name}")
+
+
+def write_arrays(address: str, stem: str, **arrays: np.ndarray) -> None:
+    """Write each array to `<stem>.<its name>.npy`."""
     for name, array in arrays.items():
-        with system.open_output_stream(f"{path}/{stem}.{name}.npy") as stream:
+        with new_file(address, f"{stem}.{name}.npy") as stream:
             np.save(stream, array)
-    return stem
 
 
 def _is_mounted(address: str) -> bool:
     return address.startswith("file:")
 
 
-def make_mappable(spark: SparkSession, address: str, max_copy_bytes: int = MAX_COPY_BYTES) -> None:
-    """A mounted folder of any size is mapped in place. Have Spark copy any other to the executors.
-
-    Spark knows such copies by the folder's name, which must therefore be unique.
-    """
-    if _is_mounted(address) or not (folder := Folder(spark, address)).exists(""):
-        return
-    if folder.size() > max_copy_bytes:
-        raise ValueError(f"{address} is too large to copy; mount it and use its file: address")
-    spark.sparkContext.addFile(address, recursive=True)
-
-
 def map_array(address: str, stem: str, name: str) -> np.ndarray:
-    """An array of `write_arrays`, read-only. Workers share its pages, loaded when touched."""
+    """An array of `write_arrays`. It is mapped from a mounted folder, and fetched from any other."""
+    file = f"{stem}.{name}.npy"
     if _is_mounted(address):
-        folder = fs.FileSystem.from_uri(address)[1]
-    else:
-        folder = SparkFiles.get(os.path.basename(address))
-    return np.asarray(np.load(f"{folder}/{stem}.{name}.npy", mmap_mode="r"))
+        return np.asarray(np.load(f"{fs.FileSystem.from_uri(address)[1]}/{file}", mmap_mode="r"))
+    with open_file(address, file) as stream:
+        return np.load(pa.BufferReader(stream.read_buffer()))

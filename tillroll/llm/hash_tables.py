@@ -1,149 +1,118 @@
-"""Sums by key, stored as sorted arrays of hashes that workers map into memory.
+"""Counts by 64-bit key, stored as sorted arrays that workers map into memory.
 
-A table is cut into shards by ranges of the hash. A task first adds up its own records and then
-sends one packed row to each shard, so a frequent key costs no more than a rare one.
+A table is cut into shards by ranges of the key. Keys travel to their shard in batches, and only the
+task that gets a shard's batches maps it. So a lookup costs the same however many shards there are,
+no machine needs the whole table, and a few numbers describe it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tillroll.llm.array_files import map_array
-from tillroll.llm.batches import run_starts
-from tillroll.llm.words import combine
+from tillroll.llm.array_files import map_array, write_arrays
+from tillroll.llm.batches import lists, run_starts
+from tillroll.llm.words import blobs, raw_bytes
 
-PACKED = "shard int, size int, words binary, amounts binary"
-_RECORDS_AT_ONCE = 2_000_000
+KEYS_AT_ONCE = 1 << 19
 
+# Counts take a byte each. Those that do not fit are marked there and follow in a list.
+COUNTS = "small binary, large array<long>"
+_LARGE = 255
 
-def key_of(words: np.ndarray) -> np.ndarray:
-    """The hash of each column of word numbers. A single 64-bit row is its own hash."""
-    if words.shape[0] == 1 and words.dtype == np.uint64:
-        return words[0]
-    keys = np.ones(words.shape[1], np.uint64)
-    for row in words:
-        keys = combine(keys, row.astype(np.uint64))
-    return keys
+# Sorted keys share their first two bytes in long runs, so these are stored once per run.
+_KEY_PARTS = np.dtype([("head", ">u2"), ("tail", "S6")])
+_ARRAYS = ("heads", "tails", "codes", "counts")
 
 
-def _shard_cuts(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    shard = (sorted_keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    starts = run_starts(shard).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(shard)]):
-        yield int(shard[start]), slice(start, stop)
+def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The columns `COUNTS`, with the rows of a matrix between consecutive offsets in each cell."""
+    small = np.minimum(counts, _LARGE).astype(np.uint8)
+    large = np.flatnonzero(small == _LARGE)
+    return {
+        "small": blobs(small, offsets),
+        "large": lists(counts.take(large), np.searchsorted(large, offsets * counts.shape[1])),
+    }
 
 
-def narrowed(amounts: np.ndarray) -> np.ndarray:
-    """Counts in the smallest unsigned type that holds them."""
-    return amounts.astype(np.min_scalar_type(int(amounts.max(initial=0))))
+def unpack_counts(rows: pa.RecordBatch, width: int) -> np.ndarray:
+    """The matrix of all the cells that `pack_counts` made."""
+    small = raw_bytes(rows["small"])[0]
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = rows["large"].flatten().to_numpy()
+    return counts.reshape(-1, width)
 
 
-@dataclass(frozen=True)
-class Sums:
-    """Distinct sequences of words in the order of their hashes, one per column, with amounts."""
-
-    keys: np.ndarray
-    words: np.ndarray
-    amounts: np.ndarray
-
-    @classmethod
-    def of(cls, words: np.ndarray, amounts: np.ndarray) -> "Sums":
-        """Add up the amounts of equal columns."""
-        keys = key_of(words)
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        sums = np.add.reduceat(amounts.take(order, 1), starts, axis=1, dtype=np.int64)
-        return cls(keys[order[starts]], words.take(order[starts], 1), sums)
-
-    def packed(self, shards: int) -> dict[str, list]:
-        """One row of the schema `PACKED` for each shard that has any of these keys."""
-        cuts = list(_shard_cuts(self.keys, shards))
-        return {
-            "shard": pa.array([shard for shard, _ in cuts], pa.int32()),
-            "size": pa.array([some.stop - some.start for _, some in cuts], pa.int32()),
-            "words": pa.array([self.words[:, some].tobytes() for _, some in cuts], pa.binary()),
-            "amounts": pa.array(
-                [narrowed(self.amounts[:, some]).tobytes() for _, some in cuts], pa.binary()
-            ),
-        }
-
-
-def _merge(batches: Iterable[pa.RecordBatch], word_type: np.dtype, measures: int) -> Sums:
-    """Add up packed rows, holding only their distinct keys and a bounded backlog."""
-    words, amounts, backlog = [], [], 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            size, width = row["size"], len(row["amounts"]) // (measures * row["size"])
-            spelled = np.frombuffer(row["words"], word_type)
-            words.append(spelled.reshape(len(spelled) // size, size))
-            amounts.append(np.frombuffer(row["amounts"], f"u{width}").reshape(measures, size))
-            backlog += size
-            if backlog > _RECORDS_AT_ONCE:
-                sums = Sums.of(np.hstack(words), np.hstack(amounts))
-                words, amounts, backlog = [sums.words], [narrowed(sums.amounts)], 0
-    return Sums.of(np.hstack(words), np.hstack(amounts))
-
-
-def sum_shards(
-    packed: DataFrame,
-    shards: int,
-    word_type: np.dtype,
-    measures: int,
-    finish: Callable[[int, Sums], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Shuffle packed rows to their shards, and return what `finish` makes of each shard's sums."""
-
-    def reduce_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from finish(key[0].as_py(), _merge(batches, word_type, measures))
-
-    by_shard = packed.repartitionById(shards, "shard").groupBy("shard")
-    return by_shard.applyInArrow(reduce_shard, schema)
+def unpack_keys(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a binary column `keys`, and where those of each row start."""
+    data, offsets = raw_bytes(rows["keys"])
+    return data.view(np.uint64), offsets // 8
+
+
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """`argsort` for hashes. A plain sort, with their places as the low bits, does most of it."""
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    rough = (np.sort(numbered) & low_bits).view(np.int64)
+    return rough[np.argsort(keys[rough], kind="stable")]
+
+
+def cuts_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run, and the runs' offsets."""
+    starts = run_starts(values)
+    return values[starts], np.append(starts, len(values))
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """Where a table lies: the stem of each non-empty shard's files, and that shard's size."""
+    """Where a table lies, its number of shards, and how many counts it has for a key."""
 
     address: str
     shards: int
-    measures: int
-    files: Mapping[int, tuple[str, int]]
-
-    def __len__(self) -> int:
-        return sum(size for _, size in self.files.values())
-
-    def open(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """A function from hashes to their ranks in the table and their amounts; -1 and 0 if absent.
-
-        It maps a shard when it first needs it, and keeps at most 256 mapped.
-        """
-        numbers = sorted(self.files)
-        first_rank = dict(zip(numbers, np.cumsum([0, *(self.files[n][1] for n in numbers)])))
-        mapped = {}
-
-        def arrays(shard: int) -> list[np.ndarray]:
-            if shard not in mapped:
-                if len(mapped) >= 256:
-                    mapped.popitem()
-                stem = self.files[shard][0]
-                mapped[shard] = [map_array(self.address, stem, n) for n in ("keys", "amounts")]
-            return mapped[shard]
-
-        def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            wanted, back = np.unique(keys, return_inverse=True)
-            ranks = np.full(len(wanted), -1)
-            amounts = np.zeros((self.measures, len(wanted)), np.int64)
-            for shard, some in _shard_cuts(wanted, self.shards):
-                if shard in self.files:
-                    stored_keys, stored_amounts = arrays(shard)
-                    places = np.searchsorted(stored_keys[:-1], wanted[some])
-                    found = stored_keys[places] == wanted[some]
-                    ranks[some] = np.where(found, places + first_rank[shard], -1)
-                    amounts[:, some] = stored_amounts.take(places, 1) * found
-            return ranks[back], amounts.take(back, 1)
+    width: int
+
+    def by_shard(self, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards that some keys belong to, and the offsets of each one's keys."""
+        return cuts_of(self.shard_of(sorted_keys))
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key, which never falls as keys rise."""
+        return ((keys >> 32) * self.shards >> 32).view(np.int64)
+
+    def write_shard(self, shard: int, sorted_keys: np.ndarray, counts: np.ndarray) -> None:
+        """Store a shard. Few rows of counts are distinct, so a key holds the number of its row."""
+        parts = sorted_keys.astype(">u8").view(_KEY_PARTS)
+        heads, offsets = cuts_of(parts["head"])
+        coded = blobs(counts, np.arange(len(counts) + 1)).dictionary_encode()
+        write_arrays(
+            self.address,
+            f"shard-{shard}",
+            heads=np.column_stack([heads, offsets[:-1], offsets[1:]]),
+            tails=parts["tail"].copy(),
+            codes=coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))),
+            counts=raw_bytes(coded.dictionary)[0].view(np.int64).reshape(-1, self.width),
+        )
+
+    def map_shard(self, shard: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from keys of a shard to their rows of counts, which are 0 for absent ones."""
+        heads, tails, codes, counts = (map_array(self.address, f"shard-{shard}", n) for n in _ARRAYS)
+        runs = {head: (start, stop) for head, start, stop in heads.tolist()}
+        counts = np.vstack([counts, np.zeros(self.width, np.int64)])
+
+        def find(keys: np.ndarray) -> np.ndarray:
+            order = hash_order(keys)
+            wanted, repeats = cuts_of(keys[order])
+            parts = wanted.astype(">u8").view(_KEY_PARTS)
+            wanted_heads, offsets = cuts_of(parts["head"])
+            code = np.full(len(wanted), len(counts) - 1)
+            for head, low, high in zip(wanted_heads.tolist(), offsets, offsets[1:]):
+                if head in runs:
+                    (start, stop), some = runs[head], parts["tail"][low:high]
+                    places = start + tails[start : stop - 1].searchsorted(some)
+                    np.copyto(code[low:high], codes[places], where=tails[places] == some)
+            row = np.empty(len(keys), np.int64)
+            row[order] = np.repeat(code, np.diff(repeats))
+            return counts.take(row, 0)
 
         return find

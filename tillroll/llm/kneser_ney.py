@@ -11,10 +11,9 @@ meets the wrong one with a chance of n / 2^64.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -23,107 +22,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.array_files import full_address, make_mappable, write_arrays
-from tillroll.llm.batches import add_columns, map_chunks, offsets_of, text_of
-from tillroll.llm.hash_tables import PACKED, HashTable, Sums, key_of, narrowed, sum_shards
-from tillroll.llm.words import Words, hash_strings
+from tillroll.llm.array_files import full_address
+from tillroll.llm.batches import id_of, rows_at, slices_of, text_of
+from tillroll.llm.hash_tables import (
+    COUNTS,
+    KEYS_AT_ONCE,
+    HashTable,
+    cuts_of,
+    hash_order,
+    pack_counts,
+    unpack_counts,
+    unpack_keys,
+)
+from tillroll.llm.ngram_blocks import Block, Blocks
+from tillroll.llm.ngram_counts import COUNT, OCCURRENCES, OFTEN, TOTAL, count_order, table_width
+from tillroll.llm.words import blobs
 from tillroll.sources.filesystem import Folder
-from tillroll.sources.scratch import Scratch
+from tillroll.sources.scratch import Scratch, materialise
 
-# No word holds white space, so this spelling is free for the end of a text.
-_END = "\n"
-# Word numbers: these two, then the vocabulary in the order of its hashes.
-_START, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 # For corpora too small to estimate the discounts of the counts 1, 2 and 3 or more.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 _DESCRIPTION = "model.json"
 
-# A counted shard returns its file, and packed rows for its contexts and for the order below.
-_OUTPUTS = f"kind string, stem string, tally array<long>, {PACKED}"
-
-
-def _tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, each token's index among them, and tokens per text."""
-    words = Words.of(pc.ascii_lower(texts))
-    distinct, index = words.vocabulary()
-    hashes = hash_strings(pa.concat_arrays([distinct, pa.array([_END])]))
-    return hashes, np.insert(index, words.first[1:], len(distinct)), words.counts + 1
-
-
-def _grams(numbers: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
-    """One column per token: the numbers of the tokens before it in its text, then its own."""
-    place = np.arange(len(numbers)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    rows = [np.where(place >= back, np.roll(numbers, back), _START) for back in range(order)]
-    return np.stack(rows[::-1])
-
-
-def _word_type(vocabulary: HashTable) -> np.dtype:
-    """Four bytes if they suffice. Never uint64, which `key_of` would take for a hash."""
-    return np.dtype(np.uint32 if len(vocabulary) + _FIRST_WORD < 2**32 else np.int64)
-
-
-def _word_numbers(ranks: np.ndarray, word_type: np.dtype) -> np.ndarray:
-    return np.where(ranks < 0, _UNKNOWN, ranks + _FIRST_WORD).astype(word_type)
-
-
-def _count_words(chunk: pa.RecordBatch, shards: int) -> dict:
-    hashes, index, _ = _tokens(chunk["text"])
-    return Sums.of(hashes[None], np.bincount(index)[None]).packed(shards)
-
-
-def _count_grams(chunk: pa.RecordBatch, vocabulary: HashTable, order: int) -> dict:
-    hashes, index, lengths = _tokens(chunk["text"])
-    numbers = _word_numbers(vocabulary.open()(hashes)[0], _word_type(vocabulary))
-    grams = _grams(numbers[index], lengths, order)
-    return Sums.of(grams, np.ones((1, len(index)), np.uint8)).packed(vocabulary.shards)
-
-
-def _output(kind: str, **columns: pa.Array | list) -> pa.RecordBatch:
-    schema = pa.schema(
-        {
-            "kind": pa.string(),
-            "stem": pa.string(),
-            "tally": pa.list_(pa.int64()),
-            "shard": pa.int32(),
-            "size": pa.int32(),
-            "words": pa.binary(),
-            "amounts": pa.binary(),
-        }
-    )
-    rows = len(columns["shard"])
-    filled = dict.fromkeys(schema.names, [None] * rows) | columns | {"kind": [kind] * rows}
-    return pa.record_batch(filled, schema=schema)
-
-
-def _store(shard: int, sums: Sums, address: str) -> Iterator[pa.RecordBatch]:
-    """Write a shard. Its tally is the total count, and how many counts are 1, 2, 3 and 4."""
-    stem = write_arrays(address, f"shard-{shard}", keys=sums.keys, amounts=narrowed(sums.amounts))
-    counts = sums.amounts[0]
-    tally = [int(counts.sum()), *(int((counts == count).sum()) for count in (1, 2, 3, 4))]
-    yield _output("file", stem=[stem], tally=[tally], shard=[shard], size=[len(sums.keys)])
-
-
-def _store_grams(shard: int, sums: Sums, address: str, shards: int) -> Iterator[pa.RecordBatch]:
-    order, counts = len(sums.words), sums.amounts[0]
-    yield from _store(shard, sums, address)
-    followers = np.stack([counts, counts == 1, counts == 2, counts > 2])
-    yield _output("contexts", **Sums.of(sums.words[:-1], followers).packed(shards))
-    if order > 1:
-        shorter = np.where(sums.words[1] == _START, counts, 1)
-        yield _output("shorter", **Sums.of(sums.words[1:], shorter[None]).packed(shards))
-
-
-def _new_place(address: str, name: str) -> str:
-    """A folder for one table, with the unique name that `make_mappable` needs."""
-    return f"{address}/{name}-{uuid.uuid4().hex}"
-
-
-def _table(outputs: DataFrame, address: str, shards: int, measures: int) -> tuple[HashTable, list]:
-    """The table that the outputs list, and its summed tally. Only a row per shard is collected."""
-    rows = outputs.where("kind = 'file'").select("shard", "stem", "size", "tally").collect()
-    files = {row.shard: (row.stem, row.size) for row in rows}
-    tally = [sum(row.tally[place] for row in rows) for place in range(5)]
-    return HashTable(address, shards, measures, files), tally
+_REQUESTS = "block long, order long, shard long, keys binary"
+_REPLIES = f"block long, order long, shard long, {COUNTS}"
+_SCORES = """doc_id long, n_tokens long, n_known long,
+    base_score double, score double, perplexity double"""
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -137,48 +61,33 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
 
 @dataclass(frozen=True)
 class Level:
-    """One order: its n-grams' counts, and each context's total and counts of 1, 2 and more."""
+    """One order: its shards, the total of its counts, and how many are 1, 2, 3, 4 and more."""
 
-    grams: HashTable
-    contexts: HashTable
-    discounts: tuple[float, float, float]
+    shards: int
+    total: int
+    frequencies: list[int]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The description of a stored model, from unigrams up. The arrays stay in their folder."""
 
-    vocabulary: HashTable
+    address: str
     train_tokens: int
-    levels: tuple[Level, ...]
-
-    def scorer(self, smoothing: float) -> Callable[[pa.StringArray], list]:
-        """A function from texts to the columns of `score_texts`, for use inside a task."""
-        find_words = self.vocabulary.open()
-        finders = [(level.grams.open(), level.contexts.open()) for level in self.levels]
-        choices = len(self.vocabulary) + 1
-
-        def score(texts: pa.StringArray) -> list:
-            hashes, index, lengths = _tokens(texts)
-            ranks, (counts,) = find_words(hashes)
-            numbers = _word_numbers(ranks, _word_type(self.vocabulary))
-            grams = _grams(numbers[index], lengths, len(self.levels))
-            chance = np.full(len(index), 1 / choices)
-            for order, (find_grams, find_contexts) in enumerate(finders, 1):
-                discounts = np.array([0, *self.levels[order - 1].discounts])
-                _, (count,) = find_grams(key_of(grams[-order:]))
-                _, context = find_contexts(key_of(grams[-order:-1]))
-                mass = count - discounts[count.clip(max=3)] + discounts[1:] @ context[1:] * chance
-                np.divide(mass, context[0], out=chance, where=context[0] > 0)
-
-            base = np.log10((counts + smoothing) / (self.train_tokens + smoothing * choices))
-            known, base_score, log_chance = (
-                np.add.reduceat(values, offsets_of(lengths)[:-1])
-                for values in ((counts > 0).astype(np.int64)[index], base[index], np.log10(chance))
-            )
-            return [lengths, known, base_score, log_chance, 10 ** (-log_chance / lengths)]
-
-        return score
+    levels: list[Level]
+
+    @property
+    def orders(self) -> range:
+        """The lengths of the n-grams."""
+        return range(1, len(self.levels) + 1)
+
+    def table(self, order: int) -> HashTable:
+        """The counts of one order."""
+        return _table(self.address, order, len(self.levels), self.levels[order - 1].shards)
+
+
+def _table(address: str, order: int, highest: int, shards: int) -> HashTable:
+    return HashTable(f"{address}/order-{order}", shards, table_width(order, highest))
 
 
 def train_language_model(
@@ -186,79 +95,131 @@ def train_language_model(
     folder: str,
     order: int = 3,
     text_column: str = "text",
-    shard_bytes: int = 8 << 20,
+    shard_ngrams: int = 500_000,
+    passes: int = 4,
 ) -> LanguageModel:
     """Count all n-grams of the texts up to `order`, and store the model in a new shared folder.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
-    Null and empty texts count as an end alone, and repeated rows as often as they come. An empty
-    table gives a model to which every token is the unknown one. Each table gets one shard per
-    `shard_bytes` of text, which bounds the memory of a task.
+    Null and empty texts count as an end alone, and repeated rows as often as they come. Other
+    columns are ignored. An empty table gives a model to which every token is the unknown one. A
+    long text is counted whole, in some thirty times its size of memory.
+
+    A shard holds about `shard_ngrams` distinct n-grams, which bounds the memory of a task. Each
+    order is counted in up to `passes` turns, so that only one turn's shuffle files exist at a time.
+    Neither changes a result.
     """
-    if order < 1:
-        raise ValueError("the order is at least 1")
     spark = docs.sparkSession
-    address = full_address(spark, folder)
-    texts = docs.select(text_of(text_column))
-    shards = max(1, ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
-    count = partial(sum_shards, shards=shards, schema=_OUTPUTS)
-
+    if min(order, passes) < 1:
+        raise ValueError("the order and the passes are at least 1")
+    if Folder(spark, folder).exists(_DESCRIPTION):
+        raise FileExistsError(f"{folder} holds a model already")
+    address, levels, witnesses = full_address(spark, folder), [], None
     with Scratch(spark) as scratch:
-
-        def stored(packed: DataFrame, name: str, word_type: np.dtype, measures: int) -> tuple:
-            place = _new_place(address, name)
-            finish = partial(_store, address=place)
-            outputs = count(packed, word_type=word_type, measures=measures, finish=finish)
-            return _table(scratch.keep(outputs), place, shards, measures)
-
-        words = map_chunks(texts, partial(_count_words, shards=shards), PACKED)
-        vocabulary, (train_tokens, *_) = stored(words, "words", np.dtype(np.uint64), 1)
-        make_mappable(spark, vocabulary.address)
-
-        word_type, levels = _word_type(vocabulary), []
-        grams = map_chunks(texts, partial(_count_grams, vocabulary=vocabulary, order=order), PACKED)
+        texts = docs.select(F.lit(0).alias("doc_id"), text_of(text_column))
+        blocks = Blocks.stage(texts, scratch, sketched_orders=order)
+        distinct = blocks.distinct_ngrams()
         for length in range(order, 0, -1):
-            place = _new_place(address, f"grams{length}")
-            finish = partial(_store_grams, address=place, shards=shards)
-            outputs = scratch.keep(count(grams, word_type=word_type, measures=1, finish=finish))
-            table, (_, *tally) = _table(outputs, place, shards, 1)
-            followers = outputs.where("kind = 'contexts'")
-            contexts, _ = stored(followers, f"contexts{length}", word_type, 4)
-            levels.insert(0, Level(table, contexts, estimate_discounts(*tally)))
-            grams = outputs.where("kind = 'shorter'")
+            table = _table(address, length, order, ceil(distinct.get(length, 1) / shard_ngrams))
+            witnesses, tally = count_order(blocks, witnesses, table, length, passes, scratch)
+            occurrences, total, *frequencies = tally
+            levels.insert(0, Level(table.shards, total, frequencies))
 
-    model = LanguageModel(vocabulary, train_tokens, tuple(levels))
-    Folder(spark, folder).create_text(_DESCRIPTION, json.dumps(asdict(model)))
-    return model
+    description = {"train_tokens": occurrences, "levels": list(map(asdict, levels))}
+    Folder(spark, folder).create_text(_DESCRIPTION, json.dumps(description))
+    return LanguageModel(address, occurrences, levels)
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that `train_language_model` stored, also after its folder was moved."""
-    address = full_address(spark, folder)
     stored = json.loads(Folder(spark, folder).read_text(_DESCRIPTION))
+    levels = [Level(**level) for level in stored["levels"]]
+    return LanguageModel(full_address(spark, folder), stored["train_tokens"], levels)
+
+
+def _counts_at(block: Block, replies: pa.RecordBatch, order: int, width: int) -> tuple:
+    """The counts of a block's distinct n-grams of an order, and each position's row in them."""
+    keys = block.keys(order)
+    by_key, row = hash_order(keys), np.empty(len(keys), np.int64)
+    row[by_key] = rows_at(cuts_of(keys[by_key])[1])
+    own = replies.filter(pc.equal(replies["order"], order)).sort_by("shard")
+    return unpack_counts(own, width), row
+
+
+def _score_block(
+    block: Block, replies: pa.RecordBatch, model: LanguageModel, smoothing: float
+) -> pa.RecordBatch:
+    once, twice, *more = model.levels[0].frequencies
+    choices = once + twice + sum(more) + 1
+    chance = np.full(len(block.hashes), 1 / choices)
+    contexts, context = np.array([[model.levels[0].total, once, twice, sum(more)]]), 0
+    for order, level in enumerate(model.levels, 1):
+        counts, row = _counts_at(block, replies, order, model.table(order).width)
+        if order == 1:
+            occurrences = counts[:, OCCURRENCES][row]
+        discounts = np.array([0, *estimate_discounts(*level.frequencies[:4])])
+        kept = counts[:, COUNT] - discounts[counts[:, COUNT].clip(max=3)]
+        total, freed = contexts[:, 0][context], (contexts[:, 1:] @ discounts[1:])[context]
+        np.divide(kept[row] + freed * chance, total, out=chance, where=total > 0)
+        contexts, context = counts[:, TOTAL : OFTEN + 1], np.roll(row, 1)
+
+    base = np.log10((occurrences + smoothing) / (model.train_tokens + smoothing * choices))
+    is_token, starts, n_tokens = block.places() > 0, block.first[:-1], np.diff(block.first) - 1
+    terms = {"n_known": np.sign(occurrences), "base_score": base, "score": np.log10(chance)}
+    sums = {name: np.add.reduceat(term * is_token, starts) for name, term in terms.items()}
+    perplexity = 10 ** (-sums["score"] / n_tokens)
+    return pa.record_batch(
+        {"doc_id": block.doc_ids, "n_tokens": n_tokens, **sums, "perplexity": perplexity}
+    )
 
-    def table(fields: dict) -> HashTable:
-        files = {int(shard): tuple(file) for shard, file in fields["files"].items()}
-        place = f"{address}/{fields['address'].rpartition('/')[2]}"
-        return HashTable(place, fields["shards"], fields["measures"], files)
 
-    levels = (
-        Level(table(level["grams"]), table(level["contexts"]), tuple(level["discounts"]))
-        for level in stored["levels"]
-    )
-    return LanguageModel(table(stored["vocabulary"]), stored["train_tokens"], tuple(levels))
+def _score_blocks(blocks: Blocks, model: LanguageModel, smoothing: float) -> DataFrame:
+    address = blocks.address
+
+    def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block.fetch(address, key[0].as_py())
+        for order in model.orders:
+            keys, _ = cuts_of(np.sort(block.keys(order)))
+            shards, offsets = model.table(order).by_shard(keys)
+            sender = {"block": pa.repeat(key[0], len(shards)), "order": np.full(len(shards), order)}
+            yield pa.record_batch(sender | {"shard": shards, "keys": blobs(keys, offsets)})
+
+    def reply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = model.table(key[0].as_py()).map_shard(key[1].as_py())
+        for requests in slices_of(batches, "keys", 8 * KEYS_AT_ONCE):
+            keys, offsets = unpack_keys(requests)
+            sender = {name: requests[name] for name in ("block", "order", "shard")}
+            yield pa.record_batch(sender | pack_counts(find(keys), offsets))
+
+    def score(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block.fetch(address, key[0].as_py())
+        yield _score_block(block, pa.concat_batches(batches), model, smoothing)
+
+    requests = blocks.grouped(blocks.listing.select("block")).applyInArrow(ask, _REQUESTS)
+    replies = requests.groupBy("order", "shard").applyInArrow(reply, _REPLIES)
+    return blocks.grouped(replies).applyInArrow(score, _SCORES)
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text", smoothing: float = 0.1
+    docs: DataFrame,
+    model: LanguageModel,
+    smoothing: float = 0.1,
+    passes: int = 8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """Add each whole text's log10 probability, `score`, and its `perplexity`, without a shuffle.
+    """For each row: `doc_id`, its whole text's log10 probability, `score`, and its `perplexity`.
+
+    Also returns `n_tokens`, `n_known`, and for comparison `base_score`: the log10 probability under
+    unigram counts raised by `smoothing`. A null or empty text is scored as an end alone. Repeated
+    rows and rows without an id are scored like any other, other columns are ignored, and an empty
+    table gives no rows. A long text takes some thirty times its size of memory.
 
-    Also adds `n_tokens`, `n_known`, and for comparison `base_score`: the log10 probability under
-    unigram counts raised by `smoothing`. A null or empty text is scored as an end alone.
+    The texts are scored in up to `passes` turns, so that only one turn's shuffle files exist at a
+    time. Each turn maps a shard at most once, in the one task that gets all lookups for it.
     """
-    tables = [table for level in model.levels for table in (level.grams, level.contexts)]
-    for table in (model.vocabulary, *tables):
-        make_mappable(docs.sparkSession, table.address)
-    schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return add_columns(docs, text_column, partial(model.scorer, smoothing), schema)
+    texts = docs.select(id_of(id_column), text_of(text_column))
+    with Scratch(docs.sparkSession) as scratch:
+        turns = Blocks.stage(texts, scratch).divided(passes)
+        scored = [materialise(_score_blocks(turn, model, smoothing)) for turn in turns]
+    return reduce(DataFrame.union, scored)

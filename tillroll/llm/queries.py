@@ -3,18 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.alignment import Side, align_tokens, count_links, score_links
+from tillroll.llm.bpe import BytePairEncoding, decode_ids, encode_texts
+from tillroll.llm.chat import format_conversations
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.importance import resample, train_importance_model
 from tillroll.llm.kneser_ney import score_texts, train_language_model
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.sampling import labelled_texts
+from tillroll.llm.sentence_pieces import SentencePieces
 from tillroll.llm.simhash import near_duplicate_groups
+from tillroll.llm.spelling import group_spellings, words_in
 from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.token_files import write_token_files
 from tillroll.llm.tokenizer import Tokenizer
 from tillroll.llm.top_k import top_k_inner_product
 from tillroll.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
-from tillroll.sources.scratch import Scratch, new_work_folder
+from tillroll.sources.scratch import Scratch, materialise, new_work_folder
 from tillroll.sources.tables import read_table
 
 
@@ -26,6 +31,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a transcript, with the spans of it that a model is trained on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as matrices of 2,048 token ids a row; return the index of the rows."""
     folder = new_work_folder(spark, "tokens")
@@ -92,9 +102,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under a bigram model of nine tenths of the documents."""
+    """Each document's probability under a trigram model of nine tenths of the documents."""
     docs, held_out = _texts(spark, data_dir), _fold(10) == 0
-    model = train_language_model(docs.where(~held_out), new_work_folder(spark, "model"), order=2)
+    model = train_language_model(docs.where(~held_out), new_work_folder(spark, "model"), order=3)
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -105,3 +115,36 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the far more frequent word that it may misspell."""
+    return group_spellings(words_in(_texts(spark, data_dir)))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    sides = Side(BytePairEncoding.load(), prefix=" "), Side(SentencePieces.load())
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_ends", "n_links": "links"}
+    digested = align_tokens(_texts(spark, data_dir), *sides).select(
+        "doc_id",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    with Scratch(spark) as scratch:
+        aligned = scratch.keep(digested)
+        scored = score_links(aligned, count_links(aligned))
+        return materialise(scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of their decoding."""
+    encoding = BytePairEncoding.load()
+    encoded = encode_texts(_texts(spark, data_dir), encoding).select("doc_id", "ids")
+    return decode_ids(encoded, encoding).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -11,6 +11,7 @@ shuffled. A shard is three NumPy files:
 The Parquet table `index` says which shards count and which documents each row holds.
 """
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -61,8 +62,9 @@ def _write_shard(pieces: list[Piece], address: str, length: int, end_id: int) ->
     for row in np.flatnonzero(filled < length):
         position_ids[row, filled[row] :] = counting[: length - filled[row]]
     cu_seqlens = np.append(np.flatnonzero(position_ids == 0), input_ids.size).astype(np.int32)
-    shard = write_arrays(
-        address, "shard", input_ids=input_ids, position_ids=position_ids, cu_seqlens=cu_seqlens
+    shard = f"shard-{uuid.uuid4().hex}"
+    write_arrays(
+        address, shard, input_ids=input_ids, position_ids=position_ids, cu_seqlens=cu_seqlens
     )
 
     order = np.lexsort((offsets, rows))
