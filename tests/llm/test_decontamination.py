@@ -1,6 +1,14 @@
+import random
+import re
+from itertools import combinations
+
+import pyarrow as pa
+import pytest
+
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import rows_of, table
 from tillroll.llm.decontamination import drop_contaminated, find_contamination
+from tillroll.llm.slots import Template
 
 ITEMS = "item_id long, text string"
 # A made-up benchmark.
@@ -15,8 +23,38 @@ BENCHMARK = [
     (9, "name the largest moon of the ninth planet"),
     (10, "yes or no"),
     (11, None),
-    (12, "Red Green Blue Black White Pink Grey Brown Gold Teal Lime Navy Plum Rust"),
+    (12, "Red, Green, Blue, Black, White, Pink, Grey, Brown, Gold, Teal, Lime, Navy, Plum, Rust"),
+    (13, "?"),
+]
+
+# Made-up questions, with slots for people (P), numbers (N), distances (D) and times (T).
+TEMPLATES = [
+    "{P1} ran {N1} {D1} in {N2} {T1} and {P2} ran {N3} {D1} in {N4} {T1}",
+    "What is {N1} times {N2}?",
+    "Divide {N1} by {N2}.",
+    "A train covers {N1} {D1} in {N2} {T1}. How far does it go in {N3} {T1} at that speed?",
+    "{P1} has {N1} marbles. {he} gives {N2} to {P2}. How many marbles does {P1} have now?",
+    "Convert {N1} {D1} to {D2}.",
+    "{P1} is {N1} {T1} older than {P2}, who is twice as old as {P3}. How old is {P1}?",
+    "What comes next: {N1}, {N2}, {N3}, {N4}, {N5}, {N6}, {N7}, {N8}, {N9}, {N10}, {N11}, {N12}?",
+    "A rope of {N1} {D1} is cut into {N2} equal pieces. How many {D2} long is each piece?",
+    "If {P1} paints a fence in {N1} {T1} and {P2} in {N2} {T2}, how long do both need together?",
 ]
+# Made-up people, and ways to write values. Some are in no word list, or in the wrong one.
+VALUES = {
+    "P": "Émile,Priya,Mary Ann,Jean-Luc,O'Brien,Dr. Okafor,Lena van Dijk,McCoy,Will,Miles,J. Ito"
+    ",Wei Ling Tan,Mrs Patel,Ahmed,Søren,Zoë,Kwame,Yuki,Ana Lima,Noor,Olga,Ravi,Mr. Cho,An",
+    "N": "4,19,2.5,1200,3/4,twenty-five,one hundred and six,seventeen,0.125,two thousand,88,7 000"
+    ",forty,6,61,73,305,9.99,eleven,ninety nine,512,37,58,144,15,21,230,990,three point one,42",
+    "D": "km,kilometres,kilometers,metres,m,cm,millimetres,feet,ft,yards,inches,mi,Miles,nanometers"
+    ",micrometres,mm,foot,meter,centimetres,furlongs",
+    "T": "minutes,min,hours,h,hrs,seconds,s,ms,milliseconds,days,weeks,months,years,decades,hour"
+    ",day,week,microseconds,sec,fortnights",
+}
+
+
+def filled(template, values):
+    return re.sub(r"\{(\w)(\d+)\}", lambda slot: values[slot[1]][int(slot[2])], template)
 
 
 def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
@@ -26,14 +64,17 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
         3: QUESTION.format("Émile", "Priya", "2.5", "forty", "km", "Émile"),
         4: "Name the largest moon of the ninth planet?",
         5: " ".join(ASKED.split()[4:17]),
+        6: "yes or no",
+        7: QUESTION.format("Dr. Ana Lima", "Jo", "twenty-five", 120, "kilometres", "Lima"),
         20: QUESTION.format("Émile", "Priya", 4, 10, "km", "Priya"),
         21: QUESTION.format("Émile", "Émile", 4, 10, "km", "Émile"),
         22: " ".join(ASKED.split()[4:16]),
-        23: "yes or no",
-        24: prose(24, 30).title(),
+        23: "yes or not",
+        24: prose(24, 30).title().replace(" ", ", "),
+        25: QUESTION.format("Émile", "Priya", 4, 10, "km", "Zoë"),
     }
     rows = [(n, f"{prose(n, 40)} Priya said: “{text}” {prose(-n, 9)}") for n, text in texts.items()]
-    docs = docs_of(spark, [*rows, rows[0], (None, ASKED), *odd_rows()])
+    docs = docs_of(spark, [*rows, rows[0], (3, rows[-1][1]), (None, ASKED), *odd_rows()])
     benchmark = table(spark, BENCHMARK, ITEMS)
     windows = len(ASKED.split()) - 12
     assert rows_of(find_contamination(docs, benchmark)) == [
@@ -42,10 +83,99 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
         (3, 7, windows, False),
         (4, 9, 1, True),
         (5, 7, 1, True),
+        (6, 10, 1, True),
+        (7, 7, windows, False),
     ]
     kept = drop_contaminated(docs, benchmark)
     assert rows_of(kept) == rows_of(docs.where("doc_id IS NULL OR doc_id >= 20"))
 
 
+@pytest.mark.parametrize(
+    "text, types",
+    [
+        ("two hundred and forty-one miles per hour", "#u"),
+        ("Mr. J. van Dijk's 3rd try at 2:30", "Nw#ww#"),
+        ("60 km/h, 5, 6 and 7 m", "#u##w#u"),
+        ("ask Anna. Miles knows 40 degrees Celsius", "wNNw#u"),
+        ("Question\nTom's", "NNw"),
+    ],
+)
+def test_tokens_that_belong_together_fill_one_slot(text, types):
+    read = Template.of(pa.array(["9", text, "Zoë", ""]))
+    assert "".join("w#Nu"[kind] for kind in read.types[1:-1]) == types
+
+
+def test_recall_on_variants_and_false_positives_on_their_words(spark):
+    plain = {"P": ["", "Tom", "Anna", "Bob"], "N": list(map(str, range(100, 113)))}
+    plain |= {"D": ["", "miles", "yards"], "T": ["", "hours", "days"]}
+    items = [(n, filled(text, plain).format(he="He")) for n, text in enumerate(TEMPLATES)]
+    draw, rows = random.Random(0), []
+    for n in range(1000):
+        values = {kind: draw.sample(options.split(","), 13) for kind, options in VALUES.items()}
+        variant = filled(TEMPLATES[n % 10], values).format(he=draw.choice(["He", "She"]))
+        # A clean document has the same words and values, mixed with as many others.
+        words = variant.split() + prose(n, len(variant.split())).split()
+        clean = " ".join(draw.sample(words, len(words)))
+        rows += [(n, f"{prose(n, 20)}.\n{variant} {prose(-n, 20)}"), (1000 + n, clean)]
+    found = find_contamination(docs_of(spark, rows), table(spark, items, ITEMS)).collect()
+    caught = [row for row in found if row.doc_id < 1000 and row.item_id == row.doc_id % 10]
+    print(f"recall {len(caught) / 1000}, false positives {(len(found) - len(caught)) / 1000}")
+    assert len(caught) >= 900 and len(found) - len(caught) <= 2
+
+
+def random_symbols(draw, length):
+    """Pairs of a slot's type, or none, and a token."""
+    choices = {"": ("red", "box"), "#": "123", "N": ("Ada", "Bo", "Cy"), "u": ("km", "kg")}
+    kinds = draw.choices(list(choices), [3, 2, 2, 1], k=length)
+    return [(kind, draw.choice(choices[kind])) for kind in kinds]
+
+
+def template_of(window):
+    for fixed in (("",), ("", "N"), ("", "N", "u"), ("", "N", "u", "#")):
+        if sum(kind in fixed for kind, _ in window) >= 2:
+            break
+    return [token if kind in fixed else kind for kind, token in window]
+
+
+def brute_force(doc, item, window):
+    """The starts of the document's windows that match the item, and whether any does verbatim."""
+    length, starts, verbatim = min(window, len(item)), set(), False
+    for shift in range(-len(item), len(doc)):
+        places = [n for n in range(len(item) - length + 1) if 0 <= n + shift <= len(doc) - length]
+        pairs = {n + shift: (item[n:][:length], doc[n + shift :][:length]) for n in places}
+        copied = {start for start, (a, b) in pairs.items() if a == b}
+        alike = {start for start, (a, b) in pairs.items() if template_of(a) == template_of(b)}
+        bound = {pair for start in alike for pair in zip(*pairs[start])}
+        clashes = (a == b or (x == y and x[0] == "N") for (a, x), (b, y) in combinations(bound, 2))
+        starts |= copied if any(clashes) else alike
+        verbatim |= bool(copied)
+    return starts, verbatim
+
+
+def test_random_slots_and_cut_copies_match_brute_force(spark):
+    draw = random.Random(1)
+    items = [random_symbols(draw, length) for length in (3, 4, 6, 7, 9, 12, 16, 20)]
+    docs = []
+    for _ in range(400):
+        item = draw.choice(items)[draw.randrange(3) :]
+        redrawn = dict(random_symbols(draw, 9))
+        changed = [(k, redrawn.get(k, t) if k and draw.random() < 0.3 else t) for k, t in item]
+        docs.append(random_symbols(draw, draw.randrange(9)) + changed + random_symbols(draw, 4))
+
+    expected = []
+    for doc_id, doc in enumerate(docs):
+        starts, verbatim = zip(*(brute_force(doc, item, 7) for item in items))
+        if any(starts):
+            first = [bool(own) for own in starts].index(True)
+            expected.append((doc_id, first, len(set().union(*starts)), any(verbatim)))
+
+    def spelled(texts):
+        return [(n, ", ".join(token for _, token in text)) for n, text in enumerate(texts)]
+
+    benchmark = table(spark, spelled(items), ITEMS)
+    assert rows_of(find_contamination(docs_of(spark, spelled(docs)), benchmark, 7)) == expected
+    assert 10 < sum(not verbatim for *_, verbatim in expected) < len(expected) < 300
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     assert find_contamination(docs_of(spark, odd_rows()), table(spark, [], ITEMS)).collect() == []

@@ -1,228 +1,230 @@
 """Finding benchmark items in documents, also after their numbers, names or units were changed.
 
-Each text is read as tokens in two views. In the template view, numbers, names and units are typed
-placeholders. The literal view keeps them, and catches copies in another case, where names cannot
-be told. Both ignore case, punctuation and spacing. Windows of the documents are joined to those
-of the items by hash, and a template match counts only if its slots are filled consistently.
+Each text is read in two views. In the template view, numbers, names and units are typed
+placeholders; see `slots`. The literal view keeps them, and catches copies in another case, where
+names cannot be told. Every window of the documents is joined to those of the items by hash, and a
+template match counts only if its slots are filled consistently.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, chunks, id_of, lists, offsets_of, spare_name, text_of
-from tillroll.llm.words import (
-    DIGITS,
-    LETTERS,
-    Words,
-    byte_kinds,
-    combine,
-    hash_strings,
-    raw_bytes,
-    window_hashes,
-    without_wide_punctuation,
+from tillroll.llm.batches import (
+    Batches,
+    chunks,
+    id_of,
+    lists,
+    offsets_of,
+    ranges,
+    spare_name,
+    text_of,
 )
+from tillroll.llm.slots import NAME, NUMBER, UNIT, WORD, Template
+from tillroll.llm.words import Words, combine, window_hashes
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Scratch, materialise
 
-# English words for numbers and units, and words that open a sentence without being a name.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
-    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
-    eighty ninety hundred thousand million billion dozen""".split()
-UNITS = """mm cm m km inch inches foot feet yard yards mile miles meter meters metre metres
-    kilometer kilometers mg g kg gram grams kilogram kilograms ounce ounces pound pounds lb lbs ton
-    tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day
-    days week weeks month months year years cent cents dollar dollars euro euros percent degree
-    degrees mph kph""".split()
-COMMON_WORDS = """a after all an and are as at be before but by can do does each every find for from
-    given he her his how i if in is it its let of on or she so suppose that the their then there
-    they this to was we what when where which while who why will with you""".split()
-
-_WORD, _NUMBER, _NAME, _UNIT = range(4)
-_LETTERS_AND_DIGITS = byte_kinds(LETTERS, DIGITS)
 # The filter in front of the join has this many bits, 8 MB, whatever the benchmark's size.
 _FILTER_BITS = 26
 
-_WINDOWS = """id long, position long, length int, hash long, literal boolean,
-    links array<long>, names array<boolean>"""
-
-
-def _tokens(texts: pa.StringArray) -> Words:
-    """Runs of letters and runs of digits. A point or comma between digits belongs to them."""
-    data, offsets = raw_bytes(without_wide_punctuation(texts))
-    kind = np.frombuffer(bytearray(data.tobytes().translate(_LETTERS_AND_DIGITS)), np.uint8)
-    gaps = np.flatnonzero(kind[:-2] == 2) + 1
-    gaps = gaps[(kind[gaps + 1] == 2) & np.isin(data[gaps], list(b".,"))]
-    kind[gaps[~np.isin(gaps, offsets) & ~np.isin(gaps + 1, offsets)]] = 2
-    return Words.of_kinds(data, offsets, kind)
-
-
-def _slot_types(spellings: pa.StringArray, folded: pa.StringArray) -> np.ndarray:
-    def among(words: Sequence[str]) -> pa.BooleanArray:
-        return pc.is_in(folded, pa.array(words))
-
-    tests = {
-        _NUMBER: pc.or_(pc.match_substring_regex(folded, "^[0-9]"), among(NUMBER_WORDS)),
-        _UNIT: among(UNITS),
-        _NAME: pc.and_not(pc.utf8_is_title(spellings), among(COMMON_WORDS)),
-    }
-    return np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests))
-
-
-@dataclass(frozen=True)
-class _Reading:
-    """The tokens of some texts: the hash of each one's value, and its type of slot."""
-
-    words: Words
-    values: np.ndarray
-    types: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.StringArray) -> "_Reading":
-        words = _tokens(texts)
-        distinct, index = words.vocabulary()
-        folded = pc.utf8_lower(distinct)
-        return cls(words, hash_strings(folded)[index], _slot_types(distinct, folded)[index])
-
-    def links(self) -> np.ndarray:
-        """For each slot, how many tokens back its value last filled a slot of its text; else 0."""
-        slots = np.flatnonzero(self.types)
-        keys = combine(self.values[slots], self.words.rows()[slots].view(np.uint64))
-        order = np.argsort(keys, kind="stable")
-        again = np.flatnonzero(keys[order][1:] == keys[order][:-1])
-        links = np.zeros(len(self.types), np.int64)
-        links[slots[order[again + 1]]] = slots[order[again + 1]] - slots[order[again]]
-        return links
-
-    def views(self, length: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-        """For each view: whether it is the literal one, and its windows' starts and hashes.
-
-        A template window must be at least half plain words, or any list of names would match it.
-        """
-        starts = self.words.window_starts(length)
-        yield True, starts, window_hashes(self.values, length)[starts]
-        slots = offsets_of(self.types != _WORD)
-        starts = starts[2 * (slots[starts + length] - slots[starts]) <= length]
-        template = np.where(self.types == _WORD, self.values, self.types.view(np.uint64))
-        yield False, starts, ~window_hashes(template, length)[starts]
-
-
-def _window_rows(batches: Batches, lengths: Sequence[int], choose: Callable) -> Batches:
-    """The windows that `choose` picks by their hashes, their length and their texts' lengths."""
+_WINDOWS = """id long, version long, position long, token long,
+    length int, hash long, literal boolean"""
+_VARIABLES = "slots array<struct<variable long, kin long>>"
+_FILLINGS = "slots array<struct<value long, head long, tail long, is_name boolean>>"
+
+
+def _versioned(frame: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """`id`, `text`, and a `version` that keeps the different texts of a repeated id apart."""
+    rows = frame.select(id_of(id_column, "id"), text_of(text_column))
+    return rows.withColumn("version", F.xxhash64("text"))
+
+
+def _template_hashes(read: Template, starts: np.ndarray, length: int, min_fixed: int) -> np.ndarray:
+    """The hash of the template window at each start.
+
+    A window of placeholders alone would match any list. So where fewer than `min_fixed` symbols are
+    plain words, names keep their values, and while that is too few, units and then numbers do too.
+    """
+
+    def with_placeholders(is_fixed: np.ndarray) -> np.ndarray:
+        return np.where(is_fixed, read.values, read.types.view(np.uint64))
+
+    is_fixed, vague = read.types == WORD, np.arange(len(starts))
+    hashes = window_hashes(with_placeholders(is_fixed), length)[starts]
+    for kind in (NAME, UNIT, NUMBER):
+        fixed = offsets_of(is_fixed)
+        vague = vague[fixed[starts[vague] + length] - fixed[starts[vague]] < min_fixed]
+        is_fixed |= read.types == kind
+        symbols = with_placeholders(is_fixed)
+        for step in range(length):
+            hashes[vague] = combine(hashes[vague], symbols[starts[vague] + step])
+    return ~hashes
+
+
+def _views(read: Template, length: int, min_fixed: int) -> Iterator[tuple]:
+    """For each view: whether it is literal, its symbols, and its windows' starts and hashes."""
+    starts = read.tokens.window_starts(length)
+    yield True, read.tokens, starts, window_hashes(read.literal, length)[starts]
+    starts = read.symbols.window_starts(length)
+    yield False, read.symbols, starts, _template_hashes(read, starts, length, min_fixed)
+
+
+def _variables(read: Template, slots: np.ndarray, window_starts: np.ndarray) -> dict:
+    """For slots of items, the first slot with the same value, and the first of the same person.
+
+    Names are taken for one person if they share their first or last word. Both slots are counted
+    from the start of the window.
+    """
+    rows = read.symbols.rows().view(np.uint64)
+
+    def first_with(hashes: np.ndarray) -> np.ndarray:
+        typed = combine(combine(hashes, rows), read.types.view(np.uint64))
+        _, first, same = np.unique(typed, return_index=True, return_inverse=True)
+        return first[same[slots]] - window_starts
+
+    kin = np.minimum(first_with(read.heads), first_with(read.tails))
+    return {"variable": first_with(read.values), "kin": kin}
+
+
+def _fillings(read: Template, slots: np.ndarray, window_starts: np.ndarray) -> dict:
+    """What fills slots of documents."""
+    hashes = {"value": read.values, "head": read.heads, "tail": read.tails}
+    filled = {name: values[slots].view(np.int64) for name, values in hashes.items()}
+    return filled | {"is_name": read.types[slots] == NAME}
+
+
+def _window_rows(
+    batches: Batches, lengths: Sequence[int], min_fixed: int, choose: Callable, describe: Callable
+) -> Batches:
+    """The windows that `choose` picks, with what `describe` says about their slots."""
     for chunk in chunks(batches):
-        reading = _Reading.of(chunk["text"])
-        rows, links = reading.words.rows(), reading.links()
+        read = Template.of(chunk["text"])
+        slots = np.flatnonzero(read.types != WORD)
         for length in lengths:
-            for literal, starts, hashes in reading.views(length):
-                chosen = choose(hashes, length, reading.words.counts[rows[starts]])
+            for literal, symbols, starts, hashes in _views(read, length, min_fixed):
+                chosen = choose(symbols, starts, hashes, length)
                 starts, hashes = starts[chosen], hashes[chosen]
-                width = 0 if literal else length
-                places = (starts[:, None] + np.arange(width)).ravel()
-                offsets = np.arange(len(starts) + 1) * width
+                rows = np.searchsorted(symbols.first, starts, "right") - 1
+                tokens = starts if literal else read.cuts[starts]
+                low, high = np.searchsorted(slots, [starts, starts + (0 if literal else length)])
+                fields = describe(read, slots[ranges(low, high - low)], starts.repeat(high - low))
+                described = pa.StructArray.from_arrays(fields.values(), list(fields))
                 yield pa.record_batch(
                     {
-                        "id": chunk["id"].take(rows[starts]),
-                        "position": starts - reading.words.first[rows[starts]],
+                        "id": chunk["id"].take(rows),
+                        "version": chunk["version"].take(rows),
+                        "position": starts - symbols.first[rows],
+                        "token": tokens - read.tokens.first[rows],
                         "length": np.full(len(starts), length, np.int32),
                         "hash": hashes.view(np.int64),
                         "literal": np.full(len(starts), literal),
-                        "links": lists(links[places], offsets),
-                        "names": lists(reading.types[places] == _NAME, offsets),
+                        "slots": lists(described, offsets_of(high - low)),
                     }
                 )
 
 
-def _item_windows(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """Each distinct window with its slots' links, under the first item that has it.
+def _item_windows(items: DataFrame, window: int, min_fixed: int) -> DataFrame:
+    """Each distinct window with its slots' variables, under the first item that has it.
 
     A match thus costs the same however many items share a template.
     """
 
-    def fits(hashes: np.ndarray, length: int, text_lengths: np.ndarray) -> np.ndarray:
-        return np.minimum(text_lengths, window) == length
+    def fits(symbols: Words, starts: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
+        return np.minimum(symbols.counts, window)[symbols.rows()[starts]] == length
 
-    lengths = range(min(min_tokens, window), window + 1)
-    windows = items.mapInArrow(partial(_window_rows, lengths=lengths, choose=fits), _WINDOWS)
+    rows = partial(_window_rows, lengths=range(1, window + 1), choose=fits, describe=_variables)
+    windows = items.mapInArrow(partial(rows, min_fixed=min_fixed), f"{_WINDOWS}, {_VARIABLES}")
     first = F.min(F.struct("id", "position"))
-    return windows.groupBy("hash", "length", F.col("links").alias("item_links")).agg(
+    return windows.groupBy("hash", "length", F.col("slots").alias("variables")).agg(
         first["id"].alias("item_id"), first["position"].alias("item_position")
     )
 
 
-def _hash_filter(windows: DataFrame) -> np.ndarray:
-    """One bit for each value of the hashes' top bits. It passes every window that can match."""
+def _hash_filter(windows: DataFrame) -> Callable:
+    """A test of the hashes' top bits, which passes every window that can match."""
     bit = F.shiftrightunsigned("hash", 64 - _FILTER_BITS)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     cells = windows.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
     bits = np.zeros(1 << (_FILTER_BITS - 6), "<i8")
     bits[cells[0].to_numpy()] = cells[1].to_numpy()
-    return bits.view(np.uint8)
+
+    def passes(symbols: Words, starts: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
+        top = (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+        return (bits.view(np.uint8)[top >> 3] >> (top & 7)) & 1 == 1
+
+    return passes
 
 
-def _is_consistent() -> Column:
-    """A value that the item repeats is repeated, and a name that is new in the item is new."""
+def _alignments(matches: DataFrame) -> DataFrame:
+    """The `tokens` at which windows match, for each consistent way to lay an item on a document."""
 
-    def agrees(item_link: Column, place: Column) -> Column:
-        link = F.col("links")[place]
-        is_new = (link == 0) | (link > F.col("item_position") + place)
-        return F.when(item_link > 0, link == item_link).otherwise(is_new | ~F.col("names")[place])
+    def binding(wanted: Column, found: Column) -> Column:
+        places = ((wanted[n] + F.col("item_position")).alias(n) for n in ("variable", "kin"))
+        return F.struct(*places, *(found[n].alias(n) for n in ("value", "head", "tail", "is_name")))
 
-    return ~F.array_contains(F.transform("item_links", agrees), False)
+    def determines(key: str, value: str, bindings: Column | str = "bindings") -> Column:
+        keys = F.transform(bindings, lambda bound: bound[key])
+        pairs = F.transform(bindings, lambda bound: F.xxhash64(bound[key], bound[value]))
+        return F.size(F.array_distinct(keys)) == F.size(F.array_distinct(pairs))
+
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    aligned = matches.groupBy("id", "version", "item_id", "literal", shift).agg(
+        F.collect_set("token").alias("tokens"),
+        F.flatten(F.collect_set(F.zip_with("variables", "slots", binding))).alias("bindings"),
+    )
+    repeats_agree = determines("variable", "head") | determines("variable", "tail")
+    people_differ = determines("value", "kin", F.filter("bindings", lambda bound: bound["is_name"]))
+    return aligned.where(repeats_agree & people_differ)
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 13,
-    min_tokens: int = 6,
+    min_fixed: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """One row for each document that shares `window` tokens in a row with a benchmark item.
+    """One row for each document that shares `window` symbols in a row with a benchmark item.
 
     Returns `doc_id`, the smallest `item_id` found, the number of matching `windows`, and
     `verbatim`, which is false if the document matches only with other numbers, names or units.
-    Such a match is void if any window in line with it breaks the item's pattern of repeated values.
-    A shorter item must appear whole; one below `min_tokens`, such as a null one, says too little
-    and matches nothing. Null texts are clean, documents without an id take no part, and repeated
-    rows count once.
+    Such a match is void unless, over all windows in line with it, a value that the item repeats is
+    repeated and its different people stay different. A window keeps at least `min_fixed` of its
+    symbols, or all, as they are; see `_template_hashes`. A window that several items have alike
+    counts for the first of them.
+
+    A shorter item must appear whole, be it a single word, and one without tokens, such as a null
+    one, matches nothing. Null texts are clean, documents without an id take no part, repeated rows
+    count once, and other columns are ignored. If either table is empty, there are no rows. A long
+    text is searched whole, in some thirty times its size of memory.
     """
-    if min(window, min_tokens) < 1:
+    if window < 1:
         raise ValueError("a window has at least one token")
-    items = benchmark.select(id_of(item_id_column, "id"), text_of(item_text_column))
-    texts = docs.select(id_of(id_column, "id"), text_of(text_column)).where("id IS NOT NULL")
+    items = _versioned(benchmark, item_id_column, item_text_column)
+    texts = _versioned(docs, id_column, text_column).where("id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
-        wanted = scratch.keep(_item_windows(items, window, min_tokens))
-        lengths = wanted.agg(F.collect_set("length")).first()[0]
-        bits = _hash_filter(wanted)
-
-        def may_match(hashes: np.ndarray, length: int, text_lengths: np.ndarray) -> np.ndarray:
-            bit = (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
-            return (bits[bit >> 3] >> (bit & 7)) & 1 == 1
-
-        found = texts.mapInArrow(partial(_window_rows, lengths=lengths, choose=may_match), _WINDOWS)
-        matches = lookup(found, wanted, ["hash", "length"], "inner")
-        shift = (F.col("position") - F.col("item_position")).alias("shift")
-        alignments = (
-            matches.groupBy(F.col("id").alias("doc_id"), "item_id", "literal", shift)
-            .agg(
-                F.collect_set("position").alias("positions"),
-                F.every(_is_consistent()).alias("consistent"),
-            )
-            .where("consistent")
+        wanted = scratch.keep(_item_windows(items, window, min_fixed))
+        candidates = partial(
+            _window_rows,
+            lengths=wanted.agg(F.collect_set("length")).first()[0],
+            min_fixed=min_fixed,
+            choose=_hash_filter(wanted),
+            describe=_fillings,
         )
+        found = texts.mapInArrow(candidates, f"{_WINDOWS}, {_FILLINGS}")
+        alignments = _alignments(lookup(found, wanted, ["hash", "length"], "inner"))
         return materialise(
-            alignments.groupBy("doc_id").agg(
+            alignments.groupBy(F.col("id").alias("doc_id")).agg(
                 F.min("item_id").alias("item_id"),
-                F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("windows"),
+                F.size(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("windows"),
                 F.max("literal").alias("verbatim"),
             )
         )
@@ -231,7 +233,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options: int | str
 ) -> DataFrame:
-    """The rows that `find_contamination` does not list, with their columns as they were."""
+    """The rows whose id `find_contamination` does not list, with their columns as they were."""
     found = find_contamination(docs, benchmark, id_column=id_column, **options)
     key = spare_name(docs, "key")
     keyed = docs.withColumn(key, id_of(id_column))
