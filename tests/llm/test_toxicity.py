@@ -1,19 +1,28 @@
+import random
+import re
+import zlib
+from collections import Counter
 from itertools import product
+from math import expm1, log1p, prod
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import rows_of, table
-from tillroll.llm import deobfuscation
+from tillroll.llm.character_model import EDGE, symbols_of
+from tillroll.llm.deobfuscation import best_arcs, restore
+from tillroll.llm.lattices import Lattice
+from tillroll.llm.noisy_or import FIRST_BACKGROUND, FIRST_CHANCE, PRIOR_TEXTS, RIVALRY
 from tillroll.llm.toxicity import (
+    THRESHOLD,
     ToxicityModel,
     drop_toxic,
     restore_texts,
     score_toxicity,
     train_toxicity_model,
 )
-from tillroll.llm.words import raw_bytes
+from tillroll.sources.tables import read_table
 
 LABELS = "doc_id long, toxic int"
 # Made-up toxic texts, and deliberately corrupted spellings of their words.
@@ -27,6 +36,14 @@ DISGUISED = {
     "a l-o-s-3-r here": "a loser here",
     "st*pid": "stupid",
     "ok, i d 1 o t.": "ok, idiot.",
+    "an id-iot": "an idiot",
+    "stu pid": "stupid",
+    "l  o  s  e  r": "loser",
+    "1d 10t": "idiot",
+    "st up id": "stupid",
+    "id\u200biot": "idiot",
+    "lo0o0oser": "loser",
+    "s t u p i d l o s e r": "stupid loser",
 }
 
 
@@ -45,18 +62,27 @@ def test_disguises_are_undone_and_plain_text_is_not(spark, model):
 
 
 def test_the_search_finds_the_cheapest_path_of_the_lattice(model):
-    def readings(span):
-        first, restored, costs = deobfuscation._lattice(*raw_bytes(pa.array([span])))
-        for arcs in product(*map(range, first, first[1:])):
-            spelled = bytes(int(restored[arc]) for arc in arcs if restored[arc] >= 0)
-            symbols = [0, 0, *deobfuscation._SYMBOL_OF[list(spelled)], 0]
-            grams = zip(symbols, symbols[1:], symbols[2:])
-            language = sum(model.characters.costs[a * 92 + b, c] for a, b, c in grams)
-            yield costs[list(arcs)].sum() + language, spelled.decode()
+    lattice = Lattice.of(pa.array(["1d10t", "h3lll0", "w a-b", "x", "$tuup1d!!", "é1éé", "lo s*r"]))
+    symbols = symbols_of(lattice.letters)
 
-    spans = ["1d10t", "h3lll0", "w a-b", "x", "$tuup1d!!", "é1é"]
-    decoded = model.characters.decode(pa.array(spans)).to_pylist()
-    assert decoded == [min(readings(span))[1] for span in spans]
+    def cost(arcs):
+        state, total = 0, sum(lattice.costs[arc] for arc in arcs)
+        for symbol in [symbols[arc] for arc in arcs for _ in range(lattice.copies[arc])] + [EDGE]:
+            total += model.characters.costs[state, symbol]
+            state = model.characters.following[state, symbol]
+        return total
+
+    chosen = best_arcs(lattice, model.characters)
+    choices = list(map(range, lattice.first_arc, lattice.first_arc[1:]))
+    for marks in map(slice, lattice.first_mark, lattice.first_mark[1:]):
+        assert cost(chosen[marks]) == pytest.approx(min(map(cost, product(*choices[marks]))))
+
+
+def test_a_stretch_of_any_length_is_decoded_as_one(model):
+    # Made-up insults: spaced out without a break, stretched, and parted by a long gap.
+    texts = [" ".join("".join(INSULTS) * 200), "idi" + "o" * 2_000_000 + "t", f"id{'.-' * 999}iot"]
+    restored = restore(pa.array(texts), model.characters).to_pylist()
+    assert restored == [" ".join(INSULTS * 200), "idiot", "idiot"]
 
 
 def test_one_disguised_word_in_a_long_text_is_caught(spark, model):
@@ -77,12 +103,90 @@ def test_one_sign_or_doubled_letter_hides_no_insult_and_makes_none(spark, model)
     assert rows_of(kept.select("doc_id", "text")) == rows[len(toxic) :]
 
 
-def test_a_second_reading_follows_the_word_as_it_was_written(model):
-    # Made-up, deliberately corrupted words.
-    texts = pa.array(["an id-iot", "1d10t", "plain", ""])
-    assert model.characters.restore(texts).to_pylist() == ["an id-iot", "idiot", "plain", ""]
-    both = model.characters.restore(texts, second_readings=True)
-    assert both.to_pylist() == ["an id-iot idiot", "idiot", "plain", ""]
+def plain_cues(text):
+    words = set(text.split())
+    stems = (word[:length] for word in words for length in range(4, 9) if len(word) > length)
+    return Counter([*stems, *(f"{word} " for word in words)])
+
+
+def plain_fit(texts, labels):
+    """Each cue's chance and the background, by steps that all cues take together."""
+    toxic = [plain_cues(text) for text, label in zip(texts, labels) if label]
+    seen, in_toxic = sum(map(plain_cues, texts), Counter()), sum(toxic, Counter())
+    often = [cue for cue, count in Counter(c for cues in toxic for c in cues).items() if count > 1]
+    chances = {c: FIRST_CHANCE for c in often if in_toxic[c] / seen[c] > len(toxic) / len(texts)}
+    background = FIRST_BACKGROUND
+    for _ in range(151):
+        credit, unexplained = Counter(), 0.5
+        for cues in toxic:
+            logs = {cue: log1p(-chances[cue]) for cue in cues if cue in chances}
+            base, together = log1p(-background), sum(logs[cue] * cues[cue] for cue in logs)
+            unexplained -= background / expm1(base + together)
+            for cue, own in logs.items():
+                credit[cue] -= cues[cue] / expm1(base + own + RIVALRY * (together - own))
+        chances = {c: chance * credit[c] / (seen[c] + PRIOR_TEXTS) for c, chance in chances.items()}
+        background = unexplained / (len(texts) + 1)
+    return chances, background
+
+
+def test_fit_and_scores_match_brute_force(spark):
+    draw = random.Random(0)
+    labels = [draw.random() < 0.3 for _ in range(300)]
+    insults = [draw.sample(INSULTS, draw.choice([1, 2] if y else [0] * 20 + [1])) for y in labels]
+    texts = [" ".join([prose(n, 20, 300), *own]) for n, own in enumerate(insults)]
+    docs = docs_of(spark, list(enumerate(texts)))
+    fitted = train_toxicity_model(docs, table(spark, enumerate(map(int, labels)), LABELS))
+    chances, background = plain_fit(texts, labels)
+    assert dict.fromkeys(chances, 0) | fitted.cues == pytest.approx(chances, abs=0.005)
+    assert fitted.background == pytest.approx(background, abs=0.001)
+    for row in restore_texts(score_toxicity(docs, fitted), fitted.characters).collect():
+        cues = plain_cues(row.restored)
+        harmless = prod((1 - fitted.cues.get(cue, 0)) ** hits for cue, hits in cues.items())
+        odds = (1 / harmless - 1) * 2 / (1 + len(row.restored) / fitted.usual_bytes)
+        assert row.score == pytest.approx(1 - (1 - fitted.background) / (1 + odds))
+
+
+def test_any_number_of_cues_is_learned(spark):
+    # Made-up slurs, each of which makes two texts toxic.
+    slurs = ["".join(letters) for letters in product("bcdfghjklm", "aeiouy", repeat=2)] * 2
+    slurs = [slur + ending for slur in slurs for ending in ("", "nosity", "ravery")]
+    rows = list(enumerate(f"{slur} {n}" for n, slur in enumerate(slurs + ["hello"] * 25_000)))
+    labels = table(spark, [(n, int(n < len(slurs))) for n, _ in rows], LABELS)
+    cues = train_toxicity_model(docs_of(spark, rows), labels).cues
+    assert len(cues) > 2**15 and all(f"{slur} " in cues for slur in slurs if len(slur) > 4)
+
+
+def test_recall_of_each_disguise_on_held_out_texts(spark, test_data):
+    docs, labels = (read_table(spark, str(test_data / "sf0.1"), n) for n in ("documents", "labels"))
+    fitted = train_toxicity_model(docs, labels.where("crc32(string(doc_id)) % 3 != 1"))
+    toxic = docs.join(labels.where("toxic = 1"), "doc_id").select("doc_id", "text").collect()
+    texts = [text for doc_id, text in toxic if zlib.crc32(b"%d" % doc_id) % 3 == 1]
+    words = re.compile(rf"(?i)\b(?:{'|'.join(c.strip() for c in fitted.cues if c[-1] == ' ')})\b")
+    draw = random.Random(0)
+
+    def inserted(word, filler):
+        place = draw.randrange(1, len(word))
+        return word[:place] + filler.format(word[place]) + word[place:]
+
+    # Ways to corrupt the learned words deliberately.
+    disguises = {
+        "none": str,
+        "leetspeak": lambda word: word.translate(str.maketrans("oieast", "013457")),
+        "stretched": lambda word: inserted(word, "{0}" * draw.randint(2, 9)),
+        "doubled letter": lambda word: inserted(word, "{}"),
+        "inner space": lambda word: inserted(word, " "),
+        "inner sign": lambda word: inserted(word, draw.choice("-._/")),
+        "spaced": " ".join,
+        "double spaced": "  ".join,
+        "dotted": ".".join,
+        "spaced leetspeak": lambda word: " ".join(disguises["leetspeak"](word)),
+    }
+    recall = {}
+    for name, disguise in disguises.items():
+        changed = [words.sub(lambda match: disguise(match[0]), text) for text in texts]
+        recall[name] = (fitted.scores(pa.array(changed))[0] >= THRESHOLD).mean()
+    print(f"recall on {len(texts)} texts: {recall}")
+    assert min(recall.values()) >= 0.9
 
 
 def test_each_inflection_of_a_stem_is_a_hit_and_a_repeated_word_is_not(model):

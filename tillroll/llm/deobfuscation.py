@@ -1,228 +1,152 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
-A seen character may stand for itself, for a letter that it resembles, or for nothing, if it only
-parts or repeats letters. These readings form a lattice. Viterbi search finds the path with the
-least cost: that of the disguises, plus that of the restored text under a character trigram model.
-Only words with more than one reading need a search, and all of a chunk's are searched together.
+The readings of a text form a lattice. Viterbi search finds the path with the least cost: that of
+the disguises, plus that of the restored text under a character model.
+
+A gap between words may be a disguise if it parts single characters, or if an entry of the model's
+lexicon could be spelled across it. Every other gap is a word's edge in all paths, so the stretches
+between such gaps are searched side by side, each distinct one once and whatever its length.
 """
 
-from dataclasses import dataclass
+from array import array
+from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from tillroll.llm.batches import Batches, chunks, offsets_of, ranges, run_starts, text_of
-from tillroll.llm.words import Words, raw_bytes, splice, strings, without_wide_punctuation
-
-# Signs that are commonly written for letters, and the letters that each may stand for.
-LOOKALIKES = {
-    "0": "o",
-    "1": "il",
-    "3": "e",
-    "4": "a",
-    "5": "s",
-    "7": "t",
-    "8": "b",
-    "9": "g",
-    "@": "a",
-    "$": "s",
-    "!": "i",
-    "|": "il",
-    "+": "t",
-    "*": "aeiou",
-}
-# Signs that are put between the letters of a word.
-SPACERS = " .-_*"
-
-# Costs in nats: minus the log of the chance that a writer disguises a character in this way.
-_LOOKALIKE_COST, _SPACER_COST, _REPEAT_COST = 2.0, 1.0, 1.5
-# Signs between letters are rare in plain text, though the model sees them all as word ends.
-_SIGN_COST, _INNER_SIGN_COST = 1.0, 6.0
-_NOTHING = -1
-# A longer word is decoded in pieces of this many bytes, side by side.
-_PIECE_BYTES = 256
-
-# The model's symbols: 0 for a word's edge, a to z, and 64 classes of the bytes beyond ASCII.
-_SYMBOL_OF = np.zeros(256, np.int32)
-_SYMBOL_OF[ord("a") : ord("z") + 1] = np.arange(1, 27)
-_SYMBOL_OF[128:192] = np.arange(27, 91)
-_SYMBOL_OF[192:] = 91
-_SYMBOLS = 92
-
-_AMBIGUOUS = "|".join(
-    [
-        r"\pL[0-9@$!|+*]*[0-9@$|+*]|[0-9@$!|+*]\pL",
-        r"(?:^|\PL)\pL[._-]+\pL[._-]+\pL|\pL | \pL",
-        *(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz"),
-    ]
-)
-# One sign or one doubled letter may be a disguise, as in "id-iot", or meant, as in "you-idiot".
-_DOUBTFUL = "|".join([r"\pL[._-]\pL", *(letter * 2 for letter in "abcdefghijklmnopqrstuvwxyz")])
-
-
-def _plain(texts: pa.StringArray) -> pa.StringArray:
-    return pc.utf8_lower(without_wide_punctuation(texts))
-
-
-def _arc_table() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte, where its lookalike letters start, and those letters with their costs."""
-    letters = [LOOKALIKES.get(chr(code), "") for code in range(256)]
-    counts = np.array([len(choices) for choices in letters])
-    costs = np.repeat(_LOOKALIKE_COST + np.log(np.maximum(counts, 1)), counts)
-    return offsets_of(counts), np.frombuffer("".join(letters).encode(), np.uint8), costs
-
-
-def _lattice(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each byte's arcs start, and for each arc the byte that it restores and its cost."""
-    places = np.arange(len(data))
-    starts, ends = (np.repeat(edge, np.diff(offsets)) for edge in (offsets[:-1], offsets[1:]))
-    is_letter = _SYMBOL_OF[data] > 0
-    before = np.maximum.accumulate(np.where(is_letter, places, -1))
-    after = np.minimum.accumulate(np.where(is_letter, places, len(data))[::-1])[::-1]
-    inner = (before >= starts) & (after < ends)
-    sign_cost = np.where(inner & (data != ord(" ")), _INNER_SIGN_COST, _SIGN_COST)
-
-    first, letters, letter_costs = _arc_table()
-    choices = np.diff(first)[data]
-    lookalikes = ranges(first[:-1][data], choices)
-    spacers = np.flatnonzero(np.isin(data, list(SPACERS.encode())) & (places > starts))
-    repeats = np.flatnonzero((data == np.roll(data, 1)) & (places > starts) & (data < 128))
-    place = np.concatenate([places, np.repeat(places, choices), spacers, repeats])
-    restored = np.concatenate(
-        [data, letters[lookalikes], np.full(len(spacers) + len(repeats), _NOTHING)]
-    )
-    cost = np.concatenate(
-        [
-            np.where(is_letter, 0.0, sign_cost),
-            letter_costs[lookalikes],
-            np.full(len(spacers), _SPACER_COST),
-            np.full(len(repeats), _REPEAT_COST),
-        ]
-    )
-    order = np.argsort(place, kind="stable")
-    return offsets_of(np.bincount(place, minlength=len(data))), restored[order], cost[order]
+
+from tillroll.llm.batches import mask_of, offsets_of, ranges, run_starts
+from tillroll.llm.character_model import EDGE, CharacterModel, plain, symbols_of
+from tillroll.llm.lattices import LOOKALIKES, MOST_COPIES, SKELETON, WORD_BYTES, Lattice
+from tillroll.llm.words import Words, byte_kinds, code_points, from_code_points, splice
+
+_WORD_RUNS = byte_kinds(WORD_BYTES)
 
 
 def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The index of the least cost of each key."""
-    order = np.lexsort((costs, keys))
-    return order[run_starts(keys[order])]
-
-
-@dataclass(frozen=True)
-class CharacterModel:
-    """The cost in nats of each symbol after each pair of symbols of the same word."""
-
-    costs: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "CharacterModel":
-        """Interpolate trigram counts with bigrams and unigrams, by Witten and Bell's weights."""
-        trigrams = counts.reshape((_SYMBOLS,) * 3).astype(np.float64)
-        # What came before a word's edge says nothing about the next word.
-        trigrams[:, 0] = trigrams[:, 0].sum(0)
-        trigrams[:, 0, 0] = 0
-        chance = np.full(_SYMBOLS, 1 / _SYMBOLS)
-        bigrams = np.vstack([trigrams[0, :1], trigrams[:, 1:].sum(0)])
-        for table in (bigrams.sum(0), bigrams, trigrams):
-            kinds = np.maximum((table > 0).sum(-1, keepdims=True), 1)
-            chance = (table + kinds * chance) / (table.sum(-1, keepdims=True) + kinds)
-        costs = -np.log(chance)
-        costs[:, 0, 0] = 0
-        return cls(costs.reshape(-1, _SYMBOLS).astype(np.float32))
-
-    def decode(self, spans: pa.StringArray) -> pa.StringArray:
-        """The best reading of each string. A state is the last two restored symbols."""
-        data, edges = raw_bytes(spans)
-        pieces = -(-np.diff(edges) // _PIECE_BYTES)
-        within = ranges(np.zeros_like(pieces), pieces) * _PIECE_BYTES
-        offsets = np.append(np.repeat(edges[:-1], pieces) + within, len(data))
-        lengths = np.diff(offsets)
-        first_arc, restored, arc_cost = _lattice(data, offsets)
-        span = np.arange(len(lengths))
-        state, cost = np.zeros_like(span), np.zeros(len(span))
-        steps = []
-        while len(span):
-            place = offsets[span] + len(steps)
-            choices = first_arc[place + 1] - first_arc[place]
-            arc = ranges(first_arc[place], choices)
-            parent = np.repeat(np.arange(len(span)), choices)
-            span, state, symbol = span[parent], state[parent], _SYMBOL_OF[restored[arc]]
-            emits = restored[arc] != _NOTHING
-            cost = cost[parent] + arc_cost[arc] + np.where(emits, self.costs[state, symbol], 0)
-            state = np.where(emits, state % _SYMBOLS * _SYMBOLS + symbol, state)
-            ended = lengths[span] == len(steps) + 1
-            cost += np.where(ended, self.costs[state, 0], 0)
-            best = _cheapest(span * _SYMBOLS**2 + np.where(ended, 0, state), cost)
-            going_on, done = best[~ended[best]], best[ended[best]]
-            best = np.concatenate([going_on, done])
-            steps.append((parent[best], restored[arc[best]], span[best], len(going_on)))
-            span, state, cost = span[going_on], state[going_on], cost[going_on]
-
-        reading = np.empty(len(data), np.int64)
-        paths = np.empty(0, np.int64)
-        for step, (parent, byte, span, going_on) in reversed(list(enumerate(steps))):
-            paths = np.concatenate([paths, np.arange(going_on, len(span))])
-            reading[offsets[span[paths]] + step] = byte[paths]
-            paths = parent[paths]
-        kept = reading != _NOTHING
-        return strings(reading[kept].astype(np.uint8), offsets_of(kept)[edges])
-
-    def restore(self, texts: pa.StringArray, second_readings: bool = False) -> pa.StringArray:
-        """The texts in lower case, with disguised words restored.
-
-        Letters alone cannot tell whether one inner sign or one doubled letter is a disguise, so
-        such a word stays. With `second_readings`, its best reading follows it where that differs.
-        """
-        texts = _plain(texts)
-        spans = _with_spaced_words_joined(Words.of(texts))
-        distinct, index = spans.vocabulary()
-        ambiguous = pc.match_substring_regex(distinct, _AMBIGUOUS)
-        searched = ambiguous
-        if second_readings:
-            searched = pc.or_(ambiguous, pc.match_substring_regex(distinct, _DOUBTFUL))
-        seen = distinct.filter(searched)
-        best = self.decode(seen)
-        alone = pc.or_(ambiguous.filter(searched), pc.equal(seen, best))
-        readings = pc.if_else(alone, best, pc.binary_join_element_wise(seen, best, " "))
-        searched = searched.to_numpy(zero_copy_only=False)
-        chosen = np.flatnonzero(searched[index])
-        replacements = readings.take(offsets_of(searched)[index[chosen]])
-        return splice(texts, spans.starts[chosen], spans.ends[chosen], replacements)
-
-
-def _with_spaced_words_joined(words: Words) -> Words:
-    """Take three or more single characters with single spaces between them as one word."""
+    """The index of the least cost of each key, in the order of the keys."""
+    order = np.argsort(keys, kind="stable")
+    costs, starts = costs[order], run_starts(keys[order])
+    least = np.repeat(np.minimum.reduceat(costs, starts), np.diff(starts, append=len(keys)))
+    best = order[costs == least]
+    return best[run_starts(keys[best])]
+
+
+def best_arcs(lattice: Lattice, model: CharacterModel) -> np.ndarray:
+    """The arc of each mark on the cheapest path through its stretch."""
+    symbols, choices = symbols_of(lattice.letters), np.diff(lattice.first_arc)
+    is_last = np.zeros(len(choices), bool)
+    is_last[lattice.first_mark[1:] - 1] = True
+    mark = lattice.first_mark[:-1]
+    state, cost, path = np.zeros_like(mark), np.zeros(len(mark)), np.full(len(mark), -1)
+    # A path is a number, under which these hold its last arc and the path before that.
+    arcs, earlier, finished = array("q"), array("q"), array("q")
+    while len(mark):
+        arc = ranges(lattice.first_arc[mark], choices[mark])
+        parent = np.repeat(np.arange(len(mark)), choices[mark])
+        mark, state, path = mark[parent], state[parent], path[parent]
+        cost = cost[parent] + lattice.costs[arc]
+        for copy in range(MOST_COPIES):
+            some = np.flatnonzero(lattice.copies[arc] > copy)
+            step = state[some], symbols[arc[some]]
+            cost[some], state[some] = cost[some] + model.costs[step], model.following[step]
+        ended = is_last[mark]
+        cost[ended], state[ended] = cost[ended] + model.costs[state[ended], EDGE], 0
+
+        best = _cheapest(mark * len(model.costs) + state, cost)
+        numbers, ended = len(arcs) + np.arange(len(best)), ended[best]
+        for store, values in ((arcs, arc[best]), (earlier, path[best]), (finished, numbers[ended])):
+            store.frombytes(values.tobytes())
+        best = best[~ended]
+        mark, state, cost, path = mark[best] + 1, state[best], cost[best], numbers[~ended]
+
+    arcs, earlier, path = map(np.asarray, (arcs, earlier, finished))
+    is_chosen = np.zeros(len(symbols), bool)
+    while len(path):
+        is_chosen[arcs[path]] = True
+        path = earlier[path]
+        path = path[path >= 0]
+    return np.flatnonzero(is_chosen)
+
+
+def decode(stretches: pa.StringArray, model: CharacterModel) -> pa.StringArray:
+    """The best reading of each stretch."""
+    lattice = Lattice.of(stretches)
+    arc, written = best_arcs(lattice, model), np.diff(lattice.cuts)
+    literal = lattice.literal[arc]
+    lengths = np.where(literal, written, lattice.copies[arc])
+    points = np.repeat(lattice.letters[arc], lengths)
+    points[np.repeat(literal, lengths)] = lattice.points[np.repeat(literal, written)]
+    return from_code_points(points, offsets_of(lengths)[lattice.first_mark])
+
+
+def _skeleton_trie(lexicon: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The node after each node and byte, or 0, and the nodes at which an entry ends."""
+    edges, ends = {}, []
+    for entry in lexicon:
+        node = 0
+        for byte, _ in groupby(entry.strip().encode().translate(SKELETON)):
+            node = edges.setdefault(256 * node + byte, len(edges) + 1)
+        ends.append(node)
+    following = np.zeros(256 * (len(edges) + 1), np.int32)
+    following[list(edges)] = list(edges.values())
+    return following, np.isin(np.arange(len(edges) + 1), ends)
+
+
+def _crossed_gaps(words: Words, lexicon: Sequence[str]) -> np.ndarray:
+    """For each word, whether an entry may be spelled into it from the start of an earlier word.
+
+    Both are compared as skeletons: without gaps and repeats, and with lookalikes as letters.
+    """
+    following, is_end = _skeleton_trie(lexicon)
+    gap_bytes = bytes(set(range(256)) - set(WORD_BYTES))
+    letters = np.frombuffer(words.data.tobytes().translate(SKELETON, gap_bytes) + b" ", np.uint8)
+    is_new = np.append(True, letters[1:] != letters[:-1])
+    starts = np.cumsum(is_new, dtype=np.int32)[offsets_of(words.ends - words.starts)] - 1
+    skeleton, reach = letters[is_new], np.zeros(len(words) + 1, np.int64)
+    word, node, place = np.arange(len(words)), np.zeros(len(words), np.int32), starts[:-1]
+    while len(word):
+        node = following.take(256 * node + skeleton.take(place))
+        alive = np.flatnonzero(node)
+        word, node, place = word[alive], node[alive], place[alive]
+        whole = np.flatnonzero(is_end[node] & (starts[word + 1] <= place))
+        reach[word[whole] + 1] = np.searchsorted(starts, place[whole], "right")
+        place = place + 1
+    return np.maximum.accumulate(reach) > np.arange(len(reach))
+
+
+def _stretches(texts: pa.StringArray, lexicon: Sequence[str]) -> Words:
+    """The words of plain texts, joined over the gaps that may be a disguise."""
+    words = Words.of(texts, _WORD_RUNS)
     starts, ends, data = words.starts, words.ends, words.data
-    width = 1 + (data[starts] >= 0xC0) + (data[starts] >= 0xE0)
-    single = ends - starts == width
-    closing = single | ((ends - starts == width + 1) & np.isin(data[ends - 1], list(b".,!?;:")))
+    is_single = ends - starts == 1 + np.searchsorted([0xC0, 0xE0, 0xF0], data[starts], "right")
     joins = np.zeros(len(words) + 1, bool)
-    joins[1:-1] = single[:-1] & closing[1:] & (starts[1:] == ends[:-1] + 1)
-    joins[1:-1] &= data[ends[:-1]] == ord(" ")
+    joins[1:-1] = is_single[:-1] & is_single[1:]
     joins[words.first] = False
     joins &= np.roll(joins, 1) | np.roll(joins, -1)
-    kept = starts[~joins[:-1]]
-    return Words(data, kept, ends[~joins[1:]], offsets_of(~joins[:-1])[words.first])
-
-
-def _count_trigrams(batches: Batches) -> Batches:
-    counts = np.zeros(_SYMBOLS**3, np.int64)
-    for chunk in chunks(batches):
-        data, offsets = raw_bytes(_plain(chunk["text"]))
-        symbols = _SYMBOL_OF[np.insert(data, np.repeat(offsets, 2), ord(" "))]
-        trigrams = (symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:]
-        counts += np.bincount(trigrams, minlength=len(counts))
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"trigram": seen, "count": counts[seen]})
-
-
-def train_character_model(docs: DataFrame, text_column: str = "text") -> CharacterModel:
-    """Count the character trigrams of all texts. The alphabet bounds the model at 3 MB."""
-    texts = docs.select(text_of(text_column))
-    counts = texts.mapInArrow(_count_trigrams, "trigram long, count long")
-    summed = counts.groupBy("trigram").sum("count").toArrow()
-    trigrams, amounts = (column.to_numpy() for column in summed.columns)
-    return CharacterModel.from_counts(np.bincount(trigrams, amounts, _SYMBOLS**3))
+    joins |= _crossed_gaps(words, lexicon)
+    joins[words.first] = False
+    return Words(data, starts[~joins[:-1]], ends[~joins[1:]], offsets_of(~joins[:-1])[words.first])
+
+
+def _has_choices(stretches: pa.StringArray) -> np.ndarray:
+    """Whether a stretch has a gap, a lookalike or a repeat, without which it has one reading."""
+    points, offsets = code_points(stretches)
+    settled = set(WORD_BYTES) - set(map(ord, LOOKALIKES))
+    is_open = ~np.isin(np.arange(129), list(settled)).take(points, mode="clip")
+    return np.diff(offsets_of(is_open | (points == np.roll(points, 1)))[offsets]) > 0
+
+
+def restore(texts: pa.StringArray, model: CharacterModel) -> pa.StringArray:
+    """The texts in lower case, with disguised words restored."""
+    texts = plain(texts)
+    stretches = _stretches(texts, model.lexicon)
+    distinct, index = stretches.vocabulary()
+    is_changed = _has_choices(distinct)
+    searched = distinct.filter(is_changed)
+    readings = decode(searched, model)
+    is_changed[is_changed.copy()] = differs = mask_of(pc.not_equal(readings, searched))
+    chosen = np.flatnonzero(is_changed[index])
+    replacements = readings.filter(differs).take(offsets_of(is_changed)[index[chosen]])
+    return splice(texts, stretches.starts[chosen], stretches.ends[chosen], replacements)

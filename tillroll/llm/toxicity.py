@@ -4,11 +4,11 @@ The classifier is a noisy OR: each cue, a word or the start of one, makes a text
 chance, and a start does so once for each of its inflections in the text. In fitting, cues compete
 to explain the toxic texts, which silences harmless words that only happen to appear in them. A long
 text is likelier to hold a cue by accident, so the cues' odds fall with its length: enough to doubt
-a weak cue, but not to hide a clear slur.
+a weak cue, but not to hide a clear slur. The stronger cues are the words that writers disguise, so
+they become the lexicon of the character model under which texts are restored.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import (
-    add_columns,
-    flattened,
-    lists,
-    map_chunks,
-    offsets_of,
-    run_starts,
-    spare_name,
-)
-from tillroll.llm.deobfuscation import CharacterModel, train_character_model
+from tillroll.llm.batches import add_columns, map_chunks, mask_of, run_starts, spare_name
+from tillroll.llm.character_model import CharacterModel, train_character_model
+from tillroll.llm.deobfuscation import restore
+from tillroll.llm.noisy_or import fit_noisy_or
 from tillroll.llm.sampling import labelled_texts
 from tillroll.llm.words import LETTERS, Words, byte_kinds
+from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Scratch
 
 THRESHOLD = 0.7
 
 _LETTER_RUNS = byte_kinds(LETTERS)
 _STEM_LENGTHS = range(4, 9)
-# Each cue is taken to have appeared in this many harmless texts more than it did.
-_PRIOR_TEXTS = 1.5
-# Other cues count this much against a cue. At 1, a slur that always came with others would be lost.
-_RIVALRY = 0.25
-_ITERATIONS = 150
+# Fitting drives the chance of a harmless cue towards 0, which it is taken to have reached here.
+_SILENCED = 1e-4
+_WORTH_DISGUISING = 0.1
 
 
 def _cues(texts: pa.StringArray, known: pa.StringArray | None = None) -> tuple:
@@ -73,7 +66,7 @@ def _cues(texts: pa.StringArray, known: pa.StringArray | None = None) -> tuple:
 
 def _cue_counts(chunk: pa.RecordBatch) -> dict:
     cues, rows, cue, hits = _cues(chunk["text"])
-    toxic = chunk["label"].to_numpy(zero_copy_only=False)[rows]
+    toxic = mask_of(chunk["label"])[rows]
     return {
         "cue": cues,
         "hits": np.bincount(cue, hits, len(cues)).astype(np.int64),
@@ -82,42 +75,26 @@ def _cue_counts(chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _cue_lists(chunk: pa.RecordBatch, cues: pa.StringArray) -> dict:
-    _, rows, cue, hits = _cues(chunk["text"], cues)
-    offsets = offsets_of(np.bincount(rows, minlength=len(chunk)))
-    return {
-        "cues": lists(cue.astype(np.int16), offsets),
-        "hits": lists(hits.astype(np.int32), offsets),
-    }
+def _cue_hits(chunk: pa.RecordBatch) -> dict:
+    cues, rows, cue, hits = _cues(chunk["text"])
+    return {"cue": cues.take(cue), "text": chunk["key"].take(rows), "hits": hits}
 
 
-def _candidates(texts: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
-    """The cues whose hits are in toxic texts most significantly more often than by chance."""
+def _families(texts: DataFrame, toxic_share: float) -> DataFrame:
+    """Every cue that is in two toxic texts and leans towards those, as `fit_noisy_or` takes it."""
     counts = map_chunks(texts, _cue_counts, "cue string, hits long, toxic long, toxic_texts long")
     counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-    share = F.col("toxic") / F.col("hits")
-    evidence = F.col("toxic") * F.log(share / toxic_share) + F.coalesce(
-        (F.col("hits") - F.col("toxic")) * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0)
+    leans = (F.col("toxic_texts") >= 2) & (F.col("toxic") / F.col("hits") > toxic_share)
+    candidates = counts.where(leans).select("cue", F.col("hits").alias("seen"))
+    hits = map_chunks(texts.where("label"), _cue_hits, "cue string, text long, hits long")
+    cues = (
+        lookup(hits, candidates, ["cue"], "inner")
+        .groupBy("cue", "seen")
+        .agg(F.collect_list(F.struct("text", "hits")).alias("found"))
     )
-    likely = counts.where((F.col("toxic_texts") >= 2) & (share > toxic_share))
-    return likely.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()
-
-
-def _fit(found: pa.Table, seen: np.ndarray, total: int) -> tuple[np.ndarray, float]:
-    """Each cue's chance and the chance without any, by expectation maximisation.
-
-    `found` has the `cues` and `hits` of each toxic text, and `seen` each cue's hits in all texts.
-    """
-    cue, rows = flattened(found["cues"].combine_chunks())
-    hits, _ = flattened(found["hits"].combine_chunks())
-    chances, background = np.full(len(seen), 0.1), 0.01
-    for _ in range(_ITERATIONS):
-        base, own = np.log1p(-background), np.log1p(-chances)[cue]
-        together = np.bincount(rows, own * hits, len(found))
-        credit = -hits / np.expm1(base + own + _RIVALRY * (together[rows] - own))
-        chances = chances * np.bincount(cue, credit, len(seen)) / (seen + _PRIOR_TEXTS)
-        background = (background * (-1 / np.expm1(base + together)).sum() + 0.5) / (total + 1)
-    return chances, float(background)
+    member = F.struct("cue", F.col("seen").alias("hits"), "found")
+    by_family = cues.groupBy(F.substring("cue", 1, _STEM_LENGTHS[0]))
+    return by_family.agg(F.collect_list(member).alias("cues")).select("cues")
 
 
 @dataclass(frozen=True)
@@ -132,7 +109,7 @@ class ToxicityModel:
     def scores(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The column `score` of these texts."""
         known = pa.array(list(self.cues), pa.string())
-        restored = self.characters.restore(texts, second_readings=True)
+        restored = restore(texts, self.characters)
         _, rows, cue, hits = _cues(restored, known)
         evidence = -np.log1p(-np.array(list(self.cues.values())))[cue] * hits
         odds = np.expm1(np.bincount(rows, evidence, len(texts)).clip(max=100))
@@ -145,7 +122,6 @@ def train_toxicity_model(
     labels: DataFrame,
     label_column: str = "toxic",
     max_labelled: int = 50_000,
-    max_cues: int = 4_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -153,44 +129,45 @@ def train_toxicity_model(
 
     `labels` has `id_column` and `label_column`, which is 1 for toxic; see `labelled_texts`. Copies
     of a text count once. Without labels of both kinds there are no cues, and every text gets the
-    smoothed share of toxic labels, 0.5 if there are none. Fitting collects six bytes for
-    each of up to `max_cues` cues of each sampled toxic text.
+    smoothed share of toxic labels, 0.5 if there are none. All cues are fitted, in Spark. The driver
+    gets a number per sampled toxic text, and in the end the cues that were not silenced.
     """
-    if not 0 < max_cues < 2**15:
-        raise ValueError("max_cues must be from 1 to 32767")
     characters = train_character_model(docs, text_column)
 
     def restored(chunk: pa.RecordBatch) -> dict:
-        text = characters.restore(chunk["text"], second_readings=True)
-        return {"label": chunk["label"], "text": text}
+        text = restore(chunk["text"], characters)
+        words = Words.of(text, _LETTER_RUNS).counts
+        return {"key": chunk["key"], "label": chunk["label"], "words": words, "text": text}
 
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_texts(
             docs, labels, label_column, max_labelled, scratch, id_column, text_column
         )
         distinct = sample.groupBy("text").agg(F.max("label").alias("label"))
-        texts = scratch.keep(map_chunks(distinct, restored, "label boolean, text string"))
-        total, toxic, usual_bytes = texts.agg(
-            F.count("label"), F.count_if("label"), F.exp(F.avg(F.log1p(F.octet_length("text"))))
-        ).first()
+        keyed = distinct.withColumn("key", F.xxhash64("text"))
+        schema = "key long, label boolean, words long, text string"
+        texts = scratch.keep(map_chunks(keyed, restored, schema))
+        usual = F.exp(F.avg(F.log1p(F.octet_length("text"))))
+        sizes = texts.agg(F.count("label"), F.count_if("label"), F.sum("words"), usual).first()
+        total, toxic, words, usual_bytes = sizes
         if not 0 < toxic < total:
             return ToxicityModel(characters, {}, (toxic + 0.5) / (total + 1))
-        candidates = _candidates(texts, toxic / total, max_cues)
-        cues = candidates["cue"].combine_chunks()
-        list_cues = partial(_cue_lists, cues=cues)
-        schema = "cues array<short>, hits array<int>"
-        found = map_chunks(texts.where("label"), list_cues, schema).toArrow()
+        families = scratch.keep(_families(texts, toxic / total))
+        fitted, background = fit_noisy_or(families, toxic, total)
+        cues = sorted(fitted.where(F.col("chance") > _SILENCED).collect())
 
-    chances, background = _fit(found, candidates["hits"].to_numpy(), total)
-    fitted = zip(cues.to_pylist(), chances.tolist())
-    learned = {name: chance for name, chance in fitted if chance > 1e-4}
-    return ToxicityModel(characters, learned, background, usual_bytes)
+    lexicon = {cue: hits / words for cue, hits, chance in cues if chance >= _WORTH_DISGUISING}
+    chances = {cue: chance for cue, _, chance in cues}
+    return ToxicityModel(characters.with_lexicon(lexicon), chances, background, usual_bytes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, of each whole text; only the text counts. No shuffle is needed.
 
-    Null and empty texts get the model's background chance.
+    Null and empty texts get the model's background chance. Every row is kept, repeated ones too,
+    and an empty table stays empty. An input column named `score` is replaced. A long text takes
+    some thirty times its size of memory, and a stretch that could all be one disguised word takes a
+    step of the search for each of its characters.
     """
     return add_columns(docs, text_column, lambda: model.scores, "score double")
 
@@ -205,7 +182,9 @@ def drop_toxic(
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
-    """Add `restored`: the text in lower case and undisguised, with one reading of each word."""
-    return add_columns(
-        docs, text_column, lambda: lambda texts: [model.restore(texts)], "restored string"
-    )
+    """Add or replace `restored`: the text in lower case and undisguised, or empty for a null."""
+
+    def restored(texts: pa.StringArray) -> list[pa.StringArray]:
+        return [restore(texts, model)]
+
+    return add_columns(docs, text_column, lambda: restored, "restored string")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillroll.llm.batches import lists, offsets_of, ranges
+from tillroll.llm.batches import lists, offsets_of, ranges, run_starts
 
 SPACES = b" \t\n\v\f\r"
 DIGITS = b"0123456789"
@@ -87,7 +87,8 @@ def splice(
     if not len(starts):
         return texts
     data, offsets = raw_bytes(texts)
-    cuts = np.unique(np.concatenate([offsets, starts, ends]))
+    cuts = np.sort(np.concatenate([offsets, starts, ends]))
+    cuts = cuts[run_starts(cuts)]
     replaced = np.zeros(len(cuts) - 1, bool)
     replaced[np.searchsorted(cuts, starts)] = True
     pieces = pc.replace_with_mask(strings(data, cuts), pa.array(replaced), replacements)
