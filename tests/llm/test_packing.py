@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -6,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import docs_of, odd_rows, prose
-from tests.support import table
+from tests.support import rows_of, table
+from tillroll.llm.array_files import arrow_address
 from tillroll.llm.best_fit import best_fit_decreasing
 from tillroll.llm.packing import pack_documents, pack_lengths, plan_sequences, training_costs
 from tillroll.llm.token_files import write_token_files
@@ -14,6 +16,33 @@ from tillroll.llm.token_files import write_token_files
 LENGTHS = st.lists(st.integers(1, 32), min_size=1).map(lambda some: sorted(some, reverse=True))
 
 
+def plain_packing(lengths, costs):
+    """The bins, as their final size and the indices of their pieces, by scanning them all."""
+    bins = []
+    for index, length in enumerate(lengths):
+        # Of equally tight bins, the one that was last added to wins.
+        chosen = min((b for b in reversed(bins) if b[0] >= length), key=itemgetter(0), default=None)
+        if chosen:
+            bins.remove(chosen)
+
+        def cost_per_token(size):
+            fitting = sum(later for later in lengths[index + 1 :] if length + later <= size)
+            return costs[size] / min(size, length + fitting)
+
+        free, held = chosen or (min((s for s in costs if s >= length), key=cost_per_token), [])
+        bins.append((free - length, [*held, index]))
+    contents = sorted((held, sum(lengths[index] for index in held)) for _, held in bins)
+    return [(min((s for s in costs if s >= used), key=costs.get), held) for held, used in contents]
+
+
+@given(LENGTHS, st.lists(st.integers(1, 40), min_size=3, max_size=3))
+def test_bins_of_several_sizes_match_brute_force(lengths, prices):
+    costs = dict(zip((8, 20, 32), prices))
+    bins, _, sizes = pack_lengths(np.array(lengths), costs)
+    held = [np.flatnonzero(bins == number).tolist() for number in range(bins.max() + 1)]
+    assert [(sizes[pieces[0]], pieces) for pieces in held] == plain_packing(lengths, costs)
+
+
 @given(LENGTHS)
 def test_the_tree_finds_the_bins_that_a_scan_finds(lengths):
     free = []
@@ -74,10 +103,8 @@ def test_token_files_give_every_text_back(spark, tokenizer, tmp_path):
 
     pieces, shard_cuts = defaultdict(list), defaultdict(set)
     for entry in index:
-        ids, positions = (
-            np.load(folder / f"{entry.shard}.{name}.npy", mmap_mode="r")[entry.row]
-            for name in ("input_ids", "position_ids")
-        )
+        ids = np.load(folder / f"{entry.shard}.input_ids.npy", mmap_mode="r")[entry.row]
+        positions = np.load(folder / f"{entry.shard}.position_ids.npz")["position_ids"][entry.row]
         cuts = entry.cu_seqlens
         assert cuts[-1] == entry.n_tokens and (ids[cuts[-1] :] == tokenizer.end_id).all()
         assert list(positions) == [n for size in np.diff([*cuts, 128]) for n in range(size)]
@@ -98,3 +125,44 @@ def test_token_files_give_every_text_back(spark, tokenizer, tmp_path):
 
 def test_no_documents_give_an_empty_index(spark, tokenizer, tmp_path):
     assert write_token_files(docs_of(spark, []), str(tmp_path), tokenizer).collect() == []
+
+
+def test_written_rows_are_those_of_brute_force_packing(spark, tokenizer, tmp_path):
+    rows, encode = [(n, prose(n, n % 23)) for n in range(60)], tokenizer.encoding().encode_ordinary
+    encoded = [encode(text) + [tokenizer.end_id] for _, text in rows]
+    pieces = [ids[start : start + 32] for ids in encoded for start in range(0, len(ids), 32)]
+    pieces.sort(key=len, reverse=True)
+    expected = [
+        (sum((pieces[index] for index in held), []) + [tokenizer.end_id] * 32)[:32]
+        for _, held in plain_packing(list(map(len, pieces)), {32: 1})
+    ]
+    write_token_files(docs_of(spark, rows), str(tmp_path), tokenizer, 32)
+    assert np.load(tmp_path / "shard-0-0.input_ids.npy").tolist() == expected
+
+
+def test_token_files_do_not_depend_on_the_layout_and_copies_are_spread(spark, tokenizer, tmp_path):
+    docs = docs_of(spark, [(n, prose(n, n)) for n in range(60)] + [(None, prose(0, 20))] * 60)
+
+    def written(name, rows):
+        index = rows_of(write_token_files(rows, str(tmp_path / name), tokenizer, 64, 4000))
+        return index, {path.name: path.read_bytes() for path in (tmp_path / name).glob("*.npy")}
+
+    index, files = written("one", docs.coalesce(1))
+    assert written("many", docs.repartition(7)) == (index, files)
+    assert len({shard for shard, _, _, doc_ids, *_ in index if None in doc_ids}) > 3
+
+
+def test_millions_of_blanks_are_tokenised_without_loss(spark, tokenizer, tmp_path):
+    text = "a" + "\n" * 2_000_000 + "b" + " " * 1_100_000 + "c" + "x" * 1_100_000
+    docs = docs_of(spark, [(1, text)])
+    index = write_token_files(docs, str(tmp_path), tokenizer).orderBy("pieces").collect()
+    matrix = np.load(tmp_path / "shard-0-0.input_ids.npy")
+    ids = np.concatenate([matrix[entry.row, : entry.n_tokens] for entry in index]).tolist()
+    assert tokenizer.encoding().decode(ids[:-1]) == text
+    assert sum(row.n_tokens for row in pack_documents(docs, tokenizer).collect()) == len(ids)
+
+
+def test_hadoop_addresses_are_translated_for_arrow():
+    uris = ["s3a://bucket/s3a://x/", "s3n://bucket/x", "hdfs://node:8020/x", "file:/x"]
+    translated = ["s3://bucket/s3a://x", "s3://bucket/x", *uris[2:]]
+    assert list(map(arrow_address, uris)) == translated

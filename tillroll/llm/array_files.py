@@ -56,7 +56,7 @@ def _is_mounted(address: str) -> bool:
 
 
 def map_array(address: str, stem: str, name: str) -> np.ndarray:
-    """An array of `write_arrays`. It is mapped from a mounted folder, and fetched from any other."""
+    """An array of `write_arrays`. It is mapped if its folder is mounted, and else fetched."""
     file = f"{stem}.{name}.npy"
     if _is_mounted(address):
         return np.asarray(np.load(f"{fs.FileSystem.from_uri(address)[1]}/{file}", mmap_mode="r"))

@@ -72,7 +72,8 @@ def plan_sequences(
     `piece` from 0, its `start` in the document, `n_tokens`, `sequence_id`, its `offset` there and
     the `sequence_length`. Pieces are dealt by hash into shards of about `shard_pieces`, each packed
     alone. Repeated rows are each placed, and dealt apart. Rows without an id are placed under a
-    null id; those without a positive length have nothing to place. `sized` is read twice.
+    null id; those without a positive length have nothing to place. Pieces of equal length are
+    placed in the order of their ids. `sized` is read twice.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:
@@ -113,7 +114,11 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """`plan_sequences` for the texts' tokens and an end token each; a null text has only that."""
+    """`plan_sequences` for the texts' tokens and an end token each; a null text has only that.
+
+    Other columns are ignored, and an empty table gives no rows. A long text is tokenised whole, in
+    some twenty times its size of memory.
+    """
     texts = docs.select(id_of(id_column), text_of(text_column))
     count = partial(_count_tokens, tokenizer=tokenizer)
     with Scratch(docs.sparkSession) as scratch:

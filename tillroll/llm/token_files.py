@@ -1,28 +1,33 @@
 """Tokenising documents into packed matrices that a trainer can map into memory.
 
-Each task packs the documents that it reads, a bounded number of tokens at a time, so no text is
-shuffled. A shard is three NumPy files:
+Documents are dealt by hash into groups of about one size, each of which is packed alone. So the
+files depend on the rows only, not on their layout or on the cluster. A shard is three NumPy files:
 
 - `<shard>.input_ids.npy`: one sequence per row, padded with the end id.
-- `<shard>.position_ids.npy`: each token's position, from 0 again at every segment.
+- `<shard>.position_ids.npz`: compressed, each token's position, from 0 again at every segment.
 - `<shard>.cu_seqlens.npy`: the segments' cumulative lengths over the flattened matrix, as
   attention kernels for packed input take them. A row's padding is a segment of its own.
 
 The Parquet table `index` says which shards count and which documents each row holds.
 """
 
-import uuid
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.llm.array_files import full_address, write_arrays
-from tillroll.llm.batches import Batches, chunks, id_of, lists, offsets_of, text_of
+from tillroll.llm.array_files import full_address, new_file, write_arrays
+from tillroll.llm.batches import Batches, chunks, id_of, lists, offsets_of, text_of, whole_groups
 from tillroll.llm.best_fit import best_fit_decreasing
 from tillroll.llm.tokenizer import Tokenizer
+from tillroll.operators.joins import lookup
+from tillroll.sources.scratch import Scratch
+
+# A short text or piece counts as this many bytes or tokens, which bounds their number too.
+_LEAST_WEIGHT = 64
 
 _INDEX = """shard string, row long, n_tokens long,
     doc_ids array<long>, pieces array<long>, cu_seqlens array<long>"""
@@ -31,15 +36,30 @@ _INDEX = """shard string, row long, n_tokens long,
 Piece = tuple[int | None, int, np.ndarray]
 
 
-def _shards(batches: Batches, tokenizer: Tokenizer, length: int, limit: int) -> Iterator[list]:
+def _dealt(texts: DataFrame, group_bytes: int, scratch: Scratch) -> DataFrame:
+    """The rows in the order of their `group`. Equal rows are numbered, and so dealt apart."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    weight = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))).alias("bytes")
+    sizes = scratch.keep(keyed.groupBy("key").agg(weight, F.count("key").alias("rows")))
+    groups = ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / group_bytes)
+    repeated = scratch.keep(sizes.where("rows > 1").select("key"))
+
+    copies = lookup(keyed, repeated, ["key"], "left_semi").groupBy(keyed.columns).count()
+    copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
+    single = lookup(keyed, repeated, ["key"], "left_anti").withColumn("copy", F.lit(1))
+    group = F.pmod(F.xxhash64("key", "copy"), F.lit(groups)).cast("int").alias("group")
+    dealt = single.union(copies.select(*keyed.columns, copy)).select(group, "doc_id", "text")
+    return dealt.repartitionById(groups, "group").sortWithinPartitions(dealt.columns)
+
+
+def _shards(rows: pa.RecordBatch, encode: Callable, length: int, limit: int) -> Iterator[list]:
     """Cut documents into pieces of at most `length` tokens, and gather about `limit` tokens."""
-    encode, pieces, tokens = tokenizer.encoder(), [], 0
-    for chunk in chunks(batches):
+    pieces, tokens = [], 0
+    for chunk in chunks([rows]):
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])):
             for number, start in enumerate(range(0, len(ids), length)):
                 pieces.append((doc_id, number, ids[start : start + length]))
-                # Short pieces count for more, which bounds their number too.
-                tokens += max(len(pieces[-1][2]), 64)
+                tokens += max(len(pieces[-1][2]), _LEAST_WEIGHT)
                 if tokens >= limit:
                     yield pieces
                     pieces, tokens = [], 0
@@ -47,7 +67,9 @@ def _shards(batches: Batches, tokenizer: Tokenizer, length: int, limit: int) ->
         yield pieces
 
 
-def _write_shard(pieces: list[Piece], address: str, length: int, end_id: int) -> pa.RecordBatch:
+def _write_shard(
+    pieces: list[Piece], address: str, shard: str, length: int, end_id: int
+) -> pa.RecordBatch:
     pieces.sort(key=lambda piece: -len(piece[2]))
     lengths = np.array([len(ids) for _, _, ids in pieces])
     rows, offsets = best_fit_decreasing(lengths, length)
@@ -62,10 +84,9 @@ def _write_shard(pieces: list[Piece], address: str, length: int, end_id: int) ->
     for row in np.flatnonzero(filled < length):
         position_ids[row, filled[row] :] = counting[: length - filled[row]]
     cu_seqlens = np.append(np.flatnonzero(position_ids == 0), input_ids.size).astype(np.int32)
-    shard = f"shard-{uuid.uuid4().hex}"
-    write_arrays(
-        address, shard, input_ids=input_ids, position_ids=position_ids, cu_seqlens=cu_seqlens
-    )
+    write_arrays(address, shard, input_ids=input_ids, cu_seqlens=cu_seqlens)
+    with new_file(address, f"{shard}.position_ids.npz") as file:
+        np.savez_compressed(file, position_ids=position_ids)
 
     order = np.lexsort((offsets, rows))
     first = offsets_of(np.bincount(rows))
@@ -82,12 +103,6 @@ def _write_shard(pieces: list[Piece], address: str, length: int, end_id: int) ->
     )
 
 
-def _pack(batches: Batches, tokenizer: Tokenizer, address: str, length: int, limit: int) -> Batches:
-    end_id = tokenizer.end_id
-    for pieces in _shards(batches, tokenizer, length, limit):
-        yield _write_shard(pieces, address, length, end_id)
-
-
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -103,18 +118,26 @@ def write_token_files(
     its segments the `doc_ids`, their `pieces` from 0 and their `cu_seqlens` from 0. A document is
     its tokens and the end id, cut only if longer than a sequence; its pieces in order give it back.
     A null or empty text is the end id alone. Repeated rows and rows without an id are written like
-    any other. An empty table gives an empty index.
+    any other, and other columns are ignored. Pieces of equal length are placed in the order of
+    their ids and texts. An empty table gives an empty index. A long text is tokenised whole, in
+    some twenty times its size of memory.
+
+    A group has about `shard_tokens` bytes of text. A shard has no more tokens than that and one
+    piece, so a group that has more is written as several.
     """
     if sequence_length < 1 or not 0 < shard_tokens < 2**29:
         raise ValueError("sequence_length must be positive, and shard_tokens below 2^29")
-    spark = docs.sparkSession
-    pack = partial(
-        _pack,
-        tokenizer=tokenizer,
-        address=full_address(spark, folder),
-        length=sequence_length,
-        limit=shard_tokens,
-    )
-    index = docs.select(id_of(id_column), text_of(text_column)).mapInArrow(pack, _INDEX)
-    index.write.parquet(f"{folder}/index")
+    spark, address = docs.sparkSession, full_address(docs.sparkSession, folder)
+
+    def pack(batches: Batches) -> Batches:
+        encode, end_id = tokenizer.encoder(), tokenizer.end_id
+        for rows in whole_groups(batches, "group"):
+            for part, pieces in enumerate(_shards(rows, encode, sequence_length, shard_tokens)):
+                shard = f"shard-{rows['group'][0]}-{part}"
+                yield _write_shard(pieces, address, shard, sequence_length, end_id)
+
+    with Scratch(spark) as scratch:
+        dealt = _dealt(docs.select(id_of(id_column), text_of(text_column)), shard_tokens, scratch)
+        index = dealt.mapInArrow(pack, _INDEX)
+        index.write.parquet(f"{folder}/index")
     return spark.read.schema(index.schema).parquet(f"{folder}/index")

@@ -2,8 +2,10 @@
 
 import base64
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,16 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # The published pattern by which these vocabularies split text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern backtracks through white space, and about a million characters overflow its stack.
+_LONGEST_RUN = 1 << 16
+
+
+def _with_bounded_runs(text: str) -> Iterator[str]:
+    """A text in parts, cut only inside runs of white space that are too long for the pattern."""
+    runs = re.finditer(rf"(?<!\s)\s{{{_LONGEST_RUN},}}", text) if len(text) > _LONGEST_RUN else ()
+    cuts = (cut for run in runs for cut in range(*run.span(), _LONGEST_RUN)[1:])
+    return (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -44,4 +56,9 @@ class Tokenizer:
         """A function from texts to their ids, each followed by `end_id`, for use inside a task."""
         encode, end = self.encoding().encode_ordinary, [self.end_id]
         id_type = np.min_scalar_type(self.end_id)
-        return lambda texts: [np.array(encode(text) + end, id_type) for text in texts.to_pylist()]
+
+        def ids_of(text: str) -> np.ndarray:
+            parts = [*map(encode, _with_bounded_runs(text)), end]
+            return np.concatenate([np.array(ids, id_type) for ids in parts])
+
+        return lambda texts: list(map(ids_of, texts.to_pylist()))
