@@ -8,7 +8,7 @@ import xxhash
 
 from tests.llm.corpus import ascii_lower, docs_of, odd_rows, prose, words_of
 from tests.support import rows_of, table
-from tillroll.llm.hamming import allocate, group_bits, linked_groups
+from tillroll.llm.hamming import ProbePlan, allocate, group_bits, linked_groups
 from tillroll.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
 from tillroll.sources.scratch import Scratch
 
@@ -53,8 +53,14 @@ def test_correlated_bits_share_a_part():
     }
 
 
-@pytest.mark.parametrize("distance, mask", [(3, 2**64 - 1), (2, 2**64 - 2**46)])
-def test_crowded_buckets_and_chains_lose_no_link(spark, distance, mask):
+@pytest.mark.parametrize(
+    "distance, mask, thresholds",
+    [(3, -1, None), (2, -(2**46), None), (3, -1, (1, 0, 0)), (3, -1, (0, -1, 2))],
+)
+def test_crowded_buckets_and_chains_lose_no_link(spark, monkeypatch, distance, mask, thresholds):
+    if thresholds:
+        forced = ProbePlan(tuple(tuple(range(start, 64, 3)) for start in range(3)), thresholds)
+        monkeypatch.setattr("tillroll.llm.hamming.plan_probes", lambda *arguments: forced)
     draw = random.Random(distance)
     codes = [draw.getrandbits(64) & mask for _ in range(300)]
     for _ in range(700):

@@ -6,7 +6,7 @@ Split the bits into m parts and give each a threshold, from -1 up. If the thresh
 link, so both are chosen for least work, from statistics over all distinct codes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, offsets_of, ranges, run_starts, spans_of_weight
+from tillroll.llm.batches import Batches, offsets_of, ranges, spans_of_weight, whole_groups
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Scratch
@@ -209,7 +209,7 @@ def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def _forest(tiles: pa.Table, max_distance: int) -> pa.RecordBatch:
+def _forest(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Verify each tile's probes against its members; return only enough links to connect them."""
     tile, code, probing = (tiles[name].to_numpy() for name in ("tile", "code", "probing"))
     nodes, node = np.unique(code, return_inverse=True)
@@ -227,19 +227,6 @@ def _forest(tiles: pa.Table, max_distance: int) -> pa.RecordBatch:
     return pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]]})
 
 
-def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no tile is cut."""
-    held = []
-    for batch in filter(len, batches):
-        last = run_starts(batch["tile"].to_numpy())[-1]
-        if last:
-            yield pa.Table.from_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def linked_groups(
     codes: DataFrame, max_distance: int, scratch: Scratch, slice_size: int = 512
 ) -> DataFrame:
@@ -267,7 +254,7 @@ def linked_groups(
         tiles.repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(
-            lambda batches: (_forest(some, max_distance) for some in _whole_tiles(batches)),
+            lambda batches: (_forest(some, max_distance) for some in whole_groups(batches, "tile")),
             "a long, b long",
         )
     )

@@ -58,6 +58,8 @@ def near_duplicate_groups(
     text with fewer than `shingle_words` words is one shingle. Null and blank texts have the
     fingerprint 0, which links like any other. Repeated rows are returned as often as they came;
     rows without an id take no part. Copies are merged before the search, so they cost nothing.
+    Other columns are ignored, and an empty table gives no rows. A long text is hashed whole, in
+    some thirty times its size of memory.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -90,15 +92,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group of `near_duplicate_groups`.
 
-    Of the rows that share an id, the one with the smallest text stays. Rows without an id all stay.
+    Of the rows that share an id, the one with the smallest text stays. Rows without an id all stay,
+    and all keep their columns. Texts are shuffled only if the ids to drop are too many to
+    broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
-    copies = groups.groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    key, rank = id_of(id_column), spare_name(docs, "rank")
+    key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
+    by_id = groups.groupBy(F.col("doc_id").alias(key))
+    stays, rows = F.every(F.col("component_id") == F.col("doc_id")), F.count("doc_id")
+    judged = by_id.agg(stays.alias("stays"), rows.alias("rows"))
+    contested = materialise(judged.where("rows > 1 OR NOT stays"))
+
+    keyed = docs.withColumn(key, id_of(id_column))
+    repeated = lookup(keyed, contested.where("stays").select(key), [key], "left_semi")
     # Ranking under a filter on the rank drops repeated rows before the shuffle.
     first = F.row_number().over(Window.partitionBy(key).orderBy(text_of(text_column)))
-    single = docs.where(key.isNotNull()).withColumn(rank, first).where(F.col(rank) == 1).drop(rank)
-    # No id is hot any more, so a plain join will do, and it reuses the ranking's shuffle.
-    rejected = copies.where("doc_id != component_id").select(F.col("doc_id").alias(rank))
-    kept = single.join(rejected, key == F.col(rank), "left_anti")
-    return kept.union(docs.where(key.isNull()))
+    single = repeated.withColumn(rank, first).where(F.col(rank) == 1).drop(rank)
+    return lookup(keyed, contested.select(key), [key], "left_anti").union(single).drop(key)
