@@ -1,10 +1,13 @@
 import numpy as np
+import pytest
 
 from tests.support import rows_of, table
+from tillroll.llm import top_k
 from tillroll.llm.ball_tree import Leaders, search
 from tillroll.llm.top_k import top_k_inner_product
 
 VECTORS = "vec_id long, embedding array<double>, score string"
+INTEGERS = "vec_id long, embedding array<long>"
 
 
 def brute_force(query_ids, vectors, k):
@@ -41,3 +44,34 @@ def test_the_bounds_skip_most_of_clustered_vectors():
     computed = search(vectors, np.arange(4096), queries, None, leaders, leaf_size=32)
     assert (leaders.ids == np.argsort(-queries @ vectors.T, 1)[:, :5]).all()
     assert computed < 0.5 * len(queries) * len(vectors)
+
+
+@pytest.mark.parametrize("large", [2**27, 3 * 10**9])
+def test_integer_scores_are_exact_beyond_doubles(spark, large):
+    vectors = {0: [large, 1], 1: [large, 0], 2: [large, 1], 3: [-large, 5]}
+    rows = table(spark, vectors.items(), INTEGERS)
+    assert rows_of(top_k_inner_product(rows, rows, 3)) == brute_force(vectors, vectors, 3)
+
+
+def test_only_a_returned_score_that_overflows_is_an_error(spark):
+    vectors = {0: [2**62, 2**62], 1: [2**62, 1 - 2**62], 2: [-(2**62), 0]}
+    rows = table(spark, vectors.items(), INTEGERS)
+    assert rows_of(top_k_inner_product(rows.where("vec_id = 0"), rows, 1)) == [(0, 1, 1, 2**62)]
+    with pytest.raises(Exception, match="does not fit"):
+        top_k_inner_product(rows.where("vec_id = 0"), rows, 2)
+
+
+def test_queries_are_not_sent_to_the_shards_of_other_clusters(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    points = np.repeat(np.eye(12, dtype=int) * 100, 60, 0) + random.integers(-3, 4, (720, 12))
+    vectors, visits, search_wave = dict(enumerate(points.tolist())), [], top_k._search_wave
+
+    def counted(offered, visitors, *arguments):
+        visits.append(visitors.count())
+        return search_wave(offered, visitors, *arguments)
+
+    monkeypatch.setattr(top_k, "_search_wave", counted)
+    rows = table(spark, vectors.items(), INTEGERS)
+    found = top_k_inner_product(rows.where("vec_id % 20 = 0"), rows, 5, shard_rows=40)
+    assert rows_of(found) == brute_force(range(0, 720, 20), vectors, 5)
+    assert sum(visits) < 0.2 * 36 * (720 / 40)

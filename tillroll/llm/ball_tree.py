@@ -2,19 +2,23 @@
 
 No vector in a ball has a greater inner product with q than q . centre + |q| radius. Nodes are
 visited in the order of that bound, and a query leaves a node once its k-th score is above it.
+Bounds are widened doubles, while the scores of integer vectors are exact integers.
 """
 
 import heapq
 from dataclasses import dataclass
 from itertools import count
+from math import ceil
 
 import numpy as np
 
 from tillroll.llm.batches import run_starts
 
 # Radii are widened by this share, so that rounding never prunes a tie.
-_SLACK = 1e-9
-_NO_ID = np.iinfo(np.int64).max
+SLACK = 1e-9
+# An integer score beyond either limit is taken as that limit.
+LEAST, GREATEST = -(2**63), 2**63 - 1
+_QUERIES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Ball:
         points = vectors[members]
         centre = points.mean(0)
         distances = np.linalg.norm(points - centre, axis=1)
-        radius = distances.max() * (1 + _SLACK) + _SLACK * np.linalg.norm(centre)
+        radius = distances.max() * (1 + SLACK) + SLACK * np.linalg.norm(centre)
         if len(members) <= leaf_size:
             return cls(centre, radius, members)
         far = points[distances.argmax()]
@@ -46,25 +50,34 @@ class Leaders:
 
     def __init__(self, floors: np.ndarray, k: int):
         self.scores = np.repeat(floors[:, None], k, 1)
-        self.ids = np.full(self.scores.shape, _NO_ID)
+        self.ids = np.full(self.scores.shape, GREATEST)
         self.filled = np.zeros(self.scores.shape, bool)
 
-    def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    def offer(
+        self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray | bool
+    ) -> None:
         """Take in a matrix of scores, a row for each of these queries and a column for each id."""
         k = self.scores.shape[1]
         last, last_id = self.scores[queries, -1:], self.ids[queries, -1:]
-        row, column = np.nonzero((scores > last) | ((scores == last) & (ids <= last_id)))
+        row, column = np.nonzero(((scores > last) | (scores == last) & (ids <= last_id)) & allowed)
         changed = queries[row[run_starts(row)]]
         query = np.concatenate([queries[row], np.repeat(changed, k)])
         score = np.concatenate([scores[row, column], self.scores[changed].ravel()])
         found = np.concatenate([ids[column], self.ids[changed].ravel()])
         filled = np.concatenate([np.ones(len(row), bool), self.filled[changed].ravel()])
-        order = np.lexsort((found, -score, query))
+        order = np.lexsort((filled, ~found, score, ~query))[::-1]
         best = order[run_starts(query[order])[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = score[best], found[best]
         self.filled[changed] = filled[best]
 
 
+def _product_type(vectors: np.ndarray, reach: float) -> type:
+    """The fastest type in which sums of integers up to `reach` are exact."""
+    if vectors.dtype.kind == "f" or reach < 2**52:
+        return np.float64
+    return np.int64 if reach < 2**62 else object
+
+
 def search(
     vectors: np.ndarray,
     ids: np.ndarray,
@@ -77,14 +90,18 @@ def search(
 
     Returns the number of inner products that were computed.
     """
-    norms = np.linalg.norm(queries, axis=1)
+    points, directions = vectors.astype(np.float64), queries.astype(np.float64)
+    norms = np.linalg.norm(directions, axis=1)
+    exact = _product_type(vectors, norms.max() * np.linalg.norm(points, axis=1).max())
     arrival, waiting, computed = count(), [], 0
 
     def push(ball: Ball, live: np.ndarray) -> None:
-        bounds = queries[live] @ ball.centre + norms[live] * ball.radius
+        bounds = directions[live] @ ball.centre + norms[live] * ball.radius
         heapq.heappush(waiting, (-bounds.max(), next(arrival), ball, live, bounds))
 
-    push(Ball.around(vectors, np.arange(len(vectors)), leaf_size), np.arange(len(queries)))
+    root = Ball.around(points, np.arange(len(points)), leaf_size)
+    for some in np.array_split(np.arange(len(queries)), ceil(len(queries) / _QUERIES_AT_ONCE)):
+        push(root, some)
     while waiting:
         _, _, ball, live, bounds = heapq.heappop(waiting)
         live = live[bounds >= leaders.scores[live, -1]]
@@ -93,9 +110,10 @@ def search(
         for child in ball.children:
             push(child, live)
         if ball.members is not None:
-            scores = queries[live] @ vectors[ball.members].T
-            if own_ids is not None:
-                scores[own_ids[live, None] == ids[ball.members]] = np.nan
-            leaders.offer(live, scores, ids[ball.members])
+            scores = queries[live].astype(exact) @ vectors[ball.members].astype(exact).T
+            if exact is object:
+                scores = scores.clip(LEAST, GREATEST)
+            allowed = own_ids is None or own_ids[live, None] != ids[ball.members]
+            leaders.offer(live, scores.astype(vectors.dtype), ids[ball.members], allowed)
             computed += scores.size
     return computed

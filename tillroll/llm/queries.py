@@ -52,8 +52,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", F.transform("embedding", in_steps).alias("embedding")
     )
-    found = top_k_inner_product(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return top_k_inner_product(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +66,12 @@ def sequence_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_texts(spark, data_dir), Tokenizer.load())
 
 
-def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select four fifths of the documents by their likeness to up to 100,000 labelled as good."""
+def quality_sample(spark: SparkSession, data_dir: str, max_labelled: int = 100_000) -> DataFrame:
+    """Select four fifths of the documents by their likeness to up to `max_labelled` good ones."""
     docs = _texts(spark, data_dir)
     good = read_table(spark, data_dir, "labels").where("quality = 1")
     with Scratch(spark) as scratch:
-        target = labelled_texts(docs, good, "quality", 100_000, scratch)
+        target = labelled_texts(docs, good, "quality", max_labelled, scratch)
         model = train_importance_model(docs, target)
     return resample(docs, model, keep=0.8)
 

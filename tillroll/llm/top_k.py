@@ -1,49 +1,43 @@
-"""Exact top-k search by inner product, over shards of candidates and blocks of queries.
+"""Exact top-k search by inner product, over shards of similar candidates.
 
-Each shard meets each block in one task, as a ball tree. The shards are searched in waves of
-growing size. After a wave, each query's k-th score is shared with all later shards, which then
-prune from the start and return only what beats it.
+Each query searches its most promising shard first, and then the others in waves of growing size.
+After a wave its k-th score is shared: the query is not even sent to a shard whose ball cannot reach
+that score, and within a shard it prunes the ball tree from the start.
 """
 
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tillroll.functions.columns import quoted
-from tillroll.llm.ball_tree import Leaders, search
-from tillroll.llm.batches import flattened, id_of, offsets_of
+from tillroll.functions.columns import find_field, quoted
+from tillroll.llm.ball_tree import GREATEST, LEAST, Leaders, search
+from tillroll.llm.batches import id_of
+from tillroll.llm.vector_cells import matrix_of, shard_by_cell
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Scratch, materialise
 
 _WAVE_GROWTH = 8
-_HITS = "query_id long, vec_id long, score double"
 
 
-def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def _usable(frame: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
     """Distinct ids with finite vectors. Of the vectors of a repeated id, the greatest counts."""
-    vector = F.col(quoted(vector_column)).cast("array<double>").alias("vector")
+    vector = F.col(quoted(vector_column)).cast(f"array<{number}>").alias("vector")
     rows = frame.select(id_of(id_column, "id"), vector).dropna()
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x * 1.0) < float("inf")))
     return rows.where(finite).groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    values, rows = flattened(column.combine_chunks())
-    matrix = np.zeros((len(column), width))
-    matrix[rows, np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows]] = values
-    return matrix
-
-
-def _search_cell(shard: pa.Table, block: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    query_ids = block["id"].to_numpy()
-    leaders = Leaders(block["floor"].fill_null(-np.inf).to_numpy(), k)
+def _search_shard(
+    shard: pa.Table, block: pa.Table, width: int, k: int, exclude_self: bool
+) -> pa.Table:
+    vectors, queries = (matrix_of(t["vector"].combine_chunks(), width) for t in (shard, block))
+    query_ids, lowest = block["id"].to_numpy(), -np.inf if vectors.dtype.kind == "f" else LEAST
+    leaders = Leaders(block["floor"].fill_null(lowest).to_numpy(), k)
     if len(shard) and len(block):
-        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (shard, block))
-        vectors, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
         own_ids = query_ids if exclude_self else None
         search(vectors, shard["id"].to_numpy(), queries, own_ids, leaders)
     query, _ = found = np.nonzero(leaders.filled)
@@ -52,16 +46,24 @@ def _search_cell(shard: pa.Table, block: pa.Table, k: int, exclude_self: bool) -
     )
 
 
-def _dealt(frame: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
-    """Number the rows' parts of about this size, and say how many there are."""
-    parts = max(1, ceil(frame.count() / rows))
-    return frame.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
-
-
-def _copied(frame: DataFrame, name: str, numbers: range, tasks: int) -> GroupedData:
-    """Send each row to the cells of its own part and each of these parts of the other side."""
-    copies = frame.withColumn(name, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
-    return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
+def _search_wave(
+    offered: DataFrame, visitors: DataFrame, block_rows: int, searcher: partial, scratch: Scratch
+) -> DataFrame:
+    """The hits of the queries that visit each shard. A shard that none visits is not shuffled."""
+    needed = F.ceil(F.count("id") / block_rows).alias("blocks")
+    blocks = scratch.keep(visitors.groupBy("shard").agg(needed))
+    tasks = 2 * (blocks.agg(F.sum("blocks")).first()[0] or 1)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    shards, queries = (
+        lookup(rows, blocks, ["shard"], "inner")
+        .withColumn("block", block)
+        .drop("blocks")
+        .repartition(tasks, "shard", "block")
+        .groupBy("shard", "block")
+        for rows, block in ((offered, every_block), (visitors, F.pmod(F.xxhash64("id"), "blocks")))
+    )
+    hits = f"query_id long, vec_id long, score {visitors.schema['floor'].dataType.simpleString()}"
+    return shards.cogroup(queries).applyInArrow(lambda shard, block: searcher(shard, block), hits)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -70,13 +72,19 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _without_overflow(ranked: DataFrame) -> DataFrame:
+    message = F.format_string("a score of query %d does not fit 64 bits", "query_id")
+    checked = F.when(F.col("score").isin(LEAST, GREATEST), F.raise_error(message))
+    return ranked.withColumn("score", checked.otherwise(F.col("score")))
+
+
 def top_k_inner_product(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
     exclude_self: bool = True,
     shard_rows: int = 16_384,
-    block_rows: int = 2_048,
+    block_rows: int = 16_384,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -84,30 +92,38 @@ def top_k_inner_product(
 
     Ties go to the smaller id. With `exclude_self`, a query skips the candidate with its own id.
     Rows with a null id or vector, or a null or non-finite component, take no part. A repeated id
-    counts once, with its greatest vector, and shorter vectors are padded with zeros. Scores are
-    doubles, so those of integer vectors are exact up to 2^53. A task holds about `shard_rows`
-    candidates and `block_rows` queries; both are dealt by id, so equal vectors do not pile up.
+    counts once, with its greatest vector, and shorter vectors are padded with zeros. Other columns
+    are ignored, and if either table is empty there are no rows.
+
+    If both tables have integer vectors, scores are exact bigints, and it is an error if one that is
+    to be returned reaches their limits. Otherwise they are doubles. A task holds about `shard_rows`
+    candidates and `block_rows` of the queries that visit them.
     """
     if k < 1:
         raise ValueError("k is at least 1")
+    types = (find_field(t, vector_column).dataType.elementType for t in (queries, candidates))
+    number = "long" if all(isinstance(element, IntegralType) for element in types) else "double"
     with Scratch(candidates.sparkSession) as scratch:
-        asked, blocks = _dealt(
-            scratch.keep(_usable(queries, id_column, vector_column)), "block", block_rows
-        )
-        offered, shards = _dealt(
-            scratch.keep(_usable(candidates, id_column, vector_column)), "shard", shard_rows
-        )
-        best = asked.limit(0).selectExpr("id query_id", "0 rank", "id vec_id", "0D score")
+        asked = scratch.keep(_usable(queries, id_column, vector_column, number))
+        offered = scratch.keep(_usable(candidates, id_column, vector_column, number))
+        both = offered.withColumn("offered", F.lit(1)).unionByName(asked, allowMissingColumns=True)
+        total, width = both.selectExpr("count(offered)", "greatest(max(size(vector)), 1)").first()
+        nothing = ("id query_id", "0 rank", "id vec_id", f"CAST(0 AS {number}) score")
+        best = asked.limit(0).selectExpr(*nothing)
+        if not total:
+            return materialise(best)
+
+        offered, cells = shard_by_cell(offered, total, width, shard_rows, scratch)
+        searcher = partial(_search_shard, width=width, k=k, exclude_self=exclude_self)
         wave = range(1)
         while wave:
             floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-            searched = offered.where(F.col("shard").between(wave[0], wave[-1]))
-            tasks = 2 * len(wave) * blocks
-            cells = _copied(searched, "block", range(blocks), tasks).cogroup(
-                _copied(lookup(asked, floors, ["id"]), "shard", wave, tasks)
-            )
-            hits = cells.applyInArrow(lambda a, b: _search_cell(a, b, k, exclude_self), _HITS)
-            wave = range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH))
-            keep = scratch.keep if wave else materialise
-            best = keep(_ranked(best.drop("rank").unionByName(hits), k))
-        return best
+            waiting = lookup(asked, floors, ["id"])
+            schema = f"{waiting.schema.toDDL()}, shards array<long>"
+            routed = scratch.keep(waiting.mapInArrow(partial(cells.route, wave=wave), schema))
+            visitors = routed.withColumn("shard", F.explode("shards")).drop("shards")
+            hits = _search_wave(offered, visitors, block_rows, searcher, scratch)
+            best = _ranked(best.drop("rank").unionByName(hits), k)
+            if wave := range(wave.stop, min(cells.first_shard[-1], wave.stop * _WAVE_GROWTH)):
+                best = scratch.keep(best)
+        return materialise(_without_overflow(best) if number == "long" else best)
