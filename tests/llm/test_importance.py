@@ -4,6 +4,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import rows_of
@@ -49,3 +50,18 @@ def test_sampling_follows_the_weights_and_not_the_partitions(spark):
     assert len(chosen) == 1000 and 700 < sum(n % 2 for (n,) in chosen) < 790
     again = resample(docs.repartition(5), model, keep=1000)
     assert rows_of(again.where("selected").select("doc_id")) == chosen
+
+
+def test_keys_and_selection_match_brute_force(spark):
+    rows = [(n, prose(n, n % 5)) for n in range(-50, 50)] + [(99, prose(0, 1_000_000))]
+    found = resample(docs_of(spark, rows), ImportanceModel(np.array([-0.5]), 1), keep=30, seed=7)
+
+    def key(doc_id, text):
+        seeded = xxhash.xxh64_intdigest((7).to_bytes(4, "little"), 42)
+        drawn = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seeded)
+        return -0.5 * len(text.split()) - log(-log(((drawn >> 12) + 0.5) / 2**52))
+
+    keys = {doc_id: key(doc_id, text) for doc_id, text in rows}
+    assert dict(found.select("doc_id", "sampling_key").collect()) == pytest.approx(keys)
+    chosen = found.where("selected").orderBy("rank").collect()
+    assert [row.doc_id for row in chosen] == sorted(keys, key=keys.get, reverse=True)[:30]

@@ -9,6 +9,7 @@ import corpus_pipeline
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import assert_matches_sql, rows_of, table
 from tillroll.llm import queries
+from tillroll.llm.chat import ChatTemplate
 from tillroll.sources.tables import read_table
 from tillroll.sqlfiles import load_sql
 
@@ -22,7 +23,7 @@ QUERIES = [
 @pytest.fixture(scope="module")
 def no_rows(spark, test_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no-rows")
-    for name in ("documents", "embeddings", "labels", "benchmark"):
+    for name in ("documents", "embeddings", "labels", "benchmark", "conversations"):
         rows = read_table(spark, str(test_data / "sf0.001"), name).limit(0)
         rows.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
@@ -38,6 +39,13 @@ def test_query_matches_its_sql(spark, sample_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, sample_dir), load_sql("llm", name), sample_dir)
 
 
+def test_transcripts_give_every_turn_back(spark, sample_dir):
+    turns = read_table(spark, sample_dir, "conversations").orderBy("conv_id", "turn").collect()
+    parts = queries.chat_transcripts(spark, sample_dir).sort("conv_id", "section", "part").collect()
+    read = [(part.conv_id, *turn) for part in parts for turn in ChatTemplate().turns(part.text)]
+    assert read == [(turn.conv_id, turn.role, turn.text or "") for turn in turns]
+
+
 def test_toxicity_is_predicted_on_held_out_labels(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
@@ -46,10 +54,12 @@ def test_toxicity_is_predicted_on_held_out_labels(spark, test_data):
     assert caught[1] > 0.9 and caught[0] < 0.005
 
 
-def test_the_quality_sample_prefers_good_documents(spark, sample_dir):
-    pairs = queries.quality_sample(spark, sample_dir).join(
-        read_table(spark, sample_dir, "labels"), "doc_id"
-    )
+def test_the_quality_sample_prefers_good_documents_on_held_out_labels(spark, sample_dir, tmp_path):
+    labels = read_table(spark, sample_dir, "labels")
+    labels.where("doc_id % 3 != 0").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    held_out = labels.where("doc_id % 3 = 0")
+    pairs = queries.quality_sample(spark, str(tmp_path)).join(held_out, "doc_id")
     chosen = dict(pairs.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
     assert chosen[1] > 0.9 and chosen[0] < 0.2
 
@@ -66,6 +76,7 @@ def test_each_stage_removes_its_planted_cases_and_no_others(spark, tmp_path):
         (303, f"{prose(303, 90)} {question}"),
         (304, passage),
         (305, f"{prose(305, 90)} 1d10t"),
+        (306, prose(306, 9) + "\n" * 2_000_000 + "end"),
     ]
     labels = [(n, 0) for n, _ in clean] + [(n, 1) for n, _ in toxic]
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

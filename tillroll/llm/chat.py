@@ -150,8 +150,9 @@ def format_conversations(
     turns into parts of about `part_bytes`. Its rows in the order of `section` and `part`, nulls
     last, join up to the whole transcript.
 
-    Turns are in the order of their numbers, those without one last, and then of role and text.
-    Null roles and texts are empty, repeated rows are kept, and null ids form one conversation.
+    Turns are in the order of their numbers, those without one last, and then of role and text. Null
+    roles and texts are empty, repeated rows are kept, and null ids form one conversation. Other
+    columns are ignored, and an empty table gives no rows.
     """
     turn = id_of(turn_column, "turn")
     rows = turns.select(

@@ -99,6 +99,8 @@ def resample(
     `doc_id`, `log_weight`, `sampling_key`, `rank` from 1 and `selected`. The noise is a hash of
     `seed` and the id, so a retried task draws the same. Ties go to the smaller id. Null and empty
     texts have the log weight 0, and a repeated id its greatest. Rows without an id take no part.
+    Other columns are ignored, and an empty table gives no rows. A long text is weighed whole, in
+    some twenty times its size of memory.
     """
     texts = docs.select(id_of(id_column), text_of(text_column)).where("doc_id IS NOT NULL")
     weigh = partial(_weight_rows, model=model)
