@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import tillroll
 from tests.odd_tables import CHANGE_SCHEMA, ORDER_SCHEMA, STAGED_SCHEMA
-from tests.support import from_records, rows_of, stop_at_commit
+from tests.support import data_files, from_records, rows_of, stop_at_commit
 from tillroll.jobs.csv_summary import REJECTED_LINES
 from tillroll.jobs.order_store import SUMMARY
 from tillroll.streaming import dedup, hourly, overdue, spells, totals
@@ -183,3 +183,22 @@ def test_a_late_order_joins_two_spells(store, feed):
         ("b", day(57), day(57), 1, False),
         ("old", day(-200), day(-200), 1, True),
     ]
+
+
+@pytest.mark.parametrize(
+    "start, names",
+    [
+        (totals.track_weekly_totals, ["current_orders", "weekly_totals"]),
+        (overdue.alert_on_overdue_orders, ["alerts", "waiting_orders"]),
+        (spells.track_spells, ["spells"]),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_bucket(store, feed, change, start, names):
+    def order(n, hours, status):
+        return change(n, hours, status, customer_id=f"c{n}", dt=date(2024, 10, 29))
+
+    feed(start, CHANGE_SCHEMA, *(order(n, -90 * (n % 2), "Placed") for n in range(200)))
+    before = {name: data_files(store, name) for name in names}
+    feed(start, CHANGE_SCHEMA, order(7, 1, "Delivered"))
+    for name, files in before.items():
+        assert len(files) > 8 and len(files - data_files(store, name)) == 1

@@ -131,6 +131,8 @@ class Snapshot:
 
     def cells(self, table: Table, rows: DataFrame) -> set[Cell]:
         """The cells in which a written table keeps rows like these: at most weeks times buckets."""
+        if not self.has(table):
+            return set()
         partition = F.col(table.partition_column) if table.partition_column else F.lit(None)
         return set(map(tuple, rows.select(partition, self._bucket(table)).distinct().collect()))
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The last twelve weeks of the order history, with which later exports and trials are compared.
 BASELINE_DAYS = (date(2024, 7, 25), date(2024, 10, 16))

@@ -14,15 +14,15 @@ from tillroll.functions.dates import more_than_hours_after, utc_day, week_label
 from tillroll.operators.joins import lookup
 from tillroll.plans.changes import is_delete
 from tillroll.schema import PLACED
-from tillroll.sources.store import Store, Table, Transaction, distinct_partitions
-from tillroll.streaming.sink import start_into_store
+from tillroll.sources.store import Store, Table, Transaction
+from tillroll.streaming.sink import STREAM_BUCKETS, start_into_store
 from tillroll.streaming.state import with_key_state
 
-ALERTS = Table("alerts", "week")
+ALERTS = Table("alerts", "week", "order_id")
 # Open orders that are not overdue yet. They are checked again whenever the clock moves.
-WAITING = Table("waiting_orders")
+WAITING = Table("waiting_orders", "week", "order_id")
 # A late change can move an order's placing back, and then an earlier closing is the one to count.
-CLOSINGS = Table("closings", "week")
+CLOSINGS = Table("closings", "week", "order_id")
 
 _CLOCK = "clock"
 
@@ -41,32 +41,41 @@ def _placed_and_closed(states: DataFrame, closings: DataFrame) -> DataFrame:
 def _update_alerts(tables: Transaction, batch: DataFrame, limit_hours: int) -> None:
     batch = tables.scratch.keep(batch)
     states = batch.where(F.col("state").isNotNull())
-    weeks = distinct_partitions(states.select(F.explode("state.weeks").alias("week")), "week")
     latest = batch.agg(F.max(F.unix_micros("changed_at"))).first()[0]
     times = [time for time in (latest, tables.properties.get(_CLOCK)) if time is not None]
     clock = tables.properties[_CLOCK] = max(times, default=None)
+    open_until = F.coalesce("closed_at", F.timestamp_micros(F.lit(clock).cast("bigint")))
+    overdue = more_than_hours_after(open_until, "placed_at", limit_hours)
 
     tables.append(CLOSINGS, batch.where("closes").select("order_id", "changed_at", "week"))
-    touched = states.select("order_id")
-    orders = _placed_and_closed(states, tables.read(CLOSINGS, weeks))
+    cells = tables.cells(CLOSINGS, states.withColumn("week", F.explode("state.weeks")))
+    orders = _placed_and_closed(states, tables.read(CLOSINGS, cells))
+    orders = orders.withColumn("week", week_label(utc_day("placed_at")))
     if tables.has(WAITING):
-        orders = orders.unionByName(tables.read(WAITING).join(touched, "order_id", "left_anti"))
+        due = tables.read(WAITING).where(overdue).join(states, "order_id", "left_anti")
+        orders = orders.unionByName(due)
     orders = tables.scratch.keep(orders)
 
-    open_until = F.coalesce("closed_at", F.timestamp_micros(F.lit(clock).cast("bigint")))
-    overdue = more_than_hours_after(open_until, "placed_at", limit_hours)
-    alerts = orders.where(overdue).withColumn("week", week_label(utc_day("placed_at")))
-    tables.upsert(ALERTS, alerts, touched, weeks)
-    tables.replace(WAITING, orders.where(F.col("closed_at").isNull() & ~overdue))
+    cells |= tables.cells(CLOSINGS, orders)
+    waiting = orders.where(F.col("closed_at").isNull() & ~overdue)
+    tables.upsert(ALERTS, orders.where(overdue), orders.select("order_id"), cells)
+    tables.upsert(WAITING, waiting, orders.select("order_id"), cells)
 
 
 def alert_on_overdue_orders(
-    store: Store, changes: DataFrame, *, limit_hours: int = 48, interval: str | None = None
+    store: Store,
+    changes: DataFrame,
+    *,
+    limit_hours: int = 48,
+    interval: str | None = None,
+    buckets: int = STREAM_BUCKETS,
 ) -> StreamingQuery:
     """Keep one row in `ALERTS` per order that was, or still is, open for more than `limit_hours`.
 
     Changes may come in any order, so a late one can raise, alter or withdraw an alert. Spark's
-    state holds each order's placing and the weeks of its changes, which are all that is read.
+    state holds each order's placing and the weeks of its changes. Each week is cut into `buckets`
+    by order, and a batch rewrites only those of its own orders and of the waiting ones that fall
+    due.
     """
     steps = changes.select(
         "order_id",
@@ -82,7 +91,9 @@ def alert_on_overdue_orders(
         F.collect_set("week").alias("weeks"),
     )
     apply_batch = partial(_update_alerts, limit_hours=limit_hours)
-    return start_into_store(tracked, store, apply_batch, output_mode="update", interval=interval)
+    return start_into_store(
+        tracked, store, apply_batch, output_mode="update", interval=interval, buckets=buckets
+    )
 
 
 def read_alerts(store: Store) -> DataFrame:

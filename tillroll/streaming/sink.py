@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.sources.filesystem import Folder
-from tillroll.sources.store import Store, Transaction
+from tillroll.sources.store import BUCKETS, Store, Transaction
 
 BYTES_PER_BATCH = 256 * 1024**3
+# Enough for about ten million orders a week.
+STREAM_BUCKETS = 16
 
 _LAST_BATCH = "last_stream_batch"
 
@@ -29,13 +31,15 @@ def start_into_store(
     *,
     output_mode: str = "append",
     interval: str | None = None,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Start a stream whose batches each become one version of the store.
 
     With an `interval` such as "5 minutes" it runs until stopped; without, it ends when it has
-    caught up. Its checkpoint lies in the store, so starting it again resumes. Spark repeats a
-    batch that was cut short. The batch's number is committed with its tables, so one that had
-    reached the store is not applied again. A store belongs to one stream.
+    caught up. Its checkpoint lies in the store, so starting it again resumes. Spark repeats a batch
+    that was cut short. The batch's number is committed with its tables, so one that had reached the
+    store is not applied again. A store belongs to one stream, and its first batch fixes the
+    `buckets` of its tables.
     """
     checkpoint = Folder(store.spark, f"{store.path}/_stream")
     if _LAST_BATCH in store.snapshot().properties and not checkpoint.exists("metadata"):
@@ -45,6 +49,7 @@ def start_into_store(
     def commit(batch: DataFrame, number: int) -> None:
         with store.transaction() as tables:
             if number > tables.properties.get(_LAST_BATCH, -1):
+                tables.properties.setdefault(BUCKETS, buckets)
                 apply_batch(tables, batch)
                 tables.properties[_LAST_BATCH] = number
             else:

@@ -14,10 +14,10 @@ from tillroll.functions.dates import format_day, month_start
 from tillroll.functions.measures import money_total, row_count
 from tillroll.plans.series import customer_orders
 from tillroll.sources.store import Store, Table, Transaction
-from tillroll.streaming.sink import start_into_store
+from tillroll.streaming.sink import STREAM_BUCKETS, start_into_store
 
 # Divided by the month of their last day, so that long-ended spells are not read again.
-SPELLS = Table("spells", "month")
+SPELLS = Table("spells", "month", "customer_id")
 
 MAX_PAUSE_DAYS = 28
 
@@ -50,20 +50,18 @@ def _update_spells(tables: Transaction, batch: DataFrame, max_pause_days: int) -
         .groupBy("customer_id", F.col("dt").alias("first_dt"), F.col("dt").alias("last_dt"))
         .agg(row_count().alias("orders"), money_total("order_revenue").alias("revenue"))
     )
-    earliest_month, ended_before = days.agg(
-        format_day(month_start(F.min("first_dt") - max_pause_days)),
-        F.unix_date(F.max("last_dt")) - max_pause_days,
-    ).first()
-
-    pieces, months = days, set()
+    ended_before = days.agg(F.unix_date(F.max("last_dt")) - max_pause_days).first()[0]
     if ended_before is not None:
         known = tables.properties.get(_ENDED_BEFORE, ended_before)
         tables.properties[_ENDED_BEFORE] = max(known, ended_before)
-        months = {month for month in tables.partitions(SPELLS) if month >= earliest_month}
-    if months:
-        pieces = days.unionByName(tables.read(SPELLS, months).drop("month"))
+
+    reach = days.withColumn("month", format_day(month_start(F.col("first_dt") - max_pause_days)))
+    earliest = {bucket: month for month, bucket in sorted(tables.cells(SPELLS, reach))[::-1]}
+    months = tables.partitions(SPELLS)
+    cells = {(m, bucket) for bucket, first in earliest.items() for m in months if m >= first}
+    pieces = days.unionByName(tables.read(SPELLS, cells).drop("month")) if cells else days
     spells = merge_spells(pieces, max_pause_days)
-    tables.replace(SPELLS, spells.withColumn("month", format_day(month_start("last_dt"))), months)
+    tables.replace(SPELLS, spells.withColumn("month", format_day(month_start("last_dt"))), cells)
 
 
 def track_spells(
@@ -72,11 +70,15 @@ def track_spells(
     *,
     max_pause_days: int = MAX_PAUSE_DAYS,
     interval: str | None = None,
+    buckets: int = STREAM_BUCKETS,
 ) -> StreamingQuery:
-    """Keep `SPELLS` current from a stream of typed orders in any order."""
+    """Keep `SPELLS` current from a stream of typed orders in any order.
+
+    Each month is cut into `buckets` by customer, and a batch rewrites only its customers' buckets.
+    """
     needed = orders.select("customer_id", "dt", "order_revenue")
     apply_batch = partial(_update_spells, max_pause_days=max_pause_days)
-    return start_into_store(needed, store, apply_batch, interval=interval)
+    return start_into_store(needed, store, apply_batch, interval=interval, buckets=buckets)
 
 
 def read_spells(store: Store) -> DataFrame:

@@ -9,24 +9,24 @@ from tillroll.functions.measures import count_status, money_total, row_count
 from tillroll.plans.changes import is_delete, latest_change
 from tillroll.plans.series import customer_orders
 from tillroll.schema import STATUS_LABELS
-from tillroll.sources.store import Store, Table, Transaction, distinct_partitions
-from tillroll.streaming.sink import start_into_store
+from tillroll.sources.store import Store, Table, Transaction
+from tillroll.streaming.sink import STREAM_BUCKETS, start_into_store
 
-CURRENT_ORDERS = Table("current_orders", "week")
-TOTALS = Table("weekly_totals", "week")
+CURRENT_ORDERS = Table("current_orders", "week", "customer_id")
+TOTALS = Table("weekly_totals", "week", "customer_id")
 
 _TRACKED = ("customer_id", "dt", "order_type", "order_revenue", "order_profit")
 
 
 def _update_totals(tables: Transaction, batch: DataFrame) -> None:
     changed = tables.scratch.keep(batch)
-    weeks = distinct_partitions(changed.select(F.explode("weeks").alias("week")), "week")
+    cells = tables.cells(CURRENT_ORDERS, changed.select(F.inline("places")))
     live = customer_orders(changed.select("order_id", "latest.*").where(~is_delete()))
     current = live.select("order_id", *_TRACKED, "week_start", week_label("dt").alias("week"))
-    tables.upsert(CURRENT_ORDERS, current, changed.select("order_id"), weeks)
+    tables.upsert(CURRENT_ORDERS, current, changed.select("order_id"), cells)
 
     totals = (
-        tables.read(CURRENT_ORDERS, weeks)
+        tables.read_written(CURRENT_ORDERS)
         .groupBy("customer_id", "week_start", "week")
         .agg(
             row_count().alias("orders"),
@@ -35,22 +35,25 @@ def _update_totals(tables: Transaction, batch: DataFrame) -> None:
             money_total("order_profit").alias("profit"),
         )
     )
-    tables.replace(TOTALS, totals, weeks)
+    tables.replace(TOTALS, totals, cells)
 
 
 def track_weekly_totals(
-    store: Store, changes: DataFrame, *, interval: str | None = None
+    store: Store, changes: DataFrame, *, interval: str | None = None, buckets: int = STREAM_BUCKETS
 ) -> StreamingQuery:
     """Keep `TOTALS` equal to the totals of each order's latest change, in whatever order they come.
 
-    Spark's state holds each order's latest change and the weeks that the order has ever been in.
-    Those weeks say where its old figures have to be taken back, so no other week is read.
+    Spark's state holds each order's latest change and the customer-weeks that it has ever been in.
+    Those say where its old figures have to be taken back. Each week is cut into `buckets` by
+    customer, and a batch reads and rewrites only the buckets of such customer-weeks.
     """
     orders = changes.groupBy("order_id").agg(
         latest_change("op", *_TRACKED).alias("latest"),
-        F.collect_set(week_label("dt")).alias("weeks"),
+        F.collect_set(F.struct(week_label("dt").alias("week"), "customer_id")).alias("places"),
+    )
+    return start_into_store(
+        orders, store, _update_totals, output_mode="update", interval=interval, buckets=buckets
     )
-    return start_into_store(orders, store, _update_totals, output_mode="update", interval=interval)
 
 
 def read_weekly_totals(store: Store) -> DataFrame:
