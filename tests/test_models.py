@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import orders_of, rows_of
+from tests.support import orders_of, rows_of, table
 from tillroll.models import churn, demand, returns, segments, spend, targeting, uplift
 from tillroll.models.fitting import read_report
 from tillroll.models.queries import CAMPAIGN_CUTOFF, CAMPAIGN_START, CUSTOMER_CUTOFF, DEMAND_CUTOFF
@@ -152,33 +152,53 @@ def test_later_returns_change_no_score(odd_history, tmp_path):
 
 
 @pytest.mark.parametrize("gain", [0, 24])
-def test_uplift_finds_a_planted_effect_and_not_who_gets_discounts(spark, tmp_path, gain):
-    # Made-up customers. Regulars get most discounts, and a discount brings `gain` two weeks later.
-    rng = random.Random(1)
-    orders = []
+def test_uplift_finds_a_planted_effect_and_ignores_held_out_trials(spark, tmp_path, gain):
+    # Made-up customers. An offer costs 2, and brings `gain` from those who order every week.
+    rng, orders, trials = random.Random(1), [], []
     for customer in range(1500):
         regular = customer % 2
-        owed = Counter()
-        for week in range(80):
-            order = {"customer_id": str(customer), "dt": date(2023, 1, 2) + timedelta(weeks=week)}
-            if rng.random() < (0.9 if regular else 0.5):
-                discounted = rng.random() < (0.4 if regular else 0.1)
-                owed[week + 2] = gain * discounted
-                discount = {"discount_active": int(discounted), "discount_amount": 2 * discounted}
-                amounts = {"order_revenue": 20 + owed[week], "order_profit": 5 + owed[week] / 2}
-                orders.append({**order, **discount, **amounts})
-
-    estimates = uplift.discount_uplift(orders_of(spark, orders), str(tmp_path)).toPandas()
-    # The gain is collected only by customers who order in that later week, as 70% do.
-    assert estimates.spend_uplift.mean() == pytest.approx(0.7 * gain, abs=3)
-    assert estimates.profit_uplift.mean() == pytest.approx(0.35 * gain, abs=1.5)
-    assert estimates.recommended.mean() == pytest.approx(1 if gain else 0, abs=0.1)
-
-
-def test_uplift_is_finite_on_odd_rows(odd_history, tmp_path):
-    estimates = uplift.discount_uplift(odd_history, str(tmp_path)).toPandas()
-    assert estimates.customer_id.is_unique
-    assert np.isfinite(estimates[["spend_uplift", "profit_uplift", "discount_cost"]]).all(axis=None)
+        for week in range(1, 30, 1 if regular else 3):
+            day = CAMPAIGN_START - timedelta(weeks=week)
+            orders.append({"customer_id": str(customer), "dt": day, "order_revenue": 20})
+        for fortnight in range(8):
+            day, offered = CAMPAIGN_START + timedelta(weeks=2 * fortnight), rng.randrange(2)
+            gained = gain * regular if day < CAMPAIGN_CUTOFF else 999
+            revenue = rng.randrange(20, 60) + offered * gained
+            profit = revenue / 2 - 2 * offered
+            trials.append((str(customer), day, offered, revenue, profit, 2 * offered))
+
+    columns = "customer_id string, dt date, offered int, revenue int, profit double, discount int"
+    inputs = table(spark, trials, columns), orders_of(spark, orders)
+    found = uplift.discount_uplift(*inputs, CAMPAIGN_START, CAMPAIGN_CUTOFF, str(tmp_path))
+    estimates = found.toPandas()
+    planted = gain * (estimates.customer_id.astype(int) % 2)
+    assert estimates.spend_uplift.tolist() == pytest.approx(planted.tolist(), abs=1.5)
+    assert estimates.discount_cost.tolist() == pytest.approx([2] * 1500, abs=0.1)
+    missed_by = (estimates.profit_uplift - (planted / 2 - 2)) / estimates.profit_standard_error
+    assert missed_by.abs().max() < 3 and estimates.profit_standard_error.between(0.15, 0.2).all()
+    assert (estimates.recommended == (planted > 0)).all()
+
+
+def test_recommended_customers_gain_in_later_trials_what_was_estimated(
+    spark, history, test_data, tmp_path
+):
+    trials = tables.discount_trials(spark, str(test_data / "sf0.1"))
+    uplift.discount_uplift(trials, history, CAMPAIGN_START, CAMPAIGN_CUTOFF, str(tmp_path))
+    gains = read_report(spark, str(tmp_path))["held_out"]
+    tested = trials.where(F.col("dt") >= CAMPAIGN_CUTOFF).select("customer_id").distinct().count()
+    print(tested, gains)
+    assert gains["profit"]["actual"] >= tested
+    assert 0.5 < gains["profit"]["estimated"] / gains["profit"]["actual"] < 2
+    for measure in ("revenue", "discount"):
+        assert gains[measure]["estimated"] == pytest.approx(gains[measure]["actual"], rel=0.35)
+
+
+def test_uplift_is_finite_on_odd_rows(spark, odd_dir, odd_history, tmp_path):
+    trials = tables.discount_trials(spark, odd_dir)
+    found = uplift.discount_uplift(trials, odd_history, ODD_CUTOFF, CAMPAIGN_CUTOFF, str(tmp_path))
+    customers = odd_history.select("customer_id").dropna().distinct()
+    assert rows_of(found.select("customer_id")) == rows_of(customers)
+    assert np.isfinite(found.drop("customer_id", "recommended").toPandas()).all(axis=None)
 
 
 def test_the_offer_pays_more_for_recommended_accounts_in_later_trials(

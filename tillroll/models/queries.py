@@ -53,9 +53,13 @@ def shop_demand_forecast(
     return demand.demand_forecast(order_history(spark, data_dir), cutoff, output)
 
 
-def discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what a discount would bring for each customer, and whether it pays."""
-    return uplift.discount_uplift(order_history(spark, data_dir), new_work_folder(spark, "uplift"))
+def discount_uplift(
+    spark: SparkSession, data_dir: str, cutoff: date = CAMPAIGN_CUTOFF
+) -> DataFrame:
+    """Estimate from the randomised campaign what an offer brings and costs for each customer."""
+    trials, orders = discount_trials(spark, data_dir), order_history(spark, data_dir)
+    output = new_work_folder(spark, "uplift")
+    return uplift.discount_uplift(trials, orders, CAMPAIGN_START, cutoff, output)
 
 
 def offer_targeting(

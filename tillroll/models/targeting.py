@@ -36,6 +36,13 @@ def _features() -> dict[str, Column]:
     }
 
 
+def account_profiles(orders: DataFrame, start: date) -> DataFrame:
+    """Each account with orders before `start`: its `usual` spend in a fortnight, and features."""
+    usual, features = 2 * usual_weekly_spend() + F.col("basket") / 2, _features()
+    accounts = snapshots(weeks_around(orders, start), [0]).withColumns({**features, "usual": usual})
+    return accounts.select("customer_id", "usual", *features)
+
+
 def _regress(rows: DataFrame, label: Column, prediction: str) -> LinearRegressionModel:
     names = list(_features())
     examples = fitting.with_prior(rows.select(label.alias("label"), *names), [0.0])
@@ -77,13 +84,9 @@ def offer_targeting(
     `<output>/model`, and the lifts that the later trials really showed to `<output>/report.json`.
     """
     spark, features = orders.sparkSession, _features()
-    usual = 2 * usual_weekly_spend() + F.col("basket") / 2
     with Scratch(spark) as scratch:
-        accounts = scratch.keep(
-            snapshots(weeks_around(orders, start), [0])
-            .withColumns({**features, "usual": usual})
-            .select("customer_id", "usual", *features)
-        ).select("*", fitting.feature_vector(map(F.col, features)))
+        profiles = scratch.keep(account_profiles(orders, start))
+        accounts = profiles.select("*", fitting.feature_vector(map(F.col, features)))
         campaign = valid_trials(trials).select("customer_id", "dt", "offered", "profit")
         earlier = campaign.where(F.col("dt") < cutoff)
         past = scratch.keep(lookup(earlier, accounts, ["customer_id"], "inner"))

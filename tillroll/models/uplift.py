@@ -1,166 +1,125 @@
-"""How much a discount raises a customer's later spend and profit.
-
-Discounts were not given at random, so comparing customers with and without one would mostly show
-who gets them. Customers are therefore put into strata by their past activity and discount use. A
-week's surprise is the share of its orders that were discounted, less the usual share in the
-stratum, and only what moves with the surprise counts as an effect (Robinson, "Root-N-consistent
-semiparametric regression", 1988). That removes the bias from what the history shows, but not from
-anything else that drives both discounts and spend.
+"""What a discount offer adds to each customer's spend, profit and discount in a fortnight.
+
+Outcomes are measured in multiples of the customer's usual spend, so that a few large accounts do
+not decide the fit. A first regression predicts them from the customer's past. What it leaves over,
+doubled and signed by the arm, has the offer's effect as its mean, because a fair coin chose the
+arm. A second regression predicts that from the same past, with errors that allow uneven noise
+(White, "A heteroskedasticity-consistent covariance matrix estimator", 1980).
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero, ratio
+from tillroll.functions.measures import or_zero
 from tillroll.models import fitting
-from tillroll.models.history import (
-    MAX_MULTIPLE,
-    activity_features,
-    as_multiple,
-    snapshots,
-    sum_over_weeks,
-    training_weeks,
-    usual_weekly_spend,
-    weeks_around,
-)
+from tillroll.models.history import MAX_MULTIPLE, as_multiple
+from tillroll.models.targeting import account_profiles
 from tillroll.operators.joins import lookup
-from tillroll.plans.series import customer_orders
+from tillroll.plans.trials import valid_trials
 from tillroll.sources.scratch import Scratch, materialise
 
-OUTCOME_WEEKS = 8
-OUTCOMES = ("spend", "profit")
+# Each measure of a trial, with the name of the offer's effect on it.
+EFFECTS = {"revenue": "spend_uplift", "profit": "profit_uplift", "discount": "discount_cost"}
 
-# An effect is a multiple of the customer's usual spend: a base, plus a part for each feature here.
-_MODIFIERS = ("recent_weeks", "discount_share")
-# A discount is recommended if it still pays with the profit this many standard errors lower.
-_MARGIN = 2
+# Every weight is drawn towards 0 as by this many trials without an effect.
+_PRIOR_TRIALS = 10
 
 
-class Effect(NamedTuple):
-    """The weights of the base and the modifiers on one outcome, and their covariance."""
+def _weighted_sum(weights: Iterable[float], terms: Iterable[Column]) -> Column:
+    return sum((float(weight) * term for weight, term in zip(weights, terms)), F.lit(0.0))
 
-    weights: list[float]
-    covariance: list[list[float]]
 
+def _products(rows: DataFrame, terms: Sequence[Column]) -> np.ndarray:
+    """The sum over all rows of the product of each two terms."""
 
-def _terms() -> list[Column]:
-    return [F.lit(1.0), *map(F.col, _MODIFIERS)]
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack(batch.columns)
+            products = (values.T @ values).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
 
+    named = rows.select(*(term.cast("double").alias(f"term_{n}") for n, term in enumerate(terms)))
+    sums = named.mapInArrow(multiply, "cell long, product double").groupBy("cell").sum("product")
+    cells, totals = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(cells, totals, len(terms) ** 2).reshape(len(terms), -1)
 
-def _weighted_sum(weights: Iterable[float], terms: Iterable[Column]) -> Column:
-    return sum((float(weight) * term for weight, term in zip(weights, terms)), F.lit(0.0))
 
+def _regress(rows: DataFrame, terms: list[Column], outcomes: list[Column]) -> tuple:
+    """A row of weights for each outcome, and the inverse of the terms' products."""
+    products, count = _products(rows, terms + outcomes), len(terms)
+    inverse = np.linalg.inv(products[:count, :count] + _PRIOR_TRIALS * np.eye(count))
+    return products[count:, :count] @ inverse, inverse
 
-def _with_surprise(examples: DataFrame, scratch: Scratch) -> DataFrame:
-    stratum = F.struct(
-        F.floor(10 * F.col("active_share")).alias("activity"),
-        F.floor(5 * F.col("discount_share")).alias("discounts"),
-        F.floor(5 * F.col("few_orders")).alias("novelty"),
-    )
-    share = ratio("week_discounted", "week_orders")
-    rows = examples.withColumns({"stratum": stratum, "share": share})
-    usual = scratch.keep(rows.groupBy("stratum").agg(F.avg("share").alias("usual_share")))
-    return lookup(rows, usual, ["stratum"]).withColumn(
-        "surprise", F.col("share") - F.col("usual_share")
-    )
-
-
-def _unexplained(examples: DataFrame, outcome: str, features: list[str]) -> Column:
-    """The part of an outcome that the customer's past does not predict, which is less noisy."""
-    label = F.col(outcome)
-    rows = fitting.with_prior(examples.select(label.alias("label"), *features), [0.0])
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(
-        rows.select("label", fitting.feature_vector(map(F.col, features)))
-    )
-    return label - _weighted_sum(model.coefficients, map(F.col, features)) - model.intercept
-
-
-def _learn_effect(examples: DataFrame, outcome: str, features: list[str]) -> Effect:
-    """Regress the unexplained outcome on the surprise, with errors that allow uneven noise."""
-    rows = examples.withColumn("response", _unexplained(examples, outcome, features))
-    regressors = [F.col("surprise") * term for term in _terms()]
-
-    def moments(factor: Column) -> Column:
-        return F.array(*(or_zero(F.sum(regressor * factor)) for regressor in regressors))
-
-    gram, responses, noise = rows.agg(
-        F.array(*map(moments, regressors)),
-        moments(F.col("response")),
-        F.array(*(moments(regressor * F.col("response") ** 2) for regressor in regressors)),
-    ).first()
-    inverse = np.linalg.pinv(gram)
-    return Effect((inverse @ responses).tolist(), (inverse @ noise @ inverse).tolist())
-
-
-def _discount_depth(orders: DataFrame) -> float:
-    """The usual part of a discounted basket that is given away."""
-    depth = ratio("discount_amount", "order_revenue")
-    discounted = orders.where((F.col("discount_active") > 0) & depth.between(0, 1))
-    return discounted.agg(or_zero(F.avg(depth))).first()[0]
-
-
-def _estimates(customers: DataFrame, effects: dict[str, Effect], depth: float) -> DataFrame:
-    usual = F.col("usual")
-    rows = [_weighted_sum(row, _terms()) for row in effects["profit"].covariance]
-    variance = sum(row * term for row, term in zip(rows, _terms()))
-    estimates = customers.select(
-        "customer_id",
-        *(
-            (usual * _weighted_sum(effect.weights, _terms())).alias(f"{outcome}_uplift")
-            for outcome, effect in effects.items()
-        ),
-        (usual * F.sqrt(F.abs(variance))).alias("profit_standard_error"),
-        (depth * F.greatest("basket", usual / OUTCOME_WEEKS)).alias("discount_cost"),
-    )
-    cautious_gain = F.col("profit_uplift") - _MARGIN * F.col("profit_standard_error")
-    return estimates.withColumn("recommended", cautious_gain > F.col("discount_cost"))
+
+def _learn(trials: DataFrame, terms: list[Column], max_multiple: float) -> tuple[dict, np.ndarray]:
+    """The weights of the terms in each effect, and the covariance of those for profit."""
+    outcomes = [as_multiple(F.col(name), F.col("usual"), max_multiple) for name in EFFECTS]
+    expected, _ = _regress(trials, terms, outcomes)
+    signed = [
+        (outcome - _weighted_sum(weights, terms)) * (4 * F.col("offered") - 2)
+        for outcome, weights in zip(outcomes, expected)
+    ]
+    effects, inverse = _regress(trials, terms, signed)
+    effects, signed = dict(zip(EFFECTS, effects.tolist())), dict(zip(EFFECTS, signed))
+    missed = trials.withColumn("miss", signed["profit"] - _weighted_sum(effects["profit"], terms))
+    return effects, inverse @ _products(missed, [F.col("miss") * term for term in terms]) @ inverse
+
+
+def _held_out_gains(trials: DataFrame, estimates: DataFrame) -> dict:
+    """Over the recommended customers with trials: estimated effects, and offered less unoffered."""
+    gains = (F.sum(F.col(name) * (2 * F.col("offered") - 1)).alias(name) for name in EFFECTS)
+    actual = trials.groupBy("customer_id").agg(*gains)
+    chosen = estimates.where("recommended").join(actual, "customer_id")
+    totals = (or_zero(F.sum(name)).alias(name) for name in (*EFFECTS, *EFFECTS.values()))
+    found = chosen.agg(F.count("customer_id").alias("customers"), *totals).first()
+    compared = {m: {"estimated": found[name], "actual": found[m]} for m, name in EFFECTS.items()}
+    return {"customers": found.customers, **compared}
 
 
 def discount_uplift(
-    orders: DataFrame, output: str, today: date | None = None, max_multiple: float = MAX_MULTIPLE
+    trials: DataFrame,
+    orders: DataFrame,
+    start: date,
+    cutoff: date,
+    output: str,
+    max_multiple: float = MAX_MULTIPLE,
 ) -> DataFrame:
-    """Estimate for each customer what discounting their next week of orders would bring.
+    """For every customer of `orders`: the offer's `EFFECTS`, and the `profit_standard_error`.
 
-    `spend_uplift` and `profit_uplift` are the gains over the 8 weeks after it. `recommended` is
-    true where the profit gained exceeds the `discount_cost` by two `profit_standard_error`s. Only
-    orders before `today` are used, by default all. The effects go to `<output>/report.json`.
-    In fitting, an outcome counts as at most `max_multiple` times the usual spend, up or down.
+    The offer is `recommended` where it adds profit. A customer's past are the orders before
+    `start`, and one without any gets zeros. The model learns from the trials before `cutoff`, in
+    which an outcome counts as at most `max_multiple` times the usual spend. `<output>/report.json`
+    gets its weights, and the gains that it expects in the later trials beside those that they
+    showed.
     """
-    spark = orders.sparkSession
-    orders = customer_orders(orders)
-    if today is None:
-        today = (orders.agg(F.max("dt")).first()[0] or date.today()) + timedelta(days=1)
-    orders = orders.where(F.col("dt") < today)
-
-    observed = [
-        sum_over_weeks("orders", 0, 0).alias("week_orders"),
-        sum_over_weeks("discounted", 0, 0).alias("week_discounted"),
-        sum_over_weeks("revenue", 1, OUTCOME_WEEKS).alias("spend"),
-        sum_over_weeks("profit", 1, OUTCOME_WEEKS).alias("profit"),
-    ]
-    as_of = [0, *training_weeks(1 + OUTCOME_WEEKS)]
-    features = activity_features()
-    # Whoever can get a discount has just ordered, so even the dormant are good for one more basket.
-    usual = OUTCOME_WEEKS * usual_weekly_spend() + F.col("basket")
+    spark, usual = orders.sparkSession, F.col("usual")
+    campaign = valid_trials(trials).select("customer_id", "dt", "offered", *EFFECTS)
     with Scratch(spark) as scratch:
-        customers = scratch.keep(
-            snapshots(weeks_around(orders, today), as_of, *observed)
-            .where((F.col("as_of") == 0) | (F.col("week_orders") > 0))
-            .withColumns({**features, "usual": usual})
+        profiles = scratch.keep(account_profiles(orders, start))
+        features = profiles.drop("customer_id", "usual").columns
+        terms = [F.lit(1.0), *map(F.col, features)]
+        earlier = lookup(campaign.where(F.col("dt") < cutoff), profiles, ["customer_id"], "inner")
+        weights, covariance = _learn(scratch.keep(earlier), terms, max_multiple)
+
+        effect = {name: usual * _weighted_sum(weights[name], terms) for name in EFFECTS}
+        variance = sum(_weighted_sum(row, terms) * term for row, term in zip(covariance, terms))
+        estimates = profiles.select(
+            "customer_id",
+            effect["revenue"].alias("spend_uplift"),
+            effect["profit"].alias("profit_uplift"),
+            (usual * F.sqrt(F.abs(variance))).alias("profit_standard_error"),
+            F.greatest(effect["discount"], F.lit(0.0)).alias("discount_cost"),
         )
-        multiples = {o: as_multiple(F.col(o), F.col("usual"), max_multiple) for o in OUTCOMES}
-        past = customers.where(F.col("as_of") < 0).withColumns(multiples)
-        examples = _with_surprise(past, scratch)
-        effects = {name: _learn_effect(examples, name, list(features)) for name in OUTCOMES}
-        current = customers.where(F.col("as_of") == 0)
-        result = materialise(_estimates(current, effects, _discount_depth(orders)))
-
-    report = {outcome: effect._asdict() for outcome, effect in effects.items()}
-    fitting.write_report(spark, output, {"terms": ["base", *_MODIFIERS], **report})
+        customers = orders.select("customer_id").dropna().distinct()
+        everyone = customers.join(estimates, "customer_id", "left").fillna(0.0)
+        result = materialise(everyone.withColumn("recommended", F.col("profit_uplift") > 0))
+
+    gains = _held_out_gains(campaign.where(F.col("dt") >= cutoff), result)
+    report = {"terms": ["base", *features], "weights": weights, "held_out": gains}
+    fitting.write_report(spark, output, report)
     return result
