@@ -41,3 +41,11 @@ def test_one_order_store_takes_deliveries_and_changes(run, odd_dir, store):
     run("merge", f"{odd_dir}/order_changes.parquet", store.path)
     assert "change_kind" in run("show", store.path, "restatements")
     assert "/summary/write=" in run("compact", store.path)
+
+
+def test_orders_are_repaired_closed_and_released(run, odd_dir, store):
+    orders, changes = f"{odd_dir}/order_history.parquet", f"{odd_dir}/order_changes.parquet"
+    assert "customer_id" in run("repair", orders, store.path)
+    assert "revenue" in run("release", orders, store.path, "--min-accounts", 2)
+    run("close", orders, changes, store.path, "--through", "2030-01-01")
+    assert "posting_week" in run("show", store.path, "journal")

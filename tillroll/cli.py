@@ -9,7 +9,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.catalog import named_queries
-from tillroll.jobs import csv_summary, ingest, merge, order_store, publish, validate
+from tillroll.jobs import (
+    csv_summary,
+    ingest,
+    journal,
+    merge,
+    order_store,
+    publish,
+    release,
+    repair,
+    validate,
+)
 from tillroll.plans.summary import PAGE_ROWS
 from tillroll.session import build_session
 from tillroll.sources.store import Store
@@ -44,7 +54,10 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a continuous job on a growing folder of Parquet files."""
     rows = landing_reader(spark).schema(spark.read.parquet(args.input).schema).parquet(args.input)
-    STREAMS[args.job](Store(spark, args.store), rows, interval=args.every).awaitTermination()
+    start, options = STREAMS[args.job], {"buckets": args.buckets} if args.buckets else {}
+    if not options.keys() <= inspect.signature(start).parameters.keys():
+        raise SystemExit(f"{args.job} has no buckets")
+    start(Store(spark, args.store), rows, interval=args.every, **options).awaitTermination()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -91,6 +104,26 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     faults.orderBy("column_name", "fault").show(truncate=False)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Copy typed orders with spellings unified and gaps filled, and count the changes."""
+    store = Store(spark, args.store)
+    repair.repair_orders(store, spark.read.parquet(args.input))
+    store.read(repair.REPAIR_LOG).groupBy("column_name").count().orderBy("column_name").show()
+
+
+def _close(spark: SparkSession, args: Arguments) -> None:
+    """Post the open weeks of a change feed to the sales journal."""
+    opening, changes = spark.read.parquet(args.opening), spark.read.parquet(args.changes)
+    journal.close_weeks(Store(spark, args.store), opening, changes, args.through)
+
+
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Publish weekly sales in groups of enough accounts, and print what was withheld."""
+    store = Store(spark, args.store)
+    release.release_sales(store, spark.read.parquet(args.input), min_accounts=args.min_accounts)
+    store.read(release.WITHHELD).show()
+
+
 def _show(spark: SparkSession, args: Arguments) -> None:
     """List the tables of a store, or print some rows of one."""
     snapshot = Store(spark, args.store).snapshot()
@@ -151,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "input", "store")
     stream.add_argument("--job", choices=STREAMS, required=True)
     stream.add_argument("--every", **every)
+    stream.add_argument("--buckets", type=int, help="parts of each week, for a new store")
     command("publish", _publish, "input", "store").add_argument(
         "--weeks", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="backfill only"
     )
@@ -165,6 +199,13 @@ def _parser() -> argparse.ArgumentParser:
         "--extra-columns", nargs="*", default=[], help="further columns to keep as text"
     )
     command("validate", _validate, "input", "store")
+    command("repair", _repair, "input", "store")
+    command("close", _close, "opening", "changes", "store").add_argument(
+        "--through", type=date.fromisoformat, help="leave the weeks after this day's open"
+    )
+    command("release", _release, "input", "store").add_argument(
+        "--min-accounts", type=int, default=release.MIN_ACCOUNTS
+    )
     show = command("show", _show, "store")
     show.add_argument("table", nargs="?")
     show.add_argument("--rows", **rows)

@@ -1,5 +1,7 @@
 """Ways to refer to columns."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -20,3 +22,8 @@ def as_column(column: ColumnOrName) -> Column:
 def find_field(frame: DataFrame, name: str) -> StructField | None:
     """The field that Spark resolves `name` to, which ignores case, or None if it is absent."""
     return next((field for field in frame.schema if field.name.lower() == name.lower()), None)
+
+
+def account_of(customer_id: ColumnOrName) -> Column:
+    """A customer id without its ASCII case and outer spaces, so that all spellings go together."""
+    return F.translate(F.trim(as_column(customer_id)), ascii_uppercase, ascii_lowercase)

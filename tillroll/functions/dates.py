@@ -14,6 +14,7 @@ _MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Spark would accept the year 0, which the calendar does not have.
 _EIGHT_DIGITS = r"^(?!0000)[0-9]{8}\z"
+_MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
 def parse_day(name: str) -> Column:
@@ -23,6 +24,13 @@ def parse_day(name: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_EIGHT_DIGITS}', try_cast({iso} AS DATE), NULL)")
 
 
+def parse_shown_day(column: ColumnOrName) -> Column:
+    """The date that a text spells as month/day/year, as customers see it, or null."""
+    text = as_column(column)
+    iso = F.when(text.rlike(_MONTH_DAY_YEAR), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2"))
+    return iso.try_cast("date")
+
+
 def is_malformed_day(name: str) -> Column:
     """True for text that is not a real yyyyMMdd date. Null is missing, not malformed."""
     return as_column(name).isNotNull() & parse_day(name).isNull()

@@ -8,11 +8,11 @@ after a stop. Once readers have moved to it, the sources can be retired.
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import account_of
 from tillroll.jobs.order_store import SUMMARY
 from tillroll.operators.joins import lookup
 from tillroll.sources.store import Store, Table
@@ -22,8 +22,7 @@ PERSONAL_COLUMNS = ("customer_id", "address_id")
 
 
 def _account() -> Column:
-    """A customer id without its ASCII case and outer spaces, so that all spellings go together."""
-    return F.translate(F.trim("customer_id"), ascii_uppercase, ascii_lowercase).alias("_account")
+    return account_of("customer_id").alias("_account")
 
 
 def active_accounts(

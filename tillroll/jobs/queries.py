@@ -8,7 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import digests, erase, gate, ingest, merge, order_store, publish, validate
+from tillroll.jobs import (
+    digests,
+    erase,
+    gate,
+    ingest,
+    journal,
+    merge,
+    order_store,
+    publish,
+    release,
+    repair,
+    validate,
+)
 from tillroll.plans import estimates, summary
 from tillroll.sources import tables
 from tillroll.sources.scratch import Scratch
@@ -92,3 +104,25 @@ def erase_dormant_customers(
         target.read(Table(name)).select(F.lit(name).alias("store"), *shown) for name in names
     )
     return legacy.unionByName(history)
+
+
+def repair_order_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order store with its spellings unified and its derivable gaps filled."""
+    store = new_store(spark, "repaired")
+    repair.repair_orders(store, tables.order_history(spark, data_dir))
+    return store.read(repair.REPAIRED)
+
+
+def weekly_close_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that closing each week of the change feed posts to the sales books."""
+    store = new_store(spark, "books")
+    opening, changes = tables.order_history(spark, data_dir), tables.order_changes(spark, data_dir)
+    journal.close_weeks(store, opening, changes)
+    return journal.read_journal(store)
+
+
+def release_partner_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales for partners, in groups that each cover at least five accounts."""
+    store = new_store(spark, "release")
+    release.release_sales(store, tables.order_history(spark, data_dir))
+    return store.read(release.RELEASE)
