@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm.corpus import docs_of, odd_rows, prose, words_of
 from tests.support import rows_of
-from tillroll.llm.substrings import difference_cover, remove_repeated_passages
+from tillroll.llm.anchors import difference_cover
+from tillroll.llm.substrings import remove_repeated_passages
 
 
 def brute_force(rows, window):
@@ -23,8 +24,8 @@ def brute_force(rows, window):
         yield doc_id, [w for n, w in enumerate(words) if n not in removed], len(words), len(removed)
 
 
-def assert_matches_brute_force(spark, rows, window):
-    cut = remove_repeated_passages(docs_of(spark, rows), window)
+def assert_matches_brute_force(spark, rows, window, **options):
+    cut = remove_repeated_passages(docs_of(spark, rows), window, **options)
     found = [(r.doc_id, words_of(r.text), r.n_words, r.n_removed) for r in cut.collect()]
     assert sorted(found, key=repr) == sorted(brute_force(rows, window), key=repr)
 
@@ -56,6 +57,17 @@ def test_texts_of_few_words_with_repeated_ids_match_brute_force(spark, window):
     assert_matches_brute_force(spark, rows, window)
 
 
+@pytest.mark.parametrize("max_contexts", [3, 1000])
+def test_matches_extend_beyond_what_the_first_document_has(spark, max_contexts):
+    # Each text has some of the words around one core, so that most matches are among later ones.
+    draw, words = random.Random(0), prose(0, 40).split()
+    spans = [(18, 24)] + [(draw.randint(8, 18), draw.randint(24, 34)) for _ in range(150)]
+    spans.sort(key=lambda span: span[1] - span[0])
+    rows = [(n, " ".join([prose(n, n % 9), *words[slice(*span)]])) for n, span in enumerate(spans)]
+    rows += [(500, "ha " * 200), (501, "ha " * 11), (502, "ha " * 12), (499, "ho " + "ha " * 30)]
+    assert_matches_brute_force(spark, rows, 12, max_contexts=max_contexts)
+
+
 def test_what_stays_keeps_its_white_space_and_its_columns(spark):
     rows = [(1, " a b c\n"), (2, "x\n\na  b\tc y\n"), (3, "z a b c\n"), (4, "a b c"), (5, None)]
     cut = remove_repeated_passages(docs_of(spark, rows), 3)

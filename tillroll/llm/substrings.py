@@ -1,208 +1,196 @@
-"""Removal of passages that an earlier document already has, found by difference-cover anchors.
+"""Removal of passages that an earlier document already has, by extending matches from anchors.
 
-A difference cover is a set of residues modulo a period whose differences give every residue. So
-wherever two documents share a window, some offset below the period lands on a cover position in
-both. Hashing only the shorter windows at those positions, the anchors, therefore misses no match
-(Burkhardt and Kärkkäinen, "Fast lightweight suffix array construction and checking", 2003).
+1. Anchors are grouped by hash; see `anchors`. An occurrence whose whole context, the words within
+   reach of it, hashes like that of an earlier document extends all the way.
+2. Where an anchor has several contexts, the words of each distinct one are fetched, and its match
+   with all the others is extended word by word to both sides.
+3. The ranges of words so found are cut out.
 
-1. Anchors are grouped by hash. Those that only one document has rule out all windows around them.
-2. The others are extended to both sides, into candidate passages.
-3. The windows of these passages are grouped by a 128-bit hash to find the first document of each.
-
-Both groupings are plain aggregates whose answer goes to one document per group. A passage in a
-third of all documents is thus combined before the shuffle, and no pairs of documents arise.
+Anchors, whole contexts, and the extensions of an anchor with too many contexts for one task are
+compared by a 64-bit hash each. A passage in a third of all documents is combined before it is
+shuffled, and no pairs of documents arise.
 """
 
-from dataclasses import dataclass
-from itertools import combinations, count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import quoted
+from tillroll.llm.anchors import Anchoring, extend
 from tillroll.llm.batches import (
+    Batches,
     add_columns,
     flattened,
     id_of,
-    lists,
     map_chunks,
-    offsets_of,
+    run_starts,
     spare_name,
     text_of,
+    whole_groups,
 )
-from tillroll.llm.words import Words, combine, raw_bytes, splice, substrings, window_hashes
+from tillroll.llm.words import Words, combine, splice
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import leaves_only_result, materialise
 
-# Periods with a perfect difference cover, which has the fewest anchors possible: 6 in 31 words.
-_PERIODS = (1, 3, 7, 13, 21, 31)
-
-
-def difference_cover(period: int) -> tuple[int, ...]:
-    """A smallest set of residues whose differences give every residue modulo `period`."""
-    if period == 1:
-        return (0,)
-    for size in count():
-        for rest in combinations(range(2, period), size):
-            cover = (0, 1, *rest)
-            if len({(a - b) % period for a in cover for b in cover}) == period:
-                return cover
-
-
-@dataclass(frozen=True)
-class _Anchoring:
-    window: int
-    period: int
-    cover: tuple[int, ...]
-
-    @classmethod
-    def for_window(cls, window: int) -> "_Anchoring":
-        """Anchors keep at least two fifths of the window, so that few agree by chance."""
-        period = max(period for period in _PERIODS if 5 * (period - 1) <= 3 * window)
-        return cls(window, period, difference_cover(period))
-
-    def anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, text and hash of each anchor in the texts that have a whole window."""
-        length = self.window - self.period + 1
-        starts = words.window_starts(length)
-        rows = words.rows()[starts]
-        covered = np.isin(np.arange(self.period), self.cover)
-        chosen = covered[(starts - words.first[rows]) % self.period]
-        chosen &= words.counts[rows] >= self.window
-        starts = starts[chosen]
-        return starts, rows[chosen], window_hashes(words.hashes(), length)[starts]
-
-    def anchor_rows(self, chunk: pa.RecordBatch) -> dict:
-        _, rows, hashes = self.anchors(Words.of(chunk["text"]))
-        return {"doc_id": chunk["doc_id"].take(rows), "anchor": hashes.view(np.int64)}
-
-    def passages(self, texts: pa.StringArray, private: pa.ListArray) -> list:
-        """Each text's number of words, and the byte ranges of the windows around shared anchors."""
-        words = Words.of(texts)
-        starts, rows, hashes = self.anchors(words)
-        shared = ~_is_listed(hashes, rows, private)
-        starts, rows = starts[shared], rows[shared]
-        low = np.maximum(starts - self.period + 1, words.first[rows])
-        high = np.minimum(starts + self.window, words.first[rows + 1])
-        low, high, rows = _merged(low, high, rows)
-        edges = np.column_stack([words.starts[low], words.ends[high - 1]])
-        edges -= raw_bytes(texts)[1][rows, None]
-        per_text = offsets_of(2 * np.bincount(rows, minlength=len(texts)))
-        return [words.counts, lists(edges.ravel(), per_text)]
-
-    def windows(self, texts: pa.StringArray, passages: pa.ListArray) -> tuple:
-        """The words of the passages, each passage's text, and the first word of each window."""
-        data, offsets = raw_bytes(texts)
-        edges, rows = flattened(passages)
-        edges = edges + offsets[rows]
-        words = Words.of(substrings(data, edges[::2], edges[1::2]))
-        return words, rows[::2], words.window_starts(self.window)
-
-    def window_rows(self, chunk: pa.RecordBatch) -> dict:
-        words, rows, starts = self.windows(chunk["text"], chunk["passages"])
-        low, high = (window_hashes(words.hashes(seed), self.window)[starts] for seed in (0, 1))
-        ids = chunk["doc_id"].take(rows[words.rows()[starts]])
-        return {"doc_id": ids, "low": low.view(np.int64), "high": high.view(np.int64)}
-
-    def cut(self, texts: pa.StringArray, passages: pa.ListArray, original: pa.ListArray) -> list:
-        """Each text without the windows that are not its own, and how many words they held."""
-        words, rows, starts = self.windows(texts, passages)
-        passage = words.rows()[starts]
-        hashes = window_hashes(words.hashes(), self.window)[starts]
-        repeated = ~_is_listed(hashes, rows[passage], original)
-        starts = starts[repeated]
-        low, high, passage = _merged(starts, starts + self.window, passage[repeated])
-
-        origin = flattened(passages)[0][::2] + raw_bytes(texts)[1][rows]
-        shift = (origin - words.starts[words.first[:-1]])[passage]
-        rows = rows[passage]
-        kept = _without(texts, words.starts[low] + shift, words.ends[high - 1] + shift, rows)
-        return [kept, np.bincount(rows, high - low, len(texts)).astype(np.int64)]
-
-
-def _is_listed(hashes: np.ndarray, rows: np.ndarray, listed: pa.ListArray) -> np.ndarray:
-    """Whether each hash is in the list of its row."""
-    values, value_rows = flattened(listed)
-    known = combine(values.view(np.uint64), value_rows.view(np.uint64))
-    found = pc.is_in(pa.array(combine(hashes, rows.view(np.uint64))), pa.array(known))
-    return found.to_numpy(zero_copy_only=False)
-
-
-def _merged(low: np.ndarray, high: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unite the ranges of a row that overlap or touch. Both their ends must ascend."""
+# An occurrence lies in the text of `doc_id` that has the hash `version`, so ids may repeat.
+_TEXT = ["doc_id", "version"]
+_PLACE = "doc_id long, version long, position long"
+# What an occurrence needs, if known: to be compared word by word, or to go with its whole context.
+_UNKNOWN, _CONTESTED, _COPIED = range(3)
+
+
+def _occurrences(chunk: pa.RecordBatch, anchoring: Anchoring) -> dict:
+    """The anchors of a chunk that is sorted by id, judged among themselves.
+
+    One occurrence of each goes on to meet those of the other chunks: its `meeting` is the anchor's
+    hash. The rest get one of their own.
+    """
+    chunk = chunk.take(run_starts(*(chunk[name].to_numpy() for name in _TEXT)))
+    rows, positions, anchors, contexts = anchoring.anchors(Words.of(chunk["text"]).joined())
+    doc_ids, versions = (chunk[name].to_numpy()[rows] for name in _TEXT)
+    _, sent, anchor = np.unique(anchors, return_index=True, return_inverse=True)
+    _, first, context = np.unique(contexts, return_index=True, return_inverse=True)
+    is_copy = doc_ids > doc_ids[first][context]
+    has_rival = np.bincount(anchor, ~is_copy)[anchor] > 1
+    verdicts = np.select([is_copy, has_rival], [_COPIED, _CONTESTED], _UNKNOWN)
+    meetings = combine(doc_ids.view(np.uint64), (positions >> 8).view(np.uint64)).view(np.int64)
+    meetings[sent] = anchors[sent]
+    place = {"doc_id": doc_ids, "version": versions, "position": positions}
+    return place | {"meeting": meetings, "context": contexts, "verdict": verdicts}
+
+
+def _judged(occurrences: DataFrame) -> DataFrame:
+    """For each text, the positions of the anchors that are `copied` and that are `contested`."""
+    meeting, verdict = Window.partitionBy("meeting"), F.col("verdict")
+    first = F.min("doc_id").over(Window.partitionBy("meeting", "context"))
+    varies = F.min("context").over(meeting) != F.max("context").over(meeting)
+    shared = (
+        occurrences.withColumn("copied", (verdict == _COPIED) | (F.col("doc_id") > first))
+        .withColumn("has_rival", varies | (F.max(verdict).over(meeting) != _UNKNOWN))
+        .where("copied OR has_rival")
+    )
+    positions = (
+        F.collect_list(F.when(F.col("copied") == copied, F.col("position"))).alias(name)
+        for name, copied in (("copied", True), ("contested", False))
+    )
+    return shared.groupBy(_TEXT).agg(F.struct(*positions).alias("found"))
+
+
+def _contexts(chunk: pa.RecordBatch, anchoring: Anchoring) -> dict:
+    positions, rows = flattened(chunk["contested"])
+    place = {name: chunk[name].take(rows) for name in _TEXT} | {"position": positions}
+    return place | anchoring.contexts(Words.of(chunk["text"]).joined(), rows, positions)
+
+
+def _extend_in_tasks(contexts: DataFrame, reach: int) -> DataFrame:
+    def extended(batches: Batches) -> Batches:
+        for rows in whole_groups(batches, "anchor"):
+            left, right = extend(rows, reach)
+            matches = [*rows.select([*_TEXT, "position"]).columns, left, right]
+            yield pa.record_batch(matches, [*_TEXT, "position", "left", "right"]).filter(left >= 0)
+
+    by_anchor = contexts.repartition("anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(extended, f"{_PLACE}, left long, right long")
+
+
+def _extend_by_aggregation(contexts: DataFrame, reach: int) -> DataFrame:
+    """The same for anchors that no task can hold: each way to extend one is a group of its own."""
+    words = F.split(F.concat("before", "after"), " ")
+    lead = F.regexp_count("before", F.lit(" "))
+    split = contexts.withColumns({"words": F.explode(F.array(words)), "lead": lead})
+    starts = split.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - reach)))
+    left = (F.col("lead") - F.col("start") + 1).cast("long")
+    around = F.xxhash64(F.slice("words", "start", reach)).alias("around")
+    ways = materialise(starts.select(*_TEXT, "position", "anchor", around, left.alias("left")))
+    way = ["anchor", "around", "left"]
+    ids = ways.groupBy(way).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = lookup(ways, ids.where("first < last"), way, "inner").where("doc_id > first")
+    return later.select(*_TEXT, "position", "left", (reach - F.col("left")).alias("right"))
+
+
+def _extended(contexts: DataFrame, anchoring: Anchoring, max_contexts: int) -> DataFrame:
+    """For each text, the ranges of words that matches reach from its contested anchors."""
+    sizes = contexts.groupBy("anchor").count()
+    crowded = materialise(sizes.where(F.col("count") > max_contexts).select("anchor"))
+    matches = _extend_in_tasks(lookup(contexts, crowded, ["anchor"], "left_anti"), anchoring.reach)
+    if not crowded.isEmpty():
+        too_many = lookup(contexts, crowded, ["anchor"], "left_semi")
+        matches = matches.union(_extend_by_aggregation(too_many, anchoring.reach))
+    position = F.col("position")
+    edges = F.array(position - F.col("left"), position + anchoring.length + F.col("right"))
+    return matches.groupBy(_TEXT).agg(F.flatten(F.collect_set(edges)).alias("found"))
+
+
+def _cut(texts: pa.StringArray, edges: pa.ListArray) -> list:
+    """Each text's number of words, the text without some ranges of them, and how many those hold.
+
+    A range goes with the white space after it or, at the end of its text, before it.
+    """
+    words, (edges, rows) = Words.of(texts), flattened(edges)
+    low, high = (edges.clip(0, words.counts[rows]) + words.first[rows]).reshape(-1, 2).T
+    order = np.argsort(low)
+    low, high, rows = low[order], np.maximum.accumulate(high[order]), rows[::2][order]
     opens = np.ones(len(low), bool)
     opens[1:] = (low[1:] > high[:-1]) | (rows[1:] != rows[:-1])
-    return low[opens], high[np.roll(opens, -1)], rows[opens]
-
+    low, high, rows = low[opens], high[np.roll(opens, -1)], rows[opens]
 
-def _without(
-    texts: pa.StringArray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
-) -> pa.StringArray:
-    """Cut out byte ranges, each with the white space after it, or, at a text's end, before it."""
-    words = Words.of(texts)
-    before, after = np.searchsorted(words.starts, starts) - 1, np.searchsorted(words.starts, ends)
-    is_last = after == words.first[rows + 1]
-    starts = np.where(is_last & (before >= words.first[rows]), words.ends[before], starts)
-    ends = np.where(is_last, ends, words.starts.take(after, mode="clip"))
-    return splice(texts, starts, ends, pa.repeat("", len(rows)))
+    is_last = high == words.first[rows + 1]
+    starts = np.where(is_last & (low > words.first[rows]), words.ends[low - 1], words.starts[low])
+    ends = np.where(is_last, words.ends[high - 1], words.starts.take(high, mode="clip"))
+    kept = splice(texts, starts, ends, pa.repeat("", len(rows)))
+    return [words.counts, kept, np.bincount(rows, high - low, len(texts)).astype(np.int64)]
 
 
 @leaves_only_result
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    window: int = 50,
+    max_contexts: int = 10_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Cut out every word in a run of `window` words that a document with a smaller id has too.
 
-    Returns every row with its text cut, its former `n_words` and `n_removed`. Words are compared
-    exactly, whatever white space parts them, and windows are judged on the input. A null text
-    stays null and has no words. Repeats within one id stay, also across repeated rows. Rows
-    without an id neither lose words nor cause others to.
+    Returns every row with its text cut, its former `n_words` and `n_removed`, which replace input
+    columns of those names. Words count as they are spelled, whatever white space parts them, and
+    windows are judged on the input. A null text stays null and has no words. Repeats within one id
+    stay, also across repeated rows. Rows without an id neither lose words nor cause others to. An
+    empty table stays empty. A long text is searched whole, in some twenty times its size of memory.
+    `max_contexts` bounds the occurrences of an anchor in one task, and changes no result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    anchoring = _Anchoring.for_window(window)
-    key, listed, passages = (spare_name(docs, name) for name in ("key", "listed", "passages"))
-    ids, text = id_of(id_column), text_of(text_column)
-
-    def with_hashes(rows: DataFrame, owners: DataFrame, hashes: str) -> DataFrame:
-        """Give each row the list of the hashes that its id owns."""
-        owned = owners.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(hashes).alias(listed))
-        return lookup(rows.withColumn(key, ids), materialise(owned), [key]).drop(key)
-
-    named = docs.where(ids.isNotNull()).select(ids, text)
-    private = (
-        map_chunks(named, anchoring.anchor_rows, "doc_id long, anchor long")
-        .groupBy("anchor")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-        .where("doc_id = last")
-    )
-    extended = materialise(
-        add_columns(
-            with_hashes(docs, private, "anchor"),
-            text_column,
-            lambda: anchoring.passages,
-            f"n_words long, {passages} array<long>",
-            also=[listed],
-        )
-    )
-
-    has_passages = ids.isNotNull() & (F.size(passages) > 0)
-    suspects = extended.where(has_passages)
-    windows = map_chunks(
-        suspects.select(ids, text, F.col(passages).alias("passages")),
-        anchoring.window_rows,
-        "doc_id long, low long, high long",
-    )
-    originals = windows.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"))
-    cut = add_columns(
-        with_hashes(suspects, originals, "low"),
-        text_column,
-        lambda: anchoring.cut,
-        f"{quoted(text_column)} string, n_removed long",
-        also=[passages, listed],
+    anchoring = Anchoring.for_window(window)
+    key, found, edges, kept = (spare_name(docs, name) for name in ("key", "found", "edges", "kept"))
+    ids, text, original = id_of(id_column), text_of(text_column), F.col(quoted(text_column))
+    keyed = docs.withColumn(key, F.struct(ids, F.xxhash64(original).alias("version")))
+
+    def with_found(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
+        named = table.select(F.struct(*_TEXT).alias(key), F.col("found").alias(name))
+        return lookup(rows, materialise(named), [key])
+
+    # In a fixed order, a repeated attempt of a task forms the same chunks and sends the same rows.
+    texts = keyed.where(ids.isNotNull()).select(f"{key}.*", text).sortWithinPartitions(_TEXT)
+    schema = f"{_PLACE}, meeting long, context long, verdict long"
+    occurrences = map_chunks(texts, partial(_occurrences, anchoring=anchoring), schema)
+    marked = materialise(with_found(keyed, _judged(occurrences), found))
+
+    is_contested = F.coalesce(F.array_size(f"{found}.contested") > 0, F.lit(False))
+    contexts = map_chunks(
+        marked.where(is_contested).select(f"{key}.*", text, f"{found}.contested"),
+        partial(_contexts, anchoring=anchoring),
+        f"{_PLACE}, anchor long, before string, after string",
     )
-    whole = extended.where(~has_passages).withColumn("n_removed", F.lit(0).cast("long"))
-    return whole.drop(passages).unionByName(cut)
+    extended = _extended(materialise(contexts), anchoring, max_contexts)
+    rows = with_found(marked.where(is_contested), extended, edges)
+    rows = rows.unionByName(marked.where(~is_contested), allowMissingColumns=True)
+
+    whole = F.transform(f"{found}.copied", lambda at: F.array(at - anchoring.reach, at + window))
+    rows = rows.withColumn(edges, F.flatten(F.array_compact(F.array(F.flatten(whole), edges))))
+    schema = f"n_words long, {kept} string, n_removed long"
+    cut = add_columns(rows.drop(key, found), text_column, lambda: _cut, schema, also=[edges])
+    rest = F.when(F.col("n_removed") > 0, F.col(kept)).otherwise(original)
+    return cut.withColumn(text_column, rest).drop(kept)
