@@ -7,6 +7,7 @@ no machine needs the whole table, and a few numbers describe it.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ KEYS_AT_ONCE = 1 << 19
 COUNTS = "small binary, large array<long>"
 _LARGE = 255
 
-# Sorted keys share their first two bytes in long runs, so these are stored once per run.
-_KEY_PARTS = np.dtype([("head", ">u2"), ("tail", "S6")])
-_ARRAYS = ("heads", "tails", "codes", "counts")
+# A key is stored in three parts. Sorted keys share their head in long runs, which hold it once.
+_KEY_PARTS = np.dtype([("tail", "<u2"), ("body", "<u4"), ("head", "<u2")])
+_ARRAYS = ("heads", "bodies", "tails", "codes", "counts")
 
 
 def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -82,13 +83,14 @@ class HashTable:
 
     def write_shard(self, shard: int, sorted_keys: np.ndarray, counts: np.ndarray) -> None:
         """Store a shard. Few rows of counts are distinct, so a key holds the number of its row."""
-        parts = sorted_keys.astype(">u8").view(_KEY_PARTS)
+        parts = sorted_keys.astype("<u8").view(_KEY_PARTS)
         heads, offsets = cuts_of(parts["head"])
         coded = blobs(counts, np.arange(len(counts) + 1)).dictionary_encode()
         write_arrays(
             self.address,
             f"shard-{shard}",
             heads=np.column_stack([heads, offsets[:-1], offsets[1:]]),
+            bodies=parts["body"].copy(),
             tails=parts["tail"].copy(),
             codes=coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))),
             counts=raw_bytes(coded.dictionary)[0].view(np.int64).reshape(-1, self.width),
@@ -96,23 +98,29 @@ class HashTable:
 
     def map_shard(self, shard: int) -> Callable[[np.ndarray], np.ndarray]:
         """A function from keys of a shard to their rows of counts, which are 0 for absent ones."""
-        heads, tails, codes, counts = (map_array(self.address, f"shard-{shard}", n) for n in _ARRAYS)
+        arrays = (map_array(self.address, f"shard-{shard}", name) for name in _ARRAYS)
+        heads, bodies, tails, codes, counts = arrays
         runs = {head: (start, stop) for head, start, stop in heads.tolist()}
         counts = np.vstack([counts, np.zeros(self.width, np.int64)])
 
         def find(keys: np.ndarray) -> np.ndarray:
-            order = hash_order(keys)
-            wanted, repeats = cuts_of(keys[order])
-            parts = wanted.astype(">u8").view(_KEY_PARTS)
-            wanted_heads, offsets = cuts_of(parts["head"])
-            code = np.full(len(wanted), len(counts) - 1)
-            for head, low, high in zip(wanted_heads.tolist(), offsets, offsets[1:]):
-                if head in runs:
-                    (start, stop), some = runs[head], parts["tail"][low:high]
-                    places = start + tails[start : stop - 1].searchsorted(some)
-                    np.copyto(code[low:high], codes[places], where=tails[places] == some)
-            row = np.empty(len(keys), np.int64)
-            row[order] = np.repeat(code, np.diff(repeats))
-            return counts.take(row, 0)
+            parts = keys.astype("<u8").view(_KEY_PARTS)
+            key = np.argsort(parts["head"], kind="stable")
+            body, (wanted, offsets) = parts["body"][key], cuts_of(parts["head"][key])
+            place, end = np.empty((2, len(keys)), np.int64)
+            for head, (low, high) in zip(wanted.tolist(), pairwise(offsets.tolist())):
+                start, stop = runs.get(head, (0, 0))
+                place[low:high] = start + bodies[start:stop].searchsorted(body[low:high])
+                end[low:high] = stop
+
+            code, inside = np.full(len(keys), len(counts) - 1), place < end
+            while inside.any():
+                key, place, end = key[inside], place[inside], end[inside]
+                same_body = bodies[place] == parts["body"][key]
+                found = same_body & (tails[place] == parts["tail"][key])
+                code[key[found]] = codes[place[found]]
+                place += 1
+                inside = same_body & ~found & (place < end)
+            return counts.take(code, 0)
 
         return find

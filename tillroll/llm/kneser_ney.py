@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.array_files import full_address
-from tillroll.llm.batches import id_of, rows_at, slices_of, text_of
+from tillroll.llm.batches import id_of, slices_of, text_of
 from tillroll.llm.hash_tables import (
     COUNTS,
     KEYS_AT_ONCE,
     HashTable,
     cuts_of,
-    hash_order,
     pack_counts,
     unpack_counts,
     unpack_keys,
@@ -96,7 +95,7 @@ def train_language_model(
     order: int = 3,
     text_column: str = "text",
     shard_ngrams: int = 500_000,
-    passes: int = 4,
+    passes: int = 3,
 ) -> LanguageModel:
     """Count all n-grams of the texts up to `order`, and store the model in a new shared folder.
 
@@ -114,14 +113,14 @@ def train_language_model(
         raise ValueError("the order and the passes are at least 1")
     if Folder(spark, folder).exists(_DESCRIPTION):
         raise FileExistsError(f"{folder} holds a model already")
-    address, levels, witnesses = full_address(spark, folder), [], None
+    address, levels, witnessed = full_address(spark, folder), [], None
     with Scratch(spark) as scratch:
         texts = docs.select(F.lit(0).alias("doc_id"), text_of(text_column))
         blocks = Blocks.stage(texts, scratch, sketched_orders=order)
         distinct = blocks.distinct_ngrams()
         for length in range(order, 0, -1):
             table = _table(address, length, order, ceil(distinct.get(length, 1) / shard_ngrams))
-            witnesses, tally = count_order(blocks, witnesses, table, length, passes, scratch)
+            witnessed, tally = count_order(blocks, witnessed, table, length, passes, scratch)
             occurrences, total, *frequencies = tally
             levels.insert(0, Level(table.shards, total, frequencies))
 
@@ -137,15 +136,6 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(full_address(spark, folder), stored["train_tokens"], levels)
 
 
-def _counts_at(block: Block, replies: pa.RecordBatch, order: int, width: int) -> tuple:
-    """The counts of a block's distinct n-grams of an order, and each position's row in them."""
-    keys = block.keys(order)
-    by_key, row = hash_order(keys), np.empty(len(keys), np.int64)
-    row[by_key] = rows_at(cuts_of(keys[by_key])[1])
-    own = replies.filter(pc.equal(replies["order"], order)).sort_by("shard")
-    return unpack_counts(own, width), row
-
-
 def _score_block(
     block: Block, replies: pa.RecordBatch, model: LanguageModel, smoothing: float
 ) -> pa.RecordBatch:
@@ -154,7 +144,8 @@ def _score_block(
     chance = np.full(len(block.hashes), 1 / choices)
     contexts, context = np.array([[model.levels[0].total, once, twice, sum(more)]]), 0
     for order, level in enumerate(model.levels, 1):
-        counts, row = _counts_at(block, replies, order, model.table(order).width)
+        own = replies.filter(pc.equal(replies["order"], order)).sort_by("shard")
+        counts, (_, row) = unpack_counts(own, model.table(order).width), block.distinct(order)
         if order == 1:
             occurrences = counts[:, OCCURRENCES][row]
         discounts = np.array([0, *estimate_discounts(*level.frequencies[:4])])

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.array_files import full_address, new_file, open_file
-from tillroll.llm.batches import lists, map_chunks, offsets_of, ranges
-from tillroll.llm.words import Words, combine, hash_strings
+from tillroll.llm.batches import Batches, chunks, lists, offsets_of, ranges, rows_at
+from tillroll.llm.hash_tables import cuts_of, hash_order
+from tillroll.llm.words import Words, combine, hash_strings, raw_bytes
 from tillroll.sources.scratch import Scratch
 
 # No word holds white space, so these spellings are free for the two ends of a text.
 _START, _END = hash_strings(pa.array(["\t", "\n"]))
 _SKETCH_CELLS = 256
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,16 @@ class Block:
     first: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch) -> "Block":
-        """From `doc_id` and the dictionary-encoded `words` of each text."""
-        words, counts = rows["words"].flatten(), pc.list_value_length(rows["words"]).to_numpy()
+    def of(cls, stored: pa.RecordBatch) -> "Block":
+        """From the row of `_tokenised`."""
+        counts = stored["counts"].flatten().to_numpy()
+        planes = raw_bytes(stored["planes"])[0].reshape(4, -1)
+        index = np.column_stack(planes).view(np.int32).ravel()
         first = offsets_of(counts + 2)
         hashes = np.full(first[-1], _END)
         hashes[first[:-1]] = _START
-        hashes[ranges(first[:-1] + 1, counts)] = hash_strings(words.dictionary).take(words.indices)
-        return cls(rows["doc_id"], hashes, first)
+        hashes[ranges(first[:-1] + 1, counts)] = Words.of(stored["vocabulary"]).hashes().take(index)
+        return cls(stored["doc_ids"].flatten(), hashes, first)
 
     @classmethod
     def fetch(cls, address: str, number: int) -> "Block":
@@ -61,6 +64,28 @@ class Block:
             keys[self.first[:-1]] = _START
         return keys
 
+    def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of an order, sorted, and each position's rank among them."""
+        keys = self.keys(order)
+        by_key, rank = hash_order(keys), np.empty(len(keys), np.int64)
+        distinct, offsets = cuts_of(keys[by_key])
+        rank[by_key] = rows_at(offsets)
+        return distinct, rank
+
+
+def _tokenised(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for a chunk. The words' numbers are split into byte planes, which compress better."""
+    words = Words.of(pc.ascii_lower(chunk["text"]))
+    distinct, index = words.vocabulary()
+    return pa.record_batch(
+        {
+            "doc_ids": lists(chunk["doc_id"], [0, len(chunk)]),
+            "counts": lists(words.counts, [0, len(chunk)]),
+            "vocabulary": pc.binary_join(lists(distinct, [0, len(distinct)]), " "),
+            "planes": [index.view(np.uint8).reshape(-1, 4).T.tobytes()],
+        }
+    )
+
 
 def _sketch(keys: np.ndarray) -> np.ndarray:
     """The least hash in each cell, as a share of all hashes."""
@@ -69,19 +94,17 @@ def _sketch(keys: np.ndarray) -> np.ndarray:
     return least
 
 
-def _write_block(chunk: pa.RecordBatch, address: str, sketched_orders: int) -> dict:
-    words = Words.of(pc.ascii_lower(chunk["text"]))
-    encoded = lists(words.spellings().dictionary_encode(), words.first)
-    rows = pa.record_batch({"doc_id": chunk["doc_id"], "words": encoded})
-    # Each attempt draws new numbers, and Spark keeps the rows of one attempt only.
-    number = uuid.uuid4().int % 2**62
+def _write_blocks(batches: Batches, address: str, sketched_orders: int) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with new_file(address, f"{number}.arrow") as file:
-        with pa.ipc.new_file(file, rows.schema, options=options) as writer:
-            writer.write_batch(rows)
-    block = Block.of(rows)
-    sketches = [_sketch(block.keys(order + 1)) for order in range(sketched_orders)]
-    return {"block": [number], "sketches": [np.ravel(sketches)]}
+    # Each attempt draws new numbers, and Spark keeps the rows of one attempt only.
+    for number, chunk in enumerate(chunks(batches), uuid.uuid4().int % 2**62):
+        stored = _tokenised(chunk)
+        with new_file(address, f"{number}.arrow") as file:
+            with pa.ipc.new_file(file, stored.schema, options=options) as writer:
+                writer.write_batch(stored)
+        block = Block.of(stored) if sketched_orders else None
+        sketches = [_sketch(block.keys(order + 1)) for order in range(sketched_orders)]
+        yield pa.record_batch({"block": [number], "sketches": [np.ravel(sketches)]})
 
 
 @dataclass(frozen=True)
@@ -94,23 +117,25 @@ class Blocks:
 
     @classmethod
     def stage(cls, texts: DataFrame, scratch: Scratch, sketched_orders: int = 0) -> "Blocks":
-        """Write the `doc_id` and `text` of each chunk as a block, for as long as `scratch` lasts."""
+        """Write the `doc_id` and `text` of each chunk as a block, until `scratch` ends."""
         address = full_address(texts.sparkSession, scratch.new_folder())
-        write = partial(_write_block, address=address, sketched_orders=sketched_orders)
-        listing = scratch.keep(map_chunks(texts, write, "block long, sketches array<double>"))
+        write = partial(_write_blocks, address=address, sketched_orders=sketched_orders)
+        listing = scratch.keep(texts.mapInArrow(write, "block long, sketches array<double>"))
         return cls(address, listing, listing.count())
 
-    def _cores(self) -> int:
+    @property
+    def cores(self) -> int:
+        """The number of tasks that can run at once."""
         return self.listing.sparkSession.sparkContext.defaultParallelism
 
     def grouped(self, rows: DataFrame) -> GroupedData:
         """Rows by their block. Spark would size the tasks by the rows, but blocks make the work."""
-        tasks = max(self.count // _BLOCKS_PER_TASK, self._cores())
+        tasks = max(self.count // _BLOCKS_PER_TASK, self.cores)
         return rows.repartition(tasks, "block").groupBy("block")
 
     def divided(self, parts: int) -> list["Blocks"]:
         """The blocks in up to so many parts, each large enough to occupy the cores."""
-        parts = max(1, min(parts, self.count // (2 * self._cores())))
+        parts = max(1, min(parts, self.count // self.cores))
         shares = (self.listing.where(F.col("block") % parts == part) for part in range(parts))
         return [Blocks(self.address, share, self.count // parts) for share in shares]
 

@@ -9,13 +9,16 @@ block can count both for the order below, once per distinct n-gram.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, offsets_of, run_starts, slices_of
+from tillroll.functions.measures import or_zero
+from tillroll.llm.batches import Batches, offsets_of, rows_at, run_starts, slices_of
 from tillroll.llm.hash_tables import (
     COUNTS,
     KEYS_AT_ONCE,
@@ -30,13 +33,14 @@ from tillroll.llm.ngram_blocks import Block, Blocks
 from tillroll.llm.words import blobs, raw_bytes
 from tillroll.sources.scratch import Scratch
 
-# The columns of a table. The highest order has only the first, unless it is that of single words.
-# COUNT is the n-gram's own. The next four describe it as a context: the total count of what follows,
-# and how many of those counts are 1, 2 and more. Only single words have their OCCURRENCES.
+# The columns of a table. COUNT is the n-gram's own, and all that the highest order needs. The next
+# four describe it as a context: the total count of what follows, and how many of those counts are
+# 1, 2 and more. Only single words have their OCCURRENCES.
 COUNT, TOTAL, ONCE, TWICE, OFTEN, OCCURRENCES = range(6)
 
-_RECORDS = f"shard long, block long, keys binary, positions binary, {COUNTS}"
-_WITNESSES = f"block long, {COUNTS}, tally array<long>"
+_RECORDS = f"shard int, block long, keys binary, {COUNTS}"
+_WITNESSES = f"shard int, block long, {COUNTS}, tally array<long>"
+_SHARDS_PER_TASK = 4
 
 
 def table_width(order: int, highest: int) -> int:
@@ -46,29 +50,29 @@ def table_width(order: int, highest: int) -> int:
 
 @dataclass(frozen=True)
 class _Sums:
-    """Keys with their counts, and the block and position at which each occurs."""
+    """Keys with their counts, and for each a block that sent it and its place in that batch."""
 
     keys: np.ndarray
     counts: np.ndarray
     blocks: np.ndarray
-    positions: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def unpack(cls, rows: pa.RecordBatch, width: int) -> "_Sums":
         keys, offsets = unpack_keys(rows)
-        blocks = np.repeat(rows["block"].to_numpy(), np.diff(offsets))
-        positions = raw_bytes(rows["positions"])[0].view(np.int32)
-        return cls(keys, unpack_counts(rows, width), blocks, positions)
+        row = rows_at(offsets)
+        places = np.arange(len(keys)) - offsets[row]
+        return cls(keys, unpack_counts(rows, width), rows["block"].to_numpy()[row], places)
 
     @classmethod
     def merge(cls, parts: list["_Sums"]) -> "_Sums":
-        """Each key once, in order, with its summed counts and any one of its occurrences."""
+        """Each key once, in order, with its summed counts and any one of its senders."""
         fields = zip(*(vars(part).values() for part in parts))
-        keys, counts, blocks, positions = map(np.concatenate, fields)
+        keys, counts, blocks, places = map(np.concatenate, fields)
         order = hash_order(keys)
         starts = run_starts(keys[order])
         sums, first = np.add.reduceat(counts.take(order, 0), starts), order[starts]
-        return cls(keys[first], sums, blocks[first], positions[first])
+        return cls(keys[first], sums, blocks[first], places[first])
 
     @classmethod
     def of(cls, batches: Batches, width: int) -> "_Sums":
@@ -81,46 +85,58 @@ class _Sums:
             backlog += len(parts[-1].keys)
         return cls.merge(parts)
 
-
-def _witness_rows(sums: _Sums) -> pa.RecordBatch:
-    """A row per block, with the count at each of its witnesses and the step from the one before.
-
-    The first row also has the shard's tally: its last column's total, and among its counts their
-    total and how many are 1, 2, 3, 4 and more.
-    """
-    counts = sums.counts[:, COUNT]
-    numbered = pa.array(sums.blocks).dictionary_encode().indices.to_numpy().astype(np.int64)
-    order = np.argsort(numbered << 32 | sums.positions)
-    (blocks, offsets), positions = cuts_of(sums.blocks[order]), sums.positions[order]
-    steps = np.diff(positions, prepend=0)
-    steps[offsets[:-1]] = positions[offsets[:-1]]
-    tally = [sums.counts[:, -1].sum(), counts.sum(), *np.bincount(counts.clip(max=5), None, 6)[1:]]
-    columns = {
-        "block": blocks,
-        **pack_counts(np.column_stack([steps, counts[order]]), offsets),
-        "tally": [tally] + [None] * (len(blocks) - 1),
-    }
-    return pa.record_batch(columns)
-
-
-def _witnesses_in(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and counts in a block's rows of `_witness_rows`."""
-    rows = pa.concat_batches(batches)
-    steps, counts = unpack_counts(rows, 2).T
-    offsets, walked = raw_bytes(rows["small"])[1] // 2, offsets_of(steps)
-    return walked[1:] - np.repeat(walked[offsets[:-1]], np.diff(offsets)), counts
-
-
-def _contributions(block: Block, order: int, witnesses: Batches | None) -> Iterator[np.ndarray]:
+    def tally(self) -> list[int]:
+        """The totals of the last column and of the counts, and how many are 1, 2, 3, 4 and more."""
+        counts = self.counts[:, COUNT]
+        frequencies = np.bincount(counts.clip(max=5), minlength=6)[1:]
+        return [self.counts[:, -1].sum(), counts.sum(), *frequencies]
+
+    def witnesses(self, shard: pa.Scalar) -> pa.RecordBatch:
+        """A row per block: for each key it answers for, the step from the last, and the count."""
+        numbered = pa.array(self.blocks).dictionary_encode().indices.to_numpy()
+        order = np.argsort(numbered.astype(np.min_scalar_type(numbered.max())), kind="stable")
+        (blocks, offsets), places = cuts_of(self.blocks[order]), self.places[order]
+        steps = np.diff(places, prepend=0)
+        steps[offsets[:-1]] = places[offsets[:-1]]
+        return pa.record_batch(
+            {
+                "shard": pa.repeat(shard, len(blocks)),
+                "block": blocks,
+                **pack_counts(np.column_stack([steps, self.counts[order, COUNT]]), offsets),
+                "tally": [self.tally()] + [None] * (len(blocks) - 1),
+            }
+        )
+
+
+def _at_positions(witnesses: DataFrame, blocks: Blocks, table: HashTable, order: int) -> DataFrame:
+    """A row per block with a count for each position: its n-gram's at a witness, and else 0."""
+    address = blocks.address
+
+    def place(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, rank = Block.fetch(address, key[0].as_py()).distinct(order)
+        position, at_positions = np.empty(len(keys), np.int64), np.zeros((len(rank), 1), np.int64)
+        position[rank] = np.arange(len(rank))
+        rows = pa.concat_batches(batches)
+        steps, counts = unpack_counts(rows, 2).T
+        offsets, walked = raw_bytes(rows["small"])[1] // 2, offsets_of(steps)
+        origin = table.shard_of(keys).searchsorted(rows["shard"]) - walked[offsets[:-1]]
+        at_positions[position[walked[1:] + np.repeat(origin, np.diff(offsets))], 0] = counts
+        packed = pack_counts(at_positions, np.array([0, len(rank)]))
+        yield pa.record_batch({"block": [key[0].as_py()], **packed})
+
+    return blocks.grouped(witnesses).applyInArrow(place, f"block long, {COUNTS}")
+
+
+def _contributions(block: Block, order: int, source: pa.RecordBatch) -> Iterator[np.ndarray]:
     """What each position of a block adds to its n-gram, column by column."""
-    places, longer = block.places(), np.zeros(len(block.hashes), np.int64)
-    if witnesses is None:
-        yield places > 0
-    else:
-        positions, counts = _witnesses_in(witnesses)
-        longer[positions] = counts
+    places = block.places()
+    if "small" in source.column_names:
+        longer = unpack_counts(source, 1).ravel()
         # Nothing can come before an n-gram that opens a text, so it keeps its occurrences.
         yield np.where(places < order, longer, longer > 0)
+    else:
+        longer = np.zeros(len(places), np.int64)
+        yield places > 0
     follower = np.roll(longer, -1)
     yield from (follower, follower == 1, follower == 2, follower > 2, places > 0)
 
@@ -128,63 +144,62 @@ def _contributions(block: Block, order: int, witnesses: Batches | None) -> Itera
 def _count_shards(
     sources: DataFrame, blocks: Blocks, table: HashTable, order: int, shards: range
 ) -> DataFrame:
-    """Write some shards of a table, and return the rows of `_witness_rows` for them."""
-    address, has_witnesses = blocks.address, "small" in sources.columns
+    """Write some shards of a table, and return their witnesses."""
+    address = blocks.address
 
     def send(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block.fetch(address, key[0].as_py())
+        block, (source,) = Block.fetch(address, key[0].as_py()), batches
         keys = block.keys(order)
-        columns = list(_contributions(block, order, batches if has_witnesses else None))
-        columns, shard = columns[: table.width], table.shard_of(keys)
-        adds_any = reduce(np.logical_or, columns)
-        positions = np.flatnonzero((shard >= shards.start) & (shard < shards.stop) & adds_any)
+        shard = table.shard_of(keys)
+        positions = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
         positions = positions[hash_order(keys[positions])]
-        starts = run_starts(keys[positions])
-        sums = [np.add.reduceat(column[positions], starts, dtype=np.int64) for column in columns]
-        positions = positions[starts]
-        numbers, offsets = table.by_shard(keys[positions])
-        records = {
-            "shard": numbers,
-            "block": pa.repeat(key[0], len(numbers)),
-            "keys": blobs(keys[positions], offsets),
-            "positions": blobs(positions.astype(np.int32), offsets),
-        }
-        yield pa.record_batch(records | pack_counts(np.column_stack(sums), offsets))
+        keys, repeats = cuts_of(keys[positions])
+        columns = islice(_contributions(block, order, source), table.width)
+        sums = [np.diff(offsets_of(column[positions])[repeats]) for column in columns]
+        numbers, offsets = table.by_shard(keys)
+        yield pa.record_batch(
+            {
+                "shard": numbers.astype(np.int32),
+                "block": pa.repeat(key[0], len(numbers)),
+                "keys": blobs(keys, offsets),
+                **pack_counts(np.column_stack(sums), offsets),
+            }
+        )
 
     def store(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _Sums.of(batches, table.width)
         table.write_shard(key[0].as_py(), sums.keys, sums.counts)
         if len(sums.keys):
-            yield _witness_rows(sums)
+            yield sums.witnesses(key[0])
 
     # Every shard gets a row, so that even an empty one is written and a missing file is an error.
-    nothing = (f"X'' AS {name}" for name in ("keys", "positions", "small"))
     seeds = sources.sparkSession.range(shards.start, shards.stop, numPartitions=1).selectExpr(
-        "id AS shard", "0L AS block", *nothing, "CAST(array() AS array<long>) AS large"
+        "int(id) shard", "0L block", "X'' keys", "X'' small", "CAST(array() AS array<long>) large"
     )
-    records = blocks.grouped(sources).applyInArrow(send, _RECORDS)
-    return records.union(seeds).groupBy("shard").applyInArrow(store, _WITNESSES)
+    records = blocks.grouped(sources).applyInArrow(send, _RECORDS).union(seeds)
+    tasks = max(len(shards) // _SHARDS_PER_TASK, min(len(shards), blocks.cores))
+    return records.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(store, _WITNESSES)
 
 
 def count_order(
     blocks: Blocks,
-    witnesses: DataFrame | None,
+    witnessed: DataFrame | None,
     table: HashTable,
     order: int,
     passes: int,
     scratch: Scratch,
 ) -> tuple[DataFrame, list[int]]:
-    """Write the table of an order, given the witnesses of the order above if there is one.
+    """Write the table of an order, given what this returned for the order above, if there is one.
 
-    Returns its own witnesses and its tally; see `_witness_rows`. The shards are counted in up to
-    `passes` turns, each of which frees its shuffle files.
+    Returns the counts at its witnesses and its tally; see `_Sums.tally`. The shards are counted in
+    up to `passes` turns, each of which occupies the cores and then frees its shuffle files.
     """
-    sources = blocks.listing.select("block") if witnesses is None else witnesses
-    shards, step = range(table.shards), -(-table.shards // passes)
+    sources = blocks.listing.select("block") if witnessed is None else scratch.keep(witnessed)
+    shards, step = range(table.shards), max(ceil(table.shards / passes), 2 * blocks.cores)
     turns = [
         scratch.keep(_count_shards(sources, blocks, table, order, shards[low : low + step]))
         for low in shards[::step]
     ]
-    found = reduce(DataFrame.union, turns)
-    tally = found.agg(*(F.sum(F.col("tally")[place]) for place in range(7))).first()
-    return found.drop("tally"), [figure or 0 for figure in tally]
+    witnesses = reduce(DataFrame.union, turns)
+    tally = witnesses.agg(*(or_zero(F.sum(F.col("tally")[n])) for n in range(7))).first()
+    return _at_positions(witnesses.drop("tally"), blocks, table, order), list(tally)
