@@ -30,6 +30,8 @@ from tillroll.llm.words import concatenated, raw_bytes
 
 _ALIGNMENT = """a_ids array<int>, b_ids array<int>, a_overlaps array<int>, b_overlaps array<int>,
     a_group_ends array<int>, b_group_ends array<int>, links array<long>, groups string"""
+# An alignment is nearly twenty times as large as its text, so chunks are smaller than usual.
+_CHUNK_BYTES = 3 << 19
 _TOKENS_AT_ONCE = 1 << 17
 _LINKS_AT_ONCE = 1 << 21
 
@@ -159,7 +161,7 @@ def align_tokens(docs: DataFrame, a: Side, b: Side, text_column: str = "text") -
     """
     size = max(len(side.encoding.spellings) for side in (a, b))
     align = partial(_align_texts, a=a, b=b, labels=_labels(size))
-    return add_columns(docs, text_column, lambda: align, _ALIGNMENT)
+    return add_columns(docs, text_column, lambda: align, _ALIGNMENT, chunk_bytes=_CHUNK_BYTES)
 
 
 def _bounded(links: pa.ListArray) -> list[pa.ListArray]:

@@ -88,11 +88,12 @@ def add_columns(
     prepare: Callable[[], Callable[..., Sequence]],
     schema: str,
     also: Sequence[str] = (),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, computed from each row's text.
 
-    `prepare` runs once per task. The function that it returns maps a chunk's texts, and the
-    columns in `also`, which are used up, to the new columns.
+    `prepare` runs once per task. The function that it returns maps a chunk's texts, and the columns
+    in `also`, which are used up, to the new columns. These replace input columns of the same name.
     """
     added = DataType.fromDDL(schema)
     dropped = {name.lower() for name in (*added.names, *also)}
@@ -107,7 +108,7 @@ def add_columns(
 
     def extend(batches: Batches) -> Batches:
         compute = prepare()
-        for chunk in chunks(batches):
+        for chunk in slices_of(batches, "text", chunk_bytes):
             new = compute(chunk["text"], *(chunk[name] for name in used_up))
             yield pa.record_batch([*chunk.columns[: len(kept)], *new], names=names)
 
