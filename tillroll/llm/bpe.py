@@ -162,3 +162,13 @@ def decode_ids(
         return encoding.decode(ids)
 
     return encoded.withColumn("decoded", decode(as_column(ids_column)))
+
+
+def round_trip(docs: DataFrame, encoding: BytePairEncoding, text_column: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_ids` in one Python worker, to audit a corpus for losses."""
+
+    def both(texts: pa.StringArray) -> list[pa.Array]:
+        ids = encoding.encode(texts, special_tokens=True)
+        return [ids, encoding.decode(ids)]
+
+    return add_columns(docs, text_column, lambda: both, "ids array<int>, decoded string")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import Side, align_tokens, count_links, score_links
-from tillroll.llm.bpe import BytePairEncoding, decode_ids, encode_texts
+from tillroll.llm.bpe import BytePairEncoding, round_trip
 from tillroll.llm.chat import format_conversations
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.importance import resample, train_importance_model
@@ -139,9 +139,7 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoding."""
-    encoding = BytePairEncoding.load()
-    encoded = encode_texts(_texts(spark, data_dir), encoding).select("doc_id", "ids")
-    return decode_ids(encoded, encoding).select(
+    return round_trip(_texts(spark, data_dir), BytePairEncoding.load()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
