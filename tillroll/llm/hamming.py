@@ -211,7 +211,7 @@ def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def _forest(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Verify each tile's probes against its members; return only enough links to connect them."""
-    tile, code, probing = (tiles[name].to_numpy() for name in ("tile", "code", "probing"))
+    tile, code, probing = (np.asarray(tiles[name]) for name in ("tile", "code", "probing"))
     nodes, node = np.unique(code, return_inverse=True)
     number = np.cumsum(np.append(False, tile[1:] != tile[:-1]))
     members, probes = np.flatnonzero(~probing), np.flatnonzero(probing)
