@@ -132,4 +132,4 @@ def test_each_turn_maps_a_shard_once_however_many_blocks_ask(spark, tmp_path, mo
 
     log.write_text("")
     score_texts(docs_of(spark, [(1, "wb")]), model)
-    assert len(log.read_text().split()) <= 6 * 4
+    assert len({file.rpartition(".")[0] for file in log.read_text().split()}) <= 2 * 3

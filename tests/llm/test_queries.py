@@ -54,13 +54,22 @@ def test_toxicity_is_predicted_on_held_out_labels(spark, test_data):
     assert caught[1] > 0.9 and caught[0] < 0.005
 
 
-def test_the_quality_sample_prefers_good_documents_on_held_out_labels(spark, sample_dir, tmp_path):
-    labels = read_table(spark, sample_dir, "labels")
+def selected_shares(spark, data_dir, labels):
+    pairs = queries.quality_sample(spark, data_dir).join(labels, "doc_id")
+    return dict(pairs.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
+
+
+def test_the_quality_sample_prefers_good_documents(spark, sample_dir):
+    chosen = selected_shares(spark, sample_dir, read_table(spark, sample_dir, "labels"))
+    assert chosen[1] > 0.9 and chosen[0] < 0.2
+
+
+def test_quality_is_told_on_held_out_labels(spark, test_data, tmp_path):
+    labels = read_table(spark, str(test_data / "sf0.1"), "labels")
     labels.where("doc_id % 3 != 0").write.parquet(f"{tmp_path}/labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
-    held_out = labels.where("doc_id % 3 = 0")
-    pairs = queries.quality_sample(spark, str(tmp_path)).join(held_out, "doc_id")
-    chosen = dict(pairs.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
+    (tmp_path / "documents.parquet").symlink_to(test_data / "sf0.1" / "documents.parquet")
+    chosen = selected_shares(spark, str(tmp_path), labels.where("doc_id % 3 = 0"))
+    print(f"selected by quality: {chosen}")
     assert chosen[1] > 0.9 and chosen[0] < 0.2
 
 

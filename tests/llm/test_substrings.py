@@ -73,4 +73,5 @@ def test_what_stays_keeps_its_white_space_and_its_columns(spark):
     cut = remove_repeated_passages(docs_of(spark, rows), 3)
     texts = [" a b c\n", "x\n\ny\n", "z\n", "", None]
     assert rows_of(cut.select("doc_id", "text")) == list(enumerate(texts, 1))
+    assert rows_of(cut.where("doc_id = 2").select("n_words", "n_removed")) == [(5, 3)]
     assert rows_of(cut.select("key", "spans", "`a.b`").distinct()) == [("key", "spans", "a.b")]

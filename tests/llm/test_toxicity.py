@@ -201,3 +201,10 @@ def test_without_labels_nothing_is_rejected(spark):
     model = train_toxicity_model(docs_of(spark, []), table(spark, [], LABELS))
     scored = score_toxicity(docs_of(spark, odd_rows()), model)
     assert rows_of(scored.select("score").distinct()) == [(0.5,)]
+
+
+def test_only_the_column_score_is_replaced(spark, model):
+    docs = docs_of(spark, odd_rows())
+    scored = score_toxicity(docs, model)
+    assert dict(scored.dtypes) == dict(docs.dtypes) | {"score": "double"}
+    assert rows_of(scored.drop("score")) == rows_of(docs.drop("score"))

@@ -2,7 +2,8 @@
 
 They share these rules. A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD.
 Ids are integers. Operators that add columns replace input columns of the same name and leave all
-others alone. Intermediate tables go to the folder in `spark.checkpoint.dir`.
+others alone. An empty table gives an empty result. A text is never cut, and is held by one task.
+Intermediate tables go to the folder in `spark.checkpoint.dir`.
 """
 
 import sys
