@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder, which
 holds `documents`, `labels` and `benchmark`. All but the last return the columns that they were
-given. The stages' operators say what becomes of nulls, ties and repeated rows.
+given, whatever their names, and every stage gives no rows for an empty table. The stages' operators
+say what becomes of nulls, long texts, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
