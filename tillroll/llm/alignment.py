@@ -17,15 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import (
-    Batches,
-    add_columns,
-    flattened,
-    lists,
-    offsets_of,
-    spans_of_weight,
-    spare_name,
-)
+from tillroll.llm.batches import Batches, add_columns, flattened, lists, offsets_of, spans_of_weight
 from tillroll.llm.words import concatenated, raw_bytes
 
 _ALIGNMENT = """a_ids array<int>, b_ids array<int>, a_overlaps array<int>, b_overlaps array<int>,
@@ -187,7 +179,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add how usual each row's links are, by the `counts` of `count_links`.
+    """Replace each row's `links` with how usual they are, by the `counts` of `count_links`.
 
     `count_sum` adds up their counts. `n_best` is the number of those whose pair is the most
     frequent one of its B id, ties included. A pair without a count adds to neither. The counts
@@ -197,18 +189,14 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     table = counts.toArrow().to_pandas()
     pairs = pd.Index(table["a_id"] * 2**32 + table["b_id"])
     is_best = table["count"] == table.groupby("b_id")["count"].transform("max")
-    worth = {"n_best": np.append(is_best, 0), "count_sum": np.append(table["count"], 0)}
+    worth = np.append(is_best, 0), np.append(table["count"], 0)
 
-    def totals(links: pa.ListArray) -> pa.StructArray:
+    def totals(links: pa.ListArray) -> list[np.ndarray]:
         pair = pairs.get_indexer(links.flatten().to_numpy())
         offsets = offsets_of(pc.list_value_length(links).fill_null(0).to_numpy())
-        sums = [np.diff(offsets_of(values[pair])[offsets]) for values in worth.values()]
-        return pa.StructArray.from_arrays(sums, list(worth))
+        return [np.diff(offsets_of(values[pair])[offsets]) for values in worth]
 
-    @F.arrow_udf("n_best long, count_sum long")
-    def score(links: pa.Array) -> pa.Array:
-        return pa.concat_arrays(map(totals, _bounded(links)))
+    def score(texts: pa.StringArray, links: pa.ListArray) -> np.ndarray:
+        return np.hstack([totals(some) for some in _bounded(links)])
 
-    both = spare_name(aligned, "scores")
-    scored = aligned.withColumn(both, score("links"))
-    return scored.withColumns({name: F.col(both)[name] for name in worth}).drop(both)
+    return add_columns(aligned, None, lambda: score, "n_best long, count_sum long", also=["links"])

@@ -84,13 +84,13 @@ def spare_name(frame: DataFrame, name: str) -> str:
 
 def add_columns(
     frame: DataFrame,
-    text_column: str,
+    text_column: str | None,
     prepare: Callable[[], Callable[..., Sequence]],
     schema: str,
     also: Sequence[str] = (),
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns of `schema`, computed from each row's text.
+    """Add the columns of `schema`, computed from each row's text, which is empty without a column.
 
     `prepare` runs once per task. The function that it returns maps a chunk's texts, and the columns
     in `also`, which are used up, to the new columns. These replace input columns of the same name.
@@ -100,7 +100,8 @@ def add_columns(
     kept = [number for number, name in enumerate(frame.columns) if name.lower() not in dropped]
     numbered = [f"c{number}" for number in range(len(frame.columns))]
     used_up = [numbered[frame.columns.index(name)] for name in also]
-    source = frame.select("*", text_of(text_column)).toDF(*numbered, "text")
+    text = F.lit("") if text_column is None else text_of(text_column)
+    source = frame.select("*", text).toDF(*numbered, "text")
     source = source.select(*(numbered[number] for number in kept), *used_up, "text")
     carried = [StructField(field.name, field.dataType) for field in source.schema[: len(kept)]]
     result = StructType(carried + added.fields)
