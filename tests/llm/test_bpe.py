@@ -1,6 +1,7 @@
 import json
 import random
 from itertools import product
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tests.llm.corpus import docs_of, odd_rows, prose, sha256, tricky_texts
 from tests.support import rows_of, table
 from tillroll.llm import queries
 from tillroll.llm.bpe import BytePairEncoding, decode_ids, encode_texts
-from tillroll.llm.byte_pairs import NONE
+from tillroll.llm.byte_pairs import NONE, Merges
 from tillroll.llm.words import raw_bytes
 from tillroll.sources.tables import read_table
 
@@ -45,6 +46,19 @@ def test_very_long_words_and_runs_of_white_space(encoding, library):
     assert encoding.decode(encoding.encode(huge)) == huge
 
 
+def test_the_merging_of_a_megabyte_word_stays_local(encoding, library, monkeypatch):
+    word = "".join(random.Random(0).choices(ascii_letters, k=1_000_000))
+    longest, apply = [], Merges.apply
+
+    def measured(merges, data, offsets):
+        longest.append(np.diff(offsets).max(initial=0))
+        return apply(merges, data, offsets)
+
+    monkeypatch.setattr(Merges, "apply", measured)
+    assert encoding.encode(pa.array([word])).to_pylist() == library_ids(library[False], [word])
+    assert 0 < max(longest) < 1000
+
+
 def test_exactly_the_wrong_proposals_fail_and_are_merged(encoding, library):
     words = [*prose(0, 3000).split(), "the", "tokenization", "aaaaaaa"]
     data, offsets = raw_bytes(pa.array(words))
@@ -79,6 +93,20 @@ def test_every_short_word_under_random_rules(tmp_path, seed):
     assert ids.to_pylist() == library_ids(tokenizer, words)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_pieces_of_any_size_merge_as_whole_words_do(tmp_path, seed):
+    draw, path = random.Random(seed), str(tmp_path / "tokenizer.json")
+    made_up_tokenizer(seed).save(path)
+    merges = BytePairEncoding.load(path).merges
+    # In a periodic word, one shifted cut changes every token after it.
+    words = ["b" + "a" * 301, "a" + "ab" * 150, "a", "b" * 97]
+    words += ["".join(draw.choices("ab", k=draw.randint(1, 120))) for _ in range(200)]
+    data, offsets = raw_bytes(pa.array(words))
+    whole = merges.apply(data, offsets).tolist()
+    for piece_bytes in (1, 2, 3, 7, 48):
+        assert merges.apply_in_pieces(data, offsets, piece_bytes).tolist() == whole
+
+
 def test_a_tokenizer_that_works_differently_is_refused(tmp_path):
     description = json.loads(made_up_tokenizer(0).to_str()) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "tokenizer.json").write_text(json.dumps(description))

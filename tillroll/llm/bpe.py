@@ -101,7 +101,7 @@ class BytePairEncoding:
         placed, failed = self.speculate(data, offsets)
         lengths = np.diff(offsets)[failed]
         redone = ranges(offsets[failed], lengths)
-        placed[redone] = self.merges.apply(data[redone], offsets_of(lengths))
+        placed[redone] = self.merges.apply_in_pieces(data[redone], offsets_of(lengths))
         found = pc.index_in(pa.array(list(reserved), pa.string()), words).to_pylist()
         for word, token in zip(found, reserved.values()):
             if word is not None:
@@ -139,7 +139,7 @@ def encode_texts(
     The spelling of a special token in a text becomes that token, unless `special_tokens` is off.
     Null and empty texts have no ids. Every row is kept, repeated ones too, and an empty table stays
     empty. An input column named `ids` is replaced. A long text is encoded whole, in some forty
-    times its size of memory; a long word takes one pass for each distinct rule that applies to it.
+    times its size of memory, and so is a word of any length, such as a gene sequence.
     """
 
     def encode(texts: pa.StringArray) -> list[pa.ListArray]:

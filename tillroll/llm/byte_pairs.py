@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from tillroll.llm.batches import rows_at, run_starts
+from tillroll.llm.batches import offsets_of, ranges, rows_at, run_starts
 
 NONE = -1
 _NEVER = np.iinfo(np.int32).max
+_PIECE_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,38 @@ class Merges:
             place, word, rank, stale = place[kept], word[kept], rank[kept], stale[kept]
         return placed
 
+    def apply_in_pieces(
+        self, data: np.ndarray, offsets: np.ndarray, piece_bytes: int = _PIECE_BYTES
+    ) -> np.ndarray:
+        """What `apply` gives, without a pass over a long word for every rule that applies to it.
+
+        Words are merged in pieces, side by side. Where the tokens at a cut are not compatible,
+        their surroundings are merged again as one, and the two ends of that become the cuts to
+        test. The surroundings double each time, so at worst they end as the whole word.
+        """
+        counts = -(-np.diff(offsets) // piece_bytes)
+        cuts = np.repeat(offsets[:-1], counts) + piece_bytes * ranges(0 * counts, counts)
+        placed, reach = self.apply(data, np.append(cuts, len(data))), 2
+        while len(cuts := cuts[~np.isin(cuts, offsets)]):
+            starts = np.append(np.flatnonzero(placed != NONE), len(data))
+            after = np.searchsorted(starts, cuts)
+            broken = after[~self.compatible(placed[starts[after - 1]], placed[cuts])]
+            word = np.searchsorted(offsets, starts[broken]) - 1
+            low, high = _united(
+                np.maximum(starts.take(broken - reach, mode="clip"), offsets[word]),
+                np.minimum(starts.take(broken + reach, mode="clip"), offsets[word + 1]),
+            )
+            redone = ranges(low, high - low)
+            placed[redone] = self.apply(data[redone], offsets_of(high - low))
+            cuts, reach = np.union1d(low, high), 2 * reach
+        return placed
+
+
+def _united(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges whose starts and ends ascend, with those that overlap made one."""
+    overlaps = np.flatnonzero(low[1:] < high[:-1])
+    return np.delete(low, overlaps + 1), np.delete(high, overlaps)
+
 
 def _without_overlaps(seams: np.ndarray) -> np.ndarray:
     """Of each run of consecutive seams, every second one from the left."""
