@@ -111,6 +111,20 @@ def test_a_model_in_a_folder_that_is_not_mounted_is_fetched_by_shard(spark, tmp_
         train_language_model(docs, str(tmp_path))
 
 
+def test_more_text_in_the_same_words_is_dealt_to_more_shards(spark, tmp_path):
+    text = " ".join(f"w{n}" for n in range(4000))
+    shards = {}
+    for blocks in (1, 12):
+        docs = spark.range(0, blocks, 1, blocks).selectExpr("id AS doc_id", f"'{text}' AS text")
+        model = train_language_model(docs, str(tmp_path / str(blocks)), 1, shard_requests=6000)
+        shards[blocks] = model.levels[0].shards
+    assert shards[1] == 1 and 7 <= shards[12] <= 11
+
+    chance = plain_model([text] * 12, 1)
+    (row,) = score_texts(docs_of(spark, [(1, text)]), model).collect()
+    assert row.score == pytest.approx(sum(log10(chance(gram)) for gram in grams_of(text, 1)))
+
+
 def test_each_turn_maps_a_shard_once_however_many_blocks_ask(spark, tmp_path, monkeypatch):
     rows = [(n, prose(n, 1500)) for n in range(16)]
     docs = docs_of(spark, rows).repartitionByRange(16, "doc_id")

@@ -14,7 +14,6 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from tillroll.llm.hash_tables import (
     unpack_counts,
     unpack_keys,
 )
-from tillroll.llm.ngram_blocks import Block, Blocks
+from tillroll.llm.ngram_blocks import Block, Blocks, Load
 from tillroll.llm.ngram_counts import COUNT, OCCURRENCES, OFTEN, TOTAL, count_order, table_width
 from tillroll.llm.words import blobs
 from tillroll.sources.filesystem import Folder
@@ -96,6 +95,7 @@ def train_language_model(
     text_column: str = "text",
     shard_ngrams: int = 500_000,
     passes: int = 3,
+    shard_requests: int = 2_000_000,
 ) -> LanguageModel:
     """Count all n-grams of the texts up to `order`, and store the model in a new shared folder.
 
@@ -104,9 +104,10 @@ def train_language_model(
     columns are ignored. An empty table gives a model to which every token is the unknown one. A
     long text is counted whole, in some thirty times its size of memory.
 
-    A shard holds about `shard_ngrams` distinct n-grams, which bounds the memory of a task. Each
-    order is counted in up to `passes` turns, so that only one turn's shuffle files exist at a time.
-    Neither changes a result.
+    A shard holds at most about `shard_ngrams` distinct n-grams, which bounds the memory of a task,
+    and is sent about `shard_requests` by all blocks together, which bounds its time. Each order is
+    counted in up to `passes` turns, so that only one turn's shuffle files exist at a time. None of
+    the three changes a result.
     """
     spark = docs.sparkSession
     if min(order, passes) < 1:
@@ -117,9 +118,10 @@ def train_language_model(
     with Scratch(spark) as scratch:
         texts = docs.select(F.lit(0).alias("doc_id"), text_of(text_column))
         blocks = Blocks.stage(texts, scratch, sketched_orders=order)
-        distinct = blocks.distinct_ngrams()
+        loads = blocks.loads()
         for length in range(order, 0, -1):
-            table = _table(address, length, order, ceil(distinct.get(length, 1) / shard_ngrams))
+            shards = loads.get(length, Load()).shards(shard_ngrams, shard_requests)
+            table = _table(address, length, order, shards)
             witnessed, tally = count_order(blocks, witnessed, table, length, passes, scratch)
             occurrences, total, *frequencies = tally
             levels.insert(0, Level(table.shards, total, frequencies))

@@ -7,6 +7,7 @@ find their n-grams by position, so no text is ever shuffled and no reply repeats
 import uuid
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from tillroll.sources.scratch import Scratch
 # No word holds white space, so these spellings are free for the two ends of a text.
 _START, _END = hash_strings(pa.array(["\t", "\n"]))
 _SKETCH_CELLS = 256
+_SKETCHES = pa.list_(pa.list_(pa.float64()))
+_LISTING = "block long, sketches array<array<double>>"
 _BLOCKS_PER_TASK = 8
 
 
@@ -104,7 +107,7 @@ def _write_blocks(batches: Batches, address: str, sketched_orders: int) -> Batch
                 writer.write_batch(stored)
         block = Block.of(stored) if sketched_orders else None
         sketches = [_sketch(block.keys(order + 1)) for order in range(sketched_orders)]
-        yield pa.record_batch({"block": [number], "sketches": [np.ravel(sketches)]})
+        yield pa.record_batch({"block": [number], "sketches": pa.array([sketches], _SKETCHES)})
 
 
 @dataclass(frozen=True)
@@ -120,7 +123,7 @@ class Blocks:
         """Write the `doc_id` and `text` of each chunk as a block, until `scratch` ends."""
         address = full_address(texts.sparkSession, scratch.new_folder())
         write = partial(_write_blocks, address=address, sketched_orders=sketched_orders)
-        listing = scratch.keep(texts.mapInArrow(write, "block long, sketches array<double>"))
+        listing = scratch.keep(texts.mapInArrow(write, _LISTING))
         return cls(address, listing, listing.count())
 
     @property
@@ -139,8 +142,31 @@ class Blocks:
         shares = (self.listing.where(F.col("block") % parts == part) for part in range(parts))
         return [Blocks(self.address, share, self.count // parts) for share in shares]
 
-    def distinct_ngrams(self) -> dict[int, float]:
-        """For each sketched order, an estimate within about a tenth, or 256 too high if few."""
-        cells = self.listing.select(F.posexplode("sketches")).groupBy("pos").min("col")
-        order = (F.col("pos") / _SKETCH_CELLS + 1).cast("int")
-        return dict(cells.groupBy(order).agg(_SKETCH_CELLS / F.avg("min(col)")).collect())
+    def loads(self) -> dict[int, "Load"]:
+        """For each sketched order, estimates within about a tenth, or 256 too high if few."""
+        sketches = self.listing.select(F.posexplode("sketches").alias("level", "sketch"))
+        own = _SKETCH_CELLS**2 / F.aggregate("sketch", F.lit(0.0), lambda a, b: a + b)
+        cells = (
+            sketches.withColumn("own", own)
+            .select("level", "own", F.posexplode("sketch").alias("cell", "least"))
+            .groupBy("level", "cell")
+            .agg(F.min("least").alias("least"), F.sum("own").alias("sent"))
+        )
+        levels = cells.groupBy("level").agg(_SKETCH_CELLS / F.avg("least"), F.max("sent"))
+        return {level + 1: Load(distinct, sent) for level, distinct, sent in levels.collect()}
+
+
+@dataclass(frozen=True)
+class Load:
+    """The `distinct` n-grams of an order, and how many all blocks send: each its own, once."""
+
+    distinct: float = 1
+    sent: float = 1
+
+    def shards(self, shard_ngrams: int, shard_requests: int) -> int:
+        """So many that none holds over about `shard_ngrams`, or is sent over `shard_requests`.
+
+        A growing corpus brings few new words, but every block sends the old ones again.
+        """
+        busy = min(self.sent / shard_requests, self.distinct)
+        return ceil(max(self.distinct / shard_ngrams, busy))
