@@ -123,6 +123,47 @@ def test_recall_on_variants_and_false_positives_on_their_words(spark):
     assert len(caught) >= 900 and len(found) - len(caught) <= 2
 
 
+# Further made-up questions and values, also with weights (W), volumes (V) and currencies (C).
+OTHER_TEMPLATES = [
+    "{P1} pays {N1} {C1} for {N2} {W1} of rice. What would {P2} pay for {N3} {W1}?",
+    "A tank holds {N1} {V1} and leaks {N2} {V1} every {N3} {T1}. When is it empty?",
+    "Find the greatest common divisor of {N1} and {N2}.",
+    "{P1} lends {P2} {N1} {C1} at {N2}% interest. How much does {P2} owe after {N3} {T1}?",
+    "A recipe for {N1} people needs {N2} {W1} of flour and {N3} {V1} of milk. Scale it for {N4}.",
+    "Solve for x: {N1}x + {N2} = {N3}",
+    "The mean of {N1}, {N2} and a third number is {N3}. What is the third number?",
+    "{P1}, {P2} and {P3} share {N1} {C1} in the ratio {N2} to {N3} to {N4}. What is {P2}'s share?",
+    "A crate weighs {N1} {W1} when full and {N2} {W1} when half full. What does it weigh empty?",
+    "After {N1} {T1} of saving, {P1} had {N2} {C1}, which is {N3} more than {P2} had.",
+]
+OTHER_VALUES = {
+    "P": "Fatima,Diego,Anne-Marie,Prof. Adeyemi,Björn,Li Na,D'Arcy,Oluwaseun,Grace,Hiro Sato,Ms Roy"
+    ",Carlos de Souza,Ingrid,Mark,Nguyen Van Anh,Chloé,T. Berg,Ivan,Amara,MacLeod",
+    "N": "7,13,48,0.6,1500,27,thirty,sixty-four,five hundred,3.75,1/2,82,640,nine,11,2048,56,19.5",
+    "W": "kg,kilograms,grams,g,lb,ounces,oz,tonnes,mg,kilos",
+    "V": "litres,liters,ml,L,gallons,cups,pints,millilitres,quarts,cubic metres",
+    "C": "euros,pounds,yen,rupees,pesos,USD,francs,cents,dinars,yuan",
+    "T": "minutes,seconds,weeks,months,years,days,hrs,min",
+}
+
+
+def test_recall_on_other_subjects_and_no_match_with_other_questions(spark):
+    plain = {"P": ["", "Tom", "Anna", "Bob"], "N": list(map(str, range(100, 105)))}
+    plain |= {"W": ["", "pounds"], "V": ["", "litres"], "C": ["", "dollars"], "T": ["", "hours"]}
+    items = [(n, filled(text, plain)) for n, text in enumerate(OTHER_TEMPLATES)]
+    draw, rows = random.Random(2), []
+    for n in range(2000):
+        templates, choices = (OTHER_TEMPLATES, OTHER_VALUES) if n < 1000 else (TEMPLATES, VALUES)
+        options = {kind: spelled.split(",") for kind, spelled in choices.items()}
+        values = {kind: draw.sample(some, len(some)) for kind, some in options.items()}
+        variant = filled(templates[n % 10], values).format(he="She")
+        rows.append((n, f"{prose(n, 20)}.\n{variant} {prose(-n, 20)}"))
+    found = find_contamination(docs_of(spark, rows), table(spark, items, ITEMS)).collect()
+    caught = [row for row in found if row.doc_id < 1000 and row.item_id == row.doc_id % 10]
+    print(f"recall {len(caught) / 1000}, false positives {(len(found) - len(caught)) / 1000}")
+    assert len(caught) >= 900 and len(found) == len(caught)
+
+
 def random_symbols(draw, length):
     """Pairs of a slot's type, or none, and a token."""
     choices = {"": ("red", "box"), "#": "123", "N": ("Ada", "Bo", "Cy"), "u": ("km", "kg")}
