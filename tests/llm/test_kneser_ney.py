@@ -125,10 +125,9 @@ def test_more_text_in_the_same_words_is_dealt_to_more_shards(spark, tmp_path):
     assert row.score == pytest.approx(sum(log10(chance(gram)) for gram in grams_of(text, 1)))
 
 
-def test_each_turn_maps_a_shard_once_however_many_blocks_ask(spark, tmp_path, monkeypatch):
-    rows = [(n, prose(n, 1500)) for n in range(16)]
-    docs = docs_of(spark, rows).repartitionByRange(16, "doc_id")
-    model = train_language_model(docs, str(tmp_path / "model"), 2, shard_ngrams=12, passes=1)
+@pytest.fixture
+def log(tmp_path, monkeypatch):
+    """A file that gets a line whenever a task maps an array."""
     log, map_array = tmp_path / "log", hash_tables.map_array
 
     def logged(address, stem, name):
@@ -137,6 +136,27 @@ def test_each_turn_maps_a_shard_once_however_many_blocks_ask(spark, tmp_path, mo
         return map_array(address, stem, name)
 
     monkeypatch.setattr(hash_tables, "map_array", logged)
+    return log
+
+
+def test_a_large_corpus_reads_the_one_shard_of_a_small_model_in_many_groups(spark, tmp_path, log):
+    training = prose(0, 300)
+    model = train_language_model(docs_of(spark, [(0, training)]), str(tmp_path / "model"), 2)
+    assert [level.shards for level in model.levels] == [1, 1]
+
+    rows = [(n, prose(n, 1500)) for n in range(16)]
+    docs = docs_of(spark, rows).repartitionByRange(16, "doc_id")
+    scored = score_texts(docs, model, passes=1, shard_requests=100)
+    chance = plain_model([training], 2)
+    expected = {n: sum(log10(chance(gram)) for gram in grams_of(text, 2)) for n, text in rows}
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected)
+    assert min(Counter(log.read_text().split()).values()) >= 8
+
+
+def test_each_turn_maps_a_shard_once_however_many_blocks_ask(spark, tmp_path, log):
+    rows = [(n, prose(n, 1500)) for n in range(16)]
+    docs = docs_of(spark, rows).repartitionByRange(16, "doc_id")
+    model = train_language_model(docs, str(tmp_path / "model"), 2, shard_ngrams=12, passes=1)
     scores = dict(score_texts(docs, model, passes=2).select("doc_id", "score").collect())
     chance = plain_model([text for _, text in rows], 2)
     expected = {n: sum(log10(chance(gram)) for gram in grams_of(text, 2)) for n, text in rows}

@@ -1,7 +1,7 @@
 """Counts by 64-bit key, stored as sorted arrays that workers map into memory.
 
 A table is cut into shards by ranges of the key. Keys travel to their shard in batches, and only the
-task that gets a shard's batches maps it. So a lookup costs the same however many shards there are,
+tasks that get a shard's batches map it. So a lookup costs the same however many shards there are,
 no machine needs the whole table, and a few numbers describe it.
 """
 

@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -166,7 +167,18 @@ def _score_block(
     )
 
 
-def _score_blocks(blocks: Blocks, model: LanguageModel, smoothing: float) -> DataFrame:
+def _readers(blocks: Blocks, model: LanguageModel, requests: int) -> list[int]:
+    """For each order, how many tasks share a shard so that none gets over about `requests`."""
+    loads = blocks.loads()
+    return [
+        ceil(loads.get(order, Load()).sent / (level.shards * requests))
+        for order, level in enumerate(model.levels, 1)
+    ]
+
+
+def _score_blocks(
+    blocks: Blocks, model: LanguageModel, smoothing: float, readers: list[int]
+) -> DataFrame:
     address = blocks.address
 
     def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +201,9 @@ def _score_blocks(blocks: Blocks, model: LanguageModel, smoothing: float) -> Dat
         yield _score_block(block, pa.concat_batches(batches), model, smoothing)
 
     requests = blocks.grouped(blocks.listing.select("block")).applyInArrow(ask, _REQUESTS)
-    replies = requests.groupBy("order", "shard").applyInArrow(reply, _REPLIES)
+    reader = F.pmod(F.xxhash64("block"), F.lit(readers)[F.col("order") - 1])
+    dealt = requests.withColumn("reader", reader).groupBy("order", "shard", "reader")
+    replies = dealt.applyInArrow(reply, _REPLIES)
     return blocks.grouped(replies).applyInArrow(score, _SCORES)
 
 
@@ -200,6 +214,7 @@ def score_texts(
     passes: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    shard_requests: int = 2_000_000,
 ) -> DataFrame:
     """For each row: `doc_id`, its whole text's log10 probability, `score`, and its `perplexity`.
 
@@ -209,10 +224,13 @@ def score_texts(
     table gives no rows. A long text takes some thirty times its size of memory.
 
     The texts are scored in up to `passes` turns, so that only one turn's shuffle files exist at a
-    time. Each turn maps a shard at most once, in the one task that gets all lookups for it.
+    time. Each turn maps a shard once for about every `shard_requests` lookups in it, in separate
+    groups, so even a model of one shard is read by the whole cluster. Neither changes a result.
     """
     texts = docs.select(id_of(id_column), text_of(text_column))
     with Scratch(docs.sparkSession) as scratch:
-        turns = Blocks.stage(texts, scratch).divided(passes)
-        scored = [materialise(_score_blocks(turn, model, smoothing)) for turn in turns]
+        blocks = Blocks.stage(texts, scratch, sketched_orders=len(model.levels))
+        turns = blocks.divided(passes)
+        readers = _readers(blocks, model, shard_requests * len(turns))
+        scored = [materialise(_score_blocks(turn, model, smoothing, readers)) for turn in turns]
     return reduce(DataFrame.union, scored)
