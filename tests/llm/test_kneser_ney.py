@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ascii_lower, docs_of, odd_rows, prose, words_of
@@ -60,6 +61,14 @@ def test_discounts_by_hand():
     assert estimate_discounts(3, 0, 0, 0) == (0.5, 1.0, 1.5)
 
 
+@pytest.mark.parametrize("bits", [3, 12, 64])
+def test_hashes_are_sorted_even_if_only_their_low_bits_differ(bits):
+    keys = np.random.default_rng(bits).integers(2**bits, size=1000, dtype=np.uint64)
+    order, in_order = hash_tables.hash_sort(keys)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist()
+    assert in_order.tolist() == sorted(keys.tolist())
+
+
 def test_the_plain_model_sums_to_one():
     texts = [chained(n) for n in range(50)]
     tokens = {gram[0] for text in texts for gram in grams_of(text, 1)} | {"unknown"}

@@ -51,12 +51,22 @@ def unpack_keys(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint64), offsets // 8
 
 
-def hash_order(keys: np.ndarray) -> np.ndarray:
-    """`argsort` for hashes. A plain sort, with their places as the low bits, does most of it."""
+def hash_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`argsort` and `sort` for hashes.
+
+    A plain sort, with their places as the low bits, does both unless two differ only in those bits.
+    """
     low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
-    numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
-    rough = (np.sort(numbered) & low_bits).view(np.int64)
-    return rough[np.argsort(keys[rough], kind="stable")]
+    numbered = keys & ~low_bits
+    numbered |= np.arange(len(keys), dtype=np.uint64)
+    numbered.sort()
+    numbered &= low_bits
+    order = numbered.view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        exact = np.argsort(keys, kind="stable")
+        return order[exact], keys[exact]
+    return order, keys
 
 
 def cuts_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -139,28 +139,40 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(full_address(spark, folder), stored["train_tokens"], levels)
 
 
+def _weights(contexts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, the factors of a discounted count and of the chance in the order below."""
+    total, once, twice, often = contexts.T
+    scale = 1 / np.maximum(total, 1)
+    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * often
+    return scale * (total > 0), np.where(total > 0, freed * scale, 1)
+
+
 def _score_block(
     block: Block, replies: pa.RecordBatch, model: LanguageModel, smoothing: float
 ) -> pa.RecordBatch:
     once, twice, *more = model.levels[0].frequencies
     choices = once + twice + sum(more) + 1
-    chance = np.full(len(block.hashes), 1 / choices)
+    chance = np.full(len(block.tokens), 1 / choices)
     contexts, context = np.array([[model.levels[0].total, once, twice, sum(more)]]), 0
     for order, level in enumerate(model.levels, 1):
         own = replies.filter(pc.equal(replies["order"], order)).sort_by("shard")
         counts, (_, row) = unpack_counts(own, model.table(order).width), block.distinct(order)
         if order == 1:
-            occurrences = counts[:, OCCURRENCES][row]
+            seen = counts[:, OCCURRENCES]
+            base = np.log10((seen + smoothing) / (model.train_tokens + smoothing * choices))
+            terms = {"n_known": np.sign(seen).take(row), "base_score": base.take(row)}
         discounts = np.array([0, *estimate_discounts(*level.frequencies[:4])])
-        kept = counts[:, COUNT] - discounts[counts[:, COUNT].clip(max=3)]
-        total, freed = contexts[:, 0][context], (contexts[:, 1:] @ discounts[1:])[context]
-        np.divide(kept[row] + freed * chance, total, out=chance, where=total > 0)
+        kept = counts[:, COUNT] - discounts.take(counts[:, COUNT], mode="clip")
+        scale, backoff = _weights(contexts, discounts)
+        chance *= backoff.take(context)
+        chance += kept.take(row) * scale.take(context)
         contexts, context = counts[:, TOTAL : OFTEN + 1], np.roll(row, 1)
 
-    base = np.log10((occurrences + smoothing) / (model.train_tokens + smoothing * choices))
-    is_token, starts, n_tokens = block.places() > 0, block.first[:-1], np.diff(block.first) - 1
-    terms = {"n_known": np.sign(occurrences), "base_score": base, "score": np.log10(chance)}
-    sums = {name: np.add.reduceat(term * is_token, starts) for name, term in terms.items()}
+    terms["score"] = np.log10(chance)
+    starts, n_tokens = block.first[:-1], np.diff(block.first) - 1
+    for term in terms.values():
+        term[starts] = 0
+    sums = {name: np.add.reduceat(term, starts) for name, term in terms.items()}
     perplexity = 10 ** (-sums["score"] / n_tokens)
     return pa.record_batch(
         {"doc_id": block.doc_ids, "n_tokens": n_tokens, **sums, "perplexity": perplexity}
@@ -184,7 +196,7 @@ def _score_blocks(
     def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Block.fetch(address, key[0].as_py())
         for order in model.orders:
-            keys, _ = cuts_of(np.sort(block.keys(order)))
+            keys, _ = cuts_of(np.sort(block.occurring(order)))
             shards, offsets = model.table(order).by_shard(keys)
             sender = {"block": pa.repeat(key[0], len(shards)), "order": np.full(len(shards), order)}
             yield pa.record_batch(sender | {"shard": shards, "keys": blobs(keys, offsets)})

@@ -5,7 +5,7 @@ find their n-grams by position, so no text is ever shuffled and no reply repeats
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from math import ceil
 
@@ -16,97 +16,122 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.array_files import full_address, new_file, open_file
-from tillroll.llm.batches import Batches, chunks, lists, offsets_of, ranges, rows_at
-from tillroll.llm.hash_tables import cuts_of, hash_order
-from tillroll.llm.words import Words, combine, hash_strings, raw_bytes
+from tillroll.llm.batches import Batches, chunks, lists, offsets_of, ranges
+from tillroll.llm.hash_tables import hash_sort
+from tillroll.llm.words import Words, combine, hash_strings
 from tillroll.sources.scratch import Scratch
 
 # No word holds white space, so these spellings are free for the two ends of a text.
-_START, _END = hash_strings(pa.array(["\t", "\n"]))
+_MARKS = hash_strings(pa.array(["\t", "\n"]))
+_START, _END = range(2)
 _SKETCH_CELLS = 256
 _SKETCHES = pa.list_(pa.list_(pa.float64()))
 _LISTING = "block long, sketches array<array<double>>"
 _BLOCKS_PER_TASK = 8
+# Mixing takes several sweeps over its keys, so it is given as many as stay in the CPU's cache.
+_MIXED_AT_ONCE = 1 << 14
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    by_key, in_order = hash_sort(keys)
+    rises, rank = in_order[1:] != in_order[:-1], np.zeros(len(keys), np.int64)
+    rank[by_key[1:]] = np.cumsum(rises)
+    return in_order[np.append(True, rises)], rank
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some texts, each as a start mark, its words' hashes and an end; `t` begins at `first[t]`."""
+    """Some texts, each as a start mark, its words and an end; `t` begins at `first[t]`.
+
+    The `tokens` are places in the `vocabulary`, which holds the hashes of the marks and the words.
+    """
 
     doc_ids: pa.Array
-    hashes: np.ndarray
+    vocabulary: np.ndarray
+    tokens: np.ndarray
     first: np.ndarray
+    _keys: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, stored: pa.RecordBatch) -> "Block":
-        """From the row of `_tokenised`."""
-        counts = stored["counts"].flatten().to_numpy()
-        planes = raw_bytes(stored["planes"])[0].reshape(4, -1)
-        index = np.column_stack(planes).view(np.int32).ravel()
-        first = offsets_of(counts + 2)
-        hashes = np.full(first[-1], _END)
-        hashes[first[:-1]] = _START
-        hashes[ranges(first[:-1] + 1, counts)] = Words.of(stored["vocabulary"]).hashes().take(index)
-        return cls(stored["doc_ids"].flatten(), hashes, first)
+    def of(cls, chunk: pa.RecordBatch) -> "Block":
+        """Tokenise some rows with a `doc_id` and a `text`."""
+        words = Words.of(pc.ascii_lower(chunk["text"]))
+        distinct, index = words.vocabulary()
+        first = offsets_of(words.counts + len(_MARKS))
+        tokens = np.full(first[-1], -1, np.int32)
+        tokens[first[:-1]], tokens[first[1:] - 1] = _START, _END
+        tokens[tokens < 0] = index + len(_MARKS)
+        return cls(chunk["doc_id"], np.append(_MARKS, hash_strings(distinct)), tokens, first)
+
+    def write(self, address: str, number: int) -> None:
+        """Store the block. Its tokens are split into byte planes, which compress better."""
+        columns = {
+            "doc_ids": self.doc_ids,
+            "vocabulary": self.vocabulary,
+            "planes": self.tokens.view(np.uint8).reshape(-1, 4).T.ravel(),
+            "first": self.first,
+        }
+        row = pa.record_batch({name: lists(cell, [0, len(cell)]) for name, cell in columns.items()})
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with new_file(address, f"{number}.arrow") as file:
+            with pa.ipc.new_file(file, row.schema, options=options) as writer:
+                writer.write_batch(row)
 
     @classmethod
     def fetch(cls, address: str, number: int) -> "Block":
-        """A block that `Blocks.stage` wrote."""
+        """A block that `write` stored."""
+        options = pa.ipc.IpcReadOptions(use_threads=False)
         with open_file(address, f"{number}.arrow") as file:
-            return cls.of(pa.ipc.open_file(file).get_batch(0))
+            row = pa.ipc.open_file(file, options=options).get_batch(0)
+        doc_ids, vocabulary, planes, first = (column.flatten() for column in row.columns)
+        tokens = np.column_stack(planes.to_numpy().reshape(4, -1)).view(np.int32).ravel()
+        return cls(doc_ids, vocabulary.to_numpy(), tokens, first.to_numpy())
 
     def places(self) -> np.ndarray:
         """Each position's distance from the start mark of its text."""
         return ranges(np.zeros(len(self.doc_ids), np.int64), np.diff(self.first))
 
+    def _extended(self, shorter: np.ndarray) -> np.ndarray:
+        keys, words = np.empty_like(shorter), self.keys(1)
+        for low in range(0, len(keys) - 1, _MIXED_AT_ONCE):
+            some = slice(low, low + _MIXED_AT_ONCE)
+            keys[1:][some] = combine(shorter[:-1][some], words[1:][some])
+        keys[self.first[:-1]] = _MARKS[_START]
+        return keys
+
     def keys(self, order: int) -> np.ndarray:
         """The hash of the n-gram that ends at each position, with start marks before a text."""
-        keys = self.hashes
-        for _ in range(order - 1):
-            keys = combine(np.roll(keys, 1), self.hashes)
-            keys[self.first[:-1]] = _START
-        return keys
+        if not self._keys:
+            self._keys[1] = self.vocabulary.take(self.tokens)
+        if order not in self._keys:
+            self._keys[order] = self._extended(self.keys(order - 1))
+        return self._keys[order]
 
     def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys of an order, sorted, and each position's rank among them."""
-        keys = self.keys(order)
-        by_key, rank = hash_order(keys), np.empty(len(keys), np.int64)
-        distinct, offsets = cuts_of(keys[by_key])
-        rank[by_key] = rows_at(offsets)
-        return distinct, rank
-
-
-def _tokenised(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for a chunk. The words' numbers are split into byte planes, which compress better."""
-    words = Words.of(pc.ascii_lower(chunk["text"]))
-    distinct, index = words.vocabulary()
-    return pa.record_batch(
-        {
-            "doc_ids": lists(chunk["doc_id"], [0, len(chunk)]),
-            "counts": lists(words.counts, [0, len(chunk)]),
-            "vocabulary": pc.binary_join(lists(distinct, [0, len(distinct)]), " "),
-            "planes": [index.view(np.uint8).reshape(-1, 4).T.tobytes()],
-        }
-    )
+        if order > 1:
+            return _ranked(self.keys(order))
+        keys, rank = _ranked(self.vocabulary)
+        return keys, rank.take(self.tokens)
+
+    def occurring(self, order: int) -> np.ndarray:
+        """Each key of an order at least once."""
+        return self.keys(order) if order > 1 else self.vocabulary
 
 
 def _sketch(keys: np.ndarray) -> np.ndarray:
     """The least hash in each cell, as a share of all hashes."""
-    least = np.ones(_SKETCH_CELLS)
-    np.minimum.at(least, (keys % _SKETCH_CELLS).view(np.int64), keys / 2.0**64)
-    return least
+    least = np.full(_SKETCH_CELLS, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, keys.view(np.int64) & (_SKETCH_CELLS - 1), keys)
+    return least / 2.0**64
 
 
 def _write_blocks(batches: Batches, address: str, sketched_orders: int) -> Batches:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     # Each attempt draws new numbers, and Spark keeps the rows of one attempt only.
     for number, chunk in enumerate(chunks(batches), uuid.uuid4().int % 2**62):
-        stored = _tokenised(chunk)
-        with new_file(address, f"{number}.arrow") as file:
-            with pa.ipc.new_file(file, stored.schema, options=options) as writer:
-                writer.write_batch(stored)
-        block = Block.of(stored) if sketched_orders else None
-        sketches = [_sketch(block.keys(order + 1)) for order in range(sketched_orders)]
+        block = Block.of(chunk)
+        block.write(address, number)
+        sketches = [_sketch(block.occurring(order + 1)) for order in range(sketched_orders)]
         yield pa.record_batch({"block": [number], "sketches": pa.array([sketches], _SKETCHES)})
 
 

@@ -24,7 +24,7 @@ from tillroll.llm.hash_tables import (
     KEYS_AT_ONCE,
     HashTable,
     cuts_of,
-    hash_order,
+    hash_sort,
     pack_counts,
     unpack_counts,
     unpack_keys,
@@ -69,10 +69,10 @@ class _Sums:
         """Each key once, in order, with its summed counts and any one of its senders."""
         fields = zip(*(vars(part).values() for part in parts))
         keys, counts, blocks, places = map(np.concatenate, fields)
-        order = hash_order(keys)
-        starts = run_starts(keys[order])
+        order, keys = hash_sort(keys)
+        starts = run_starts(keys)
         sums, first = np.add.reduceat(counts.take(order, 0), starts), order[starts]
-        return cls(keys[first], sums, blocks[first], places[first])
+        return cls(keys[starts], sums, blocks[first], places[first])
 
     @classmethod
     def of(cls, batches: Batches, width: int) -> "_Sums":
@@ -152,8 +152,8 @@ def _count_shards(
         keys = block.keys(order)
         shard = table.shard_of(keys)
         positions = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
-        positions = positions[hash_order(keys[positions])]
-        keys, repeats = cuts_of(keys[positions])
+        by_key, keys = hash_sort(keys[positions])
+        positions, (keys, repeats) = positions[by_key], cuts_of(keys)
         columns = islice(_contributions(block, order, source), table.width)
         sums = [np.diff(offsets_of(column[positions])[repeats]) for column in columns]
         numbers, offsets = table.by_shard(keys)
