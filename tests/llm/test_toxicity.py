@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import rows_of, table
 from tillroll.llm.character_model import EDGE, symbols_of
-from tillroll.llm.deobfuscation import best_arcs, restore
+from tillroll.llm.deobfuscation import restore
 from tillroll.llm.lattices import Lattice
 from tillroll.llm.noisy_or import FIRST_BACKGROUND, FIRST_CHANCE, PRIOR_TEXTS, RIVALRY
 from tillroll.llm.toxicity import (
@@ -22,6 +22,7 @@ from tillroll.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
+from tillroll.llm.viterbi import best_arcs
 from tillroll.sources.tables import read_table
 
 LABELS = "doc_id long, toxic int"

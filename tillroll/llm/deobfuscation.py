@@ -8,7 +8,6 @@ lexicon could be spelled across it. Every other gap is a word's edge in all path
 between such gaps are searched side by side, each distinct one once and whatever its length.
 """
 
-from array import array
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -16,60 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.batches import mask_of, offsets_of, ranges, run_starts
-from tillroll.llm.character_model import EDGE, CharacterModel, plain, symbols_of
-from tillroll.llm.lattices import LOOKALIKES, MOST_COPIES, SKELETON, WORD_BYTES, Lattice
+from tillroll.llm.batches import mask_of, offsets_of
+from tillroll.llm.character_model import CharacterModel, plain
+from tillroll.llm.lattices import LOOKALIKES, SKELETON, WORD_BYTES, Lattice
+from tillroll.llm.viterbi import best_arcs
 from tillroll.llm.words import Words, byte_kinds, code_points, from_code_points, splice
 
 _WORD_RUNS = byte_kinds(WORD_BYTES)
 
 
-def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The index of the least cost of each key, in the order of the keys."""
-    order = np.argsort(keys, kind="stable")
-    costs, starts = costs[order], run_starts(keys[order])
-    least = np.repeat(np.minimum.reduceat(costs, starts), np.diff(starts, append=len(keys)))
-    best = order[costs == least]
-    return best[run_starts(keys[best])]
-
-
-def best_arcs(lattice: Lattice, model: CharacterModel) -> np.ndarray:
-    """The arc of each mark on the cheapest path through its stretch."""
-    symbols, choices = symbols_of(lattice.letters), np.diff(lattice.first_arc)
-    is_last = np.zeros(len(choices), bool)
-    is_last[lattice.first_mark[1:] - 1] = True
-    mark = lattice.first_mark[:-1]
-    state, cost, path = np.zeros_like(mark), np.zeros(len(mark)), np.full(len(mark), -1)
-    # A path is a number, under which these hold its last arc and the path before that.
-    arcs, earlier, finished = array("q"), array("q"), array("q")
-    while len(mark):
-        arc = ranges(lattice.first_arc[mark], choices[mark])
-        parent = np.repeat(np.arange(len(mark)), choices[mark])
-        mark, state, path = mark[parent], state[parent], path[parent]
-        cost = cost[parent] + lattice.costs[arc]
-        for copy in range(MOST_COPIES):
-            some = np.flatnonzero(lattice.copies[arc] > copy)
-            step = state[some], symbols[arc[some]]
-            cost[some], state[some] = cost[some] + model.costs[step], model.following[step]
-        ended = is_last[mark]
-        cost[ended], state[ended] = cost[ended] + model.costs[state[ended], EDGE], 0
-
-        best = _cheapest(mark * len(model.costs) + state, cost)
-        numbers, ended = len(arcs) + np.arange(len(best)), ended[best]
-        for store, values in ((arcs, arc[best]), (earlier, path[best]), (finished, numbers[ended])):
-            store.frombytes(values.tobytes())
-        best = best[~ended]
-        mark, state, cost, path = mark[best] + 1, state[best], cost[best], numbers[~ended]
-
-    arcs, earlier, path = map(np.asarray, (arcs, earlier, finished))
-    is_chosen = np.zeros(len(symbols), bool)
-    while len(path):
-        is_chosen[arcs[path]] = True
-        path = earlier[path]
-        path = path[path >= 0]
-    return np.flatnonzero(is_chosen)
-
-
 def decode(stretches: pa.StringArray, model: CharacterModel) -> pa.StringArray:
     """The best reading of each stretch."""
     lattice = Lattice.of(stretches)
