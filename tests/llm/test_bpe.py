@@ -1,4 +1,5 @@
 import json
+import os
 import random
 from itertools import product
 from string import ascii_letters
@@ -108,12 +109,52 @@ def test_pieces_of_any_size_merge_as_whole_words_do(tmp_path, seed):
 
 
 def test_a_tokenizer_that_works_differently_is_refused(tmp_path):
-    description = json.loads(made_up_tokenizer(0).to_str()) | {"normalizer": {"type": "Lowercase"}}
+    description = json.loads(made_up_tokenizer(0).to_str())
+    description["pre_tokenizer"], description["model"]["dropout"] = {"type": "Whitespace"}, 0.1
     (tmp_path / "tokenizer.json").write_text(json.dumps(description))
-    with pytest.raises(ValueError, match="not supported: a normalizer"):
+    with pytest.raises(ValueError, match="not supported: a pre-tokenizer .* ByteLevel, dropout"):
         BytePairEncoding.load(str(tmp_path / "tokenizer.json"))
 
 
+@pytest.mark.parametrize("add_prefix_space", [True, False])
+@pytest.mark.parametrize("use_regex", [True, False])
+def test_a_tokenizer_with_steps_of_its_own(tmp_path, add_prefix_space, use_regex):
+    tokenizer, path = made_up_tokenizer(0), str(tmp_path / "tokenizer.json")
+    tokenizer.normalizer = tokenizers.normalizers.Lowercase()
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(
+        add_prefix_space=add_prefix_space, use_regex=use_regex
+    )
+    tokenizer.add_special_tokens(["end"])
+    tokenizer.save(path)
+    texts = ["", "ABab  bA", " a", "end", "END", "abendendBA", "", "É\n"]
+    ids = BytePairEncoding.load(path).encode(pa.array(texts), special_tokens=True)
+    assert ids.to_pylist() == library_ids(tokenizer, texts)
+
+
+@pytest.fixture(scope="module")
+def with_word_ends():
+    """Our encoding and the library's for a file that lower-cases and marks the ends of words."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return BytePairEncoding.load(path), tokenizers.Tokenizer.from_file(path)
+
+
+@settings(deadline=None, max_examples=200)
+@given(tricky_texts())
+def test_word_ends_are_encoded_as_in_the_library(with_word_ends, texts):
+    encoding, library = with_word_ends
+    ids = encoding.encode(pa.array(texts, pa.string()), special_tokens=True)
+    assert ids.to_pylist() == library_ids(library, texts)
+
+
+def test_word_ends_work_in_tasks_and_decode_as_blanks(spark, with_word_ends):
+    encoding, library = with_word_ends
+    rows = [(-5, "Hello,\n WORLD<|endoftext|>"), (-6, prose(0, 2000).replace(" ", ""))]
+    rows += odd_rows()
+    found = decode_ids(encode_texts(docs_of(spark, rows), encoding), encoding).collect()
+    assert [row.ids for row in found] == library_ids(library, [row.text or "" for row in found])
+    assert [row.decoded for row in found if row.doc_id == -5] == ["hello , world <|endoftext|>"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(90, 260) | st.integers(0, 50_300) | st.just(50_256)))
 def test_any_ids_decode_as_in_the_library(encoding, library, ids):

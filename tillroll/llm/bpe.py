@@ -7,44 +7,43 @@ are merged rule by rule. Neither direction shuffles, and the vocabulary travels
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillroll.functions.columns import as_column
 from tillroll.llm.batches import add_columns, lists, offsets_of, ranges, rows_at, spans_of_weight
-from tillroll.llm.byte_pairs import NONE, Merges, Trie
-from tillroll.llm.word_splitting import split_words
-from tillroll.llm.words import concatenated, raw_bytes
+from tillroll.llm.byte_pairs import NONE, WORD_END, Merges, Trie
+from tillroll.llm.word_splitting import OwnSplitting, bytes_of, cut_around, split_words
+from tillroll.llm.words import Words, concatenated, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _IDS_AT_ONCE = 1 << 20
-# The bytes that a tokenizer file writes as themselves. The others are numbered from U+0100 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), 0x100))
 
 
-def _bytes_of(entry: str) -> bytes:
-    return entry.translate(_HIDDEN).encode("latin-1")
+def _pre_tokenizers(description: dict) -> list[dict]:
+    whole = description["pre_tokenizer"] or {"type": None}
+    return whole.get("pretokenizers", [whole])
 
 
-def _require_plain_byte_level(description: dict) -> None:
+def _require_byte_level(description: dict) -> None:
     """Refuse the settings under which the library would give other ids."""
-    model, splitter = description["model"], description["pre_tokenizer"] or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    matching = ("single_word", "lstrip", "rstrip")
+    model, kinds = description["model"], [step["type"] for step in _pre_tokenizers(description)]
+    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    matching = ["single_word", "lstrip", "rstrip"]
+    if description["normalizer"]:
+        matching.append("normalized")
     unsupported = {
         "a model other than BPE": model["type"] != "BPE",
-        "a normalizer": description["normalizer"],
-        "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel",
-        "add_prefix_space": splitter.get("add_prefix_space"),
-        "splitting without use_regex": not splitter.get("use_regex", True),
+        "a pre-tokenizer that does not end in ByteLevel": kinds[-1:] != ["ByteLevel"],
         **{name: model.get(name) for name in options},
         **{name: any(token[name] for token in description["added_tokens"]) for name in matching},
     }
@@ -52,40 +51,70 @@ def _require_plain_byte_level(description: dict) -> None:
         raise ValueError(f"not supported: {', '.join(used)}")
 
 
+def _splitting(description: dict) -> Callable[[pa.StringArray], Words]:
+    *earlier, last = _pre_tokenizers(description)
+    is_published = not earlier and last.get("use_regex", True) and not last["add_prefix_space"]
+    if is_published and not description["normalizer"]:
+        return split_words
+    steps = {name: description[name] for name in ("normalizer", "pre_tokenizer")}
+    no_model = {"type": "BPE", "vocab": {}, "merges": []}
+    return OwnSplitting(Tokenizer.from_str(json.dumps(steps | {"model": no_model})))
+
+
+def _letters_of(entry: str, suffix: str) -> tuple[int, ...]:
+    """An entry's bytes, the last of them marked if the entry ends a word."""
+    stem = entry.removesuffix(suffix) or entry
+    *inner, last = bytes_of(stem)
+    return (*inner, last + WORD_END * (stem != entry))
+
+
+def _spelling_of(letters: tuple[int, ...]) -> bytes:
+    return bytes(letter % WORD_END for letter in letters) + b" " * (letters[-1] >= WORD_END)
+
+
 @dataclass(frozen=True)
 class BytePairEncoding:
-    """A vocabulary: the bytes of each id, the rules, and the ids of the special tokens."""
+    """A vocabulary: the bytes of each id, the rules, the special tokens, and what a word is."""
 
     spellings: pa.BinaryArray
     merges: Merges
     trie: Trie
     special_ids: Mapping[bytes, int]
+    split: Callable[[pa.StringArray], Words]
+    marks_word_ends: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> "BytePairEncoding":
-        """Read a `tokenizers` file, by default `DEFAULT_FILE` in the folder TOKENIZER_DIR."""
+        """Read a `tokenizers` file, by default `DEFAULT_FILE` in the folder TOKENIZER_DIR.
+
+        It may have a normalizer and a pattern of its own, which take several times the time and
+        memory, and an end-of-word suffix, which decodes as a blank.
+        """
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as file:
             description = json.load(file)
-        _require_plain_byte_level(description)
-        entries = description["model"]["vocab"]
+        _require_byte_level(description)
+        model = description["model"]
+        entries, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         special = {token["id"]: token["content"].encode() for token in description["added_tokens"]}
-        ordinary = {n: _bytes_of(entry) for entry, n in entries.items() if n not in special}
-        spelled = ordinary | special
+        ids = {_letters_of(entry, suffix): n for entry, n in entries.items() if n not in special}
+        spelled = {n: _spelling_of(letters) for letters, n in ids.items()} | special
         spellings = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.binary())
 
-        ids = {spelling: n for n, spelling in ordinary.items()}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in description["model"]["merges"])
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         rules = [(entries[left], entries[right], entries[left + right]) for left, right in pairs]
+        alphabet = range(2 * WORD_END if suffix else WORD_END)
         merges = Merges.of(
-            np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
+            np.array([ids[(letter,)] for letter in alphabet], np.int32),
             np.array(rules, np.int32).reshape(-1, 3),
             len(spellings),
         )
         # An entry that is not its own encoding is in no encoding, and must not be proposed.
-        data, offsets = raw_bytes(spellings)
-        own = merges.apply(data, offsets)
-        trie = Trie.of({spelling: n for spelling, n in ids.items() if own[offsets[n]] == n})
-        return cls(spellings, merges, trie, {spelling: n for n, spelling in special.items()})
+        offsets = offsets_of(list(map(len, ids)))
+        encoded = merges.apply(np.fromiter(chain.from_iterable(ids), np.uint16), offsets)
+        starts_with = dict(zip(ids, encoded[offsets[:-1]].tolist()))
+        trie = Trie.of({letters: n for letters, n in ids.items() if starts_with[letters] == n})
+        special_ids = {spelling: n for n, spelling in special.items()}
+        return cls(spellings, merges, trie, special_ids, _splitting(description), bool(suffix))
 
     def speculate(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The proposed encoding of some words, in place, and the words for which it is wrong."""
@@ -96,25 +125,28 @@ class BytePairEncoding:
         holds = self.merges.compatible(tokens[seams], tokens[seams + 1])
         return placed, np.flatnonzero(np.bincount(word[seams[~holds]]))
 
-    def _encode_words(self, words: pa.StringArray, reserved: Mapping[bytes, int]) -> pa.ListArray:
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         data, offsets = raw_bytes(words)
+        if self.marks_word_ends:
+            data = data.astype(np.uint16)
+            data[offsets[1:] - 1] += WORD_END
         placed, failed = self.speculate(data, offsets)
         lengths = np.diff(offsets)[failed]
         redone = ranges(offsets[failed], lengths)
         placed[redone] = self.merges.apply_in_pieces(data[redone], offsets_of(lengths))
-        found = pc.index_in(pa.array(list(reserved), pa.string()), words).to_pylist()
-        for word, token in zip(found, reserved.values()):
-            if word is not None:
-                placed[offsets[word] : offsets[word + 1]] = NONE
-                placed[offsets[word]] = token
         starts = np.flatnonzero(placed != NONE)
         return lists(placed[starts], np.searchsorted(starts, offsets))
 
     def encode(self, texts: pa.StringArray, special_tokens: bool = False) -> pa.ListArray:
         """The ids of each text. Only with `special_tokens` do their spellings stand for them."""
         reserved = self.special_ids if special_tokens else {}
-        words = split_words(texts, reserved)
-        return words.map_distinct(lambda distinct: self._encode_words(distinct, reserved))
+        parts, first = cut_around(texts, reserved)
+        ids = self.split(parts).map_distinct(self._encode_words)
+        if len(parts) > len(texts):
+            which = pc.index_in(parts, pa.array(list(reserved), pa.string()))
+            special = pa.array([[token] for token in reserved.values()], ids.type)
+            ids = pc.coalesce(special.take(which), ids)
+        return lists(ids.values, ids.offsets.to_numpy()[first])
 
     def decode(self, encoded: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Unknown ids are skipped, and broken UTF-8 is U+FFFD."""

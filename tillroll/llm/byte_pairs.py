@@ -5,10 +5,11 @@ the encoding of its bytes exactly if all its neighbours are compatible (Berglund
 "Formalizing BPE tokenization", 2023). So any guess can be verified pair by pair.
 
 Words come as their bytes and offsets. An encoding is returned in place: for each byte, the token
-that starts there, or `NONE`.
+that starts there, or `NONE`. Where a vocabulary marks the ends of words, a word's last byte has
+`WORD_END` added to it, and so is a letter of its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,25 +18,27 @@ import pandas as pd
 from tillroll.llm.batches import offsets_of, ranges, rows_at, run_starts
 
 NONE = -1
+WORD_END = 256
+_LETTERS = 2 * WORD_END
 _NEVER = np.iinfo(np.int32).max
 _PIECE_BYTES = 48
 
 
 @dataclass(frozen=True)
 class Trie:
-    """Spellings of tokens. Edge `n`, known as `256 * node + byte`, leads to node `n + 1`."""
+    """Spellings of tokens. Edge `n`, known as `_LETTERS * node + byte`, leads to node `n + 1`."""
 
     edges: pd.Index
     tokens: np.ndarray
 
     @classmethod
-    def of(cls, ids: Mapping[bytes, int]) -> "Trie":
+    def of(cls, ids: Mapping[Sequence[int], int]) -> "Trie":
         """The trie of a vocabulary that has every single byte."""
         nodes, ends = {}, []
         for spelling in ids:
             node = 0
             for byte in spelling:
-                node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
+                node = nodes.setdefault(_LETTERS * node + byte, len(nodes) + 1)
             ends.append(node)
         tokens = np.full(len(nodes) + 1, NONE, np.int32)
         tokens[ends] = list(ids.values())
@@ -47,7 +50,7 @@ class Trie:
         start = reached = np.arange(len(data))
         node = np.zeros(len(data), np.int64)
         while len(start):
-            node = self.edges.get_indexer(256 * node + data[reached]) + 1
+            node = self.edges.get_indexer(_LETTERS * node + data[reached]) + 1
             reached = reached + 1
             found = np.flatnonzero(self.tokens[node] != NONE)
             token[start[found]], end[start[found]] = self.tokens[node[found]], reached[found]

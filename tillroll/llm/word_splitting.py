@@ -4,24 +4,34 @@ The cuts are those of the published pattern
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
-but come from comparing neighbouring characters, so nothing backtracks and no run is too long.
+but come from comparing neighbouring characters, so nothing backtracks and no run is too long. A
+tokenizer with a normalizer or another pattern has its words cut by its own steps instead.
 """
 
 import re
 from collections.abc import Collection
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Regex, normalizers
+from tokenizers import Regex, Tokenizer, normalizers
 
-from tillroll.llm.batches import ranges
+from tillroll.llm.batches import offsets_of
 from tillroll.llm.words import Words, code_points, raw_bytes, strings
 
 # What the pattern keeps together with an apostrophe before it.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The pattern's classes of characters, each under one of its members.
 _CLASSES = {"!": r"[^\s\p{L}\p{N}]", "a": r"\p{L}", "0": r"\p{N}", " ": r"\s"}
+# The bytes that a byte-level tokenizer writes as themselves. The others are numbered from U+0100.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), 0x100))
+
+
+def bytes_of(written: str) -> bytes:
+    """The bytes that a byte-level tokenizer means by a string, one for each character."""
+    return written.translate(_HIDDEN).encode("latin-1")
 
 
 def _classes_of(points: np.ndarray) -> np.ndarray:
@@ -70,17 +80,39 @@ def _occurrences(data: np.ndarray, offsets: np.ndarray, spellings: Collection[by
     return np.array(spans, np.int64).reshape(-1, 2).T
 
 
-def split_words(texts: pa.StringArray, reserved: Collection[bytes] = ()) -> Words:
-    """Words that together make up the texts.
+def cut_around(
+    texts: pa.StringArray, spellings: Collection[bytes]
+) -> tuple[pa.StringArray, np.ndarray]:
+    """The occurrences of the spellings and what lies between them, and each text's first part."""
+    data, offsets = raw_bytes(texts)
+    starts, ends = _occurrences(data, offsets, spellings)
+    parts = strings(data, np.sort(np.concatenate([offsets, starts, ends])))
+    return parts, np.arange(len(offsets)) + 2 * np.searchsorted(starts, offsets)
+
 
-    Each occurrence of a `reserved` spelling is one word, and the text on either side of it is cut
-    as if it stood alone.
-    """
+def split_words(texts: pa.StringArray) -> Words:
+    """The words of the published pattern, which together make up the texts."""
     data, offsets = raw_bytes(texts)
-    starts, ends = _occurrences(data, offsets, reserved)
-    stretches = strings(data, np.sort(np.concatenate([offsets, starts, ends])))
     opens = (data & 0xC0) != 0x80
-    opens[opens.copy()] = _opens_word(stretches)
-    opens[ranges(starts + 1, ends - starts - 1)] = False
+    opens[opens.copy()] = _opens_word(texts)
     cuts = np.append(np.flatnonzero(opens), len(data))
     return Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
+
+
+@dataclass(frozen=True)
+class OwnSplitting:
+    """`split_words` by a tokenizer's normalizer and byte-level pre-tokenizer, text by text."""
+
+    steps: Tokenizer
+
+    def __call__(self, texts: pa.StringArray) -> Words:
+        normalizer, splitter = self.steps.normalizer, self.steps.pre_tokenizer
+        words, first = [], [0]
+        for text in texts.to_pylist():
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            if normal:
+                words.extend(word for word, _ in splitter.pre_tokenize_str(normal))
+            first.append(len(words))
+        cuts = offsets_of(np.fromiter(map(len, words), np.int64))
+        data = np.frombuffer(bytes_of("".join(words)), np.uint8)
+        return Words(data, cuts[:-1], cuts[1:], np.array(first))
