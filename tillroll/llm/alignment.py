@@ -6,6 +6,7 @@ that covers each start, and both directions together give all overlaps. Overlapp
 together are a link, and each link closes a group of tokens that spell the same on both sides.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -20,10 +21,18 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import Batches, add_columns, flattened, lists, offsets_of, spans_of_weight
 from tillroll.llm.words import concatenated, raw_bytes
 
-_ALIGNMENT = """a_ids array<int>, b_ids array<int>, a_overlaps array<int>, b_overlaps array<int>,
-    a_group_ends array<int>, b_group_ends array<int>, links array<long>, groups string"""
+_ALIGNMENT = {
+    "a_ids": "array<int>",
+    "b_ids": "array<int>",
+    "a_overlaps": "array<int>",
+    "b_overlaps": "array<int>",
+    "a_group_ends": "array<int>",
+    "b_group_ends": "array<int>",
+    "links": "array<long>",
+    "groups": "string",
+}
 # An alignment is nearly twenty times as large as its text, so chunks are smaller than usual.
-_CHUNK_BYTES = 3 << 19
+_CHUNK_BYTES = 1 << 20
 _TOKENS_AT_ONCE = 1 << 17
 _LINKS_AT_ONCE = 1 << 21
 
@@ -107,24 +116,30 @@ def _notation(
     return pc.ascii_rtrim(spelled.view(pa.string()), ";")
 
 
-def _align(a: _Tokens, b: _Tokens, labels: pa.StringArray) -> list[pa.Array]:
+def _align(a: _Tokens, b: _Tokens, labels: pa.StringArray) -> dict[str, pa.Array]:
     in_a, in_b = _overlaps(a, b)
     is_link = a.ends[in_a] == b.ends[in_b]
     a_last, b_last = in_a[is_link], in_b[is_link]
     links = a.ids[a_last].astype(np.int64) << 32 | b.ids[b_last]
-    return [
-        lists(a.ids, a.first),
-        lists(b.ids, b.first),
-        a.per_text(in_a),
-        b.per_text(in_b),
-        a.per_text(a_last, 1),
-        b.per_text(b_last, 1),
-        lists(links, np.searchsorted(a_last, a.first)),
-        _notation(a, b, a_last, b_last, labels),
-    ]
-
-
-def _align_texts(texts: pa.StringArray, a: Side, b: Side, labels: pa.StringArray) -> list[pa.Array]:
+    return {
+        "a_ids": lists(a.ids, a.first),
+        "b_ids": lists(b.ids, b.first),
+        "a_overlaps": a.per_text(in_a),
+        "b_overlaps": b.per_text(in_b),
+        "a_group_ends": a.per_text(a_last, 1),
+        "b_group_ends": b.per_text(b_last, 1),
+        "links": lists(links, np.searchsorted(a_last, a.first)),
+        "groups": _notation(a, b, a_last, b_last, labels),
+    }
+
+
+def _align_texts(
+    texts: pa.StringArray,
+    a: Side,
+    b: Side,
+    labels: pa.StringArray,
+    columns: Sequence[str] = tuple(_ALIGNMENT),
+) -> list[pa.Array]:
     expected = pc.binary_join_element_wise(a.prefix or b.prefix, texts, "").cast(pa.binary())
     (a_ids, a_bytes), (b_ids, b_bytes) = a.encode(texts), b.encode(texts)
     faithful = pc.and_(pc.equal(a_bytes, expected), pc.equal(b_bytes, expected))
@@ -135,10 +150,16 @@ def _align_texts(texts: pa.StringArray, a: Side, b: Side, labels: pa.StringArray
         _align(_Tokens.of(a_ids[some], a_widths), _Tokens.of(b_ids[some], b_widths), labels)
         for some in spans_of_weight(pc.list_value_length(a_ids).to_numpy(), _TOKENS_AT_ONCE)
     ]
-    return [pa.concat_arrays(column) for column in zip(*parts)]
+    return [pa.concat_arrays([part[name] for part in parts]) for name in columns]
 
 
-def align_tokens(docs: DataFrame, a: Side, b: Side, text_column: str = "text") -> DataFrame:
+def align_tokens(
+    docs: DataFrame,
+    a: Side,
+    b: Side,
+    text_column: str = "text",
+    columns: Sequence[str] = tuple(_ALIGNMENT),
+) -> DataFrame:
     """Add both encodings of each whole text, and how they correspond. Nothing is shuffled.
 
     - `a_ids`, `b_ids`: the tokens. The spellings of special tokens are plain text.
@@ -147,13 +168,16 @@ def align_tokens(docs: DataFrame, a: Side, b: Side, text_column: str = "text") -
     - `links`: the ids of each group's two last tokens, as `a_id * 2^32 + b_id`.
     - `groups`: the groups' ids as text, such as `1,2|7;3|8,9`.
 
+    Spark cannot prune what a Python worker returns, so name the `columns` that are needed.
+
     All are empty for a null or empty text, and for one that either side does not spell back as the
     prefix and the text. Every row is kept, repeated ones too, and an empty table stays empty. Input
     columns with these names are replaced. A long text takes some sixty times its size of memory.
     """
     size = max(len(side.encoding.spellings) for side in (a, b))
-    align = partial(_align_texts, a=a, b=b, labels=_labels(size))
-    return add_columns(docs, text_column, lambda: align, _ALIGNMENT, chunk_bytes=_CHUNK_BYTES)
+    align = partial(_align_texts, a=a, b=b, labels=_labels(size), columns=columns)
+    schema = ", ".join(f"{name} {_ALIGNMENT[name]}" for name in columns)
+    return add_columns(docs, text_column, lambda: align, schema, chunk_bytes=_CHUNK_BYTES)
 
 
 def _bounded(links: pa.ListArray) -> list[pa.ListArray]:

@@ -125,7 +125,8 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
     sides = Side(BytePairEncoding.load(), prefix=" "), Side(SentencePieces.load())
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_ends", "n_links": "links"}
-    digested = align_tokens(_texts(spark, data_dir), *sides).select(
+    needed = [*sizes.values(), "groups"]
+    digested = align_tokens(_texts(spark, data_dir), *sides, columns=needed).select(
         "doc_id",
         *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
         F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
