@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from types import ModuleType
 from unittest import mock
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tests.odd_tables import ORDER_SCHEMA
+from tillroll.operators.joins import lookup
 from tillroll.sources.filesystem import Folder
 from tillroll.sources.store import Store
 
@@ -102,6 +104,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def joined_rows(module: ModuleType) -> Iterator[list[int]]:
+    """How many rows a module hands to each `lookup` inside a block; a large join shuffles them."""
+    counts = []
+
+    def counting(rows: DataFrame, *arguments: object) -> DataFrame:
+        counts.append(rows.count())
+        return lookup(rows, *arguments)
+
+    with mock.patch.object(module, "lookup", counting):
+        yield counts
+
+
 def data_files(store: Store, name: str) -> set[str]:
     """The files that currently make up a table of the store."""
     snapshot = store.snapshot()

@@ -2,7 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import data_files, rows_of, table
+from tests.support import data_files, joined_rows, rows_of, table
+from tillroll.operators.joins import screen
+from tillroll.sources import store as store_module
 from tillroll.sources.scratch import Scratch, materialise, new_work_folder
 from tillroll.sources.store import Store, Table
 
@@ -51,6 +53,28 @@ def test_an_upsert_rewrites_only_the_named_partitions(spark, store):
     }
 
 
+def test_upserts_join_only_the_changed_rows_and_leave_few_files(spark, store):
+    with store.transaction() as tables:
+        tables.append(WEEKS, weeks(spark, *(("01", str(n), 0) for n in range(500))))
+    with joined_rows(store_module) as joined, store.transaction() as tables:
+        for n in range(6):
+            row = weeks(spark, ("01", str(n), 1))
+            tables.upsert(WEEKS, row, row.select("key"), {"01"})
+
+    assert joined == [1] * 6
+    assert rows_of(store.read(WEEKS)) == sorted(("01", str(n), int(n < 6)) for n in range(500))
+    assert len(data_files(store, "weeks")) <= 5
+
+
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+def test_a_screen_loses_no_row_and_no_match(spark, key_type):
+    rows = table(spark, [(n,) for n in (None, 1, *range(100))], "key int")
+    keys = table(spark, [(None,), (1,), (1,), (500,)], f"key {key_type}")
+    suspects, others = screen(rows, keys, ["key"])
+    assert rows_of(suspects.union(others)) == rows_of(rows)
+    assert not {(None,), (1,)} & set(rows_of(others))
+
+
 def test_an_emptied_table_keeps_its_columns_and_refuses_others(spark, store):
     with store.transaction() as tables:
         tables.append(WEEKS, weeks(spark))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import tillroll
 from tests.support import orders_of, plan_of, rows_of, table
 from tillroll.jobs.csv_summary import SUMMARY
+from tillroll.plans import summary as summary_module
 from tillroll.plans.queries import summary_preview
 from tillroll.sources import tables
 
@@ -117,6 +118,21 @@ def test_the_plan_prunes_columns_and_holds_no_group_in_memory(spark, sample_dir)
         assert absent not in plan
 
 
+def test_the_gathered_summary_has_the_same_rows_from_one_shuffle(spark, odd_dir, monkeypatch):
+    orders = tables.order_history(spark, odd_dir)
+    expected = tillroll.summarise(orders)
+    gathered = summary_module.summarise_gathered(orders, buckets=3)
+    assert plan_of(gathered).count("Exchange") == 1
+    assert gathered.dtypes == expected.dtypes
+    assert rows_of(gathered) == rows_of(expected)
+
+    monkeypatch.setattr(summary_module, "SHARE_ROWS", 50)
+    monkeypatch.setattr(summary_module, "MAX_SHARE_ROWS", 5)
+    crowded = summary_module.summarise_gathered(orders, buckets=3)
+    assert "Union" in plan_of(crowded)
+    assert rows_of(crowded) == rows_of(expected)
+
+
 def test_the_preview_prints_its_rows_in_order(spark, odd_dir, capsys):
     page = [(row.customer_id, row.dt) for row in summary_preview(spark, odd_dir).collect()]
     lines = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]

@@ -14,9 +14,9 @@ from pyspark.sql.types import StringType
 
 from tillroll.functions.columns import as_column
 from tillroll.functions.dates import is_malformed_day
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, screen
 from tillroll.operators.periods import add_period_start, business_day, fail_on_malformed_days
-from tillroll.plans.summary import KEYS, summarise
+from tillroll.plans.summary import KEYS, summarise, summarise_gathered
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources.orders import type_orders
 from tillroll.sources.store import BUCKETS, Cell, Snapshot, Store, Table, Transaction
@@ -49,6 +49,11 @@ def as_stored(tables: Snapshot, orders: DataFrame) -> DataFrame:
     return rows.select(*map(as_column, schema.names))
 
 
+def _store_summary(tables: Transaction) -> None:
+    summary = summarise_gathered(tables.read(ORDERS), tables.properties.get(BUCKETS, 1))
+    tables.replace(SUMMARY, summary, gathered=True)
+
+
 def create_store(
     store: Store, orders: DataFrame, *, with_summary: bool = True, buckets: int | None = None
 ) -> None:
@@ -62,7 +67,7 @@ def create_store(
             tables.properties[BUCKETS] = buckets or max(1, ceil(orders.count() / ORDERS_PER_BUCKET))
             tables.append(ORDERS, as_stored(tables, orders))
             if with_summary:
-                tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
+                _store_summary(tables)
 
 
 def index_entries(orders: DataFrame) -> DataFrame:
@@ -83,9 +88,10 @@ def touched_cells(tables: Transaction, orders: DataFrame) -> tuple[DataFrame, se
 
 def refresh_summary(tables: Transaction, touched: DataFrame, cells: set[Cell]) -> None:
     """Recompute the touched customer-weeks, and remove those that have no orders left."""
-    orders = lookup(tables.read(ORDERS, cells), touched, KEYS, "left_semi")
+    orders, _ = screen(tables.read(ORDERS, cells), touched, KEYS)
     stale = touched.withColumnRenamed("period_start", "dt")
-    tables.upsert(SUMMARY, summarise(orders), stale, tables.cells(SUMMARY, stale))
+    fresh = lookup(summarise_gathered(orders), stale, stale.columns, "left_semi")
+    tables.upsert(SUMMARY, fresh, stale, tables.cells(SUMMARY, stale))
 
 
 def add_orders(tables: Transaction, orders: DataFrame) -> None:
@@ -96,7 +102,7 @@ def add_orders(tables: Transaction, orders: DataFrame) -> None:
     if tables.has(SUMMARY):
         refresh_summary(tables, *touched_cells(tables, tables.read_written(ORDERS)))
     else:
-        tables.replace(SUMMARY, summarise(tables.read(ORDERS)))
+        _store_summary(tables)
 
 
 def read_summary(store: Store) -> DataFrame:

@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import as_column
+
+# The filter of `screen` has at most 2**20 words of 64 bits, and a key sets four bits in one word.
+_WORD_BITS = 20
+_BITS_PER_KEY = 4
+
 
 def join_metrics(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Put tables with one row per key side by side, keeping the keys that all of them have.
@@ -31,3 +37,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     others = [name for name in table.columns if name not in keys]
     keyed = table.select(F.struct(*keys).alias("_lookup_key"), *others)
     return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those that may match `table` and those that cannot.
+
+    Only the first part needs a `lookup`, and rows with equal keys are in the same part. The test
+    is a Bloom filter, whose broadcast is bounded however large the table is. By estimate it lets
+    one in a hundred other rows through at five million keys, and more beyond.
+    """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(*map(as_column, keys))
+    word = F.shiftrightunsigned(hashed, 64 - _WORD_BITS)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places),
+    )
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(part).drop("_word", "_bits") for part in (may_match, ~may_match))

@@ -1,8 +1,9 @@
 """The customer summary: spend, statuses, discounts, addresses, channel and fees per period."""
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -15,6 +16,7 @@ from tillroll.functions.measures import (
     last_value,
     net_flag,
     or_zero,
+    row_count,
 )
 from tillroll.functions.numerals import order_number
 from tillroll.operators.aggregate import averages, sums
@@ -35,6 +37,10 @@ from tillroll.sources.scratch import materialise
 KEYS = ("customer_id", "period_start")
 PAGE_ROWS = 20
 
+# The orders that a share of a week is meant to hold, and the most that one task summarises alone.
+SHARE_ROWS = 100_000
+MAX_SHARE_ROWS = 500_000
+
 # The columns that the summary averages and totals over all statuses.
 AVERAGED_COLUMNS = (
     "order_size",
@@ -129,6 +135,24 @@ def fee_count(fee: str) -> Column:
     return count_positive(f"order_{fee}").alias(f"order_count_w_{fee}")
 
 
+def _leading_measures(rows: DataFrame, status_labels: Mapping[str, str]) -> list[Column]:
+    return [
+        *overall_measures(),
+        *status_averages(status_labels),
+        *status_item_totals(status_labels),
+        discount_flag(),
+        last_address(rows),
+    ]
+
+
+def _fee_counts() -> list[Column]:
+    return [fee_count("delivery_fee"), fee_count("packaging_fee")]
+
+
+def _modes(payment_column: str = "order_source") -> dict[str, str]:
+    return {"address_id": "top_address", payment_column: "payment_source_top"}
+
+
 def summarise(
     orders: DataFrame,
     period: Period = week_start,
@@ -152,16 +176,9 @@ def summarise(
     a narrow count by value, so that no task has to hold a hot customer's addresses.
     """
     rows = orders_by_period(with_all_numbers(orders), period, date_column)
-    leading = [
-        *overall_measures(),
-        *status_averages(status_labels),
-        *status_item_totals(status_labels),
-        discount_flag(),
-        last_address(rows),
-    ]
-    trailing = [fee_count("delivery_fee"), fee_count("packaging_fee"), *extra_measures]
-    measures = rows.groupBy(*KEYS).agg(*leading, *trailing)
-    modes = {"address_id": "top_address", payment_column: "payment_source_top"}
+    leading = _leading_measures(rows, status_labels)
+    measures = rows.groupBy(*KEYS).agg(*leading, *_fee_counts(), *extra_measures)
+    modes = _modes(payment_column)
 
     names = measures.columns[len(KEYS) :]
     return join_metrics([measures, most_frequent(rows, KEYS, modes)], KEYS).select(
@@ -173,6 +190,50 @@ def summarise(
     )
 
 
+def _summarise_shares(rows: DataFrame, tasks: int) -> DataFrame:
+    """Every step groups by `_share` first, so all of them run where the one shuffle puts a row."""
+    keys = ["_share", *KEYS]
+    counts = {
+        f"_{column}_rows": row_count().over(Window.partitionBy(*keys, column))
+        for column in _modes()
+    }
+    modes = [last_value(c, f"_{c}_rows").alias(result) for c, result in _modes().items()]
+    counted = rows.repartition(tasks, "_share").withColumns(counts)
+    measures = counted.groupBy(*keys).agg(
+        *_leading_measures(rows, STATUS_LABELS), *modes, *_fee_counts()
+    )
+    return measures.select(
+        "customer_id", format_day("period_start").alias("dt"), *measures.columns[len(keys) :]
+    )
+
+
+def summarise_gathered(orders: DataFrame, buckets: int = 1) -> DataFrame:
+    """The weekly rows of `summarise` from one shuffle, lying together as a store divides them.
+
+    The orders are counted at once, and each week is cut by a hash of the customer into shares that
+    a task can hold. A share lies within one of the week's `buckets`, so a store can write the
+    result as `gathered`. A share that a hot customer makes too large is left to `summarise`.
+    """
+    rows = orders_by_period(with_all_numbers(orders))
+    weeks = [week["count"] for week in rows.groupBy("period_start").count().collect()]
+    largest = max(weeks, default=1)
+    shares = buckets * ceil(largest / (buckets * SHARE_ROWS))
+    first_share = F.unix_date("period_start").cast("bigint") * shares
+    rows = rows.withColumn("_share", first_share + F.pmod(F.xxhash64("customer_id"), F.lit(shares)))
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(sum(weeks) / SHARE_ROWS), min(cores, len(weeks) * shares), 1)
+
+    crowded = []
+    if largest > MAX_SHARE_ROWS:
+        sizes = rows.groupBy("_share").count()
+        crowded = [size["_share"] for size in sizes.where(f"count > {MAX_SHARE_ROWS}").collect()]
+    if not crowded:
+        return _summarise_shares(rows, tasks)
+    is_crowded = F.col("_share").isin(crowded)
+    spread = summarise(rows.where(is_crowded)).hint("rebalance", "dt")
+    return _summarise_shares(rows.where(~is_crowded), tasks).unionByName(spread)
+
+
 def first_page(summary: DataFrame, rows: int = PAGE_ROWS) -> DataFrame:
     """The summary's first rows by customer and period, which are the same on every run."""
     return summary.orderBy("customer_id", "dt").limit(rows)

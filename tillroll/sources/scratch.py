@@ -45,14 +45,20 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/tillroll-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        frame.write.parquet(path)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(name, before)
+
+
+def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
+    with session_setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

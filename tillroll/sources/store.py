@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import quoted
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, screen
 from tillroll.sources.filesystem import Folder
-from tillroll.sources.scratch import Scratch, new_work_folder
+from tillroll.sources.scratch import Scratch, new_work_folder, session_setting
 
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,6 +37,12 @@ _BUCKET = "bucket_number"
 # The property that says into how many buckets new tables cut each partition.
 BUCKETS = "buckets"
 
+# A task that may keep a file open for each of its cells need not sort its rows, and so spills none.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 32
+# Each upsert adds a file to a cell. Beyond this average, it gathers the cells' rows anew.
+_MAX_FILES_PER_CELL = 4
+
 # One bucket of a partition, as the partition's value and the bucket's number.
 Cell = tuple[str | None, int]
 Partitions = Collection[str | None | Cell]
@@ -116,14 +122,16 @@ class Snapshot:
             raise LookupError(f"{self._folder.path} has no table {table.name}")
         return StructType.fromJson(self._tables[table.name]["schema"])
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._tables[table.name]["folders"] if self.has(table) else []
+    def _folders(self, table: Table, partitions: Partitions | None = None) -> list[str]:
+        folders = self._tables[table.name]["folders"] if self.has(table) else []
+        return [folder for folder in folders if partitions is None or _is_among(folder, partitions)]
 
     def partitions(self, table: Table) -> set[str | None]:
         """The partitions that hold rows."""
         return {_cell_of(folder)[0] for folder in self._folders(table)}
 
-    def _bucket(self, table: Table) -> Column:
+    def bucket(self, table: Table) -> Column:
+        """The number of the bucket in which a written table keeps a row."""
         entry = self._tables[table.name]
         if entry.get(BUCKETS, 1) == 1:
             return F.lit(0)
@@ -134,14 +142,11 @@ class Snapshot:
         if not self.has(table):
             return set()
         partition = F.col(table.partition_column) if table.partition_column else F.lit(None)
-        return set(map(tuple, rows.select(partition, self._bucket(table)).distinct().collect()))
+        return set(map(tuple, rows.select(partition, self.bucket(table)).distinct().collect()))
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The whole table, or some partitions or cells without even listing the others."""
-        folders = self._folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _is_among(folder, partitions)]
-        return self._read_folders(table, folders)
+        return self._read_folders(table, self._folders(table, partitions))
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         schema = self.schema(table)
@@ -165,8 +170,30 @@ class Transaction(Snapshot):
         written = [folder for folder in self._folders(table) if folder in self._new_folders]
         return self._read_folders(table, written)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be. Later rows must have the same columns."""
+    def _levels(self, table: Table) -> dict[str, Column]:
+        """The levels of a written table's folders, each with its value for a row."""
+        column = table.partition_column
+        levels = {column: F.col(column)} if column else {}
+        if self._tables[table.name].get(BUCKETS, 1) > 1:
+            levels[_BUCKET] = self.bucket(table)
+        return levels
+
+    def _gather(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives small cells one file each and splits large ones over tasks.
+
+        Rows in the order of the bucket column compress better, in files and in later shuffles.
+        """
+        levels = self._levels(table)
+        if not levels:
+            return rows
+        order = [*levels, quoted(table.bucket_column)] if table.bucket_column else levels
+        return rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*order)
+
+    def append(self, table: Table, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Add rows, creating the table if need be. Later rows must have the same columns.
+
+        Rows are `gathered` if each task holds those of only a few cells, which spares a shuffle.
+        """
         schema = rows.schema.toNullable()
         definition = {"schema": schema.jsonValue(), "partition_column": table.partition_column}
         if table.bucket_column:
@@ -180,17 +207,23 @@ class Transaction(Snapshot):
 
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{table.name}/{write}"
-        levels = [table.partition_column] if table.partition_column else []
-        if entry.get(BUCKETS, 1) > 1:
-            rows, levels = rows.withColumn(_BUCKET, self._bucket(table)), [*levels, _BUCKET]
-        # Rebalancing gives small cells one file each and splits large ones over tasks.
-        balanced = rows.hint("rebalance", *levels) if levels else rows
-        balanced.write.partitionBy(*levels).parquet(target)
+        levels = self._levels(table)
+        placed = rows.withColumns(levels) if gathered else self._gather(table, rows)
+        open_files = _MAX_OPEN_FILES if gathered else 0
+        with session_setting(rows.sparkSession, _OPEN_FILES, str(open_files)):
+            placed.write.partitionBy(*levels).parquet(target, compression="zstd")
         folders = _leaves(self._folder, table.name, write, len(levels))
         entry["folders"].extend(folders)
         self._new_folders.update(folders)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        *,
+        gathered: bool = False,
+    ) -> None:
         """Empty the given partitions, or drop the whole table, and then add `rows`."""
         if partitions is None:
             self._tables.pop(table.name, None)
@@ -198,7 +231,7 @@ class Transaction(Snapshot):
             self._tables[table.name]["folders"] = [
                 folder for folder in self._folders(table) if not _is_among(folder, partitions)
             ]
-        self.append(table, rows)
+        self.append(table, rows, gathered=gathered)
 
     def upsert(
         self, table: Table, rows: DataFrame, keys: DataFrame, partitions: Partitions | None = None
@@ -206,11 +239,23 @@ class Transaction(Snapshot):
         """Remove the stored rows that match a row of `keys` in all its columns, then add `rows`.
 
         Only `partitions` are searched and rewritten; the files of all others stay as they are.
+        Rows that `screen` rules out are copied from file to file, without a shuffle.
         """
-        if self.has(table):
-            kept = lookup(self.read(table, partitions), keys, keys.columns, "left_anti")
-            rows = kept.unionByName(rows)
-        self.replace(table, rows, partitions)
+        if not self.has(table):
+            self.replace(table, rows, partitions)
+            return
+        stored = self.read(table, partitions)
+        suspects, untouched = screen(stored, keys, keys.columns)
+        changed = lookup(suspects, keys, keys.columns, "left_anti").unionByName(rows)
+        folders = self._folders(table, partitions)
+        is_tidy = len(stored.inputFiles()) <= _MAX_FILES_PER_CELL * len(set(map(_cell_of, folders)))
+        if partitions is not None and is_tidy:
+            rewritten = untouched.unionByName(self._gather(table, changed).drop(_BUCKET))
+            self.replace(table, rewritten, partitions, gathered=True)
+        else:
+            rewritten = untouched.unionByName(changed)
+            packed = rewritten if is_tidy or self._levels(table) else rewritten.hint("rebalance")
+            self.replace(table, packed, partitions)
 
     def compact(self, table: Table, max_writes: int = 16) -> None:
         """Rewrite the cells that appends have spread over more than `max_writes` folders."""
