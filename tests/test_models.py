@@ -7,12 +7,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import orders_of, rows_of, table
 from tillroll.models import churn, demand, returns, segments, spend, targeting, uplift
-from tillroll.models.fitting import read_report
+from tillroll.models.fitting import fit_glm, read_report
 from tillroll.models.queries import CAMPAIGN_CUTOFF, CAMPAIGN_START, CUSTOMER_CUTOFF, DEMAND_CUTOFF
 from tillroll.sources import tables
 
@@ -136,6 +137,17 @@ def test_orders_from_the_cutoff_on_change_no_prediction(odd_history, tmp_path, f
     assert predict(past, "past") == pytest.approx(with_future)
 
 
+def test_a_fit_takes_more_tasks_than_cores_for_many_wide_examples(spark, monkeypatch):
+    def task_rows(_, examples):
+        return [row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", task_rows)
+    features = array_to_vector(F.array_repeat(F.col("id").cast("double"), 400)).alias("features")
+    examples = spark.range(50_000, numPartitions=4).select(F.lit(0).alias("label"), features)
+    rows = fit_glm(examples, "binomial", "score")
+    assert sum(rows) == 50_000 and max(rows) <= 10_010
+
+
 def test_later_returns_change_no_score(odd_history, tmp_path):
     other = F.when(F.col("order_type") == "Returned", "Delivered").when(
         F.col("order_type") == "Delivered", "Returned"

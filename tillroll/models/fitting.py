@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,9 @@ from tillroll.sources.filesystem import Folder
 
 _LOG = logging.getLogger(__name__)
 
+# The feature values, of eight bytes each, that one task reads in a pass of a fit.
+VALUES_PER_TASK = 4_000_000
+
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """Numeric columns as the `features` column that MLlib expects."""
@@ -33,6 +37,17 @@ def with_prior(examples: DataFrame, labels: Iterable[float]) -> DataFrame:
     )
 
 
+def _spread(examples: DataFrame) -> DataFrame:
+    """Use all cores, and as many more tasks as the examples need.
+
+    Vectors are many times larger than the files that they come from, so those are no measure.
+    """
+    width = sum(len(example.features) for example in examples.select("features").head(1))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(examples.count() * width / VALUES_PER_TASK))
+    return examples.repartition(tasks) if examples.rdd.getNumPartitions() < tasks else examples
+
+
 def fit_glm(
     examples: DataFrame, family: str, prediction: str, **options: str
 ) -> GeneralizedLinearRegressionModel:
@@ -43,11 +58,8 @@ def fit_glm(
     regression = GeneralizedLinearRegression(
         family=family, predictionCol=prediction, regParam=1e-3, tol=1e-2, **options
     )
-    # Every pass reads the examples again, so it pays to spread a few files over all cores.
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() < cores:
-        examples = examples.repartition(cores)
-    examples = examples.persist()
+    # Every pass reads the examples again, so it pays to spread and keep them.
+    examples = _spread(examples).persist()
     try:
         return regression.fit(examples)
     finally:
