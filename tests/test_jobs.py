@@ -8,6 +8,7 @@ from tests.support import (
     assert_matches_sql,
     data_files,
     from_records,
+    joined_rows,
     orders_of,
     rows_of,
     stop_at_commit,
@@ -123,6 +124,17 @@ def test_a_change_of_one_order_reads_one_index_bucket_and_one_cell(spark, store)
     assert sum(revenue for _, _, revenue in revenues(store)) == 99 + 2 + 5
 
 
+def test_a_restatement_joins_none_of_the_other_orders_of_its_week(spark, store):
+    order_store.create_store(store, orders_of(spark, [order(n, 1, 1, f"c{n}") for n in range(200)]))
+    feed = [{"change_id": 1, "op": "upsert", "changed_at": at(1), **order(7, 2, 5, "c7")}]
+    with joined_rows(merge) as joined:
+        merge.merge_changes(store, from_records(spark, feed, CHANGE_SCHEMA))
+
+    assert max(joined) == 1
+    log = store.read(merge.RESTATEMENTS).select("customer_id", "revenue_before", "revenue_after")
+    assert rows_of(log) == [("c7", 1, 5)]
+
+
 def test_a_delivery_may_hold_the_first_and_last_day_of_the_calendar(spark, store):
     days = ["00010101", "15821010", "99991231"]
     staged = [{"row_id": 1, "customer_id": "a", "dt": day, "order_revenue": "1"} for day in days]

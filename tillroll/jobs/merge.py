@@ -14,7 +14,7 @@ from tillroll.jobs.order_store import (
     refresh_summary,
     touched_cells,
 )
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, screen
 from tillroll.plans.changes import SEQUENCE, is_delete, latest_change, winning_changes
 from tillroll.plans.summary import KEYS
 from tillroll.sources.store import Snapshot, Store, Table, Transaction
@@ -25,13 +25,19 @@ RESTATEMENTS = Table("restatements")
 _MERGES = "merges"
 
 
+def _of_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of some orders. Hardly any other row is shuffled to find them."""
+    suspects, _ = screen(rows, ids, ["order_id"])
+    return lookup(suspects, ids, ["order_id"], "left_semi")
+
+
 def _indexed(tables: Transaction, changes: DataFrame) -> DataFrame:
     """What the index knows of the changed orders. Only their buckets are read."""
     if not tables.has(ORDER_INDEX):
         tables.append(ORDER_INDEX, index_entries(tables.read(ORDERS)))
     ids = changes.select("order_id")
     buckets = tables.read(ORDER_INDEX, tables.cells(ORDER_INDEX, ids))
-    return tables.scratch.keep(lookup(buckets, ids, ["order_id"], "left_semi"))
+    return tables.scratch.keep(_of_orders(buckets, ids))
 
 
 def _unapplied(winners: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -80,8 +86,9 @@ def compare_customer_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
 def _restate(tables: Transaction, before: Snapshot, affected: DataFrame) -> None:
     touched, cells = touched_cells(tables, affected)
     refresh_summary(tables, touched, cells)
+    # An untouched customer-week that passes the screen is the same on both sides, and drops out.
     old, new = (
-        lookup(version.read(ORDERS, cells), touched, KEYS, "left_semi")
+        screen(version.read(ORDERS, cells).dropna(subset=KEYS), touched, KEYS)[0]
         for version in (before, tables)
     )
     number = F.lit(tables.properties[_MERGES])
@@ -111,8 +118,7 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
         ids = fresh.select("order_id")
         places = lookup(indexed.where(F.col("change_id").isNull()), ids, ["order_id"], "left_semi")
         stored = before.read(ORDERS, tables.cells(ORDERS, places))
-        outdated = lookup(stored, ids, ["order_id"], "left_semi")
-        vacated = tables.scratch.keep(outdated.select(*KEYS).distinct())
+        vacated = tables.scratch.keep(_of_orders(stored, ids).select(*KEYS).distinct())
         current = as_stored(tables, fresh.where(~is_delete()))
         tables.upsert(ORDERS, current, ids, tables.cells(ORDERS, vacated))
 
