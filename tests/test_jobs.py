@@ -14,13 +14,13 @@ from tests.support import (
     stop_at_commit,
 )
 from tillroll.functions.dates import is_malformed_day
-from tillroll.jobs import ingest, merge, order_store, publish, validate
+from tillroll.jobs import erase, ingest, merge, order_store, publish, validate
 from tillroll.jobs.order_store import ORDERS, SUMMARY
 from tillroll.plans.summary import summarise
 from tillroll.sources import tables
 from tillroll.sources.csv_files import cells_of_contents
 from tillroll.sources.orders import order_layout, split_rejected, type_lines, type_orders
-from tillroll.sources.store import Snapshot
+from tillroll.sources.store import Snapshot, Table
 from tillroll.sqlfiles import load_sql
 
 
@@ -177,6 +177,18 @@ def test_an_older_change_does_not_revive_a_deleted_order(spark, store):
     assert rows_of(log) == [(1, "removed", 0, 1), (8, "removed", 0, 1), (15, "changed", 5, 1)]
 
 
+def test_erasure_joins_only_the_rows_of_dormant_accounts(spark, store):
+    history = orders_of(spark, [order(n, 20 if n else 1, 1, f"c{n}") for n in range(200)])
+    summary = summarise(history.union(orders_of(spark, [order(200, 1, 1, "summary only")])))
+    with joined_rows(erase) as joined:
+        erase.erase_dormant(store, {"orders": history}, summary, [], date(2024, 1, 10))
+
+    assert joined == [1, 2]
+    erased = store.read(Table("orders")).select("order_id", "customer_id")
+    assert rows_of(erased) == [(n, f"c{n}" if n else None) for n in range(200)]
+    assert revenues(store) == sorted((f"c{n}", "20240115", 1) for n in range(1, 200))
+
+
 def test_ingesting_in_several_runs_stores_exactly_the_loaded_files(spark, odd_dir, store):
     deliveries = tables.order_files(spark, odd_dir)
     ingest.ingest_deliveries(store, deliveries.where("file_id >= 30"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import account_of
 from tillroll.jobs.order_store import SUMMARY
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, screen
 from tillroll.sources.store import Store, Table
 
 # What identifies a person in an order.
@@ -34,11 +34,17 @@ def active_accounts(
     return reduce(DataFrame.union, accounts).dropna().distinct()
 
 
-def _with_verdict(rows: DataFrame, active: DataFrame) -> DataFrame:
-    marked = active.withColumn("_active", F.lit(True))
-    joined = lookup(rows.select("*", _account()), marked, ["_account"])
-    dormant = F.col("customer_id").isNotNull() & F.col("_active").isNull()
-    return joined.withColumn("_dormant", dormant).drop("_account", "_active")
+def _dormant_accounts(tables: Sequence[DataFrame], active: DataFrame) -> DataFrame:
+    accounts = reduce(DataFrame.union, (rows.select(_account()) for rows in tables))
+    return accounts.dropna().distinct().join(active, "_account", "left_anti")
+
+
+def _with_verdict(rows: DataFrame, dormant: DataFrame) -> DataFrame:
+    """Add `_dormant`. Only the rows that may belong to a dormant account are shuffled for it."""
+    suspects, others = screen(rows.select("*", _account()), dormant, ["_account"])
+    marked = lookup(suspects, dormant.withColumn("_dormant", F.lit(True)), ["_account"])
+    judged = marked.unionByName(others, allowMissingColumns=True)
+    return judged.withColumn("_dormant", F.col("_dormant").isNotNull()).drop("_account")
 
 
 def erase_dormant(
@@ -55,10 +61,11 @@ def erase_dormant(
     Everything else is unchanged, so a second run erases nothing more.
     """
     with target.transaction() as tables:
-        active = tables.scratch.keep(active_accounts(list(stores.values()), pending, since))
+        active = active_accounts(list(stores.values()), pending, since)
+        dormant = tables.scratch.keep(_dormant_accounts([*stores.values(), summary], active))
         kept = ~F.col("_dormant")
         blanked = {name: F.when(kept, F.col(name)) for name in PERSONAL_COLUMNS}
         for name, orders in stores.items():
-            erased = _with_verdict(orders, active).withColumns(blanked)
+            erased = _with_verdict(orders, dormant).withColumns(blanked)
             tables.replace(Table(name), erased.drop("_dormant"))
-        tables.replace(SUMMARY, _with_verdict(summary, active).where(kept).drop("_dormant"))
+        tables.replace(SUMMARY, _with_verdict(summary, dormant).where(kept).drop("_dormant"))

@@ -97,7 +97,7 @@ def erase_dormant_customers(
     pending = [tables.raw_orders(spark, data_dir), tables.order_changes(spark, data_dir)]
     target = new_store(spark, "erased")
     with Scratch(spark) as scratch:
-        stored_summary = scratch.keep(summary.summarise(stores["order_history"]))
+        stored_summary = scratch.keep(summary.summarise_gathered(stores["order_history"]))
         erase.erase_dormant(target, stores, stored_summary, pending, since)
     shown = ("order_id", "customer_id", "address_id", "dt", "order_revenue")
     legacy, history = (
