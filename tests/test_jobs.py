@@ -157,6 +157,20 @@ def test_the_feed_gives_the_same_store_in_any_batches(spark, odd_dir, store):
     assert rows_of(store.read(SUMMARY)) == rows_of(summarise(merged))
 
 
+def test_an_index_that_names_customers_is_rewritten_with_their_buckets(spark, store):
+    history = orders_of(spark, [order(n, 1, 1, f"c{n}") for n in range(8)])
+    order_store.create_store(store, history, with_summary=False, buckets=2)
+    with store.transaction() as stored:
+        blanks = ("cast(NULL AS timestamp) AS changed_at", "cast(NULL AS bigint) AS change_id")
+        entries = stored.read(ORDERS).selectExpr("order_id", "customer_id", "period_start", *blanks)
+        stored.append(order_store.ORDER_INDEX, entries)
+    feed = [{"change_id": n, "op": "delete", "changed_at": at(1), "order_id": n} for n in range(7)]
+    merge.merge_changes(store, from_records(spark, feed, CHANGE_SCHEMA))
+
+    assert rows_of(store.read(ORDERS).select("order_id")) == [(7,)]
+    assert "customer_id" not in store.read(order_store.ORDER_INDEX).columns
+
+
 def test_an_older_change_does_not_revive_a_deleted_order(spark, store):
     history = orders_of(spark, [order(1, 1, 1), order(2, 8, 1), order(3, 15, 1)])
     order_store.create_store(store, history)

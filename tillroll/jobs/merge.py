@@ -13,6 +13,7 @@ from tillroll.jobs.order_store import (
     index_entries,
     refresh_summary,
     touched_cells,
+    upgrade_index,
 )
 from tillroll.operators.joins import lookup, screen
 from tillroll.plans.changes import SEQUENCE, is_delete, latest_change, winning_changes
@@ -33,8 +34,9 @@ def _of_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _indexed(tables: Transaction, changes: DataFrame) -> DataFrame:
     """What the index knows of the changed orders. Only their buckets are read."""
+    upgrade_index(tables)
     if not tables.has(ORDER_INDEX):
-        tables.append(ORDER_INDEX, index_entries(tables.read(ORDERS)))
+        tables.append(ORDER_INDEX, index_entries(tables, tables.read(ORDERS)))
     ids = changes.select("order_id")
     buckets = tables.read(ORDER_INDEX, tables.cells(ORDER_INDEX, ids))
     return tables.scratch.keep(_of_orders(buckets, ids))
@@ -117,13 +119,14 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
 
         ids = fresh.select("order_id")
         places = lookup(indexed.where(F.col("change_id").isNull()), ids, ["order_id"], "left_semi")
-        stored = before.read(ORDERS, tables.cells(ORDERS, places))
+        cells = places.select("period_start", "order_bucket").distinct().collect()
+        stored = before.read(ORDERS, set(map(tuple, cells)))
         vacated = tables.scratch.keep(_of_orders(stored, ids).select(*KEYS).distinct())
         current = as_stored(tables, fresh.where(~is_delete()))
         tables.upsert(ORDERS, current, ids, tables.cells(ORDERS, vacated))
 
         applied = fresh.select("order_id", "changed_at", F.col("change_id").cast("bigint"))
-        entries = index_entries(current).unionByName(applied, allowMissingColumns=True)
+        entries = index_entries(tables, current).unionByName(applied, allowMissingColumns=True)
         tables.append(ORDER_INDEX, entries)
         if tables.has(SUMMARY):
             _restate(tables, before, vacated.unionByName(current.select(*KEYS)))

@@ -8,7 +8,7 @@ the cells that it touches.
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -70,11 +70,23 @@ def create_store(
                 _store_summary(tables)
 
 
-def index_entries(orders: DataFrame) -> DataFrame:
-    """Rows of `ORDER_INDEX` that say where stored orders lie, without a change."""
+def _order_bucket(tables: Snapshot) -> Column:
+    return tables.bucket(ORDERS).cast("int").alias("order_bucket")
+
+
+def upgrade_index(tables: Transaction) -> None:
+    """Rewrite an index that names each order's customer, as earlier versions did, with buckets."""
+    if tables.has(ORDER_INDEX) and "customer_id" in tables.schema(ORDER_INDEX).names:
+        entries = tables.read(ORDER_INDEX).select("*", _order_bucket(tables))
+        tables.replace(ORDER_INDEX, entries.drop("customer_id"))
+
+
+def index_entries(tables: Snapshot, orders: DataFrame) -> DataFrame:
+    """Rows of `ORDER_INDEX` that say in which cell stored orders lie, without a change."""
     return orders.where(F.col("order_id").isNotNull()).select(
         "order_id",
-        *KEYS,
+        "period_start",
+        _order_bucket(tables),
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"),
     )
@@ -98,7 +110,8 @@ def add_orders(tables: Transaction, orders: DataFrame) -> None:
     """Append typed orders and bring the summary up to date."""
     tables.append(ORDERS, as_stored(tables, orders))
     if tables.has(ORDER_INDEX):
-        tables.append(ORDER_INDEX, index_entries(tables.read_written(ORDERS)))
+        upgrade_index(tables)
+        tables.append(ORDER_INDEX, index_entries(tables, tables.read_written(ORDERS)))
     if tables.has(SUMMARY):
         refresh_summary(tables, *touched_cells(tables, tables.read_written(ORDERS)))
     else:
